@@ -2,7 +2,11 @@
 
 Spark's JSON functions are lenient: they ignore text after the first value and convert between
 strings, numbers and booleans. The feeds need the opposite, so that bad input is set aside
-instead of being stored as something it never said.
+instead of being stored as something it never said: `3` and `3.0` fit every number type, `3.5`
+fits only `double` and `"3"` only `string`.
+
+The helpers that are applied to dozens of fields give SQL text, from which a wide projection is
+much quicker to build than from Columns.
 """
 
 from pyspark.sql import Column
@@ -12,8 +16,9 @@ from emberline.functions.binding import let
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# Holds every 64-bit integer exactly, with room to see a fraction.
-EXACT_NUMBER = "decimal(38,18)"
+# Whole numbers may be written `3.0`, which Spark's integer types refuse. They are read as types
+# that hold each of their values exactly and still show a fraction.
+_READ_AS = {"int": "double", "bigint": "decimal(38,18)"}
 
 END_KEY = "endOfDocument"
 
@@ -61,18 +66,26 @@ def is_object(value: Column) -> Column:
     return value.try_cast(f"struct<{END_KEY}:variant>").isNotNull()
 
 
-def typed_sql(value: str, kind: str) -> str:
-    """SQL for a variant as the given Spark type; null unless it fits without being altered.
+def read_as(kind: str) -> str:
+    """The type in which to read a value for a column of this type, before `fitted_sql`."""
+    return _READ_AS.get(kind, kind)
 
-    `3` and `3.0` fit every number type, `3.5` fits only `double` and `"3"` only `string`.
-    This is text because a wide projection is much quicker to build from text than from Columns.
-    """
-    found = f"schema_of_variant({value})"
+
+def has_kind_sql(variant: str, kind: str) -> str:
+    """Whether a variant has the JSON type that a column of this type takes, or is a JSON null."""
+    found = f"schema_of_variant({variant})"
     if kind in ("string", "boolean"):
-        return f"if({found} = '{kind.upper()}', try_cast({value} AS {kind}), NULL)"
-    is_number = f"substring_index({found}, '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE')"
-    if kind == "double":
-        real = f"try_cast(if({is_number}, {value}, NULL) AS double)"
-        return f"if(abs({real}) < double('inf'), {real}, NULL)"
-    exact = f"try_cast(if({is_number}, {value}, NULL) AS {EXACT_NUMBER})"
-    return f"if({exact} = try_cast({exact} AS {kind}), try_cast({exact} AS {kind}), NULL)"
+        return f"({found} IN ('{kind.upper()}', 'VOID'))"
+    return f"(substring_index({found}, '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE', 'VOID'))"
+
+
+def unwrapped_sql(variant: str, kind: str) -> str:
+    """A variant in the type that `read_as` names; null if it has another JSON type."""
+    return f"if({has_kind_sql(variant, kind)}, try_cast({variant} AS {read_as(kind)}), NULL)"
+
+
+def fitted_sql(value: str, kind: str) -> str:
+    """A value of the type that `read_as` names in its column's type; null if that would alter it."""
+    if kind in _READ_AS:
+        return f"if({value} = try_cast({value} AS {kind}), try_cast({value} AS {kind}), NULL)"
+    return f"if(abs({value}) < double('inf'), {value}, NULL)" if kind == "double" else value

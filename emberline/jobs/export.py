@@ -25,11 +25,10 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 
 
 def _as_exported(report: DataFrame) -> DataFrame:
-    columns = (
-        _with_iso_times(report[index], field.dataType).alias(field.name)
-        for index, field in enumerate(report.schema)
-    )
-    return report.select(*columns)
+    # Columns are addressed by position, since a query may give them any name.
+    numbered = report.toDF(*(f"column_{index}" for index in range(len(report.columns))))
+    columns = (_with_iso_times(F.col(field.name), field.dataType) for field in numbered.schema)
+    return numbered.select(*columns).toDF(*report.columns)
 
 
 def _with_iso_times(value: Column, kind: DataType) -> Column:

@@ -1,6 +1,8 @@
 """Loading messages into the hourly table and keeping that table free of repeats."""
 
 import logging
+import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -17,15 +19,18 @@ from emberline.operators.messages import (
     rejected_messages,
     with_load_time,
 )
+from emberline.operators.selection import undated
+from emberline.operators.skew import join_summary
 from emberline.schema import MONTH
 from emberline.sources import layouts
 from emberline.sources.folder import DataFolder
 from emberline.sources.scratch import cached
-from emberline.sources.tables import WRITE, Table, Write, new_label
+from emberline.sources.tables import WRITE, Table
 
 log = logging.getLogger(__name__)
 
 _MERGED = "merge"
+_MESSAGE_IDENTITY = ("message_id", "published_at")
 
 
 @dataclass(frozen=True)
@@ -101,7 +106,7 @@ def append_messages(
 
     Give the load a `label` to make running it again harmless.
     """
-    label = label or new_label()
+    label = f"load-{label or uuid.uuid4().hex}"
     rows_before = create_metrics_table(folder)
     table = folder.table(layouts.METRICS)
     is_repeat = table.has_write(label)
@@ -131,10 +136,10 @@ def monthly_summary(table: Table, label: str) -> DataFrame:
     )
 
 
-def quarantine_messages(messages: DataFrame, folder: DataFolder) -> Write:
-    """Set the malformed messages aside without loading the others."""
+def quarantine_messages(messages: DataFrame, folder: DataFolder) -> None:
+    """Set the malformed messages aside, each only once, without loading the others."""
     rejects = rejected_messages(decode_messages(messages))
-    return folder.table(layouts.REJECTED_MESSAGES).append(rejects)
+    _set_aside(rejects, folder.table(layouts.REJECTED_MESSAGES), _MESSAGE_IDENTITY)
 
 
 def upsert_messages(
@@ -150,14 +155,16 @@ def upsert_messages(
     if not folder.holds(layouts.METRICS):
         table.create()
     with cached(decode_messages(messages)) as decoded:
-        malformed = decoded.where("reason IS NOT NULL").count()
-        if malformed:
-            folder.table(layouts.REJECTED_MESSAGES).append(rejected_messages(decoded))
+        rejects = rejected_messages(decoded)
+        if malformed := rejects.count():
+            _set_aside(rejects, folder.table(layouts.REJECTED_MESSAGES), _MESSAGE_IDENTITY)
         incoming = with_load_time(flatten_series(decoded), load_time)
-        months = _months_to_merge(table, incoming) if table.exists() else ()
-        stored = table.read(months) if table.exists() else folder.read(layouts.METRICS)
-        both = incoming.unionByName(stored, allowMissingColumns=True)
-        folder.table(layouts.UNDATED_METRICS).append(both.where(~is_dated()))
+        if table.exists():
+            months = _months_to_merge(table, incoming)
+            stored = folder.table(layouts.METRICS).read(months, with_write=True)
+        else:
+            months, stored = (), folder.read(layouts.METRICS).withColumn(WRITE, F.lit("import"))
+        _set_aside(_undated(stored, incoming), folder.table(layouts.UNDATED_METRICS), ["origin"])
         table.replace_partitions(versions.merge_hours(stored, incoming), months, _MERGED)
     actions = dict(last_merge(folder).groupBy("merge_action").count().collect())
     report = UpsertReport(
@@ -194,6 +201,24 @@ def compact_metrics(folder: DataFolder) -> CompactionReport:
     return report
 
 
+def _set_aside(rows: DataFrame, quarantine: Table, identity: Sequence[str]) -> None:
+    """Append the rows whose identity the quarantine doesn't know from an earlier run."""
+    if quarantine.exists():
+        known = quarantine.read().groupBy(*identity).agg(F.lit(True).alias("is_known"))
+        rows = join_summary(rows, known, identity, "left").where("is_known IS NULL")
+    quarantine.append(rows)
+
+
+def _undated(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The rows of both sides without a readable time, with the write or message of `origin`."""
+    message = F.concat_ws(" ", F.lit("message"), *_MESSAGE_IDENTITY)
+    return (
+        undated(incoming)
+        .withColumn("origin", message)
+        .unionByName(undated(stored).withColumnRenamed(WRITE, "origin"), allowMissingColumns=True)
+    )
+
+
 def _months_to_merge(table: Table, incoming: DataFrame) -> set[str]:
     month = layouts.METRICS.partitioning.expression
     arriving = incoming.where(is_dated()).selectExpr(f"string({month})").distinct().collect()

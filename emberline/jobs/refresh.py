@@ -4,7 +4,7 @@ One bad hit, record or page never stops a load: it is set aside with its reason
 """
 
 import logging
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,7 +43,7 @@ def refresh_logs(exports: DataFrame, folder: DataFolder, log_kind: str) -> Refre
     """Replace the `service` or `error` log table by the valid hits of the exports of that kind."""
     layout = layouts.LOGS_BY_KIND[log_kind]
     hits = read_hits(exports.where(F.col("log_kind") == log_kind), layout.columns)
-    quarantine = replace(layouts.INVALID_HITS, name=f"invalid_{log_kind}_hits")
+    quarantine = layouts.INVALID_HITS_BY_KIND[log_kind]
     return _replace_both(hits, folder.table(layout), folder.table(quarantine))
 
 

@@ -61,13 +61,16 @@ def traffic_profile_clusters(metrics: DataFrame, clusters: int = 6) -> DataFrame
 
 def _assign_clusters(profiles: DataFrame, clusters: int) -> DataFrame:
     """Add each profile's cluster as `prediction`."""
-    count = profiles.count()
-    if count < 2:
+    count, distinct = profiles.agg(F.count("*"), F.approx_count_distinct("shares")).first()
+    clusters = min(clusters, distinct)
+    if clusters < 2:
         return profiles.withColumn("prediction", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("shares"))
     # The seeding samples partition by partition. A layout that depends only on the profiles makes
     # the grouping independent of how the table happens to be split into files.
     tasks = math.ceil(count / _PROFILES_PER_TASK)
     arranged = points.repartition(tasks, SERVICE).sortWithinPartitions(SERVICE)
+    # Training fails if the seeding finds too few centres, which one step per cluster prevents.
+    k_means = KMeans(k=clusters, initSteps=clusters, seed=_SEED, maxIter=20, tol=1e-3)
     with cached(arranged.select("features")) as training:
-        return KMeans(k=clusters, seed=_SEED, maxIter=20, tol=1e-3).fit(training).transform(points)
+        return k_means.fit(training).transform(points)

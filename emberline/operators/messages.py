@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from emberline.functions import json_values
 from emberline.functions.binding import let, once
-from emberline.functions.json_values import END_KEY, EXACT_NUMBER, STRICT
+from emberline.functions.json_values import END_KEY, STRICT, has_kind_sql, read_as
 from emberline.functions.measures import or_zero, total
 from emberline.functions.times import EPOCH, from_epoch_millis, instant, utc_now
 from emberline.schema import (
@@ -34,12 +34,10 @@ PRECEDENCE = {"published_at": "timestamp_ntz", "message_id": "bigint", "item_ind
 _MISTYPED = "mistyped"
 _DEFAULTS = {"string": "''", "boolean": "false", "double": "0D", "int": "0", "bigint": "0L"}
 
-# Whole numbers may be written `3.0`, which Spark's integer types refuse.
-_READ_AS = {"int": "double", "bigint": EXACT_NUMBER}
-
-# Spark reads any JSON value into a string, and text into a decimal. These fields are therefore
-# read a second time as variants, which keep their JSON type.
-_COERCED_FIELDS = tuple(field for field in ITEM_FIELDS if field.kind in ("string", "bigint"))
+# Spark reads any JSON value into a string, and text into a decimal. Fields of these types are
+# therefore read a second time as variants, which keep their JSON type.
+COERCED_KINDS = ("string", "bigint")
+_COERCED_FIELDS = tuple(field for field in ITEM_FIELDS if field.kind in COERCED_KINDS)
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -148,6 +146,13 @@ def message_field_audit(messages: DataFrame) -> DataFrame:
     )
 
 
+def item_schema(fields: Sequence[Field]) -> str:
+    """The type in which to read an object with these fields and the latency percentiles."""
+    percentiles = struct_ddl({field.json_key: field.kind for field in PERCENTILE_FIELDS})
+    item = {field.json_key: read_as(field.kind) for field in fields}
+    return struct_ddl({**item, PERCENTILES_KEY: percentiles})
+
+
 def _parsed(messages: DataFrame) -> DataFrame:
     """Add each payload's typed `values`, and the `kinds` of those that Spark would coerce."""
     flag_mistyped = {**STRICT, "columnNameOfCorruptRecord": _MISTYPED}
@@ -161,11 +166,8 @@ def _parsed(messages: DataFrame) -> DataFrame:
 
 
 def _values_schema() -> str:
-    item = {field.json_key: _READ_AS.get(field.kind, field.kind) for field in ITEM_FIELDS}
-    item[PERCENTILES_KEY] = struct_ddl({field.json_key: field.kind for field in PERCENTILE_FIELDS})
-    return struct_ddl(
-        {NAME_KEY: "string", SERIES_KEY: f"array<{struct_ddl(item)}>", _MISTYPED: "string"}
-    )
+    series = f"array<{item_schema(ITEM_FIELDS)}>"
+    return struct_ddl({NAME_KEY: "string", SERIES_KEY: series, _MISTYPED: "string"})
 
 
 def _kinds_schema() -> str:
@@ -176,8 +178,7 @@ def _kinds_schema() -> str:
 
 def _well_formed_sql() -> str:
     def has_kind(value: str, kind: str) -> str:
-        test = "IN ('STRING', 'VOID')" if kind == "string" else "!= 'STRING'"
-        return f"(schema_of_variant({value}) {test}) IS NOT FALSE"
+        return f"{has_kind_sql(value, kind)} IS NOT FALSE"
 
     def in_every_item(series: str, *conditions: str) -> str:
         return f"forall({series}, item -> {' AND '.join(conditions)}) IS NOT FALSE"
@@ -189,7 +190,9 @@ def _well_formed_sql() -> str:
     reals += [f"item.{PERCENTILES_KEY}.`{field.json_key}`" for field in PERCENTILE_FIELDS]
     finite = f"greatest(0D, {', '.join(f'abs({value})' for value in reals)}) < double('inf')"
     whole = (
-        f"{value} <=> try_cast({value} AS {kind})" for kind in _READ_AS for value in values_of(kind)
+        f"{value} <=> try_cast({value} AS {kind})"
+        for kind in ("int", "bigint")
+        for value in values_of(kind)
     )
     conditions = (
         f"values.{_MISTYPED} IS NULL",

@@ -10,7 +10,7 @@ from emberline.functions.json_values import (
     member,
     members,
     parse_document,
-    typed_sql,
+    unwrapped_sql,
 )
 from emberline.functions.measures import or_zero
 from emberline.schema import NAME_KEY, SERIES_KEY
@@ -93,7 +93,7 @@ def keyed_messages(opened: DataFrame) -> DataFrame:
 
 def describe_messages(messages: DataFrame) -> DataFrame:
     """Add the `transaction_name` and number of `series_items` that a payload shows, else null."""
-    name = typed_sql(f"try_variant_get(record, '$.{NAME_KEY}')", "string")
+    name = unwrapped_sql(f"try_variant_get(record, '$.{NAME_KEY}')", "string")
     return messages.select("*", once(record=F.try_parse_json("payload"))).select(
         *messages.columns,
         F.expr(name).alias("transaction_name"),

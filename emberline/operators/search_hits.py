@@ -4,7 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.binding import once
-from emberline.functions.json_values import elements, member, non_null, parse_document, typed_sql
+from emberline.functions.json_values import (
+    elements,
+    fitted_sql,
+    member,
+    parse_document,
+    unwrapped_sql,
+)
 from emberline.functions.times import from_iso_text
 from emberline.schema import ANY_LOG, Columns, struct_ddl
 
@@ -40,8 +46,8 @@ def read_hits(exports: DataFrame, columns: Columns = ANY_LOG) -> DataFrame:
         .when(F.col("id").isNull(), "null_id")
     )
     return (
-        hits.select("*", once(**{name: _chosen(name) for name in wanted}))
-        .withColumns({name: _converted(name, kind) for name, kind in wanted.items()})
+        hits.select("*", once(**{name: _chosen(name, kind) for name, kind in wanted.items()}))
+        .withColumns({name: _fitted(name, kind) for name, kind in wanted.items()})
         .select(
             "export_id",
             F.coalesce("hit_index", F.lit(-1)).alias("hit_index"),
@@ -52,12 +58,11 @@ def read_hits(exports: DataFrame, columns: Columns = ANY_LOG) -> DataFrame:
     )
 
 
-def _chosen(name: str) -> Column:
-    first_listed = F.try_variant_get(F.col("fields")[name], "$[0]", "variant")
-    return F.coalesce(non_null(F.col("scripted")[name]), first_listed)
+def _chosen(name: str, kind: str) -> Column:
+    scripted, listed = f"scripted.{name}", f"try_variant_get(fields.{name}, '$[0]')"
+    value = f"if({scripted} IS NULL OR is_variant_null({scripted}), {listed}, {scripted})"
+    return F.expr(unwrapped_sql(value, "string" if kind == "timestamp_ntz" else kind))
 
 
-def _converted(name: str, kind: str) -> Column:
-    if kind == "timestamp_ntz":
-        return from_iso_text(F.expr(typed_sql(name, "string")))
-    return F.expr(typed_sql(name, kind))
+def _fitted(name: str, kind: str) -> Column:
+    return from_iso_text(F.col(name)) if kind == "timestamp_ntz" else F.expr(fitted_sql(name, kind))

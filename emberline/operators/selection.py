@@ -43,6 +43,11 @@ def between(
     return rows.where(F.col(column).between(instant(start), instant(end)))
 
 
+def undated(metrics: DataFrame) -> DataFrame:
+    """The rows whose time could not be read."""
+    return between(metrics, EPOCH, EPOCH)
+
+
 def trailing(
     rows: DataFrame, length: timedelta, as_of: datetime | None, column: str = "timestamp"
 ) -> DataFrame:

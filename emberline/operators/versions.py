@@ -9,6 +9,7 @@ from emberline.functions.measures import total
 from emberline.functions.times import is_dated
 from emberline.operators.grouping import SERVICE, by_service
 from emberline.operators.messages import PRECEDENCE
+from emberline.operators.selection import undated
 from emberline.schema import HOUR_KEY, METRICS
 
 # Among stored rows for the same hour, the one that is greatest in these columns is the current one.
@@ -28,7 +29,7 @@ def latest_per_key(rows: DataFrame, keys: Iterable[str], precedence: Iterable[st
 def without_repeats(metrics: DataFrame) -> DataFrame:
     """One row per application, service and hour. Rows at epoch 0 all stay: their hour is unknown."""
     hours = latest_per_key(metrics.where(is_dated()), HOUR_KEY, STORED_PRECEDENCE)
-    return hours.unionByName(metrics.where(~is_dated()))
+    return hours.unionByName(undated(metrics))
 
 
 def merge_hours(stored: DataFrame, incoming: DataFrame) -> DataFrame:

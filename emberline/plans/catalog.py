@@ -16,7 +16,13 @@ def query(function: Query) -> Query:
 
 
 def run_query(spark: SparkSession, data_dir: str, name: str, **options) -> DataFrame:
-    """Run the named query; an unknown name is an error."""
+    """Run the named query; an unknown name or option is a `ValueError`."""
     if name not in QUERIES:
         raise ValueError(f"Unknown report {name!r}. Known reports: {', '.join(sorted(QUERIES))}")
-    return QUERIES[name](spark, data_dir, **options)
+    try:
+        return QUERIES[name](spark, data_dir, **options)
+    except TypeError as error:
+        for option in options:
+            if f"unexpected keyword argument {option!r}" in str(error):
+                raise ValueError(f"The report {name} has no option {option}") from error
+        raise

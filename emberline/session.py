@@ -1,33 +1,55 @@
-"""A Spark session set up for the jobs of this package."""
+"""The Spark settings that this package works best with. No result depends on them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Must be in place before the session starts.
+# These must be in place before the session starts.
 STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-# Applied unless the cluster, spark-submit or the caller chose a value.
+# These apply unless the cluster, spark-submit or the caller chose a value.
 DEFAULT_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.compression.codec": "zstd",
-    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Fusing operators over all 81 columns gives methods too large for the JVM to compile.
+    "spark.sql.codegen.maxFields": "60",
+    # One message may restate days of history, so no stream can use a watermark to forget old
+    # hours. Their state therefore belongs on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session, or return the running one with the package's defaults applied."""
-    chosen = {**STARTUP_SETTINGS, **(settings or {})}
-    builder = SparkSession.builder.appName("emberline").config(map=chosen)
+    """Start a session, or return the running one, with the package's defaults applied."""
+    builder = SparkSession.builder.appName("emberline")
+    builder = builder.config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    configured = spark.sparkContext.getConf()
-    for name, value in DEFAULT_SETTINGS.items():
-        if name not in chosen and not configured.contains(name):
-            spark.conf.set(name, value)
+    _apply_defaults(spark)
     return spark
+
+
+@contextmanager
+def default_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply the defaults within a block only, for sessions that were built elsewhere."""
+    applied = _apply_defaults(spark)
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
+
+
+def _apply_defaults(spark: SparkSession) -> list[str]:
+    unset = [name for name in DEFAULT_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, DEFAULT_SETTINGS[name])
+    return unset

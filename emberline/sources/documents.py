@@ -1,11 +1,12 @@
-"""Folders of saved JSON documents, one per file, read into the shape of the feed tables.
+"""Saved JSON documents, from a feed table or from a folder with one document per file.
 
-A document's id is a hash of its path and its time is that of its file, so reading the same
-folder again gives the same rows.
+A path that ends in `.parquet` is read as a table. In a folder, a document's id is a hash of its
+path and its time is that of its file, so reading the same folder again gives the same rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from emberline.schema import ddl
 from emberline.sources import layouts
 from emberline.sources.tables import Layout
 
@@ -18,14 +19,14 @@ _FILE_TIME = (
 
 def read_responses(spark: SparkSession, path: str) -> DataFrame:
     """Saved answers of the hourly-series API."""
-    return _read_files(spark, path, layouts.RESPONSES, response_id=_FILE_ID, fetched_at=_FILE_TIME)
+    return _read(spark, path, layouts.RESPONSES, response_id=_FILE_ID, fetched_at=_FILE_TIME)
 
 
 def read_search_exports(spark: SparkSession, path: str, log_kind: str) -> DataFrame:
-    """Saved result pages of the log search, all of the kind `service` or `error`."""
+    """Saved result pages of the log search; files are taken to be of the given kind."""
     if log_kind not in layouts.LOGS_BY_KIND:
         raise ValueError(f"log_kind must be one of {list(layouts.LOGS_BY_KIND)}, not {log_kind!r}")
-    return _read_files(
+    return _read(
         spark,
         path,
         layouts.SEARCH_EXPORTS,
@@ -36,8 +37,8 @@ def read_search_exports(spark: SparkSession, path: str, log_kind: str) -> DataFr
 
 
 def read_daily_pages(spark: SparkSession, path: str) -> DataFrame:
-    """Saved pages of the daily API; a page belongs to the application of its first record."""
-    return _read_files(
+    """Saved pages of the daily API; a file belongs to the application of its first record."""
+    return _read(
         spark,
         path,
         layouts.DAILY_PAGES,
@@ -47,11 +48,26 @@ def read_daily_pages(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _read_files(spark: SparkSession, path: str, layout: Layout, **known: str) -> DataFrame:
-    known["body"] = "value"
-    return spark.read.text(str(path), wholetext=True, recursiveFileLookup=True).selectExpr(
+def spread_over_cores(documents: DataFrame) -> DataFrame:
+    """Shuffle documents by their first column if the scan alone would leave most cores idle.
+
+    JSON compresses so well that a few file splits can hold minutes of parsing. A feed with enough
+    splits is left as it is.
+    """
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    if 2 * documents.rdd.getNumPartitions() > cores:
+        return documents
+    return documents.repartition(cores, documents.columns[0])
+
+
+def _read(spark: SparkSession, path: str, layout: Layout, **from_file: str) -> DataFrame:
+    path = str(path).rstrip("/")
+    if path.endswith(".parquet"):
+        return spread_over_cores(spark.read.schema(ddl(layout.columns)).parquet(path))
+    sources = {"body": "value", **from_file}
+    return spark.read.text(path, wholetext=True, recursiveFileLookup=True).selectExpr(
         *(
-            f"try_cast({known.get(name, 'NULL')} AS {kind}) AS {name}"
+            f"try_cast({sources.get(name, 'NULL')} AS {kind}) AS {name}"
             for name, kind in layout.columns.items()
         )
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberline.schema import ddl
 from emberline.sources import filesystem, layouts, scratch
+from emberline.sources.documents import spread_over_cores
 from emberline.sources.tables import Layout, Table
 
 # The most compressed input that one micro-batch takes on.
@@ -58,16 +59,8 @@ class DataFolder:
         return self.spark.read.parquet(self._plain_path(layout))
 
     def read_feed(self, layout: Layout) -> DataFrame:
-        """A table of JSON documents, spread out if the scan alone would leave cores idle.
-
-        JSON compresses so well that a few file splits can hold minutes of parsing. A feed with
-        enough splits is not shuffled.
-        """
-        documents = self.read(layout)
-        cores = self.spark.sparkContext.defaultParallelism
-        if 2 * documents.rdd.getNumPartitions() > cores:
-            return documents
-        return documents.repartition(cores, documents.columns[0])
+        """A table of JSON documents, in enough partitions to parse them in parallel."""
+        return spread_over_cores(self.read(layout))
 
     def read_stream(self, layout: Layout) -> DataFrame:
         """A plain table as a stream: its files, and those that are added later."""

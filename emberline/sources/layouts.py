@@ -74,6 +74,9 @@ VALID_HITS = Layout("valid_hits", {**_HIT_ORIGIN, **schema.ANY_LOG})
 
 # Quarantine: what a load set aside, and why.
 INVALID_HITS = Layout("invalid_hits", {**_HIT_ORIGIN, "id": "string", "reason": "string"})
+INVALID_HITS_BY_KIND = {
+    kind: replace(INVALID_HITS, name=f"invalid_{kind}_hits") for kind in LOGS_BY_KIND
+}
 REJECTED_MESSAGES = Layout(
     "rejected_messages",
     {
@@ -86,4 +89,18 @@ REJECTED_MESSAGES = Layout(
 REJECTED_DAILY_RECORDS = Layout(
     "rejected_daily_records", {"page_id": "bigint", "record_index": "int", "reason": "string"}
 )
-UNDATED_METRICS = Layout("undated_metrics", {**schema.METRICS, "message_id": "bigint"})
+UNDATED_METRICS = Layout(
+    "undated_metrics", {**schema.METRICS, "message_id": "bigint", "origin": "string"}
+)
+
+# The tables in which a job can supersede earlier writes.
+REPLACED = (
+    METRICS,
+    DAILY_METRICS,
+    DAILY_RECORDS,
+    REJECTED_DAILY_RECORDS,
+    VALID_HITS,
+    INVALID_HITS,
+    *LOGS_BY_KIND.values(),
+    *INVALID_HITS_BY_KIND.values(),
+)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.schema import Columns, ddl
+from emberline.session import default_settings
 from emberline.sources import filesystem
 
 WRITE = "write"
@@ -71,11 +72,6 @@ class Write(NamedTuple):
         return ".".join(self)
 
 
-def new_label() -> str:
-    """A label that no other write has."""
-    return f"load-{uuid.uuid4().hex}"
-
-
 class Table:
     """A stored table at a path on any file system that Spark can write to."""
 
@@ -171,12 +167,9 @@ class Table:
             rows = rows.hint("rebalance", *layout.cluster_by)
         if layout.sort_by:
             rows = rows.sortWithinPartitions(*partition_by, *layout.sort_by)
-        (
-            rows.write.mode("append")
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .partitionBy(*partition_by)
-            .parquet(self._folder(write))
-        )
+        with default_settings(rows.sparkSession):
+            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            writer.parquet(self._folder(write), mode="append", partitionBy=partition_by)
         return write
 
     def _completed(self) -> dict[Write, list[str]]:

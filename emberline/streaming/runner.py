@@ -1,23 +1,14 @@
 """Starting a stream whose micro-batches reach a stored table exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from emberline.session import default_settings
 from emberline.sources.folder import DataFolder
 from emberline.sources.tables import Layout
 
-# One message may restate days of history, so no stream here can use a watermark to forget old
-# hours. Their state therefore belongs on disk. Applied unless the session chose otherwise.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 _QUERY_ID = "sql.streaming.queryId"
 
 
@@ -44,7 +35,8 @@ def start(
             write_batch(rows, label)
 
     trigger = {"processingTime": trigger_interval} if trigger_interval else {"availableNow": True}
-    with _state_on_disk(changes.sparkSession):
+    # A stream copies the session's settings when it starts.
+    with default_settings(changes.sparkSession):
         return (
             changes.writeStream.outputMode("update")
             .foreachBatch(on_batch)
@@ -52,16 +44,3 @@ def start(
             .trigger(**trigger)
             .start()
         )
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, so they are needed only that long."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -1,4 +1,4 @@
-"""Every query returns what its SQL statement does, on the sample tables and on empty ones."""
+"""Every query returns what its SQL statement does, on sample, awkward and empty tables."""
 
 import re
 from pathlib import Path
@@ -8,6 +8,7 @@ import pytest
 
 from emberline.plans import QUERIES, run_query
 from emberline.plans.equivalents import equivalent_sql, names_with_sql
+from tests.awkward_tables import write_awkward_tables
 from tests.comparing import SAMPLE_TABLES, as_tuples, assert_same_rows, column_types, run_sql
 
 # These write JSON anew, so their payloads are compared by value.
@@ -23,6 +24,13 @@ def empty_dir(data_root, tmp_path_factory) -> Path:
     return target
 
 
+@pytest.fixture(scope="module")
+def awkward_dir(tmp_path_factory) -> Path:
+    target = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(target, seed=11)
+    return target
+
+
 def assert_matches_sql(spark, name: str, data_dir: Path) -> None:
     statement = equivalent_sql(name)
     expected = run_sql(statement, data_dir)
@@ -52,6 +60,11 @@ def test_tables_with_nulls_and_repeats(spark, data_root, name):
     assert_matches_sql(spark, name, data_root / "odd")
 
 
+@pytest.mark.parametrize("name", names_with_sql())
+def test_awkward_tables(spark, awkward_dir, name):
+    assert_matches_sql(spark, name, awkward_dir)
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_empty_tables(spark, empty_dir, name):
     if name in names_with_sql():
