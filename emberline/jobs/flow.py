@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from emberline.jobs.load import create_metrics_table
 from emberline.jobs.publish import PublishReport, publish_responses
 from emberline.sources import layouts
 from emberline.sources.folder import DataFolder
@@ -17,9 +18,11 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class FlowReport:
-    """What was published, and what the hourly table holds afterwards."""
+    """What was published and loaded, and what the hourly table holds afterwards."""
 
     published: PublishReport
+    malformed_messages: int
+    rows_loaded: int
     table_rows: int
     services: int
     min_time: datetime | None
@@ -27,12 +30,20 @@ class FlowReport:
 
 
 def publish_and_load(responses: DataFrame, topic: Topic, folder: DataFolder) -> FlowReport:
-    """Publish responses, load whatever the topic holds that is new, and look the table over."""
+    """Publish responses, load whatever the topic holds that is new, and verify the table."""
     published = publish_responses(responses, topic)
-    start_ingest(topic.read_stream(), folder).awaitTermination()
+    rows_before, loads = create_metrics_table(folder), []
+    start_ingest(topic.read_stream(), folder, on_load=loads.append).awaitTermination()
     contents = folder.read(layouts.METRICS).selectExpr(
         "count(*)", "count(DISTINCT transaction_name)", "min(timestamp)", "max(timestamp)"
     )
-    report = FlowReport(published, *contents.first())
+    report = FlowReport(
+        published,
+        sum(counts.malformed_messages for counts in loads),
+        sum(counts.series_items for counts in loads),
+        *contents.first(),
+    )
+    if report.table_rows != rows_before + report.rows_loaded:
+        raise RuntimeError(f"The table held {rows_before} rows, which does not match {report}")
     log.info("%s", report)
     return report

@@ -29,7 +29,7 @@ from emberline.sources.tables import WRITE, Table
 
 log = logging.getLogger(__name__)
 
-_MERGED = "merge"
+_MERGED, _COMPACTED = "merge", "compact"
 _MESSAGE_IDENTITY = ("message_id", "published_at")
 
 
@@ -119,7 +119,7 @@ def append_messages(
 
 def monthly_summary(table: Table, label: str) -> DataFrame:
     """Per month of the hourly table: its rows without and with one load, and what it holds now."""
-    is_new = F.col(WRITE).isin([write.name for write in table.writes() if write.label == label])
+    is_new = table.written_by(label)
     return (
         table.read(with_write=True)
         .groupBy(MONTH)
@@ -177,8 +177,7 @@ def upsert_messages(
 def last_merge(folder: DataFolder) -> DataFrame:
     """The hourly table with what its latest merge did to each row and which message supplied it."""
     table = folder.table(layouts.MERGED_METRICS)
-    merges = [write.name for write in table.writes() if write.label == _MERGED]
-    rewritten = F.col(WRITE).isin(merges[-1:])
+    rewritten = table.written_by(_MERGED)
     return (
         table.read(with_write=True)
         .withColumns(
@@ -192,10 +191,16 @@ def last_merge(folder: DataFolder) -> DataFrame:
 
 
 def compact_metrics(folder: DataFolder) -> CompactionReport:
-    """Rewrite the hourly table with one row per application, service and hour."""
+    """Rewrite the hourly table with one row per application, service and hour.
+
+    Months that were not appended to since their last compaction or merge are left as they are.
+    """
     before = folder.read(layouts.METRICS)
     table = folder.table(layouts.METRICS)
-    table.replace(versions.without_repeats(before), "compact")
+    if not table.exists():
+        table.replace(versions.without_repeats(before), _COMPACTED)
+    elif months := _months_written_since(table, _COMPACTED, _MERGED):
+        table.replace_partitions(versions.without_repeats(table.read(months)), months, _COMPACTED)
     report = CompactionReport(before.count(), table.read().count())
     log.info("%s", report)
     return report
@@ -222,9 +227,10 @@ def _undated(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 def _months_to_merge(table: Table, incoming: DataFrame) -> set[str]:
     month = layouts.METRICS.partitioning.expression
     arriving = incoming.where(is_dated()).selectExpr(f"string({month})").distinct().collect()
-    unmerged = (
-        month
-        for month, writes in table.live_writes().items()
-        if [write.label for write in writes] != [_MERGED]
-    )
-    return {*(row[0] for row in arriving), *unmerged}
+    return {row[0] for row in arriving} | _months_written_since(table, _MERGED)
+
+
+def _months_written_since(table: Table, *labels: str) -> set[str]:
+    """The months whose newest write has none of these labels."""
+    live = table.live_writes()
+    return {month for month in live if live[month][0].label not in labels}

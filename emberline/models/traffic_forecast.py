@@ -53,7 +53,9 @@ def forecast_traffic(
     weight = F.greatest(F.pow(DAILY_DECAY, age), F.lit(MIN_DECAY))
     weight = F.when(age > 0, weight * F.when(same_day_type, 1.0).otherwise(OTHER_DAY_TYPE_WEIGHT))
     past = F.when(age > 0, F.log1p("requests"))
-    rhythm = hours.groupBy(*SERIES, F.pmod("hour", F.lit(24))).agg(
+    # With one row per hour a series is small, and one shuffle serves the aggregate and the window.
+    by_hour_of_day = hours.repartition(*SERIES).groupBy(*SERIES, F.pmod("hour", F.lit(24)))
+    rhythm = by_hour_of_day.agg(
         F.count(past).alias("past_hours"),
         F.sum(past).alias("past_sum"),
         or_zero(F.sum(weight)).alias("weight"),

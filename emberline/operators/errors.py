@@ -15,6 +15,7 @@ from emberline.operators import degradation, outliers
 from emberline.operators.grouping import SERVICE
 from emberline.operators.periods import Periods
 from emberline.operators.selection import only, only_service, trailing, window_end
+from emberline.operators.skew import join_summary
 
 CODE = "error_code"
 
@@ -95,24 +96,26 @@ def degrading_error_codes(
 
     periods = Periods(end, length, "record_time")
     logs = coded(error_logs).where(F.col("record_time") >= instant(periods.start))
-    codes = (
-        (logs if as_of is None else periods.rows(logs))
-        .groupBy(SERVICE, CODE)
-        .agg(
-            *periods.presence(),
-            total(periods.recent("error_count")).alias("recent_errors"),
-            total(periods.baseline("error_count")).alias("baseline_errors"),
-        )
-        .where("in_recent")
+    if as_of is not None:
+        logs = periods.rows(logs)
+    codes = logs.groupBy(SERVICE, CODE).agg(
+        *periods.presence(),
+        total(periods.recent("error_count")).alias("recent_errors"),
+        total(periods.baseline("error_count")).alias("baseline_errors"),
+    )
+    summary = (
+        logs.where(periods.is_recent)
+        .groupBy(SERVICE)
+        .agg(total("error_count").alias("service_errors"))
+        .join(services.select(SERVICE, "max_change_percent"), SERVICE)
     )
-    of_service = F.sum("recent_errors").over(Window.partitionBy(SERVICE))
-    return codes.join(services.select(SERVICE, "max_change_percent"), SERVICE).select(
+    return join_summary(codes.where("in_recent"), summary, [SERVICE]).select(
         SERVICE,
         CODE,
         "max_change_percent",
         "recent_errors",
         "baseline_errors",
-        or_zero(F.try_divide("recent_errors", of_service) * 100).alias("share_percent"),
+        or_zero(F.try_divide("recent_errors", "service_errors") * 100).alias("share_percent"),
     )
 
 

@@ -1,10 +1,10 @@
 """Runs of consecutive hours: those in breach and those that are missing.
 
-Both reports first reduce the rows to one per series and hour. The window that follows therefore
-holds at most 8,784 rows for each year of a series, however often its hours were repeated.
+Both reports first reduce the rows to at most one per series and hour. The window that follows
+therefore holds at most 8,784 rows for each year of a series, however often hours were repeated.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.measures import or_zero, total
@@ -46,29 +46,38 @@ def breach_episodes(metrics: DataFrame, service_name: str | None = None) -> Data
 
 
 def series_gaps(metrics: DataFrame, service_name: str | None = None) -> DataFrame:
-    """The continuity of each series: missing hours, its longest gap and how long it is silent."""
+    """The continuity of each series: missing hours, its longest gap and how long it is silent.
+
+    Sixty-four hours share one bit mask, so far fewer rows are shuffled than there are hours.
+    """
     dated = metrics.where(is_dated())
-    hours = (
-        only_service(dated, service_name)
-        .select("application_id", service(), hour_number().cast("long").alias("hour"))
-        .distinct()
+    hours = only_service(dated, service_name).withColumn("hour", hour_number().cast("long"))
+    masks = by_series(hours, F.expr("hour - (hour & 63)").alias("start")).agg(
+        F.expr("bit_or(shiftleft(1L, int(hour & 63)))").alias("mask")
+    )
+    stretches = masks.selectExpr(
+        *SERIES,
+        "bit_count(mask) AS observed",
+        "start + instr(reverse(bin(mask)), '1') - 1 AS first",
+        "start + length(bin(mask)) - 1 AS last",
+        "transform(split(btrim(bin(mask), '0'), '1+'), zeros -> bigint(length(zeros))) AS gaps",
     )
-    previous = F.lag("hour").over(Window.partitionBy(*SERIES).orderBy("hour"))
+    gap_before = F.col("first") - F.lag("last").over(Window.partitionBy(*SERIES).orderBy("first")) - 1
     gaps = (
-        hours.withColumn("gap", or_zero(F.col("hour") - previous - 1))
+        stretches.withColumn("gaps", F.array_append("gaps", or_zero(gap_before)))
         .groupBy(*SERIES)
         .agg(
-            hour_start(F.min("hour")).alias("first_hour"),
-            hour_start(F.max("hour")).alias("last_hour"),
-            F.count("*").alias("observed_hours"),
-            F.sum("gap").alias("missing_hours"),
-            F.count_if(F.col("gap") > 0).alias("gap_count"),
-            F.max("gap").alias("longest_gap_hours"),
+            hour_start(F.min("first")).alias("first_hour"),
+            hour_start(F.max("last")).alias("last_hour"),
+            F.sum("observed").alias("observed_hours"),
+            (F.max("last") - F.min("first") + 1 - F.sum("observed")).alias("missing_hours"),
+            F.sum(F.array_size(F.array_remove("gaps", 0))).alias("gap_count"),
+            F.max(F.array_max("gaps")).alias("longest_gap_hours"),
         )
     )
     silence = _latest_hour(dated) - hour_number("last_hour")
     return gaps.withColumn("silent_hours", silence.cast("long"))
 
 
-def _latest_hour(metrics: DataFrame):
+def _latest_hour(metrics: DataFrame) -> Column:
     return metrics.agg(F.max("timestamp").alias("timestamp")).select(hour_number()).scalar()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.times import EPOCH, as_utc, instant
-from emberline.schema import LOG_NAMES, MONTH
+from emberline.schema import LAST_PARTITION, LOG_NAMES, MONTH
 
 TARGET_MODES = ("ceiling", "availability")
 
@@ -24,12 +24,16 @@ def only_service(metrics: DataFrame, service_name: str | None) -> DataFrame:
 def window_end(rows: DataFrame, as_of: datetime | None, column: str = "timestamp") -> datetime:
     """Where trailing windows end: `as_of`, or else the latest time in the table.
 
-    The latest time is fetched as a single value, at the cost of scanning one column, because only
-    literal bounds let Spark skip partitions and row groups in the scan that follows.
+    The latest time is fetched as a single value, because only literal bounds let Spark skip
+    partitions and row groups in the scan that follows. Finding it takes a scan of one column,
+    which in a stored table covers the last month only.
     """
     if as_of is not None:
         return as_utc(as_of)
-    return rows.agg(F.max(column)).first()[0] or EPOCH
+    latest = None
+    if MONTH in rows.columns and (month := rows.schema[MONTH].metadata.get(LAST_PARTITION)):
+        latest = rows.where(F.col(MONTH) >= int(month)).agg(F.max(column)).first()[0]
+    return latest or rows.agg(F.max(column)).first()[0] or EPOCH
 
 
 def between(

@@ -179,6 +179,9 @@ DAILY_PERCENTILE_FIELDS = _as_daily(PERCENTILE_FIELDS)
 HOUR_KEY = ("application_id", "transaction_name", "timestamp")
 MONTH = "year_month"
 
+# Under this key, a stored table notes its greatest partition in the partition column's metadata.
+LAST_PARTITION = "last_partition"
+
 METRICS = {field.column: field.kind for field in METRIC_FIELDS}
 
 MESSAGES = {

@@ -15,6 +15,8 @@ STARTUP_SETTINGS = {
 # These apply unless the cluster, spark-submit or the caller chose a value.
 DEFAULT_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
+    # The usual 4,096 rows per batch take gigabytes when every row is a JSON document.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Fusing operators over all 81 columns gives methods too large for the JVM to compile.
     "spark.sql.codegen.maxFields": "60",
     # One message may restate days of history, so no stream can use a watermark to forget old

@@ -11,9 +11,9 @@ def escape_glob(path: str) -> str:
 
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths below a folder that match a glob pattern; none if the folder is missing."""
+    """The names in a folder that match a glob pattern; none if the folder is missing."""
     system, path = _locate(spark, f"{escape_glob(folder)}/{pattern}")
-    return [status.getPath().toString() for status in system.globStatus(path) or ()]
+    return [status.getPath().getName() for status in system.globStatus(path) or ()]
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

@@ -4,20 +4,19 @@ Overwriting Parquet in place deletes the old files before the new ones are compl
 twice after a crash doubles the rows. So every change is one ordinary Spark write into a new
 folder, which counts once Spark has put `_SUCCESS` in it:
 
-    transaction_metrics/write=00000007.append.load.5f0c19aa/year_month=202503/part-....parquet
+    transaction_metrics/write=00000007.append.load/year_month=202503/part-....parquet
 
 Nothing is ever deleted. A table has one writer at a time.
 """
 
-import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.schema import Columns, ddl
+from emberline.schema import LAST_PARTITION, Columns, ddl
 from emberline.session import default_settings
 from emberline.sources import filesystem
 
@@ -64,7 +63,6 @@ class Write(NamedTuple):
     sequence: str
     mode: str
     label: str
-    attempt: str
 
     @property
     def name(self) -> str:
@@ -82,7 +80,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._completed())
+        return any(map(self._is_complete, self._attempts()))
 
     def create(self) -> None:
         """Create the table without rows unless it exists."""
@@ -91,19 +89,11 @@ class Table:
 
     def read(self, partitions: Collection | None = None, *, with_write: bool = False) -> DataFrame:
         """The rows as of now, optionally of some partitions or with the `write` they came from."""
-        wanted = None if partitions is None else {str(value) for value in partitions}
-        folders = [
-            filesystem.escape_glob(self._folder(write, partition))
-            for partition, writes in self.live_writes().items()
-            if wanted is None or partition in wanted
-            for write in writes
-        ]
+        live = self.live_writes()
+        if partitions is not None:
+            live = {value: live[value] for value in map(str, partitions) if value in live}
         columns = {**self.layout.stored_columns, WRITE: "string"}
-        if folders:
-            reader = self.spark.read.schema(ddl(columns)).option("basePath", self.path)
-            rows = reader.parquet(*folders).selectExpr(*columns)
-        else:
-            rows = self._no_rows(columns)
+        rows = self._scan(live, columns) if live else self._no_rows(columns)
         return rows if with_write else rows.drop(WRITE)
 
     def append(self, rows: DataFrame, label: str = "load") -> Write:
@@ -125,34 +115,49 @@ class Table:
         """Replace the partitions that rows fall in, and empty the listed ones that get no row."""
         return self._write(rows, _REPLACE_PARTITIONS, label, partitions)
 
-    def writes(self) -> list[Write]:
-        """The completed writes, oldest first."""
-        return list(self._completed())
-
     def has_write(self, label: str) -> bool:
-        """Whether a write with this label has completed, even if it was replaced since."""
-        return any(write.label == label for write in self._completed())
+        """Whether a write with this label has completed, even if it was superseded since."""
+        return self._last_write(label) is not None
+
+    def written_by(self, label: str) -> Column:
+        """Whether a row, read `with_write`, came from the last write with this label."""
+        write = self._last_write(label)
+        return F.col(WRITE) == write.name if write else F.lit(False)
 
     def live_writes(self) -> dict[str, list[Write]]:
-        """For each partition value, as text, the writes that make up its rows."""
-        return _live(self._completed())
+        """For each partition value, as text, the writes that make up its rows, newest first."""
+        live: dict[str, list[Write]] = {}
+        for write in filter(self._is_complete, self._attempts()):
+            for partition in self._partitions(write):
+                newer = live.setdefault(partition, [])
+                if not newer or newer[-1].mode == _APPEND:
+                    newer.append(write)
+            if write.mode == _REPLACE:
+                break
+        return live
 
     def superseded_folders(self) -> list[str]:
-        """Folders that no new reader opens, for a retention policy to dispose of."""
-        completed = self._completed()
-        live = _live(completed)
-        return [
-            self._folder(write, partition)
-            for write, partitions in completed.items()
-            for partition in partitions
-            if write not in live.get(partition, ())
-        ]
+        """Folders that no new reader opens, oldest first, for a retention policy to dispose of.
+
+        The newest write of each mode is never listed whole: a restarted stream looks for its last
+        append, and a replacement without rows is all that hides the older ones.
+        """
+        live, folders, modes_seen = self.live_writes(), [], set()
+        for write in filter(self._is_complete, self._attempts()):
+            partitions = self._partitions(write)
+            dead = [partition for partition in partitions if write not in live.get(partition, ())]
+            if dead == partitions and write.mode in modes_seen:
+                folders.append(self._folder(write))
+            elif self.layout.partitioning:
+                folders += [self._folder(write, partition) for partition in dead]
+            modes_seen.add(write.mode)
+        return folders[::-1]
 
     def _write(self, rows: DataFrame, mode: str, label: str, emptied: Collection = ()) -> Write:
         if not label.replace("-", "").isalnum():
             raise ValueError(f"A label holds only letters, digits and dashes, not {label!r}")
-        last = max((int(write.sequence) for write in self._completed()), default=0)
-        write = Write(f"{last + 1:08d}", mode, label, uuid.uuid4().hex[:8])
+        last = max((int(write.sequence) for write in self._attempts()), default=0)
+        write = Write(f"{last + 1:08d}", mode, label)
         for partition in emptied:
             filesystem.make_folder(self.spark, self._folder(write, str(partition)))
 
@@ -172,37 +177,37 @@ class Table:
             writer.parquet(self._folder(write), mode="append", partitionBy=partition_by)
         return write
 
-    def _completed(self) -> dict[Write, list[str]]:
-        """The completed writes, oldest first, each with the partition values it holds."""
-        partitioning = self.layout.partitioning
-        entries = f"{{{_SUCCESS},{partitioning.column}=*}}" if partitioning else _SUCCESS
-        finished, partitions = [], {}
-        for path in filesystem.find(self.spark, self.path, f"{WRITE}=*/{entries}"):
-            folder, entry = path.split("/")[-2:]
-            write = Write(*folder.removeprefix(f"{WRITE}=").split("."))
-            if entry == _SUCCESS:
-                finished.append(write)
-            else:
-                partitions.setdefault(write, []).append(entry.partition("=")[2])
-        default = [] if partitioning else [_UNPARTITIONED]
-        return {write: partitions.get(write, default) for write in sorted(finished)}
+    def _attempts(self) -> list[Write]:
+        """Every write that was begun, newest first."""
+        names = filesystem.find(self.spark, self.path, f"{WRITE}=*")
+        return sorted((Write(*name.partition("=")[2].split(".")) for name in names), reverse=True)
+
+    def _last_write(self, label: str) -> Write | None:
+        labelled = (write for write in self._attempts() if write.label == label)
+        return next(filter(self._is_complete, labelled), None)
+
+    def _is_complete(self, write: Write) -> bool:
+        return bool(filesystem.find(self.spark, self._folder(write), _SUCCESS))
+
+    def _partitions(self, write: Write) -> list[str]:
+        if self.layout.partitioning is None:
+            return [_UNPARTITIONED]
+        pattern = f"{self.layout.partitioning.column}=*"
+        names = filesystem.find(self.spark, self._folder(write), pattern)
+        return [name.partition("=")[2] for name in names]
 
     def _folder(self, write: Write, partition: str = _UNPARTITIONED) -> str:
         folder = f"{self.path}/{WRITE}={write.name}"
         return f"{folder}/{self.layout.partitioning.column}={partition}" if partition else folder
 
+    def _scan(self, live: dict[str, list[Write]], columns: Columns) -> DataFrame:
+        folders = (self._folder(write, value) for value in live for write in live[value])
+        reader = self.spark.read.schema(ddl(columns)).option("basePath", self.path)
+        rows = reader.parquet(*map(filesystem.escape_glob, folders)).selectExpr(*columns)
+        if self.layout.partitioning is None:
+            return rows
+        return rows.withMetadata(self.layout.partitioning.column, {LAST_PARTITION: max(live)})
+
     def _no_rows(self, columns: Columns) -> DataFrame:
         nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
         return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
-
-
-def _live(completed: dict[Write, list[str]]) -> dict[str, list[Write]]:
-    live: dict[str, list[Write]] = {}
-    for write, partitions in completed.items():
-        if write.mode == _REPLACE:
-            live.clear()
-        for partition in partitions:
-            if write.mode == _REPLACE_PARTITIONS:
-                live.pop(partition, None)
-            live.setdefault(partition, []).append(write)
-    return live

@@ -11,7 +11,8 @@ from emberline.operators.messages import decode_messages, flatten_series
 from emberline.sources.folder import DataFolder
 from emberline.sources.layouts import by_month
 from emberline.sources.tables import Layout
-from emberline.streaming.live_tables import LiveTable
+from emberline.streaming.live_tables import LiveTable, last_written
+from emberline.streaming.runner import batch_time
 
 BURN_ALERTS = LiveTable(
     Layout(
@@ -26,7 +27,7 @@ BURN_ALERTS = LiveTable(
         },
         by_month("timestamp"),
     ),
-    keys=(*SERIES, "timestamp"),
+    combine=last_written(*SERIES, "timestamp"),
 )
 
 
@@ -39,13 +40,9 @@ def start_burn_alerts(
     again unchanged or milder writes nothing and withdraws nothing. To tell these apart, the state
     remembers in which micro-batch each peak and each exhaustion first arrived.
     """
-    items = (
-        flatten_series(decode_messages(messages))
-        .where(is_dated())
-        .withColumn("batch", F.unix_micros(F.current_timestamp()))
-    )
+    items = flatten_series(decode_messages(messages)).where(is_dated())
     batch, burn = F.col("batch"), measures.or_zero(measures.burn())
-    hours = by_series(items, "timestamp").agg(
+    hours = by_series(items.withColumn("batch", batch_time()), "timestamp").agg(
         F.max(burn).alias("peak_burn_rate"),
         F.min(F.struct(-burn, batch))["batch"].alias("peak_since"),
         F.min(F.when(measures.is_exhausted(), batch)).alias("exhausted_since"),

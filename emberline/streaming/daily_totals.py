@@ -15,7 +15,7 @@ from emberline.sources.layouts import by_date, by_month
 from emberline.sources.scratch import cached
 from emberline.sources.tables import Layout
 from emberline.streaming import runner
-from emberline.streaming.live_tables import LiveTable
+from emberline.streaming.live_tables import LiveTable, last_written
 
 _DAY = ("application_id", "metric_date")
 _COUNTED = (*HOUR_KEY, "total_count", "error_count", "eb_or_response_breached")
@@ -28,8 +28,7 @@ CURRENT_HOURS = LiveTable(
         cluster_by=("metric_date",),
         sort_by=HOUR_KEY,
     ),
-    keys=HOUR_KEY,
-    precedence=tuple(PRECEDENCE),
+    combine=lambda versions: latest_per_key(versions, HOUR_KEY, PRECEDENCE),
 )
 
 DAILY_TOTALS = LiveTable(
@@ -47,7 +46,7 @@ DAILY_TOTALS = LiveTable(
         },
         by_month("metric_date"),
     ),
-    keys=_DAY,
+    combine=last_written(*_DAY),
 )
 
 
@@ -63,13 +62,13 @@ def start_daily_totals(
 
     def write_batch(batch: DataFrame, label: str) -> None:
         items = flatten_series(decode_messages(batch), _COUNTED).where(is_dated())
-        with cached(latest_per_key(items, HOUR_KEY, PRECEDENCE)) as hours:
-            CURRENT_HOURS.upsert(folder, hours, label)
+        with cached(CURRENT_HOURS.combine(items)) as hours:
+            CURRENT_HOURS.add(folder, hours, label)
             touched = hours.select("application_id", utc_date().alias("metric_date")).distinct()
             dates = [row.metric_date for row in touched.select("metric_date").distinct().collect()]
             stored = folder.table(CURRENT_HOURS.layout).read(dates)
-            current = latest_per_key(join_summary(stored, touched, _DAY), HOUR_KEY, PRECEDENCE)
-            DAILY_TOTALS.upsert(folder, _totals(current), label)
+            current = CURRENT_HOURS.combine(join_summary(stored, touched, _DAY))
+            DAILY_TOTALS.add(folder, _totals(current), label)
 
     return runner.start(messages, folder, DAILY_TOTALS.layout, write_batch, trigger_interval)
 

@@ -11,6 +11,14 @@ from emberline.sources.folder import DataFolder
 from emberline.sources.layouts import by_month
 from emberline.sources.tables import Layout
 from emberline.streaming.live_tables import LiveTable
+from emberline.streaming.runner import batch_time
+
+
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("window_start", CODE).agg(
+        total("log_rows").alias("log_rows"), total("total_errors").alias("total_errors")
+    )
+
 
 ERROR_WINDOWS = LiveTable(
     Layout(
@@ -23,7 +31,7 @@ ERROR_WINDOWS = LiveTable(
         },
         by_month("window_start"),
     ),
-    keys=("window_start", CODE),
+    combine=_add_up,
 )
 
 
@@ -35,20 +43,22 @@ def start_error_code_windows(
 ) -> StreamingQuery:
     """Maintain `ERROR_WINDOWS`. An entry counts once, however late and often it is delivered.
 
-    Entries are the same only if all their columns are. The state remembers a 32-byte digest of
-    each instead of its details, which can run to tens of kilobytes.
+    Entries are the same only if all their columns are. The state remembers a digest of each
+    instead of its details, which can run to tens of kilobytes. Repeats are removed by an aggregate
+    and not by `dropDuplicates`, which would shuffle every copy of an entry to the same task.
     """
     entries = coded(error_logs)
     whole_entry = F.to_json(F.array(*(F.col(name).cast("string") for name in entries.columns)))
-    windows = (
-        entries.select(
-            F.unhex(F.sha2(whole_entry, 256)).alias("digest"),
+    new_entries = (
+        entries.withColumn("batch", batch_time())
+        .groupBy(
+            F.unhex(F.sha2(whole_entry, 256)),
             window_start("record_time", window_minutes).alias("window_start"),
             CODE,
-            "error_count",
+            F.col("error_count").alias("total_errors"),
         )
-        .dropDuplicates(["digest"])
-        .groupBy("window_start", CODE)
-        .agg(F.count("*").alias("log_rows"), total("error_count").alias("total_errors"))
+        .agg(F.min("batch").alias("first_seen"), F.max("batch").alias("last_seen"))
+        .where("first_seen = last_seen")
+        .withColumn("log_rows", F.lit(1))
     )
-    return ERROR_WINDOWS.follow(windows, folder, trigger_interval)
+    return ERROR_WINDOWS.follow(new_entries, folder, trigger_interval, summarise=_add_up)

@@ -1,19 +1,19 @@
 """A live board of every series' newest health statuses."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from emberline.functions.times import is_dated
 from emberline.operators.grouping import SERIES, by_series
 from emberline.operators.messages import PRECEDENCE, decode_messages, flatten_series
-from emberline.schema import HEALTH_COLUMNS, struct_ddl
+from emberline.schema import HEALTH_COLUMNS, HOUR_KEY, struct_ddl
 from emberline.sources.folder import DataFolder
-from emberline.sources.scratch import cached
 from emberline.sources.tables import Layout
-from emberline.streaming import runner
 from emberline.streaming.live_tables import LiveTable
 
+_COLUMNS = (*HOUR_KEY, "error_rate", *HEALTH_COLUMNS)
+
 # One version of one hour. Comparing two of them compares time first and precedence next.
 _HOUR = {
     "timestamp": "timestamp_ntz",
@@ -22,6 +22,30 @@ _HOUR = {
     **dict.fromkeys(HEALTH_COLUMNS, "string"),
 }
 
+
+def _two_newest(versions: DataFrame) -> DataFrame:
+    """Per series, the winning version of its `newest` hour and of the `previous` one."""
+    age = F.dense_rank().over(Window.partitionBy(*SERIES).orderBy(F.desc("hour.timestamp")))
+    return (
+        versions.withColumn("age", age)
+        .where("age <= 2")
+        .groupBy(*SERIES)
+        .agg(
+            F.expr("max(if(age = 1, hour, NULL)) AS newest"),
+            F.expr("max(if(age = 2, hour, NULL)) AS previous"),
+        )
+    )
+
+
+def _board_of(items: DataFrame) -> DataFrame:
+    return _two_newest(by_series(items, "timestamp").agg(F.max(F.struct(*_HOUR)).alias("hour")))
+
+
+def _merge_boards(boards: DataFrame) -> DataFrame:
+    both_hours = F.explode(F.array_compact(F.array("newest", "previous")))
+    return _two_newest(boards.select(*SERIES, both_hours.alias("hour")))
+
+
 NEWEST_HOURS = LiveTable(
     Layout(
         "health_board",
@@ -32,7 +56,7 @@ NEWEST_HOURS = LiveTable(
             "previous": struct_ddl(_HOUR),
         },
     ),
-    keys=SERIES,
+    combine=_merge_boards,
 )
 
 
@@ -41,25 +65,15 @@ def start_latest_health(
 ) -> StreamingQuery:
     """Maintain each series' two newest hours; an older hour that arrives later displaces neither.
 
-    The stored board is the only state, so it stays at one row per series however long this runs.
+    The two newest hours overall are among the two newest of each micro-batch, so the stream needs
+    no state beyond the stored board, however long it runs.
     """
-
-    def write_batch(batch: DataFrame, label: str) -> None:
-        items = flatten_series(decode_messages(batch)).where(is_dated())
-        arrived = by_series(items, "timestamp").agg(F.max(F.struct(*_HOUR)).alias("hour"))
-        with cached(arrived.drop("timestamp")) as hours:
-            stored = (
-                NEWEST_HOURS.read(folder)
-                .join(hours, list(SERIES), "left_semi")
-                .select(*SERIES, _both_hours().alias("hour"))
-            )
-            NEWEST_HOURS.upsert(folder, _two_newest(hours.unionByName(stored)), label)
-
-    return runner.start(messages, folder, NEWEST_HOURS.layout, write_batch, trigger_interval)
+    items = flatten_series(decode_messages(messages), _COLUMNS).where(is_dated())
+    return NEWEST_HOURS.follow(items, folder, trigger_interval, summarise=_board_of)
 
 
 def read_health_board(folder: DataFolder) -> DataFrame:
-    """Each series' newest statuses, and its error budget's health in the hour it reported before."""
+    """Each series' newest statuses, and its budget's health in the hour it reported before."""
     return NEWEST_HOURS.read(folder).selectExpr(
         *SERIES,
         "newest.timestamp AS last_update",
@@ -67,20 +81,3 @@ def read_health_board(folder: DataFolder) -> DataFrame:
         "previous.timestamp AS previous_time",
         "previous.eb_health AS previous_eb_health",
     )
-
-
-def _both_hours() -> Column:
-    return F.explode(F.array_compact(F.array("newest", "previous")))
-
-
-def _two_newest(hours: DataFrame) -> DataFrame:
-    age = F.dense_rank().over(Window.partitionBy(*SERIES).orderBy(F.desc("hour.timestamp")))
-    return (
-        hours.withColumn("age", age)
-        .where("age <= 2")
-        .groupBy(*SERIES)
-        .agg(
-            F.expr("max(if(age = 1, hour, NULL)) AS newest"),
-            F.expr("max(if(age = 2, hour, NULL)) AS previous"),
-        )
-    )

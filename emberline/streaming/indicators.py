@@ -9,7 +9,7 @@ from emberline.operators.grouping import SERVICE, by_service
 from emberline.operators.messages import decode_messages, flatten_series
 from emberline.sources.folder import DataFolder
 from emberline.sources.tables import Layout
-from emberline.streaming.live_tables import LiveTable
+from emberline.streaming.live_tables import LiveTable, last_written
 
 LIVE_SLI = LiveTable(
     Layout(
@@ -27,7 +27,7 @@ LIVE_SLI = LiveTable(
             "overall_slo_met": "boolean",
         },
     ),
-    keys=(SERVICE,),
+    combine=last_written(SERVICE),
 )
 
 

@@ -1,21 +1,31 @@
 """Continuous loading of the topic into the hourly table."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from emberline.jobs.load import load_batch
+from emberline.jobs.load import IngestCounts, load_batch
 from emberline.sources import layouts
 from emberline.sources.folder import DataFolder
 from emberline.streaming import runner
 
 
 def start_ingest(
-    messages: DataFrame, folder: DataFolder, trigger_interval: str | None = None
+    messages: DataFrame,
+    folder: DataFolder,
+    trigger_interval: str | None = None,
+    on_load: Callable[[IngestCounts], object] | None = None,
 ) -> StreamingQuery:
-    """Append each message's items exactly once, however late they are, and quarantine rejects."""
+    """Append each message's items exactly once, however late they are, and quarantine rejects.
+
+    `on_load` is told the counts of every micro-batch once it is stored.
+    """
     folder.ensure(layouts.METRICS)
 
     def write_batch(batch: DataFrame, label: str) -> None:
-        load_batch(batch, folder, label)
+        counts = load_batch(batch, folder, label)
+        if on_load:
+            on_load(counts)
 
     return runner.start(messages, folder, layouts.METRICS, write_batch, trigger_interval)

@@ -1,6 +1,6 @@
 """Stored tables with one current row per key, which a stream keeps up to date."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,46 +11,55 @@ from emberline.sources.folder import DataFolder
 from emberline.sources.tables import WRITE, Layout
 from emberline.streaming import runner
 
+Transform = Callable[[DataFrame], DataFrame]
+
+
+def last_written(*keys: str) -> Transform:
+    """Combine the rows of a key by taking the one written last."""
+    return lambda rows: latest_per_key(rows, keys, [WRITE])
+
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A micro-batch appends only the rows it changed; reading picks each key's current row.
+    """A micro-batch appends one row for each key it touched, so its cost follows its own size.
 
-    That row is the greatest in `precedence`, by default the one written last. A partition that
-    has piled up more than `max_writes` appends is folded into one.
+    Reading applies `combine` to turn the rows of several writes into one per key. A partition that
+    has piled up more than `max_writes` of them is stored in combined form.
     """
 
     layout: Layout
-    keys: tuple[str, ...]
-    precedence: tuple[str, ...] = (WRITE,)
+    combine: Transform
     max_writes: int = 24
 
     def read(self, folder: DataFolder, partitions: Collection | None = None) -> DataFrame:
         """The current row of every key, optionally of some partitions only."""
         table = folder.table(self.layout)
         rows = table.read(partitions, with_write=True)
-        if len(table.writes()) > 1:
-            rows = latest_per_key(rows, self.keys, self.precedence)
+        if any(len(writes) > 1 for writes in table.live_writes().values()):
+            rows = self.combine(rows)
         return rows.select(*self.layout.columns)
 
-    def upsert(self, folder: DataFolder, rows: DataFrame, label: str) -> None:
+    def add(self, folder: DataFolder, rows: DataFrame, label: str) -> None:
         """Store rows, at most one per key, at most once per label."""
         table = folder.table(self.layout)
         table.append_once(rows, label)
-        piled_up = [
-            partition
-            for partition, writes in table.live_writes().items()
-            if len(writes) > self.max_writes
-        ]
-        if piled_up:
+        live = table.live_writes()
+        piled_up = [partition for partition in live if len(live[partition]) > self.max_writes]
+        if piled_up and len(piled_up) == len(live):
+            table.replace(self.read(folder), "fold")
+        elif piled_up:
             table.replace_partitions(self.read(folder, piled_up), piled_up, "fold")
 
     def follow(
-        self, changes: DataFrame, folder: DataFolder, trigger_interval: str | None
+        self,
+        stream: DataFrame,
+        folder: DataFolder,
+        trigger_interval: str | None,
+        summarise: Transform | None = None,
     ) -> StreamingQuery:
-        """Start storing the rows that a streaming aggregate updates."""
+        """Start adding each micro-batch; `summarise` first reduces it to one row per key."""
 
         def write_batch(rows: DataFrame, label: str) -> None:
-            self.upsert(folder, rows, label)
+            self.add(folder, summarise(rows) if summarise else rows, label)
 
-        return runner.start(changes, folder, self.layout, write_batch, trigger_interval)
+        return runner.start(stream, folder, self.layout, write_batch, trigger_interval)

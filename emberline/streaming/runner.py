@@ -2,7 +2,8 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from emberline.session import default_settings
@@ -12,6 +13,11 @@ from emberline.sources.tables import Layout
 _QUERY_ID = "sql.streaming.queryId"
 
 
+def batch_time() -> Column:
+    """When the current micro-batch was planned; Spark logs it, so a replay gets the same value."""
+    return F.unix_micros(F.current_timestamp())
+
+
 def start(
     changes: DataFrame,
     folder: DataFolder,

@@ -1,4 +1,5 @@
 import json
+import re
 
 import pytest
 
@@ -30,11 +31,15 @@ def saved_response(tmp_path):
 def test_from_saved_responses_to_an_exported_report_step_by_step(run, saved_response, tmp_path):
     assert json.loads(run("publish --source @saved --topic @topic"))["messages_sent"] == 2
     assert json.loads(run("create-table --data @data")) == {"rows": 0}
-    assert json.loads(run("load --topic @topic --data @data"))["rows_after"] == 3
+    assert json.loads(run("load --topic @topic --data @data --label first"))["rows_after"] == 3
     assert json.loads(run("compact --data @data")) == {"rows_before": 3, "rows_after": 2}
     assert json.loads(run("upsert --topic @topic --data @data"))["updated"] == 2
     assert json.loads(run("rollup --data @data")) == {"days_written": ["2025-03-09", "2025-03-10"]}
-    assert len(run("superseded transaction_metrics --data @data").splitlines()) == 2
+    assert re.findall("write=(.*)", run("superseded transaction_metrics --data @data")) == [
+        "00000001.append.create",
+        "00000002.append.load-first/year_month=202503",
+        "00000003.patch.compact",
+    ]
     assert CART in run("sql --data @data", "SELECT DISTINCT transaction_name FROM transaction_metrics")
 
     run("report error_budget --data @data --output @out --time-window-hours 48 --target-mode availability")

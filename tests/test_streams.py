@@ -9,7 +9,7 @@ from emberline.sources.folder import stream_files
 from emberline.sources.tables import Layout, Partitioning, Table
 from emberline.streaming.alerts import BURN_ALERTS
 from emberline.streaming.catalog import STREAMS
-from emberline.streaming.live_tables import LiveTable
+from emberline.streaming.live_tables import LiveTable, last_written
 from tests.awkward_tables import write_awkward_tables
 from tests.builders import NOW, ago, arrow_table, frame, item, message, only_row, record, values
 from tests.comparing import as_tuples, assert_same_rows, run_sql
@@ -126,8 +126,8 @@ def test_log_entries_are_the_same_only_if_all_their_columns_are(folder):
 @pytest.mark.parametrize("partitioning", [None, Partitioning("odd", "int", "key % 2")])
 def test_piled_up_writes_are_folded(spark, folder, partitioning):
     columns = {"key": "int", "value": "int"}
-    live = LiveTable(Layout("pairs", columns, partitioning), keys=("key",), max_writes=2)
+    live = LiveTable(Layout("pairs", columns, partitioning), last_written("key"), max_writes=2)
     for value, key in enumerate([0, 1, 3, 1, 1, 3]):
-        live.upsert(folder, frame(spark, [{"key": key, "value": value}], columns), f"batch-{value}")
+        live.add(folder, frame(spark, [{"key": key, "value": value}], columns), f"batch-{value}")
         assert max(map(len, folder.table(live.layout).live_writes().values())) <= 2
     assert dict(live.read(folder).collect()) == {0: 0, 1: 4, 3: 5}

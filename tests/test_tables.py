@@ -1,12 +1,14 @@
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from emberline.operators.selection import only_service, window_end
 from emberline.sources import layouts, scratch
 from emberline.sources.tables import Layout, Partitioning, Table
-from tests.builders import configured, frame, hour, values, write_rows
+from tests.builders import ago, configured, frame, hour, values, write_rows
 
 NUMBERS = Layout("numbers", {"n": "bigint"}, Partitioning("tens", "int", "n div 10"))
 
@@ -51,6 +53,31 @@ def test_replacing_partitions_keeps_the_others_and_can_empty_one(spark, table):
     assert all(Path(path).exists() for path in table.superseded_folders())
 
 
+@pytest.mark.parametrize("replacement", [(), (2, 12)])
+def test_a_table_reads_the_same_without_its_superseded_folders(spark, table, tmp_path, replacement):
+    table.append(numbers(spark, 1, 11, 21))
+    table.append(numbers(spark, 31), "last-batch")
+    table.replace(numbers(spark, *replacement))
+    table.replace_partitions(numbers(spark), [0])
+    table.replace_partitions(numbers(spark, 41), [4])
+    superseded = table.superseded_folders()
+
+    def left_out(parent, names):
+        return [name for name in names if f"{parent}/{name}" in superseded]
+
+    kept = Table(spark, shutil.copytree(table.path, tmp_path / "kept", ignore=left_out), NUMBERS)
+    assert contents(kept.read()) == contents(table.read()) == [*replacement[1:], 41]
+    assert kept.has_write("last-batch")
+    assert kept.superseded_folders() == []
+
+
+def test_the_latest_time_is_found_even_if_a_filter_empties_the_last_month(spark, folder):
+    folder.table(layouts.METRICS).append(frame(spark, [hour(0), hour(2000, "retired")]))
+    metrics = folder.read(layouts.METRICS)
+    assert window_end(metrics, None) == ago(0)
+    assert window_end(only_service(metrics, "retired"), None) == ago(2000)
+
+
 def test_a_failed_write_changes_nothing(spark, table):
     table.append(numbers(spark, 1, 11))
     failing = spark.range(20).select(F.when(F.col("id") < 15, F.col("id")).otherwise(F.raise_error("stop")).alias("n"))
