@@ -13,15 +13,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.measures import or_zero
-from emberline.functions.times import hour_number, is_dated
+from emberline.functions.times import is_dated
 from emberline.operators.components import connected_components
-from emberline.operators.grouping import SERIES, SERVICE, by_series
+from emberline.operators.grouping import SERIES, SERVICE, hour_masks
 from emberline.operators.skew import join_summary
 from emberline.sources.scratch import checkpointed
 
 # The most patterns on either side of one join key.
 TILE_SIZE = 1_000
 
+_PATTERN = ("application_id", "stretches", "masks", "size")
 _BUCKET = ("application_id", "hour")
 _BITMAP_WORDS = 8
 
@@ -35,9 +36,10 @@ class _LinkRule:
 
     def accepts(self, shared: Column, size_a: Column, size_b: Column) -> Column:
         """Whether sets of these sizes are linked if they have `shared` hours in common."""
-        either = size_a + size_b - shared
-        enough = shared * self.share.denominator >= either * self.share.numerator
-        return (shared >= self.min_shared) & enough
+        part, whole = self.share.as_integer_ratio()
+        # shared / (size_a + size_b - shared) >= part / whole, solved for shared.
+        needed = F.greatest((size_a + size_b) * part, F.lit(self.min_shared * (part + whole)))
+        return shared * (part + whole) >= needed
 
 
 def co_failing_groups(
@@ -59,9 +61,9 @@ def co_failing_groups(
         raise ValueError("min_shared_hours must be at least 1 and min_share in (0, 1]")
     rule = _LinkRule(min_shared_hours, Fraction(min_share).limit_denominator(10_000))
 
-    series = checkpointed(_bad_hours(metrics).where(F.array_size("hours") >= min_shared_hours))
+    series = checkpointed(_bad_hours(metrics).where(F.col("size") >= min_shared_hours))
     patterns = checkpointed(
-        series.groupBy("application_id", "hours")
+        series.groupBy(*_PATTERN)
         .agg(F.count("*").alias("members"), F.min(SERVICE).alias("first_name"))
         .withColumn("pattern", F.monotonically_increasing_id())
     )
@@ -83,27 +85,40 @@ def co_failing_groups(
         F.min("first_name").alias("group_name"), F.sum("members").alias("group_size")
     )
     figures = ("group_name", "group_size", "direct_links")
-    grouped = join_summary(linked, groups, ["component"]).select("application_id", "hours", *figures)
-    return join_summary(series, grouped, ["application_id", "hours"]).select(*SERIES, *figures)
+    grouped = join_summary(linked, groups, ["component"]).select(*_PATTERN, *figures)
+    return join_summary(series, grouped, _PATTERN).select(*SERIES, *figures)
 
 
 def _bad_hours(metrics: DataFrame) -> DataFrame:
-    """Each series' distinct bad hours: at most 8,784 numbers for each year of history."""
+    """Each series' bad hours and their number, in at most 139 masks for each year of history."""
     bad = metrics.where("eb_breached AND application_id != 0").where(is_dated())
-    return by_series(bad).agg(F.sort_array(F.collect_set(hour_number())).alias("hours"))
+    packed = F.sort_array(F.collect_list(F.struct("stretch", "mask")))
+    return (
+        hour_masks(bad)
+        .groupBy(*SERIES)
+        .agg(
+            packed["stretch"].alias("stretches"),
+            packed["mask"].alias("masks"),
+            F.sum(F.bit_count("mask")).alias("size"),
+        )
+    )
 
 
 def _links(patterns: DataFrame, rule: _LinkRule, tile_size: int) -> DataFrame:
     """The linked pairs of patterns `a` and `b`, with their application and member counts."""
     pairs = checkpointed(_candidates(patterns, rule, tile_size))
     for side in "ab":
-        details = patterns.select("pattern", "hours", "members")
-        pairs = join_summary(pairs, details.toDF(side, f"hours_{side}", f"members_{side}"), [side])
-    shared, size_a, size_b = (
-        F.array_size(hours).cast("long")
-        for hours in (F.array_intersect("hours_a", "hours_b"), "hours_a", "hours_b")
+        details = (f"{name} AS {name}_{side}" for name in ("stretches", "masks", "size", "members"))
+        pairs = join_summary(pairs, patterns.selectExpr(f"pattern AS {side}", *details), [side])
+    in_both = F.map_zip_with(
+        F.map_from_arrays("stretches_a", "masks_a"),
+        F.map_from_arrays("stretches_b", "masks_b"),
+        lambda _, one, other: or_zero(F.bit_count(one.bitwiseAND(other))),
+    )
+    shared = F.aggregate(F.map_values(in_both), F.lit(0).cast("long"), lambda sofar, n: sofar + n)
+    return pairs.where(rule.accepts(shared, F.col("size_a"), F.col("size_b"))).select(
+        "scope", "a", "b", "members_a", "members_b"
     )
-    return pairs.where(rule.accepts(shared, size_a, size_b)).drop("hours_a", "hours_b")
 
 
 def _candidates(patterns: DataFrame, rule: _LinkRule, tile_size: int) -> DataFrame:
@@ -141,13 +156,17 @@ def _candidates(patterns: DataFrame, rule: _LinkRule, tile_size: int) -> DataFra
 def _ranked_hours(patterns: DataFrame) -> DataFrame:
     """One row per pattern and hour, with how many hours are `left` counting from the rarest."""
     words = (
-        f"aggregate(filter(hours, h -> pmod(h >> 6, {_BITMAP_WORDS}) = {n}), 0L, "
-        f"(bits, h) -> bits | shiftleft(1L, h & 63)) AS word_{n}"
+        f"aggregate(filter(masks, (_, i) -> pmod(stretches[i], {_BITMAP_WORDS}) = {n}), 0L, "
+        f"(bits, mask) -> bits | mask) AS word_{n}"
         for n in range(_BITMAP_WORDS)
     )
-    tokens = patterns.selectExpr(
-        "application_id", "pattern", "hours", "bigint(array_size(hours)) AS size", *words
-    ).select("*", F.explode("hours").alias("hour")).drop("hours")
+    hours = """flatten(zip_with(stretches, masks, (stretch, mask) ->
+        transform(filter(sequence(0, 63), n -> getbit(mask, n) = 1), n -> 64 * stretch + n)))"""
+    tokens = (
+        patterns.selectExpr("application_id", "pattern", "size", f"{hours} AS hours", *words)
+        .withColumn("hour", F.explode("hours"))
+        .drop("hours")
+    )
     frequencies = tokens.groupBy(*_BUCKET).agg(F.count("*").alias("frequency"))
     rank = F.row_number().over(Window.partitionBy("pattern").orderBy("frequency", "hour"))
     return (

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from emberline.functions.measures import or_zero, total
+from emberline.functions.times import hour_number
 
 SERVICE = "service_name"
 
@@ -32,6 +33,17 @@ def by_series(metrics: DataFrame, *more_keys: Column | str) -> GroupedData:
     return metrics.groupBy("application_id", service(), *more_keys)
 
 
+def hour_masks(metrics: DataFrame) -> DataFrame:
+    """The hours in which each series has a row, packed so that far fewer rows are shuffled.
+
+    Bit `n` of a `mask` stands for the hour with the number `64 * stretch + n`.
+    """
+    hours = metrics.withColumn("hour", hour_number().cast("long"))
+    return by_series(hours, F.expr("hour >> 6").alias("stretch")).agg(
+        F.expr("bit_or(shiftleft(1L, int(hour & 63)))").alias("mask")
+    )
+
+
 def service_profile(
     metrics: DataFrame,
     *,

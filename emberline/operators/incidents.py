@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from emberline.functions.measures import or_zero, total
 from emberline.functions.times import hour_number, hour_start, is_dated
-from emberline.operators.grouping import SERIES, by_series, service
+from emberline.operators.grouping import SERIES, by_series, hour_masks
 from emberline.operators.selection import only_service
 
 
@@ -46,23 +46,17 @@ def breach_episodes(metrics: DataFrame, service_name: str | None = None) -> Data
 
 
 def series_gaps(metrics: DataFrame, service_name: str | None = None) -> DataFrame:
-    """The continuity of each series: missing hours, its longest gap and how long it is silent.
-
-    Sixty-four hours share one bit mask, so far fewer rows are shuffled than there are hours.
-    """
+    """The continuity of each series: missing hours, its longest gap and how long it is silent."""
     dated = metrics.where(is_dated())
-    hours = only_service(dated, service_name).withColumn("hour", hour_number().cast("long"))
-    masks = by_series(hours, F.expr("hour - (hour & 63)").alias("start")).agg(
-        F.expr("bit_or(shiftleft(1L, int(hour & 63)))").alias("mask")
-    )
-    stretches = masks.selectExpr(
+    stretches = hour_masks(only_service(dated, service_name)).selectExpr(
         *SERIES,
         "bit_count(mask) AS observed",
-        "start + instr(reverse(bin(mask)), '1') - 1 AS first",
-        "start + length(bin(mask)) - 1 AS last",
+        "64 * stretch + instr(reverse(bin(mask)), '1') - 1 AS first",
+        "64 * stretch + length(bin(mask)) - 1 AS last",
         "transform(split(btrim(bin(mask), '0'), '1+'), zeros -> bigint(length(zeros))) AS gaps",
     )
-    gap_before = F.col("first") - F.lag("last").over(Window.partitionBy(*SERIES).orderBy("first")) - 1
+    in_order = Window.partitionBy(*SERIES).orderBy("first")
+    gap_before = F.col("first") - F.lag("last").over(in_order) - 1
     gaps = (
         stretches.withColumn("gaps", F.array_append("gaps", or_zero(gap_before)))
         .groupBy(*SERIES)

@@ -10,8 +10,7 @@ from emberline.functions.measures import deviation, ratio
 from emberline.functions.times import hour_number, is_dated
 from emberline.operators.grouping import SERVICE, service
 from emberline.operators.selection import only_service
-from emberline.operators.skew import MAX_GROUP_ROWS, join_summary, split_crowded
-from emberline.operators.traffic import oldest_first
+from emberline.operators.skew import MAX_GROUP_ROWS, join_summary, sorted_evenly, split_crowded
 from emberline.sources.scratch import checkpointed
 
 THRESHOLD_STD = 2.0
@@ -39,7 +38,7 @@ def anomalies(
             "response_time",
             distance["response_time"].alias("response_time_zscore"),
         )
-        .transform(oldest_first)
+        .transform(sorted_evenly, [SERVICE, "timestamp"])
     )
 
 

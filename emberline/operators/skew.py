@@ -92,21 +92,30 @@ def salted_join(
     return sliced.join(repeated.hint("merge"), [*keys, "slice"], how).drop("slice")
 
 
+def sorted_evenly(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Like `orderBy`, but rows that tie on the whole order are spread over several tasks.
+
+    Ties are split by the partition they came from. The number of tasks is fixed, because adaptive
+    execution goes by compressed size and would put a great many copies of one row back together.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        rows.withColumn("origin", F.spark_partition_id())
+        .repartitionByRange(tasks, *order, "origin")
+        .drop("origin")
+        .sortWithinPartitions(*order)
+    )
+
+
 def in_sorted_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort rows into evenly sized, consecutive blocks; adds `block` and the `position` within it.
 
-    A block is a range partition, so a crowded key spans as many blocks as it needs. Rows that tie
-    on the whole order are spread by the partition they came from.
+    A block is a range partition, so a crowded key spans as many blocks as it needs.
     """
     block = F.spark_partition_id()
     # The id holds the partition in its upper bits and counts rows in its lower 33.
     position = F.monotonically_increasing_id() - F.shiftleft(block.cast("long"), 33)
-    return (
-        rows.withColumn("origin", F.spark_partition_id())
-        .repartitionByRange(*order, "origin")
-        .sortWithinPartitions(*order)
-        .select(*rows.columns, block.alias("block"), position.alias("position"))
-    )
+    return sorted_evenly(rows, order).withColumns({"block": block, "position": position})
 
 
 def with_block_offsets(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:

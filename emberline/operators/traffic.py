@@ -10,6 +10,7 @@ from emberline.functions.measures import mean_burn, or_zero, percent, ratio, tot
 from emberline.functions.times import instant, is_dated, utc_date
 from emberline.operators.grouping import SERVICE, by_service, service
 from emberline.operators.selection import between, only_service, trailing, window_end
+from emberline.operators.skew import sorted_evenly
 
 
 def volume_series(
@@ -30,15 +31,10 @@ def volume_series(
             "error_rate",
             F.col("avg_response_time").alias("response_time"),
         )
-        .transform(oldest_first)
+        .transform(sorted_evenly, [SERVICE, "timestamp"])
     )
 
 
-def oldest_first(rows: DataFrame) -> DataFrame:
-    """Order rows by service and time, spreading a crowded hour over several tasks."""
-    return rows.orderBy(SERVICE, "timestamp", F.spark_partition_id())
-
-
 def volume_summary(
     metrics: DataFrame,
     service_name: str | None = None,

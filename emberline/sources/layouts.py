@@ -24,13 +24,13 @@ SEARCH_EXPORTS = Layout("search_exports", schema.SEARCH_EXPORTS)
 
 COMPARISON_REQUESTS = Layout("comparison_requests", schema.COMPARISON_REQUESTS)
 
-# Keeping a service's month in one file lets the reports aggregate it before they shuffle, and lets
+# Keeping a series' month in one file lets the reports aggregate it before they shuffle, and lets
 # a one-service report skip the other row groups.
 METRICS = Layout(
     "transaction_metrics",
     schema.METRICS,
     by_month("timestamp"),
-    cluster_by=(schema.MONTH, "transaction_name"),
+    cluster_by=(schema.MONTH, "application_id", "transaction_name"),
     sort_by=("transaction_name", "timestamp"),
 )
 

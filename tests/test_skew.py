@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from emberline.operators import skew
-from emberline.operators.traffic import oldest_first
 from tests.builders import configured, values
 from tests.comparing import assert_same_rows
 
@@ -65,8 +64,9 @@ def test_blocks_are_consecutive_and_split_even_copies(rows):
     assert max(position for _, position, *_ in numbered) < ROWS / 4
 
 
-def test_ordering_by_time_splits_copies(rows):
-    assert largest_share(oldest_first(rows.toDF("service_name", "timestamp"))) < 0.25
+def test_adaptive_execution_does_not_put_sorted_copies_back_together(spark, rows):
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
+        assert largest_share(skew.sorted_evenly(rows, ["key", "value"])) < 0.25
 
 
 def test_cumulative_counts(rows):
