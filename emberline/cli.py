@@ -39,10 +39,9 @@ REPORT_OPTIONS = {
     "target_mode": {"choices": TARGET_MODES, "help": "what a target of 98 allows: 98 or 2 percent"},
 }
 
-_STORED_TABLES = {
-    layout.name: layout
-    for layout in (*layouts.REPLACED, *(t for stream in STREAMS.values() for t in stream.tables))
-}
+_BATCH_TABLES = {layout.name: layout for layout in layouts.WRITTEN}
+_STREAM_TABLES = {layout.name: layout for stream in STREAMS.values() for layout in stream.tables}
+_STORED_TABLES = _BATCH_TABLES | _STREAM_TABLES
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -151,6 +150,11 @@ def _live(args):
     return STREAMS[args.name].read(_folder(args))
 
 
+def _table(args):
+    """Show a table that a batch job wrote, such as the daily table or a quarantine."""
+    return _folder(args).table(_BATCH_TABLES[args.table]).read()
+
+
 def _superseded(args):
     """List the folders of a table that new readers no longer open."""
     for path in _folder(args).table(_STORED_TABLES[args.table]).superseded_folders():
@@ -168,7 +172,9 @@ def _topic(args) -> Topic:
 def _parser() -> argparse.ArgumentParser:
     data, source, topic, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     data.add_argument("--data", required=True, help="the data folder")
-    source.add_argument("--source", required=True, help="a folder of JSON files or a .parquet table")
+    source.add_argument(
+        "--source", required=True, help="a folder of JSON files or a .parquet table"
+    )
     topic.add_argument("--topic", required=True, help="kafka://host:port/name or a folder")
     topic.add_argument(
         "--topic-option",
@@ -213,5 +219,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help="keep running with this interval, such as '1 minute'")
     command("live", _live, data, output).add_argument("name", choices=STREAMS)
+    command("table", _table, data, output).add_argument("table", choices=_BATCH_TABLES)
     command("superseded", _superseded, data).add_argument("table", choices=_STORED_TABLES)
     return parser

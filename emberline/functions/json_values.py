@@ -85,7 +85,7 @@ def unwrapped_sql(variant: str, kind: str) -> str:
 
 
 def fitted_sql(value: str, kind: str) -> str:
-    """A value of the type that `read_as` names in its column's type; null if that would alter it."""
+    """Convert a value from its `read_as` type to its column's; null if that would alter it."""
     if kind in _READ_AS:
         return f"if({value} = try_cast({value} AS {kind}), try_cast({value} AS {kind}), NULL)"
     return f"if(abs({value}) < double('inf'), {value}, NULL)" if kind == "double" else value

@@ -38,7 +38,9 @@ def _with_iso_times(value: Column, kind: DataType) -> Column:
         case ArrayType():
             return F.transform(value, lambda element: _with_iso_times(element, kind.elementType))
         case MapType():
-            return F.transform_values(value, lambda _, entry: _with_iso_times(entry, kind.valueType))
+            return F.transform_values(
+                value, lambda _, entry: _with_iso_times(entry, kind.valueType)
+            )
         case StructType():
             fields = (_with_iso_times(value[f.name], f.dataType).alias(f.name) for f in kind)
             return F.when(value.isNotNull(), F.struct(*fields))

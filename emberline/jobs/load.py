@@ -22,6 +22,7 @@ from emberline.operators.messages import (
 from emberline.operators.selection import undated
 from emberline.operators.skew import join_summary
 from emberline.schema import MONTH
+from emberline.session import default_settings
 from emberline.sources import layouts
 from emberline.sources.folder import DataFolder
 from emberline.sources.scratch import cached
@@ -85,7 +86,7 @@ def load_batch(
     messages: DataFrame, folder: DataFolder, label: str, load_time: datetime | None = None
 ) -> IngestCounts:
     """Append every series item and quarantine malformed messages, at most once per label."""
-    with cached(decode_messages(messages)) as decoded:
+    with default_settings(messages.sparkSession), cached(decode_messages(messages)) as decoded:
         counts = IngestCounts(**ingest_counts(decoded).first().asDict())
         if counts.malformed_messages:
             folder.table(layouts.REJECTED_MESSAGES).append_once(rejected_messages(decoded), label)
@@ -151,17 +152,17 @@ def upsert_messages(
     without a readable time move to quarantine. The table changes in one step at the very end, so a
     run that stops early can simply be repeated.
     """
-    table = folder.table(layouts.MERGED_METRICS)
     if not folder.holds(layouts.METRICS):
-        table.create()
-    with cached(decode_messages(messages)) as decoded:
+        folder.table(layouts.METRICS).create()
+    table = folder.table(layouts.MERGED_METRICS).pinned()
+    with default_settings(messages.sparkSession), cached(decode_messages(messages)) as decoded:
         rejects = rejected_messages(decoded)
         if malformed := rejects.count():
             _set_aside(rejects, folder.table(layouts.REJECTED_MESSAGES), _MESSAGE_IDENTITY)
         incoming = with_load_time(flatten_series(decoded), load_time)
         if table.exists():
             months = _months_to_merge(table, incoming)
-            stored = folder.table(layouts.METRICS).read(months, with_write=True)
+            stored = table.read(months, with_write=True)
         else:
             months, stored = (), folder.read(layouts.METRICS).withColumn(WRITE, F.lit("import"))
         _set_aside(_undated(stored, incoming), folder.table(layouts.UNDATED_METRICS), ["origin"])
@@ -196,12 +197,12 @@ def compact_metrics(folder: DataFolder) -> CompactionReport:
     Months that were not appended to since their last compaction or merge are left as they are.
     """
     before = folder.read(layouts.METRICS)
-    table = folder.table(layouts.METRICS)
+    table = folder.table(layouts.METRICS).pinned()
     if not table.exists():
         table.replace(versions.without_repeats(before), _COMPACTED)
     elif months := _months_written_since(table, _COMPACTED, _MERGED):
         table.replace_partitions(versions.without_repeats(table.read(months)), months, _COMPACTED)
-    report = CompactionReport(before.count(), table.read().count())
+    report = CompactionReport(before.count(), folder.read(layouts.METRICS).count())
     log.info("%s", report)
     return report
 

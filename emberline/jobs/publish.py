@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from emberline.functions.measures import total
 from emberline.operators.responses import UNREADABLE, keyed_messages, open_envelopes
+from emberline.session import default_settings
 from emberline.sources.topics import Topic
 
 log = logging.getLogger(__name__)
@@ -35,7 +36,8 @@ def publish_responses(responses: DataFrame, topic: Topic) -> PublishReport:
         F.count_if(F.col("envelope") == UNREADABLE).alias("unreadable_responses"),
         total(F.array_size("records")).alias("records_found"),
     )
-    topic.publish(keyed_messages(opened).observe(sent, F.count("*").alias("messages_sent")))
+    with default_settings(responses.sparkSession):
+        topic.publish(keyed_messages(opened).observe(sent, F.count("*").alias("messages_sent")))
     report = PublishReport(**found.get, **sent.get)
     log.info("%s", report)
     return report

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from emberline.operators.daily_records import read_daily_records
 from emberline.operators.quality import health_counts
 from emberline.operators.search_hits import read_hits
+from emberline.session import default_settings
 from emberline.sources import layouts
 from emberline.sources.folder import DataFolder
 from emberline.sources.scratch import cached
@@ -61,14 +62,16 @@ def refresh_daily_records(pages: DataFrame, folder: DataFolder) -> DailyRefreshR
     refresh = _replace_both(read_daily_records(pages), table, quarantine)
     services = F.count_distinct("service_name").alias("services")
     health = table.read().agg(services, *health_counts(F.col("burn_rate"))).first()
-    report = DailyRefreshReport(refresh, health.services, health.unhealthy_rows, health.high_burn_rows)
+    report = DailyRefreshReport(
+        refresh, health.services, health.unhealthy_rows, health.high_burn_rows
+    )
     log.info("%s", report)
     return report
 
 
 def _replace_both(rows: DataFrame, table: Table, quarantine: Table) -> RefreshReport:
     """Rows without a `reason` replace the table's contents, the others the quarantine's."""
-    with cached(rows):
+    with default_settings(rows.sparkSession), cached(rows):
         counts = dict(rows.groupBy("reason").count().collect())
         quarantine.replace(rows.where("reason IS NOT NULL"))
         table.replace(rows.where("reason IS NULL"))

@@ -27,7 +27,7 @@ FEATURES = (
 # Partial sums arrive in any order. Rounding the weights keeps that noise out of the predictions.
 _WEIGHT_DIGITS = 4
 
-# Probabilities that agree in this many digits count as tied when the ranking is judged.
+# Probabilities that agree in this many digits count as tied when the ranking is scored.
 _RANKING_DIGITS = 4
 
 
@@ -56,7 +56,7 @@ def predict_issues(metrics: DataFrame, as_of: datetime | None = None) -> DataFra
 
 
 def prediction_quality(predictions: DataFrame) -> PredictionQuality:
-    """Judge predictions against their outcomes, from a histogram of at most 10,001 bins."""
+    """Compare predictions with their outcomes, from a histogram of at most 10,001 bins."""
     miss = F.col("issue_probability") - F.col("had_issue").cast("double")
     bins = sorted(
         predictions.groupBy(F.round("issue_probability", _RANKING_DIGITS))
@@ -112,7 +112,7 @@ def _examples(metrics: DataFrame, last_date: date) -> DataFrame:
 
 
 def _fit(training: DataFrame) -> Column:
-    """The learned log odds of an issue; a service's own record if history shows only one outcome."""
+    """The learned log odds of an issue; a service's own record if history has just one outcome."""
     if not training.selectExpr("bool_or(had_issue) AND NOT bool_and(had_issue)").first()[0]:
         return F.col("issue_day_odds")
     labelled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(

@@ -41,7 +41,9 @@ def traffic_profile_clusters(metrics: DataFrame, clusters: int = 6) -> DataFrame
     assigned = _assign_clusters(profiles, clusters)
     mean_profile = F.expr(f"array({', '.join(f'avg(shares[{hour}])' for hour in _HOURS)})")
     means = dict(assigned.groupBy("prediction").agg(mean_profile).collect())
-    in_order = sorted(means, key=lambda label: (means[label].index(max(means[label])), means[label]))
+    in_order = sorted(
+        means, key=lambda label: (means[label].index(max(means[label])), means[label])
+    )
 
     place = F.array_position(F.lit(in_order).cast("array<int>"), F.col("prediction"))
     cluster_id = (place - 1).cast("int")

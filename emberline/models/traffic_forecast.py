@@ -19,7 +19,7 @@ MIN_HISTORY_HOURS = 48
 # An hour's weight shrinks by this factor with each day of age, down to the floor.
 DAILY_DECAY = 0.9
 MIN_DECAY = 1e-6
-# The weight of weekend hours when forecasting a working day, and the other way round.
+# The weight of weekend hours when forecasting a working day, and vice versa.
 OTHER_DAY_TYPE_WEIGHT = 0.2
 # The weight with which the series' overall level enters the estimate for each hour of the day.
 LEVEL_WEIGHT = 0.05

@@ -37,7 +37,8 @@ def sql_query(metrics: DataFrame, statement: str) -> DataFrame:
     query = statement.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
     text = f"WITH transaction_metrics AS (SELECT * FROM {{metrics}}) (\n{query}\n)"
     try:
-        result = metrics.sparkSession.sql(text, metrics=metrics)
+        # Spark uncaches the very DataFrame that it is handed here, so it gets a derived one.
+        result = metrics.sparkSession.sql(text, metrics=metrics.where("true"))
     except ParseException as error:
         raise ValueError(f"Not a single read-only query: {error}") from error
     if "transaction_name" in result.columns and SERVICE not in result.columns:

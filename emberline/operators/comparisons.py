@@ -15,7 +15,9 @@ def compare_services(metrics: DataFrame, requests: DataFrame) -> DataFrame:
     Gives one row per listed name, numbered by `list_index`, with figures over the service's whole
     history and its newest targets. Unknown names are skipped and repeated ones kept.
     """
-    asked = requests.select("request_id", F.posexplode("service_names").alias("list_index", SERVICE))
+    asked = requests.select(
+        "request_id", F.posexplode("service_names").alias("list_index", SERVICE)
+    )
     figures = _figures(metrics)
     return join_summary(asked, figures, [SERVICE]).select(
         "request_id", "list_index", *figures.columns

@@ -17,7 +17,7 @@ def connected_components(
     """Give every `node` on an edge a `component`, the id of one of the nodes connected to it.
 
     Edges are `(scope, a, b)`, all 64-bit integers, and nodes are connected only within a scope.
-    Tasks contract chunks of edges, each to one root per local component. A scope that fits one
+    Tasks collapse chunks of edges, each to one root per local component. A scope that fits one
     chunk is then finished. Elsewhere, roots that share a node form a much smaller graph, which is
     solved the same way.
     """
@@ -25,7 +25,7 @@ def connected_components(
         edges.select("scope", "a", "b")
         .hint("rebalance", "scope")
         .sortWithinPartitions("scope", "a", "b")
-        .mapInArrow(_contraction(max_chunk_edges, level), "scope long, node long, root long")
+        .mapInArrow(_collapsing_task(max_chunk_edges, level), "scope long, node long, root long")
     )
     # A node has one row for each chunk that it appeared in.
     stars = stars.withColumn("component", F.min("root").over(Window.partitionBy("node")))
@@ -39,13 +39,13 @@ def connected_components(
     ).select("node", F.coalesce("merged", "component").alias("component"))
 
 
-def _contraction(max_chunk_edges: int, level: int):
+def _collapsing_task(max_chunk_edges: int, level: int):
     """The task function; a closure, so that executors need not have this package installed."""
     # An odd factor permutes the ids. Picking roots in a new order at each level shortens long
     # chains by a constant share instead of one node at a time.
     scramble = np.uint64(pow(0x9E3779B97F4A7C15, level + 1, 2**64))
 
-    def contract(chunk: pa.Table) -> pa.RecordBatch:
+    def collapse(chunk: pa.Table) -> pa.RecordBatch:
         ends = np.concatenate([chunk["a"].to_numpy(), chunk["b"].to_numpy()])
         _, first_seen, numbered = np.unique(
             ends.view(np.uint64) * scramble, return_index=True, return_inverse=True
@@ -59,15 +59,15 @@ def _contraction(max_chunk_edges: int, level: int):
         scopes, nodes = chunk["scope"].to_numpy()[first_seen % len(chunk)], ends[first_seen]
         return pa.record_batch({"scope": scopes, "node": nodes, "root": nodes[root]})
 
-    def contract_in_chunks(batches):
+    def collapse_in_chunks(batches):
         waiting = None
         for batch in batches:
             arrived = pa.Table.from_batches([batch])
             waiting = arrived if waiting is None else pa.concat_tables([waiting, arrived])
             while len(waiting) >= max_chunk_edges:
-                yield contract(waiting[:max_chunk_edges])
+                yield collapse(waiting[:max_chunk_edges])
                 waiting = waiting[max_chunk_edges:]
         if waiting is not None and len(waiting):
-            yield contract(waiting)
+            yield collapse(waiting)
 
-    return contract_in_chunks
+    return collapse_in_chunks

@@ -50,7 +50,9 @@ def read_daily_records(pages: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "record_time": from_epoch_millis(F.col("timestamp_str")),
-                "reason": F.expr(f"CASE WHEN record_index < 0 THEN 'unreadable_page' {missing} END"),
+                "reason": F.expr(
+                    f"CASE WHEN record_index < 0 THEN 'unreadable_page' {missing} END"
+                ),
             }
         )
     )

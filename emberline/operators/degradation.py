@@ -1,5 +1,6 @@
 """What got worse from one period to the next."""
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 from functools import reduce
 from operator import or_
@@ -60,9 +61,8 @@ def degrading_services(
 ) -> DataFrame:
     """Services whose error rate or latency rose from one week to the next, worst first."""
     periods = Periods(window_end(metrics, as_of), timedelta(days=time_window_days))
-    figures = (
-        f"{name}_{figure}" for name in WATCHED for figure in ("recent", "baseline", "change_percent")
-    )
+    suffixes = ("recent", "baseline", "change_percent")
+    figures = (f"{name}_{suffix}" for name in WATCHED for suffix in suffixes)
     worst_first = highest_first(degraded(metrics, periods, threshold_percent), "max_change_percent")
     return worst_first.selectExpr(SERVICE, *figures, *_RECENT_TOTALS, "severity")
 
@@ -110,7 +110,7 @@ def week_over_week_change(
     """Every service's weekly changes and burn trend, including services that came or went."""
     periods = Periods(window_end(metrics, as_of), timedelta(days=time_window_days))
 
-    def figures(side: str, masked) -> list[Column]:
+    def figures(side: str, masked: Callable[[str], Column]) -> list[Column]:
         error_rate = F.avg(masked("error_rate"))
         burn = or_zero(measures.burn(error_rate, F.max(masked("short_target_slo"))))
         return [

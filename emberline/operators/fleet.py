@@ -94,7 +94,7 @@ def services_by_burn_rate(metrics: DataFrame, limit: int = 10) -> DataFrame:
 
 
 def burn_ratio_ranking(metrics: DataFrame, limit: int | None = 10) -> DataFrame:
-    """Services by the plain ratio of mean error rate to target; null, and last, without a target."""
+    """Services by the plain ratio of mean error rate to target; those without one come last."""
     burn_ratio = F.try_divide(F.avg("error_rate"), F.max("short_target_slo"))
     return highest_first(by_service(metrics).agg(burn_ratio.alias("burn_rate")), "burn_rate", limit)
 

@@ -85,7 +85,8 @@ def flatten_series(decoded: DataFrame, columns: Sequence[str] | None = None) ->
 
 def with_load_time(rows: DataFrame, load_time: datetime | None = None) -> DataFrame:
     """Stamp rows with their `ingestion_time` in whole seconds, by default now."""
-    return rows.withColumn("ingestion_time", instant((load_time or utc_now()).replace(microsecond=0)))
+    stamp = (load_time or utc_now()).replace(microsecond=0)
+    return rows.withColumn("ingestion_time", instant(stamp))
 
 
 def ingest_counts(decoded: DataFrame) -> DataFrame:

@@ -60,7 +60,7 @@ def record_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def required_fields(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per named table and required field: `fail` if absent, `warning` if it has nulls, or `pass`."""
+    """Per table and required field: `fail` if absent, `warning` if it has nulls, or `pass`."""
 
     def count_nulls(rows: DataFrame) -> DataFrame:
         present = set(rows.columns)

@@ -17,6 +17,12 @@ from emberline.operators.selection import only_service, read_targets_as, trailin
 BUDGET_WINDOW_HOURS = 4
 BURN_WINDOW_MINUTES = 30
 
+# How a violation is worded, and the value and target that go into the sentence.
+_VIOLATION_SENTENCES = (
+    ("Error rate %.2f%% exceeds target %.2f%%", "avg_error_rate", "error_slo_target"),
+    ("Response time %.3fs exceeds target %.3fs", "avg_response_time", "response_slo_target"),
+)
+
 
 def current_sli(
     metrics: DataFrame, service_name: str | None = None, target_mode: str = "ceiling"
@@ -90,10 +96,7 @@ def slo_violations(metrics: DataFrame, target_mode: str = "ceiling") -> DataFram
     response_violated = ~F.col("response_slo_met")
     reasons = (
         F.when(F.col(value) > F.col(target), F.format_string(sentence, value, target))
-        for sentence, value, target in (
-            ("Error rate %.2f%% exceeds target %.2f%%", "avg_error_rate", "error_slo_target"),
-            ("Response time %.3fs exceeds target %.3fs", "avg_response_time", "response_slo_target"),
-        )
+        for sentence, value, target in _VIOLATION_SENTENCES
     )
     violations = (
         _indicators(metrics, None, target_mode)

@@ -34,7 +34,9 @@ RISK_RULES = (
     RiskRule(30, "error_rate_slope > 0.1", "Error rate is trending up"),
     RiskRule(20, "response_time_slope > 0.001", "Latency is trending up"),
     RiskRule(25, "error_rate > 0.7 * error_rate_target", "Error rate is above 70% of its target"),
-    RiskRule(25, "response_time > 0.7 * response_time_target", "Latency is above 70% of its target"),
+    RiskRule(
+        25, "response_time > 0.7 * response_time_target", "Latency is above 70% of its target"
+    ),
     RiskRule(15, "error_rate_std > 5", "Error rate is volatile"),
     RiskRule(40, "error_rate > error_rate_target", "Error objective is violated now"),
     RiskRule(40, "response_time > response_time_target", "Latency objective is violated now"),

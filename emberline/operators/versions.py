@@ -23,11 +23,12 @@ def latest_per_key(rows: DataFrame, keys: Iterable[str], precedence: Iterable[st
     versions does not pile up anywhere.
     """
     best_first = Window.partitionBy(*keys).orderBy(*map(F.desc, precedence))
-    return rows.withColumn("place", F.row_number().over(best_first)).where("place = 1").drop("place")
+    ranked = rows.withColumn("place", F.row_number().over(best_first))
+    return ranked.where("place = 1").drop("place")
 
 
 def without_repeats(metrics: DataFrame) -> DataFrame:
-    """One row per application, service and hour. Rows at epoch 0 all stay: their hour is unknown."""
+    """One row per application, service and hour. Rows at epoch 0 have no hour and all stay."""
     hours = latest_per_key(metrics.where(is_dated()), HOUR_KEY, STORED_PRECEDENCE)
     return hours.unionByName(undated(metrics))
 

@@ -18,7 +18,8 @@ def null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the fields that the reports need exist and are filled, hourly and per minute."""
-    return quality.required_fields(_tables(spark, data_dir, layouts.SERVICE_LOGS))
+    tables = _tables(spark, data_dir, layouts.SERVICE_LOGS, read=DataFolder.read_as_found)
+    return quality.required_fields(tables)
 
 
 @query
@@ -69,8 +70,10 @@ def load_health_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.load_health_counts(read_metrics(spark, data_dir))
 
 
-def _tables(spark: SparkSession, data_dir: str, *logs: Layout) -> dict[str, DataFrame]:
-    """The hourly table and those of the log tables that the folder has, with their real columns."""
+def _tables(
+    spark: SparkSession, data_dir: str, *logs: Layout, read=DataFolder.read
+) -> dict[str, DataFrame]:
+    """The hourly table and those of the log tables that the folder has."""
     folder = DataFolder(spark, data_dir)
     present = (layouts.METRICS, *filter(folder.holds, logs))
-    return {layout.name: folder.read_as_found(layout) for layout in present}
+    return {layout.name: read(folder, layout) for layout in present}

@@ -1,4 +1,4 @@
-"""The Spark settings that this package works best with. No result depends on them."""
+"""The Spark settings that this package works best with."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -15,6 +15,8 @@ STARTUP_SETTINGS = {
 # These apply unless the cluster, spark-submit or the caller chose a value.
 DEFAULT_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
+    # Otherwise one key given twice would make a whole response, page or export unreadable.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # The usual 4,096 rows per batch take gigabytes when every row is a JSON document.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Fusing operators over all 81 columns gives methods too large for the JVM to compile.

@@ -64,6 +64,8 @@ class DataFolder:
 
     def read_stream(self, layout: Layout) -> DataFrame:
         """A plain table as a stream: its files, and those that are added later."""
+        if not filesystem.find(self.spark, self.path, f"{layout.name}.parquet"):
+            raise ValueError(f"{self.path} holds no {layout.name}.parquet")
         # As a pattern, the path may name a single file as well as a folder.
         pattern = f"{filesystem.escape_glob(self.path)}/{{{layout.name}.parquet}}"
         return stream_files(self.spark, pattern, layout)

@@ -93,9 +93,11 @@ UNDATED_METRICS = Layout(
     "undated_metrics", {**schema.METRICS, "message_id": "bigint", "origin": "string"}
 )
 
-# The tables in which a job can supersede earlier writes.
-REPLACED = (
+# Every table that a batch job writes.
+WRITTEN = (
     METRICS,
+    REJECTED_MESSAGES,
+    UNDATED_METRICS,
     DAILY_METRICS,
     DAILY_RECORDS,
     REJECTED_DAILY_RECORDS,

@@ -6,7 +6,7 @@ folder, which counts once Spark has put `_SUCCESS` in it:
 
     transaction_metrics/write=00000007.append.load/year_month=202503/part-....parquet
 
-Nothing is ever deleted. A table has one writer at a time.
+Nothing is ever deleted. One job may append to a table while one other rewrites it (see `pinned`).
 """
 
 from collections.abc import Collection
@@ -73,10 +73,16 @@ class Write(NamedTuple):
 class Table:
     """A stored table at a path on any file system that Spark can write to."""
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout):
+    def __init__(self, spark: SparkSession, path: str, layout: Layout, up_to: str | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.layout = layout
+        self.up_to = up_to
+
+    def pinned(self) -> "Table":
+        """The table as it is now. A replacement made through it spares rows appended meanwhile."""
+        newest = next(filter(self._is_complete, self._attempts()), None)
+        return Table(self.spark, self.path, self.layout, newest.sequence if newest else f"{0:08d}")
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -127,7 +133,8 @@ class Table:
     def live_writes(self) -> dict[str, list[Write]]:
         """For each partition value, as text, the writes that make up its rows, newest first."""
         live: dict[str, list[Write]] = {}
-        for write in filter(self._is_complete, self._attempts()):
+        seen = (w for w in self._attempts() if self.up_to is None or w.sequence <= self.up_to)
+        for write in filter(self._is_complete, seen):
             for partition in self._partitions(write):
                 newer = live.setdefault(partition, [])
                 if not newer or newer[-1].mode == _APPEND:
@@ -156,8 +163,7 @@ class Table:
     def _write(self, rows: DataFrame, mode: str, label: str, emptied: Collection = ()) -> Write:
         if not label.replace("-", "").isalnum():
             raise ValueError(f"A label holds only letters, digits and dashes, not {label!r}")
-        last = max((int(write.sequence) for write in self._attempts()), default=0)
-        write = Write(f"{last + 1:08d}", mode, label)
+        write = Write(self._next_sequence(), mode, label)
         for partition in emptied:
             filesystem.make_folder(self.spark, self._folder(write, str(partition)))
 
@@ -177,6 +183,12 @@ class Table:
             writer.parquet(self._folder(write), mode="append", partitionBy=partition_by)
         return write
 
+    def _next_sequence(self) -> str:
+        """An unused number. Pinned at 7 it reads `7-9`, which sorts before an append numbered 8."""
+        used = (int(write.sequence.split("-")[-1]) for write in self._attempts())
+        number = f"{max(used, default=0) + 1:08d}"
+        return number if self.up_to is None else f"{self.up_to.split('-')[0]}-{number}"
+
     def _attempts(self) -> list[Write]:
         """Every write that was begun, newest first."""
         names = filesystem.find(self.spark, self.path, f"{WRITE}=*")

@@ -42,7 +42,8 @@ class FolderTopic:
 
     def read(self) -> DataFrame:
         """All messages so far."""
-        return self.spark.read.schema(ddl(_TOPIC.columns)).parquet(filesystem.escape_glob(self.path))
+        reader = self.spark.read.schema(ddl(_TOPIC.columns))
+        return reader.parquet(filesystem.escape_glob(self.path))
 
     def read_stream(self) -> DataFrame:
         """All messages from the earliest on, as they arrive."""

@@ -14,7 +14,9 @@ from tests.builders import as_body, millis, record, write_rows
 
 LATEST = datetime(2024, 3, 10, 2, 41, 7, 250_000)
 
-_NAMES = ["", " ", "a", "A", "a ", "it's", '"{x}"\\', "\U0001f525", "～", *map("s{}".format, range(25))]
+_NAMES = [
+    "", " ", "a", "A", "a ", "it's", '"{x}"\\', "\U0001f525", "～", *map("s{}".format, range(25))
+]
 _CODES = [None, "", "500", "500 ", "500,503", "404", "timeout"]
 _STATUSES = {
     "health": [schema.HEALTHY, schema.UNHEALTHY, schema.UNHEALTHY, "", "healthy", "UNKNOWN"],
@@ -100,7 +102,9 @@ class _Maker(random.Random):
     def response(self, number: int) -> dict:
         records = [self.sometimes(self.series_record()) for _ in range(6)]
         body = self.choice([records, {"data": records}, {"series": records}, records[0]])
-        return {"response_id": number, "application_id": 1, "fetched_at": LATEST, "body": as_body(body)}
+        return {
+            "response_id": number, "application_id": 1, "fetched_at": LATEST, "body": as_body(body)
+        }
 
     def page(self, number: int) -> dict:
         records = [
@@ -156,4 +160,6 @@ class _Maker(random.Random):
 
     def request(self, number: int) -> dict:
         names = [self.sometimes(self.name()) for _ in range(self.randrange(6))]
-        return {"request_id": number, "requested_at": LATEST, "service_names": self.sometimes(names)}
+        return {
+            "request_id": number, "requested_at": LATEST, "service_names": self.sometimes(names)
+        }

@@ -32,7 +32,7 @@ def ago(hours: float) -> datetime:
 
 
 def hour(hours_ago: float = 0, name: str = CART, **values) -> dict:
-    """A row of the hourly table with targets of 98 and 1 s, and blanks wherever nothing is given."""
+    """A row of the hourly table with targets of 98 and 1 s, and blanks for the rest."""
     return {
         **{column: _BLANKS.get(kind, 0) for column, kind in schema.METRICS.items()},
         "transaction_name": name,
@@ -60,7 +60,9 @@ def millis(moment: datetime) -> str:
 
 def item(hours_ago: float = 0, **keys) -> dict:
     """A series item as upstream sends it."""
-    return {"applicationId": 1, "timestampStr": millis(ago(hours_ago)), "shortTargetSLO": 98, **keys}
+    return {
+        "applicationId": 1, "timestampStr": millis(ago(hours_ago)), "shortTargetSLO": 98, **keys
+    }
 
 
 def record(*items: dict, name: str = CART) -> dict:

@@ -32,7 +32,10 @@ def run_sql(statement: str, data_dir: Path) -> pa.Table:
 def column_types(table: pa.Table) -> list[tuple[str, str]]:
     """Names and types of the columns, without what engines spell differently."""
     return [
-        (field.name, f"list<{field.type.value_type}>" if pa.types.is_list(field.type) else field.type)
+        (
+            field.name,
+            f"list<{field.type.value_type}>" if pa.types.is_list(field.type) else field.type,
+        )
         for field in table.schema
     ]
 

@@ -1,8 +1,10 @@
 import pytest
 
 from emberline import schema
-from emberline.operators import access, quality
+from emberline.operators import access, fleet, quality
+from emberline.operators.selection import under_metric_names
 from emberline.plans import run_query
+from emberline.sources.scratch import cached
 from tests.builders import ago, frame, hour, only_row, values, write_rows
 from tests.comparing import assert_same_rows
 
@@ -36,7 +38,9 @@ def test_sql_keeps_its_order_and_may_use_braces_comments_and_ctes(metrics):
     assert values(access.sql_query(metrics, statement), "service_name") == ["it's; -- odd", "b"]
 
 
-@pytest.mark.parametrize("columns", ["count(*) AS n", "max(alias) transaction_name, 1 service_name"])
+@pytest.mark.parametrize(
+    "columns", ["count(*) AS n", "max(alias) transaction_name, 1 service_name"]
+)
 def test_sql_adds_service_name_only_where_it_is_missing(metrics, columns):
     result = access.sql_query(metrics, f"SELECT {columns} FROM transaction_metrics;")
     assert len(result.columns) == len(columns.split(","))
@@ -59,6 +63,20 @@ def test_sql_refuses_anything_but_one_query(spark, metrics, statement):
     assert spark.catalog.listTables() == []
 
 
+def test_sql_leaves_a_cached_table_cached(metrics):
+    with cached(metrics):
+        access.sql_query(metrics, "SELECT * FROM transaction_metrics")
+        assert metrics.storageLevel.useMemory
+
+
+def test_reports_run_on_the_older_tables_under_the_hourly_names(spark):
+    minute = {
+        "service_name": "a", "record_time": ago(0), "error_rate": 3, "target_error_slo_perc": 2
+    }
+    minutes = under_metric_names(frame(spark, [minute], schema.SERVICE_LOGS))
+    assert values(fleet.error_prone_services(minutes), "service_name", "slo_met") == [("a", False)]
+
+
 def test_log_view_takes_a_closed_range_and_an_exact_name(metrics):
     assert access.service_log_view(metrics, start_time=ago(2), end_time=ago(1)).count() == 2
     assert only_row(access.service_log_view(metrics, "it's; -- odd")).record_time == ago(0)
@@ -78,8 +96,15 @@ def test_asking_for_one_service_gives_its_rows_of_the_whole_report(spark, data_r
 
 def test_an_absent_column_is_reported_instead_of_stopping(spark, tmp_path):
     columns = {name: kind for name, kind in schema.METRICS.items() if name != "eb_health"}
-    write_rows(tmp_path / "transaction_metrics.parquet", [hour(error_rate=None, percentile_99=None)], columns)
-    fields = {row.field_name: row[2:] for row in run_query(spark, str(tmp_path), "required_fields").collect()}
+    write_rows(
+        tmp_path / "transaction_metrics.parquet",
+        [hour(error_rate=None, percentile_99=None)],
+        columns,
+    )
+    fields = {
+        row.field_name: row[2:]
+        for row in run_query(spark, str(tmp_path), "required_fields").collect()
+    }
     assert len(fields) == 17
     assert fields["eb_health"] == (False, None, "fail")
     assert fields["error_rate"] == (True, 1, "warning")
@@ -87,6 +112,10 @@ def test_an_absent_column_is_reported_instead_of_stopping(spark, tmp_path):
 
 
 def test_a_name_of_spaces_is_not_empty_and_a_null_is_not_zero(spark):
-    tables = {"t": frame(spark, [hour(0, " ", total_count=0), hour(0, "", total_count=None), hour(0, None)])}
+    tables = {
+        "t": frame(
+            spark, [hour(0, " ", total_count=0), hour(0, "", total_count=None), hour(0, None)]
+        )
+    }
     assert only_row(quality.record_counts(tables)) == ("t", 3, 2)
     assert only_row(quality.null_audit(tables)).zero_requests == 1

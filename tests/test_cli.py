@@ -32,17 +32,23 @@ def test_from_saved_responses_to_an_exported_report_step_by_step(run, saved_resp
     assert json.loads(run("publish --source @saved --topic @topic"))["messages_sent"] == 2
     assert json.loads(run("create-table --data @data")) == {"rows": 0}
     assert json.loads(run("load --topic @topic --data @data --label first"))["rows_after"] == 3
+    assert "|not_object|17 " in run("table rejected_messages --data @data")
     assert json.loads(run("compact --data @data")) == {"rows_before": 3, "rows_after": 2}
     assert json.loads(run("upsert --topic @topic --data @data"))["updated"] == 2
     assert json.loads(run("rollup --data @data")) == {"days_written": ["2025-03-09", "2025-03-10"]}
     assert re.findall("write=(.*)", run("superseded transaction_metrics --data @data")) == [
         "00000001.append.create",
         "00000002.append.load-first/year_month=202503",
-        "00000003.patch.compact",
+        "00000002-00000003.patch.compact",
     ]
-    assert CART in run("sql --data @data", "SELECT DISTINCT transaction_name FROM transaction_metrics")
-
-    run("report error_budget --data @data --output @out --time-window-hours 48 --target-mode availability")
+    assert CART in run(
+        "sql --data @data", "SELECT DISTINCT transaction_name FROM transaction_metrics"
+    )
+
+    run(
+        "report error_budget --data @data --output @out"
+        " --time-window-hours 48 --target-mode availability"
+    )
     (file,) = (tmp_path / "out").glob("*.json")
     assert json.loads(file.read_text())["budget_remaining"] == 4 - 98
 
@@ -54,12 +60,16 @@ def test_the_whole_flow_and_a_live_table(run, saved_response):
 
 
 def test_refreshing_from_feed_tables(run, data_root):
-    exports, pages = (str(data_root / "sf0.001" / f"{name}.parquet") for name in ("search_exports", "daily_pages"))
+    exports, pages = (
+        str(data_root / "sf0.001" / f"{name}.parquet") for name in ("search_exports", "daily_pages")
+    )
     loaded = [
         json.loads(run(f"refresh-logs {kind} --data @data --source", exports))["rows_loaded"]
         for kind in ("service", "error")
     ]
-    assert json.loads(run("split-hits error --data @data --source", exports))["rows_loaded"] == sum(loaded)
+    assert json.loads(
+        run("split-hits error --data @data --source", exports)
+    )["rows_loaded"] == sum(loaded)
     assert json.loads(run("refresh-daily --data @data --source", pages))["services_loaded"] > 0
 
     hits = run_sql(equivalent_sql("refresh_error_logs"), data_root / "sf0.001")

@@ -52,7 +52,9 @@ def test_thresholds_chains_and_ignored_rows(spark):
         (0, "a"): {0, 1, 2},
         (0, "b"): {0, 1, 2},
     }
-    undated = [hour(0, name, timestamp=EPOCH, eb_breached=True) for name in ("a", "only two shared")]
+    undated = [
+        hour(0, name, timestamp=EPOCH, eb_breached=True) for name in ("a", "only two shared")
+    ]
     assert_same_rows(
         co_failing_groups(frame(spark, breaches(bad_hours) * 2 + undated)).collect(),
         [(1, "a", "a", 3, 1), (1, "exactly a quarter", "a", 3, 2), (1, "chained", "a", 3, 1)],
@@ -70,7 +72,9 @@ def test_groups_match_trying_every_pair(spark, seed, span, min_shared, min_share
     bad_hours |= {(1, f"own outage {n}"): {-1, -2, -3, -4 - n} for n in range(3)}
     for n in range(150):
         hit = {age for age in chance.choice(causes) if chance.random() < 0.5}
-        bad_hours[chance.choice([1, 1, 1, 2]), f"s{n}"] = hit | set(chance.sample(range(span), n % 9))
+        bad_hours[chance.choice([1, 1, 1, 2]), f"s{n}"] = hit | set(
+            chance.sample(range(span), n % 9)
+        )
     expected = groups_by_trying_every_pair(bad_hours, min_shared, min_share)
     assert len({row[2] for row in expected}) > 2
 
@@ -81,7 +85,9 @@ def test_groups_match_trying_every_pair(spark, seed, span, min_shared, min_share
 @pytest.mark.parametrize("max_chunk_edges", [16, 1_000_000])
 def test_components_of_chains_and_stars_that_span_many_chunks(spark, max_chunk_edges):
     chain = random.Random(5).sample(range(-(2**40), 2**40), 300)
-    pairs = [*zip(chain, chain[1:], strict=False), *((1, n) for n in range(2, 100)), (500, 501), (7, 7)]
+    pairs = [
+        *zip(chain, chain[1:], strict=False), *((1, n) for n in range(2, 100)), (500, 501), (7, 7)
+    ]
     neighbours = defaultdict(set)
     for one, other in pairs:
         neighbours[one].add(other)

@@ -11,7 +11,9 @@ def two_weeks(name, column, baseline, recent):
 
 
 def test_severity_boundaries_worst_first(spark):
-    rows = [row for now in (4.5, 5, 6, 8, 9) for row in two_weeks(str(now), "percentile_99", 4, now)]
+    rows = [
+        row for now in (4.5, 5, 6, 8, 9) for row in two_weeks(str(now), "percentile_99", 4, now)
+    ]
     found = degradation.degrading_services(frame(spark, rows))
     assert values(found, "response_time_p99_change_percent", "severity") == [
         (125, "critical"),
@@ -72,7 +74,9 @@ def test_weekly_change_names_every_trend(spark):
 
 
 def test_health_report_takes_the_first_matching_status_from_this_week_only(spark):
-    last_weeks_trouble = {"eb_left_count": -1, "eb_health": HEALTHY, "aspirational_eb_health": UNHEALTHY}
+    last_weeks_trouble = {
+        "eb_left_count": -1, "eb_health": HEALTHY, "aspirational_eb_health": UNHEALTHY
+    }
     rows = [
         hour(0, "BREACHED", avg_response_time=2, eb_left_count=-1),
         *two_weeks("AT RISK", "error_rate", 1, 3),

@@ -19,28 +19,45 @@ def logs(spark, *entries):
 
 def test_codes_are_taken_exactly_as_logged(spark):
     logged = logs(
-        spark, entry("500", 2), entry("500", None, name=None), entry("500 "), entry("", None), entry(None, 9)
+        spark, entry("500", 2), entry(
+            "500", None, name=None
+        ), entry("500 "), entry("", None), entry(None, 9)
     )
-    assert errors.top_errors(logged).collect() == [("500", 2, 2, 1), ("500 ", 1, 1, 1), ("", 0, 1, 1)]
+    assert errors.top_errors(logged).collect() == [
+        ("500", 2, 2, 1), ("500 ", 1, 1, 1), ("", 0, 1, 1)
+    ]
 
 
 def test_distribution_window_ends_at_the_latest_entry_even_without_a_code(spark):
-    logged = logs(spark, entry(None), entry("a", 3, 0.5), entry("b", 1, 0.2, "other"), entry("c", 1, 0.51))
+    logged = logs(
+        spark, entry(None), entry("a", 3, 0.5), entry("b", 1, 0.2, "other"), entry("c", 1, 0.51)
+    )
     assert sorted(errors.error_code_distribution(logged).collect()) == [("a", 3, 75), ("b", 1, 25)]
     assert only_row(errors.error_code_distribution(logged, "other")) == ("b", 1, 100)
     assert only_row(errors.error_code_distribution(logs(spark, entry("a", 0)))).share_percent == 0
 
 
 def test_details_are_newest_first_with_nulls_before_values(spark):
-    logged = logs(spark, entry("a", 5, 1), entry("a", 1), entry("a", None), entry("a", 9, entry_id="d"), entry("b"))
+    logged = logs(
+        spark,
+        entry("a", 5, 1),
+        entry("a", 1),
+        entry("a", None),
+        entry("a", 9, entry_id="d"),
+        entry("b"),
+    )
     details = errors.error_details_by_code(logged, "a", limit=3).orderBy("recency")
     assert values(details, "error_count") == [9, None, 1]
 
 
 def test_codes_behind_a_degrading_service_include_logs_after_its_last_hour_began(spark):
-    metrics = frame(spark, [hour(200, error_rate=1), hour(0, error_rate=2), hour(200, "ok"), hour(0, "ok")])
+    metrics = frame(
+        spark, [hour(200, error_rate=1), hour(0, error_rate=2), hour(200, "ok"), hour(0, "ok")]
+    )
     logged = logs(
-        spark, entry("a", 3, -0.5), entry("a", 7, 200), entry("b"), entry("gone", 1, 200), entry("a", name="ok")
+        spark, entry("a", 3, -0.5), entry("a", 7, 200), entry("b"), entry(
+            "gone", 1, 200
+        ), entry("a", name="ok")
     )
     assert sorted(errors.degrading_error_codes(metrics, logged).collect()) == [
         (CART, "a", 100, 3, 7, 75),
@@ -53,4 +70,6 @@ def test_spike_context_counts_entries_without_a_code_but_never_names_them(spark)
     logged = logs(spark, entry(None, 9), entry("b", 2, -0.9), entry("a", 2), entry("later", 9, -1))
     columns = ("hour_start", "log_rows", "logged_errors", "top_error_code")
     assert values(errors.anomaly_error_context(metrics, logged), *columns) == [(ago(0), 3, 13, "a")]
-    assert values(errors.anomaly_error_context(metrics, logs(spark)), *columns) == [(ago(0), 0, 0, None)]
+    assert values(errors.anomaly_error_context(metrics, logs(spark)), *columns) == [
+        (ago(0), 0, 0, None)
+    ]

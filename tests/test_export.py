@@ -10,7 +10,9 @@ from tests.builders import NOW, by_name, hour, write_rows
 
 def test_lines_have_iso_times_explicit_nulls_and_unchanged_names(spark, tmp_path):
     odd = 'GET /"a"\\\r\n\U0001f525'
-    rows = [hour(0, odd, short_target_slo=0), hour(0, "", timestamp=NOW.replace(microsecond=120_000))]
+    rows = [
+        hour(0, odd, short_target_slo=0), hour(0, "", timestamp=NOW.replace(microsecond=120_000))
+    ]
     write_rows(tmp_path / "transaction_metrics.parquet", rows)
 
     exported = by_name(run_query(spark, str(tmp_path), "export_report_json"))

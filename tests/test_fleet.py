@@ -65,7 +65,8 @@ def test_gap_figures_cover_only_the_gap_hours(spark):
     rows = series(
         error_rate=[1.5, 50], eb_health=[HEALTHY, UNHEALTHY], aspirational_eb_health=[UNHEALTHY] * 2
     )
-    assert only_row(fleet.aspirational_slo_gap(frame(spark, rows))).avg_burn_rate == approx(1.530612)
+    gap = only_row(fleet.aspirational_slo_gap(frame(spark, rows)))
+    assert gap.avg_burn_rate == approx(1.530612)
 
 
 def test_timeliness_figures_cover_only_the_late_hours(spark):
@@ -93,8 +94,12 @@ def test_one_healthy_hour_makes_a_dimension_healthy_and_green(spark):
         statuses = dict.fromkeys(HEALTH_COLUMNS, health) | dict.fromkeys(SEVERITY_COLUMNS, colour)
         return hour(hours_ago, **statuses)
 
-    metrics = frame(spark, [judged(99, HEALTHY, GREEN), *(judged(n, UNHEALTHY, RED) for n in range(99))])
-    assert values(fleet.composite_health_score(metrics), "health_score", "eb_health") == [(100, UNHEALTHY)]
+    metrics = frame(
+        spark, [judged(99, HEALTHY, GREEN), *(judged(n, UNHEALTHY, RED) for n in range(99))]
+    )
+    assert values(
+        fleet.composite_health_score(metrics), "health_score", "eb_health"
+    ) == [(100, UNHEALTHY)]
     assert values(fleet.severity_heatmap(metrics), "red_count", "green_count") == [(5, 5)]
     assert values(fleet.healthy_hours(metrics), "healthy_hours") == [1]
 
@@ -121,7 +126,9 @@ def test_a_shared_name_is_judged_within_each_application(spark):
 
 
 def test_comparison_keeps_order_and_repeats_and_skips_unknown_names(spark):
-    metrics = frame(spark, [hour(1, "a", response_slo=5), hour(0, "a", response_slo=2), hour(0, "b")])
+    metrics = frame(
+        spark, [hour(1, "a", response_slo=5), hour(0, "a", response_slo=2), hour(0, "b")]
+    )
     names = ["b", "unknown", "a", None, "b"]
     expected = [(0, "b"), (2, "a"), (4, "b")]
     lists = [{"request_id": n, "service_names": asked} for n, asked in enumerate([names, [], None])]

@@ -37,7 +37,9 @@ def test_append_stamps_new_rows_and_leaves_stored_ones_alone(spark, folder):
     assert rows.dtypes == [*schema.METRICS.items(), ("year_month", "int")]
     assert stored in rows.collect()
     assert sorted(values(rows, "ingestion_time")) == [NOW] + [datetime(2025, 4, 1, 8, 0, 5)] * 3
-    assert values(folder.read(layouts.REJECTED_MESSAGES), "reason", "payload") == [("not_json", "{")]
+    assert values(folder.read(layouts.REJECTED_MESSAGES), "reason", "payload") == [
+        ("not_json", "{")
+    ]
     summary = load.monthly_summary(folder.table(layouts.METRICS), report.label)
     assert sorted(values(summary, "year_month", "rows_before", "rows_added")) == [
         (197001, 0, 1),
@@ -70,7 +72,8 @@ def test_loads_add_up_unless_they_are_empty_or_carry_the_same_label(spark, folde
 
 @pytest.mark.parametrize("label", ["create", "merge"])
 def test_a_callers_label_is_not_mistaken_for_another_kind_of_write(spark, folder, label):
-    assert load.append_messages(waiting(spark, message(1, record(item(), item()))), folder, label).rows_after == 2
+    backlog = waiting(spark, message(1, record(item(), item())))
+    assert load.append_messages(backlog, folder, label).rows_after == 2
     assert load.upsert_messages(waiting(spark), folder).kept == 1
 
 
@@ -99,7 +102,9 @@ def test_upsert_precedence(spark, folder):
         (7, "", 10, "inserted"),
         (5, "", 1, "updated"),
     ]
-    assert_same_rows(folder.read(layouts.UNDATED_METRICS).select("message_id").collect(), [[None], [10]])
+    assert_same_rows(
+        folder.read(layouts.UNDATED_METRICS).select("message_id").collect(), [[None], [10]]
+    )
 
     first = folder.read(layouts.METRICS).drop("ingestion_time").collect()
     assert load.upsert_messages(sent, folder) == load.UpsertReport(0, 2, 1, malformed_messages=1)
@@ -144,10 +149,30 @@ def test_compaction_keeps_the_latest_version_and_every_undated_row(spark, folder
     ).read()
 
     assert load.compact_metrics(folder) == load.CompactionReport(8, 5)
-    assert only_row(versions.inflation(before, folder.read(layouts.METRICS)))[1:] == (8, 5, 73, 21, 0, 0, 1)
+    assert only_row(versions.inflation(before, folder.read(layouts.METRICS)))[1:] == (
+        8, 5, 73, 21, 0, 0, 1
+    )
     assert load.compact_metrics(folder) == load.CompactionReport(5, 5)
 
 
+@pytest.mark.parametrize("job", ["compact", "upsert"])
+def test_rows_appended_while_a_rewrite_runs_are_not_lost(spark, folder, monkeypatch, job):
+    table = store(folder, hour(), hour())
+    replace_partitions = Table.replace_partitions
+
+    def append_first(*args):
+        store(folder, hour(1))
+        return replace_partitions(*args)
+
+    monkeypatch.setattr(Table, "replace_partitions", append_first)
+    for expected in ([ago(1), NOW], [ago(1), ago(1), NOW]):
+        if job == "compact":
+            load.compact_metrics(folder)
+        else:
+            load.upsert_messages(waiting(spark), folder)
+        assert sorted(values(table.read(), "timestamp")) == expected
+
+
 def test_rollup_replaces_exactly_the_days_that_changed(spark, folder):
     today, yesterday = date(2025, 3, 10), date(2025, 3, 9)
 

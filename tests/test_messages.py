@@ -72,7 +72,9 @@ VERDICTS = [
 
 
 def topic(spark, *payloads):
-    return frame(spark, [message(n, payload) for n, payload in enumerate(payloads)], schema.MESSAGES)
+    return frame(
+        spark, [message(n, payload) for n, payload in enumerate(payloads)], schema.MESSAGES
+    )
 
 
 def flattened(spark, *payloads):
@@ -91,7 +93,9 @@ def test_each_payload_gets_the_first_reason_that_applies(decoded):
 
 
 def test_rejects_keep_their_payload_and_add_no_rows(decoded):
-    expected = {n: message(n, sent)["payload"] for n, (sent, reason) in enumerate(VERDICTS) if reason}
+    expected = {
+        n: message(n, sent)["payload"] for n, (sent, reason) in enumerate(VERDICTS) if reason
+    }
     assert dict(values(messages.rejected_messages(decoded), "message_id", "payload")) == expected
     assert not set(values(messages.flatten_series(decoded), "message_id")) & set(expected)
 
@@ -141,7 +145,9 @@ def test_stored_rows_survive_being_sent_as_messages(spark, data_root):
 
 def test_counts_add_up(spark):
     waiting = topic(spark, record(item(), {}), record(item(), name=""), record(), {}, "oops")
-    assert only_row(messages.ingest_counts(messages.decode_messages(waiting))) == (5, 1, 2, 2, 3, 1, 1)
+    assert only_row(messages.ingest_counts(messages.decode_messages(waiting))) == (
+        5, 1, 2, 2, 3, 1, 1
+    )
 
 
 def test_audit_tells_filled_null_missing_and_unknown_keys_apart(spark):

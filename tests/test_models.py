@@ -11,8 +11,8 @@ from emberline.sources.folder import read_metrics
 from tests.builders import by_name, frame, hour, only_row, values
 from tests.comparing import as_tuples, assert_same_rows, run_sql
 
-DATED = "SELECT *, timestamp::DATE = max(timestamp::DATE) OVER () AS held_out FROM transaction_metrics"
-DATED += " WHERE timestamp <> TIMESTAMP '1970-01-01'"
+DATED = """SELECT *, timestamp::DATE = max(timestamp::DATE) OVER () AS held_out
+FROM transaction_metrics WHERE timestamp <> TIMESTAMP '1970-01-01'"""
 
 
 @pytest.fixture(scope="module")
@@ -45,7 +45,9 @@ def test_issue_prediction_ranks_the_held_out_day_well(metrics, data_root):
     assert_same_rows(values(predictions, "service_name", "had_issue"), as_tuples(expected))
 
     table = predictions.toPandas()
-    with_issue, without = (table.issue_probability[table.had_issue == had].to_numpy() for had in (True, False))
+    with_issue, without = (
+        table.issue_probability[table.had_issue == had].to_numpy() for had in (True, False)
+    )
     area = (np.sign(with_issue[:, None] - without).mean() + 1) / 2
     assert table.issue_probability.between(0, 1).all()
     assert area >= 0.8
@@ -53,13 +55,16 @@ def test_issue_prediction_ranks_the_held_out_day_well(metrics, data_root):
 
 
 def test_issue_prediction_sees_nothing_of_the_held_out_day(metrics, with_another_last_day):
-    first, second = (issues.predict_issues(rows).drop("had_issue") for rows in (metrics, with_another_last_day))
+    first, second = (
+        issues.predict_issues(rows).drop("had_issue") for rows in (metrics, with_another_last_day)
+    )
     assert_same_rows(second.collect(), first.collect())
 
 
 @pytest.mark.parametrize("days", [2, 4])
 def test_issue_prediction_without_anything_to_learn_from(spark, days):
-    rows = [hour(24 * age) for age in range(days)] + [hour(0, "new"), hour(0, "new", timestamp=EPOCH)]
+    rows = [hour(24 * age) for age in range(days)]
+    rows += [hour(0, "new"), hour(0, "new", timestamp=EPOCH)]
     predictions = issues.predict_issues(frame(spark, rows))
     assert 0 < only_row(predictions).issue_probability < 0.5
     assert issues.prediction_quality(predictions).area_under_roc is None
@@ -71,8 +76,8 @@ def test_traffic_forecast_beats_the_mean_on_the_held_out_day(metrics, data_root)
         f"""SELECT application_id, transaction_name, hour, trunc(requests)::BIGINT,
             exp(avg(ln(1 + requests)) FILTER (NOT held_out) OVER series) - 1
         FROM (
-            SELECT application_id, transaction_name, date_trunc('hour', timestamp) AS hour, held_out,
-                max(total_count) AS requests
+            SELECT application_id, transaction_name, date_trunc('hour', timestamp) AS hour,
+                held_out, max(total_count) AS requests
             FROM ({DATED}) WHERE total_count > 0 GROUP BY ALL
         )
         WINDOW series AS (PARTITION BY application_id, transaction_name)
@@ -87,24 +92,29 @@ def test_traffic_forecast_beats_the_mean_on_the_held_out_day(metrics, data_root)
 
 def test_traffic_forecast_sees_nothing_of_the_held_out_day(metrics, with_another_last_day):
     first, second = map(traffic_forecast.forecast_traffic, (metrics, with_another_last_day))
-    assert_same_rows(second.drop("actual_requests").collect(), first.drop("actual_requests").collect())
+    assert_same_rows(
+        second.drop("actual_requests").collect(), first.drop("actual_requests").collect()
+    )
 
 
 def test_an_hour_never_seen_before_is_forecast_at_the_series_level(spark):
     ancient = 20 * 365 * 24
     rows = [hour(0), *(hour(ancient + 24 * day + 1, total_count=30) for day in range(48))]
     rows += [hour(24 * day, "47 hours") for day in range(48)]
-    assert only_row(traffic_forecast.forecast_traffic(frame(spark, rows))).predicted_requests == approx(30)
+    forecast = traffic_forecast.forecast_traffic(frame(spark, rows))
+    assert only_row(forecast).predicted_requests == approx(30)
 
 
 def test_clusters_explain_most_of_the_variation_between_profiles(metrics):
-    rows = metrics.where("total_count > 0").select("transaction_name", "timestamp", "total_count").toPandas()
-    rows = rows[rows.timestamp != EPOCH]
-    requests = rows.groupby(["transaction_name", rows.timestamp.dt.hour]).total_count.sum().unstack()
+    rows = metrics.select("transaction_name", "timestamp", "total_count").toPandas()
+    rows = rows[(rows.timestamp != EPOCH) & (rows.total_count > 0)]
+    by_hour = rows.groupby(["transaction_name", rows.timestamp.dt.hour])
+    requests = by_hour.total_count.sum().unstack()
     requests = requests[requests.count(axis=1) >= 12].fillna(0)
     shares = requests.div(requests.sum(axis=1), axis=0)
 
-    found = traffic_clusters.traffic_profile_clusters(metrics).toPandas().set_index("service_name").sort_index()
+    found = traffic_clusters.traffic_profile_clusters(metrics).toPandas()
+    found = found.set_index("service_name").sort_index()
 
     assert list(found.index) == list(shares.index)
     assert list(found.peak_hour) == list(shares.idxmax(axis=1))
@@ -116,7 +126,9 @@ def test_clusters_explain_most_of_the_variation_between_profiles(metrics):
 
 
 def test_clusters_do_not_depend_on_how_the_table_is_split(metrics):
-    first, second = map(traffic_clusters.traffic_profile_clusters, (metrics, metrics.repartition(7)))
+    first, second = map(
+        traffic_clusters.traffic_profile_clusters, (metrics, metrics.repartition(7))
+    )
     assert_same_rows(second.collect(), first.collect())
 
 
@@ -124,9 +136,16 @@ def test_fewer_distinct_profiles_than_clusters(spark):
     def active(name, hours):
         return [hour(0, name, timestamp=datetime(2025, 3, 9, at)) for at in hours]
 
-    rows = [*active("a", range(12)), *active("b", range(12)), *active("c", range(12, 24)), *active("d", range(11))]
+    rows = [
+        *active("a", range(12)),
+        *active("b", range(12)),
+        *active("c", range(12, 24)),
+        *active("d", range(11)),
+    ]
     found = by_name(traffic_clusters.traffic_profile_clusters(frame(spark, rows)))
-    assert {name: (row.peak_hour, row.cluster_id, row.squared_distance) for name, row in found.items()} == {
+    assert {
+        name: (row.peak_hour, row.cluster_id, row.squared_distance) for name, row in found.items()
+    } == {
         "a": (0, 0, 0),
         "b": (0, 0, 0),
         "c": (12, 1, 0),

@@ -10,7 +10,9 @@ from emberline.sources import layouts
 from emberline.sources.folder import read_metrics
 from tests.builders import CART, configured, frame, hour
 
-REPORTS = sorted(n for n, q in QUERIES.items() if q.__module__ not in (loads.__name__, streams.__name__))
+REPORTS = sorted(
+    n for n, q in QUERIES.items() if q.__module__ not in (loads.__name__, streams.__name__)
+)
 
 
 @pytest.fixture
@@ -30,7 +32,9 @@ def data_dir(data_root) -> str:
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_no_cross_join_no_python_per_row_and_only_aggregates_in_one_task(spark, data_dir, plan_of, name):
+def test_no_cross_join_no_python_per_row_and_only_aggregates_in_one_task(
+    spark, data_dir, plan_of, name
+):
     plan = plan_of(run_query(spark, data_dir, name))
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
     for below in re.findall(r"Exchange SinglePartition.*\n(.*)", plan):
@@ -62,7 +66,9 @@ def test_top_rows_per_key_are_cut_before_the_shuffle(spark, data_dir, plan_of):
         run_query(spark, data_dir, "error_details_by_code"),
         versions.without_repeats(read_metrics(spark, data_dir)),
     ):
-        assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan_of(report))
+        assert re.search(
+            r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan_of(report)
+        )
 
 
 def test_filters_do_not_repeat_the_parsing_of_messages(spark, data_dir, plan_of):

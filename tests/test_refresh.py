@@ -41,10 +41,14 @@ def pages(spark, *bodies):
 
 
 def test_fields_fill_in_only_where_the_scripted_value_is_missing_or_null(spark):
-    listed = {"total_count": [1], "error_count": [2, "x"], "error_rate": [3], "sid": [4], "app_id": []}
+    listed = {
+        "total_count": [1], "error_count": [2, "x"], "error_rate": [3], "sid": [4], "app_id": []
+    }
     body = page_of(hit(fields=listed, total_count=10, error_count=None, error_rate="n/a"))
     row = only_row(read_hits(exports(spark, body)))
-    assert (row.total_count, row.error_count, row.error_rate, row.sid, row.app_id) == (10, 2, None, 4, None)
+    assert (row.total_count, row.error_count, row.error_rate, row.sid, row.app_id) == (
+        10, 2, None, 4, None
+    )
 
 
 def test_values_that_do_not_fit_are_null(spark):
@@ -52,7 +56,9 @@ def test_values_that_do_not_fit_are_null(spark):
         hit(app_id=3.0, sid=2**63 - 1, service_name="", total_count=3),
         hit(app_id=3.5, sid="3", service_name=500, total_count=True),
     )
-    assert values(read_hits(exports(spark, body)), "app_id", "sid", "service_name", "total_count") == [
+    assert values(
+        read_hits(exports(spark, body)), "app_id", "sid", "service_name", "total_count"
+    ) == [
         (3, 2**63 - 1, "", 3),
         (None, None, None, None),
     ]
@@ -77,7 +83,9 @@ def test_only_real_times_in_the_export_format_are_valid(spark):
 
 
 def test_every_hit_lands_in_exactly_one_output(spark, folder):
-    body = page_of(hit(), hit(), {"_id": "x", "fields": []}, None, hit(None, record_time=""), hit(None))
+    body = page_of(
+        hit(), hit(), {"_id": "x", "fields": []}, None, hit(None, record_time=""), hit(None)
+    )
     unreadable = (None, "<html>", {"hits": {"hits": {}}}, json.dumps(body)[:-1])
     report = refresh.split_hits(exports(spark, body, page_of(), *unreadable), folder)
 
@@ -88,14 +96,18 @@ def test_every_hit_lands_in_exactly_one_output(spark, folder):
 
 
 def test_refresh_replaces_the_table_and_can_be_repeated(spark, folder):
-    write_rows(f"{folder.path}/error_logs.parquet", [{"id": "old", "record_time": NOW}], schema.ERROR_LOGS)
+    write_rows(
+        f"{folder.path}/error_logs.parquet", [{"id": "old", "record_time": NOW}], schema.ERROR_LOGS
+    )
     trace = "Timeout\r\n\tat pool\n" * 5000
     both_kinds = exports(spark, page_of(hit(error_details=trace), hit(None)), kind="error").union(
         exports(spark, page_of(hit("of another kind")), kind="Error")
     )
     assert values(folder.read(layouts.ERROR_LOGS), "id") == ["old"]
     for _ in range(2):
-        assert refresh.refresh_logs(both_kinds, folder, "error") == refresh.RefreshReport(1, 1, {"null_id": 1})
+        assert refresh.refresh_logs(both_kinds, folder, "error") == refresh.RefreshReport(
+            1, 1, {"null_id": 1}
+        )
         assert values(folder.read(layouts.ERROR_LOGS), "id", "error_details") == [("h", trace)]
         assert folder.read(layouts.INVALID_HITS_BY_KIND["error"]).count() == 1
 
@@ -115,21 +127,35 @@ def test_daily_records_need_their_required_fields(spark):
 
 
 def test_a_mistyped_optional_value_costs_only_itself(spark):
-    odd = day(errorCount=[1], ebHealth=1, timestampStr=5, avgPercentiles={"95.0": "x", "99.0": 2}, responseSlo=3)
+    odd = day(
+        errorCount=[1],
+        ebHealth=1,
+        timestampStr=5,
+        avgPercentiles={"95.0": "x", "99.0": 2},
+        responseSlo=3,
+    )
     row = only_row(read_daily_records(pages(spark, [odd])))
     assert [row.error_count, row.eb_health, row.record_time, row.response_time_p95] == [None] * 4
     assert (row.reason, row.response_time_p99, row.target_response_slo_sec) == (None, 2, 3)
 
 
 def test_daily_refresh_stores_every_field_and_reports_health(spark, folder, tmp_path):
-    body = [day(burnRate=2.5, maxResponseTime=7, eBLeftCount=-3.0), day(1, ebHealth="UNHEALTHY"), {}]
+    body = [
+        day(burnRate=2.5, maxResponseTime=7, eBLeftCount=-3.0), day(1, ebHealth="UNHEALTHY"), {}
+    ]
     (tmp_path / "pages").mkdir()
     (tmp_path / "pages" / "0.json").write_text(json.dumps(body, indent=1))
     for _ in range(2):
-        report = refresh.refresh_daily_records(documents.read_daily_pages(spark, tmp_path / "pages"), folder)
-        assert report == refresh.DailyRefreshReport(refresh.RefreshReport(2, 1, {"missing_record_key": 1}), 1, 1, 1)
+        report = refresh.refresh_daily_records(
+            documents.read_daily_pages(spark, tmp_path / "pages"), folder
+        )
+        assert report == refresh.DailyRefreshReport(
+            refresh.RefreshReport(2, 1, {"missing_record_key": 1}), 1, 1, 1
+        )
     stored = folder.read(layouts.DAILY_RECORDS).orderBy("record_index")
-    assert values(stored, "application_id", "response_time_max", "eb_left_count") == [(1, 7, -3), (1, None, None)]
+    assert values(stored, "application_id", "response_time_max", "eb_left_count") == [
+        (1, 7, -3), (1, None, None)
+    ]
 
 
 def test_backlog_goes_by_each_services_newest_record(spark):
@@ -140,6 +166,8 @@ def test_backlog_goes_by_each_services_newest_record(spark):
         day(1, ebSloStatus="DRAFT", transactionName="approved since"),
         day(0, ebSloStatus="APPROVED", transactionName="approved since"),
     ]
-    later = [day(0, ebSloStatus="REJECTED"), day(0, ebSloStatus="UNDER_REVIEW", burnRate="n/a"), day(-1)]
+    later = [
+        day(0, ebSloStatus="REJECTED"), day(0, ebSloStatus="UNDER_REVIEW", burnRate="n/a"), day(-1)
+    ]
     backlog = slo_approval_backlog(pages(spark, first, later))
     assert only_row(backlog) == (1, "a", "UNDER_REVIEW", ago(0), None, 2)

@@ -57,6 +57,12 @@ def test_payloads_equal_their_records_whatever_their_type(spark):
         assert list(map(json.loads, payloads)) == records
 
 
+def test_the_last_of_two_equal_keys_counts(spark):
+    assert values(
+        keyed(spark, '{"data": [{"a": 1}, 2], "data": [{"b": 3}]}'), "payload"
+    ) == ['{"b":3}']
+
+
 def test_key_is_the_timestamp_or_else_the_time(spark):
     keys = [
         ({"timestamp": 1741647600000, "time": "t"}, "1741647600000"),
@@ -86,17 +92,25 @@ def test_publishing_a_folder_of_documents(spark, tmp_path):
 
 
 def test_kafka_address_and_options(spark):
-    topic = topics.open_topic(spark, "kafka://a.example:9092,b.example:9092/hours", {"kafka.acks": "1"})
+    topic = topics.open_topic(
+        spark, "kafka://a.example:9092,b.example:9092/hours", {"kafka.acks": "1"}
+    )
     assert topic.producer_options()["kafka.bootstrap.servers"] == "a.example:9092,b.example:9092"
     assert topic.producer_options()["kafka.acks"] == "1"
-    assert topic.consumer_options().items() >= {("subscribe", "hours"), ("startingOffsets", "earliest")}
+    assert topic.consumer_options().items() >= {
+        ("subscribe", "hours"), ("startingOffsets", "earliest")
+    }
     with pytest.raises(ValueError, match="Expected kafka://"):
         topics.open_topic(spark, "kafka://a.example:9092")
 
 
 def test_messages_survive_the_columns_of_the_kafka_connector(spark):
     records = topics.to_kafka_records(keyed(spark, [{"time": "é"}])).withColumns(
-        {"partition": F.lit(3), "offset": F.lit(2).cast("long"), "timestamp": F.timestamp_seconds(F.lit(60))}
+        {
+            "partition": F.lit(3),
+            "offset": F.lit(2).cast("long"),
+            "timestamp": F.timestamp_seconds(F.lit(60)),
+        }
     )
     received = only_row(topics.from_kafka_records(records))
     assert received == (2 * 2**16 + 3, datetime(1970, 1, 1, 0, 1), "é", '{"time":"é"}', 0, 0)

@@ -11,7 +11,8 @@ from tests.builders import by_name, frame, hour, values
 
 def test_percentile_estimates_stay_within_half_a_percent_of_their_rank(spark):
     metrics = spark.range(0, 90_000, 1, 12).selectExpr(
-        "CASE WHEN id = 0 THEN 'single' WHEN id < 8 THEN '' ELSE string(least(id % 9, 3)) END transaction_name",
+        "CASE WHEN id = 0 THEN 'single' WHEN id < 8 THEN '' ELSE string(least(id % 9, 3)) END"
+        " AS transaction_name",
         "TIMESTAMP_NTZ '2025-03-10' AS timestamp",
         "1D AS total_count",
         "double(id) AS error_rate",
@@ -22,18 +23,26 @@ def test_percentile_estimates_stay_within_half_a_percent_of_their_rank(spark):
     assert len(estimates) == len(exact)
     for name, rows in exact:
         assert estimates[name].data_points == len(rows)
-        for measure, column in (("error_rate", "error_rate"), ("response_time", "avg_response_time")):
+        for measure, column in (
+            ("error_rate", "error_rate"), ("response_time", "avg_response_time")
+        ):
             ordered = sorted(rows[column])
             for label, fraction in distributions.PERCENTILES.items():
                 low = max(math.floor((fraction - 0.005) * len(rows)), 1)
                 high = min(math.ceil((fraction + 0.005) * len(rows) + 1), len(rows))
-                assert ordered[low - 1] <= estimates[name][f"{measure}_{label}"] <= ordered[high - 1]
+                assert ordered[low - 1] <= estimates[name][
+                    f"{measure}_{label}"
+                ] <= ordered[high - 1]
 
 
 def test_coverage_counts_the_empty_name_and_only_dates_with_rows(spark):
-    rows = [hour(0, ""), hour(0, ""), hour(6 * 24, eb_or_response_breached=True), hour(7 * 24, "old")]
+    rows = [
+        hour(0, ""), hour(0, ""), hour(6 * 24, eb_or_response_breached=True), hour(7 * 24, "old")
+    ]
     coverage = sketches.approx_daily_coverage(frame(spark, [*rows, hour(timestamp=EPOCH)]))
-    assert [row[1:] for row in sorted(coverage.collect())] == [(1, 1, 0, 1, 0), (1, 1, 1, 2, 1), (2, 1, 0, 2, 1)]
+    assert [row[1:] for row in sorted(coverage.collect())] == [
+        (1, 1, 0, 1, 0), (1, 1, 1, 2, 1), (2, 1, 0, 2, 1)
+    ]
 
 
 def test_coverage_is_within_five_percent_of_exact_counts(spark):
@@ -47,9 +56,15 @@ def test_coverage_is_within_five_percent_of_exact_counts(spark):
     assert len(estimates) == 10
     for row in estimates:
         for suffix, days in (("", 0), ("_7d", 6)):
-            active = exact[exact.timestamp.dt.date.between(row.metric_date - timedelta(days), row.metric_date)]
-            for kind, rows in (("active", active), ("breached", active[active.eb_or_response_breached])):
-                assert row[f"{kind}_services{suffix}"] == pytest.approx(rows.transaction_name.nunique(), rel=0.05)
+            active = exact[
+                exact.timestamp.dt.date.between(row.metric_date - timedelta(days), row.metric_date)
+            ]
+            for kind, rows in (
+                ("active", active), ("breached", active[active.eb_or_response_breached])
+            ):
+                assert row[f"{kind}_services{suffix}"] == pytest.approx(
+                    rows.transaction_name.nunique(), rel=0.05
+                )
 
 
 def test_frequent_sources_when_there_are_far_more_pairs_than_counters(spark):

@@ -72,7 +72,12 @@ def test_adaptive_execution_does_not_put_sorted_copies_back_together(spark, rows
 def test_cumulative_counts(rows):
     listed = values(rows, "key", "value")
     expected = [
-        (key, value, sum(k == key and v <= value for k, v in listed), sum(k == key for k, _ in listed))
+        (
+            key,
+            value,
+            sum(k == key and v <= value for k, v in listed),
+            sum(k == key for k, _ in listed),
+        )
         for key, value in set(listed)
     ]
     assert_same_rows(skew.cumulative_counts(rows, ["key"], "value").collect(), expected)

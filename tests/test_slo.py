@@ -17,7 +17,9 @@ def test_target_is_an_error_ceiling_unless_read_as_availability(spark):
     metrics = frame(spark, [hour(error_rate=97, avg_response_time=1)])
     assert only_row(slo.current_sli(metrics)).overall_slo_met
     strict = only_row(slo.current_sli(metrics, target_mode="availability"))
-    assert (strict.error_slo_target, strict.error_slo_met, strict.response_slo_met) == (2, False, True)
+    assert (
+        strict.error_slo_target, strict.error_slo_met, strict.response_slo_met
+    ) == (2, False, True)
 
 
 def test_a_missing_target_allows_no_errors_when_read_as_availability(spark):
@@ -52,7 +54,9 @@ def test_error_budget(spark, target, requests, expected):
 
 
 def test_budget_window_includes_both_ends_and_takes_the_newest_target(spark):
-    rows = [hour(4.01), hour(4, short_target_slo=99), hour(short_target_slo=1), hour(short_target_slo=2)]
+    rows = [
+        hour(4.01), hour(4, short_target_slo=99), hour(short_target_slo=1), hour(short_target_slo=2)
+    ]
     budget = only_row(slo.error_budget(frame(spark, rows)))
     assert (budget.total_requests, budget.error_slo_target_percent) == (300, 2)
 
@@ -66,8 +70,13 @@ def test_window_ends_at_the_whole_tables_latest_time_or_at_as_of(spark):
 
 
 def test_burn_severity_boundaries(spark):
-    rows = [hour(0, str(n), short_target_slo=1, total_count=1000, error_count=n) for n in (5, 10, 20, 100)]
-    rows += [hour(0, "idle", total_count=0), hour(0, "no target", short_target_slo=0, error_count=9)]
+    rows = [
+        hour(0, str(n), short_target_slo=1, total_count=1000, error_count=n)
+        for n in (5, 10, 20, 100)
+    ]
+    rows += [
+        hour(0, "idle", total_count=0), hour(0, "no target", short_target_slo=0, error_count=9)
+    ]
     assert dict(values(slo.burn_rate(frame(spark, rows)), "service_name", "severity")) == {
         "5": "healthy",
         "10": "warning",
@@ -107,21 +116,27 @@ def test_availability_budget_per_tier(spark):
         hour(0, "idle", total_count=0),
     ]
     budgets = slo.availability_budget(frame(spark, rows))
-    assert values(budgets, "tier", "observed_availability", "budget_consumed_percent", "slo_met") == [
+    assert values(
+        budgets, "tier", "observed_availability", "budget_consumed_percent", "slo_met"
+    ) == [
         ("standard", 98.5, 75, True),
         ("aspirational", 98.5, 150, False),
     ]
 
 
 def test_burn_band_boundaries(spark):
-    bands = {0.99: "healthy", 1: "warning", 2: "warning", 5: "high_risk", 100: "critical", 101: "extreme"}
+    bands = {
+        0.99: "healthy", 1: "warning", 2: "warning", 5: "high_risk", 100: "critical", 101: "extreme"
+    }
     rows = [hour(0, str(rate), error_rate=rate, short_target_slo=100) for rate in bands]
     found = by_name(slo.burn_rate_bands(frame(spark, rows)))
     assert {rate: found[str(rate)].band for rate in bands} == bands
 
 
 def test_budget_band_boundaries(spark):
-    bands = {51: "healthy", 50: "warning", 20: "warning", 10: "high_risk", 9: "critical", 0: "exhausted"}
+    bands = {
+        51: "healthy", 50: "warning", 20: "warning", 10: "high_risk", 9: "critical", 0: "exhausted"
+    }
     rows = [hour(0, str(left), eb_left_percent=left) for left in bands]
     assert dict(values(slo.budget_bands(frame(spark, rows)), "avg_eb_left", "band")) == bands
 
@@ -134,7 +149,9 @@ def test_budget_forecast_extrapolates_the_month(spark):
             hour(23, name, error_count=last_day),
         ]
 
-    rows = [*month("steady", 10, 2), *month("spent", 70, 0), *month("calm", 10, 0), hour(total_count=0)]
+    rows = [
+        *month("steady", 10, 2), *month("spent", 70, 0), *month("calm", 10, 0), hour(total_count=0)
+    ]
     forecast = by_name(traffic.budget_exhaustion_forecast(frame(spark, rows)))
     assert forecast["steady"].error_budget == approx(20 * 31 / 10)
     assert {name: row.days_left for name, row in forecast.items()} == {

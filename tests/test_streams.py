@@ -38,7 +38,9 @@ class Feeder:
     def run(self, *rows: dict):
         if rows:
             self.deliver(arrow_table(list(rows), self.stream.source.columns))
-        files = stream_files(self.folder.spark, str(self.inbox), self.stream.source, maxFilesPerTrigger=1)
+        files = stream_files(
+            self.folder.spark, str(self.inbox), self.stream.source, maxFilesPerTrigger=1
+        )
         self.stream.start(files, self.folder, None).awaitTermination()
         return self.stream.read(self.folder)
 
@@ -51,7 +53,9 @@ def awkward_dir(tmp_path_factory) -> Path:
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_batches_crashes_and_restarts_do_not_change_the_result(folder, awkward_dir, monkeypatch, name):
+def test_batches_crashes_and_restarts_do_not_change_the_result(
+    folder, awkward_dir, monkeypatch, name
+):
     feeder = Feeder(name, folder)
     rows = pq.read_table(awkward_dir / f"{feeder.stream.source.name}.parquet")
     parts = [rows.take(list(range(first, len(rows), 4))) for first in (2, 0, 3, 1)]
@@ -65,7 +69,9 @@ def test_batches_crashes_and_restarts_do_not_change_the_result(folder, awkward_d
                 raise OSError("lost the connection")
             return written
 
-        with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="lost the"):
+        with monkeypatch.context() as patched, pytest.raises(
+            StreamingQueryException, match="lost the"
+        ):
             patched.setattr(Table, "append", failing_append)
             feeder.run()
 
@@ -83,11 +89,27 @@ def test_batches_crashes_and_restarts_do_not_change_the_result(folder, awkward_d
     assert_same_rows(as_tuples(actual.toArrow()), as_tuples(expected))
 
 
+def test_a_running_stream_picks_up_messages_as_they_arrive(spark, folder):
+    feeder = Feeder("ingest", folder)
+    files = stream_files(spark, str(feeder.inbox), feeder.stream.source)
+    running = feeder.stream.start(files, folder, "200 milliseconds")
+    try:
+        for number in (1, 2):
+            sent = frame(spark, [message(number, record(item()))], feeder.stream.source.columns)
+            sent.write.mode("append").parquet(str(feeder.inbox))
+            running.processAllAvailable()
+            assert feeder.stream.read(folder).count() == number
+    finally:
+        running.stop()
+
+
 def test_an_alert_is_written_when_first_seen_and_again_only_when_it_worsens(folder):
     feeder = Feeder("alerts", folder)
 
     def send(error_rate, **keys):
-        alerts = feeder.run(message(1, record(item(errorRate=error_rate, shortTargetSLO=100, **keys))))
+        alerts = feeder.run(
+            message(1, record(item(errorRate=error_rate, shortTargetSLO=100, **keys)))
+        )
         written = folder.table(BURN_ALERTS.layout).read().count()
         return values(alerts, "alert_level", "budget_exhausted"), written
 
@@ -101,7 +123,9 @@ def test_an_alert_is_written_when_first_seen_and_again_only_when_it_worsens(fold
 
 def test_a_late_hour_fills_in_behind_the_newest_and_a_stale_version_changes_nothing(folder):
     feeder = Feeder("health", folder)
-    feeder.run(message(1, record(item(0, ebHealth="now"), item(5, ebHealth="old")), minutes_later=5))
+    feeder.run(
+        message(1, record(item(0, ebHealth="now"), item(5, ebHealth="old")), minutes_later=5)
+    )
     board = feeder.run(message(2, record(item(0, ebHealth="stale"), item(2, ebHealth="late"), {})))
     assert values(board, "last_update", "eb_health", "previous_time", "previous_eb_health") == [
         (NOW, "now", ago(2), "late")
@@ -110,7 +134,11 @@ def test_a_late_hour_fills_in_behind_the_newest_and_a_stale_version_changes_noth
 
 def test_a_restated_hour_can_lower_a_days_total(folder):
     feeder = Feeder("totals", folder)
-    feeder.run(message(1, record(item(0, totalCount=100, ebOrResponseBreached=True), item(1, totalCount=5))))
+    feeder.run(
+        message(
+            1, record(item(0, totalCount=100, ebOrResponseBreached=True), item(1, totalCount=5))
+        )
+    )
     day = only_row(feeder.run(message(2, record(item(0, totalCount=40)))))
     assert (day.service_hours, day.breached_hours, day.total_requests) == (2, 0, 45)
 
@@ -119,7 +147,9 @@ def test_log_entries_are_the_same_only_if_all_their_columns_are(folder):
     entry = {"id": "1", "record_time": NOW, "error_codes": "500", "error_count": 2}
     feeder = Feeder("error-windows", folder)
     feeder.run(entry, entry, entry | {"service_name": "x"}, entry | {"error_codes": None})
-    windows = feeder.run(entry, entry | {"error_details": "x"}, entry | {"record_time": ago(9000.01)})
+    windows = feeder.run(
+        entry, entry | {"error_details": "x"}, entry | {"record_time": ago(9000.01)}
+    )
     assert sorted(windows.collect()) == [(ago(9000.5), "500", 1, 2), (NOW, "500", 3, 6)]
 
 

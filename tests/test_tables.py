@@ -80,7 +80,9 @@ def test_the_latest_time_is_found_even_if_a_filter_empties_the_last_month(spark,
 
 def test_a_failed_write_changes_nothing(spark, table):
     table.append(numbers(spark, 1, 11))
-    failing = spark.range(20).select(F.when(F.col("id") < 15, F.col("id")).otherwise(F.raise_error("stop")).alias("n"))
+    failing = spark.range(20).select(
+        F.when(F.col("id") < 15, F.col("id")).otherwise(F.raise_error("stop")).alias("n")
+    )
     with pytest.raises(Exception, match="stop"):
         table.replace_partitions(failing, [0, 1], "nightly")
     assert contents(table.read()) == [1, 11]
@@ -102,10 +104,13 @@ def test_a_label_cannot_leave_the_tables_folder(spark, table):
 def test_a_plain_table_is_taken_over_by_the_first_write(spark, folder):
     write_rows(f"{folder.path}/transaction_metrics.parquet", [hour()])
     folder.ensure(layouts.METRICS).append(frame(spark, [hour(1)]))
-    assert folder.ensure(layouts.METRICS).read().count() == folder.read(layouts.METRICS).count() == 2
+    assert folder.ensure(layouts.METRICS).read().count() == 2
+    assert folder.read(layouts.METRICS).count() == 2
 
 
-def test_a_working_copy_lives_in_the_shared_folder_and_leaves_its_base_alone(spark, folder, tmp_path):
+def test_a_working_copy_lives_in_the_shared_folder_and_leaves_its_base_alone(
+    spark, folder, tmp_path
+):
     write_rows(f"{folder.path}/transaction_metrics.parquet", [hour()])
     work = folder.working_copy("trial")
     work.ensure(layouts.METRICS).append(frame(spark, [hour(1)]))
@@ -121,14 +126,18 @@ def session_like(master: str, settings: dict):
 
 
 def test_only_a_local_session_may_go_without_a_shared_folder():
-    assert scratch.shared_folder(session_like("yarn", {"spark.checkpoint.dir": "hdfs:///x"})) == "hdfs:///x"
+    assert scratch.shared_folder(
+        session_like("yarn", {"spark.checkpoint.dir": "hdfs:///x"})
+    ) == "hdfs:///x"
     assert Path(scratch.shared_folder(session_like("local[2]", {}))).is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(session_like("yarn", {}))
 
 
 def test_writing_respects_and_restores_the_sessions_settings(spark, table):
-    with configured(spark, {"spark.sql.parquet.compression.codec": "gzip", "spark.sql.codegen.maxFields": "1"}):
+    with configured(
+        spark, {"spark.sql.parquet.compression.codec": "gzip", "spark.sql.codegen.maxFields": "1"}
+    ):
         spark.conf.unset("spark.sql.codegen.maxFields")
         table.append(numbers(spark, 1))
         assert spark.conf.get("spark.sql.codegen.maxFields", None) is None

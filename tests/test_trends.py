@@ -33,7 +33,9 @@ def lopsided() -> list[dict]:
         for name, size in sizes.items()
         for _ in range(size)
     ]
-    rows += [hour(3, "copies", avg_response_time=0.3)] * 500 + [hour(1, "copies", avg_response_time=9)]
+    rows += [hour(3, "copies", avg_response_time=0.3)] * 500 + [
+        hour(1, "copies", avg_response_time=9)
+    ]
     rows += [hour(age, "constant", error_rate=0.1, avg_response_time=0.7) for age in range(90)]
     chance.shuffle(rows)
     return rows
@@ -76,27 +78,37 @@ def test_risk_rules(spark):
         *series("fine", avg_response_time=[0.1, 0.1, 0.1]),
     ]
     risks = by_name(trends.risk_scores(frame(spark, rows)))
-    assert {name: (r.risk_score, r.risk_level, len(r.risk_factors)) for name, r in risks.items()} == {
+    assert {
+        name: (r.risk_score, r.risk_level, len(r.risk_factors)) for name, r in risks.items()
+    } == {
         "everything": (195, "critical", 7),
         "slow": (65, "high", 2),
         "rising": (30, "medium", 1),
         "near": (25, "low", 1),
     }
-    assert values(trends.predicted_issues(frame(spark, rows)), "service_name") == ["everything", "slow"]
+    assert values(trends.predicted_issues(frame(spark, rows)), "service_name") == [
+        "everything", "slow"
+    ]
 
 
 def test_percentiles_are_interpolated(spark):
     stats = only_row(distributions.historical_stats(frame(spark, DOUBLING)))
-    figures = (stats.error_rate_std, stats.error_rate_p50, stats.error_rate_p95, stats.error_rate_p99)
+    figures = (
+        stats.error_rate_std, stats.error_rate_p50, stats.error_rate_p95, stats.error_rate_p99
+    )
     assert figures == approx((6.09918, 4, 14.4, 15.68))
 
 
 @pytest.mark.parametrize("max_group_rows", [0, 50, 10_000])
-def test_percentiles_match_numpy_however_services_are_split(spark, lopsided, many_partitions, max_group_rows):
+def test_percentiles_match_numpy_however_services_are_split(
+    spark, lopsided, many_partitions, max_group_rows
+):
     stats = by_name(distributions.historical_stats(frame(spark, lopsided), None, max_group_rows))
     assert len(stats) == 7
     for name, row in stats.items():
-        for measure, column in (("error_rate", "error_rate"), ("response_time", "avg_response_time")):
+        for measure, column in (
+            ("error_rate", "error_rate"), ("response_time", "avg_response_time")
+        ):
             expected = np.percentile(history(lopsided, name, column), [50, 95, 99])
             assert [row[f"{measure}_p{rank}"] for rank in (50, 95, 99)] == approx(expected)
     assert (stats["constant"].error_rate_std, stats["single"].error_rate_std) == (0, None)
@@ -155,7 +167,9 @@ def test_episodes_end_at_a_healthy_or_missing_hour(spark):
         hour(timestamp=EPOCH, eb_breached=True),
     ]
     episodes = incidents.breach_episodes(frame(spark, rows * 2)).orderBy("start_hour")
-    assert values(episodes, "start_hour", "breached_hours", "breach_kind", "total_errors", "is_ongoing") == [
+    assert values(
+        episodes, "start_hour", "breached_hours", "breach_kind", "total_errors", "is_ongoing"
+    ) == [
         (ago(7), 2, "both", 8, False),
         (ago(4), 1, "error", 0, False),
         (ago(0), 1, "latency", 0, True),
