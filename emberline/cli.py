@@ -92,12 +92,12 @@ def _create_table(args):
 
 def _load(args):
     """Append all messages of a topic to the hourly table."""
-    return load.append_messages(_topic(args).read(), _folder(args), args.label)
+    return load.append_messages(_backlog(args), _folder(args), args.label)
 
 
 def _upsert(args):
     """Merge all messages of a topic into the hourly table, replacing restated hours."""
-    return load.upsert_messages(_topic(args).read(), _folder(args))
+    return load.upsert_messages(_backlog(args), _folder(args))
 
 
 def _compact(args):
@@ -169,6 +169,10 @@ def _topic(args) -> Topic:
     return open_topic(build_session(), args.topic, dict(args.topic_option))
 
 
+def _backlog(args) -> DataFrame:
+    return documents.spread_over_cores(_topic(args).read())
+
+
 def _parser() -> argparse.ArgumentParser:
     data, source, topic, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     data.add_argument("--data", required=True, help="the data folder")

@@ -30,6 +30,12 @@ def deviation(values: str) -> Column:
     return F.when(constant, 0.0).otherwise(F.stddev_samp(values))
 
 
+def without_noise(value: Column) -> Column:
+    """A double rounded to its leading 36 bits, about 11 digits, by Veltkamp splitting."""
+    scaled = value * (2**17 + 1)
+    return F.nanvl(scaled - (scaled - value), value)
+
+
 def ratio(part: Column, whole: Column) -> Column:
     """`part / whole`, or 0 unless the whole is positive."""
     return F.when(whole > 0, F.try_divide(part, whole)).otherwise(0.0)

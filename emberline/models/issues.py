@@ -2,14 +2,14 @@
 
 import logging
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberline.functions.times import is_dated, utc_date
+from emberline.functions.times import instant, is_dated, utc_date
 from emberline.operators.grouping import SERVICE, by_service
 from emberline.operators.selection import window_end
 from emberline.sources.scratch import checkpointed
@@ -47,8 +47,9 @@ def predict_issues(metrics: DataFrame, as_of: datetime | None = None) -> DataFra
     A logistic regression learns from every earlier pair of service and date how the days before
     it relate to a breach. Nothing from the latest date enters the features or the training.
     """
-    held_out = window_end(metrics, as_of).date()
-    examples = checkpointed(_examples(metrics, held_out))
+    end = window_end(metrics, as_of)
+    held_out = end.date()
+    examples = checkpointed(_examples(metrics.where(F.col("timestamp") <= instant(end))))
     log_odds = _fit(examples.where(F.col("date") < held_out))
     return examples.where(F.col("date") == held_out).select(
         SERVICE, "had_issue", (1 / (1 + F.exp(-log_odds))).alias("issue_probability")
@@ -81,12 +82,11 @@ def prediction_quality(predictions: DataFrame) -> PredictionQuality:
     return quality
 
 
-def _examples(metrics: DataFrame, last_date: date) -> DataFrame:
+def _examples(metrics: DataFrame) -> DataFrame:
     """One row per service and date after its first: the outcome, and `FEATURES` of earlier days."""
     consumed = F.greatest("eb_consumed_percent", "response_consumed_percent", F.lit(0.0))
     last_breach = F.max(F.when(F.col("eb_or_response_breached"), F.col("timestamp")))
-    dated = metrics.where(is_dated() & (utc_date() <= last_date))
-    days = by_service(dated, utc_date().alias("date")).agg(
+    days = by_service(metrics.where(is_dated()), utc_date().alias("date")).agg(
         F.count("*").alias("hours"),
         F.count_if("eb_or_response_breached").alias("breaches"),
         F.least(F.max(consumed) / 100, F.lit(1.0)).alias("peak_consumption"),

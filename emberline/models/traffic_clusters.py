@@ -1,22 +1,26 @@
 """Grouping services by the shape of their daily traffic."""
 
 import json
-import math
+from itertools import combinations
+from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberline.functions.binding import let
 from emberline.functions.times import is_dated
 from emberline.operators.grouping import SERVICE, by_service
-from emberline.sources.scratch import cached, checkpointed
+from emberline.sources.scratch import checkpointed
 
 MIN_HOURS_OF_DAY = 12
 
 _HOURS = range(24)
-_PROFILES_PER_TASK = 250_000
-_SEED = 24
+
+
+class _Group(NamedTuple):
+    size: int
+    mean: np.ndarray
 
 
 def traffic_profiles(metrics: DataFrame) -> DataFrame:
@@ -27,52 +31,79 @@ def traffic_profiles(metrics: DataFrame) -> DataFrame:
         by_service(busy.withColumn("hour", F.hour("timestamp")))
         .agg(F.expr(f"array({by_hour})").alias("requests"), F.sum("total_count").alias("total"))
         .where(F.array_size(F.array_remove("requests", 0.0)) >= MIN_HOURS_OF_DAY)
-        .selectExpr(SERVICE, "transform(requests, amount -> amount / total) AS shares")
+        .selectExpr(
+            SERVICE,
+            "int(array_position(requests, array_max(requests)) - 1) AS peak_hour",
+            "array_max(requests) / total AS peak_share",
+            "transform(requests, amount -> amount / total) AS shares",
+        )
     )
 
 
-def traffic_profile_clusters(metrics: DataFrame, clusters: int = 6) -> DataFrame:
+def traffic_profile_clusters(
+    metrics: DataFrame, clusters: int = 6, max_passes: int = 5
+) -> DataFrame:
     """Separate daytime, evening, night-batch and constant services with k-means.
 
-    Clusters are numbered by the hour at which their mean profile peaks, and `squared_distance` is
-    a service's distance to that mean.
+    Random seeding would make the result depend on how the table is split into files, and now and
+    then ends in a poor grouping. The centres start instead from the at most 120 groups of profiles
+    that peak in the same hour and about as sharply. Each pass is one aggregate over the profiles.
+    `squared_distance` is a service's distance to its cluster's mean profile.
     """
+    if clusters < 1 or max_passes < 1:
+        raise ValueError("clusters and max_passes must be at least 1")
     profiles = checkpointed(traffic_profiles(metrics))
-    assigned = _assign_clusters(profiles, clusters)
-    mean_profile = F.expr(f"array({', '.join(f'avg(shares[{hour}])' for hour in _HOURS)})")
-    means = dict(assigned.groupBy("prediction").agg(mean_profile).collect())
-    in_order = sorted(
-        means, key=lambda label: (means[label].index(max(means[label])), means[label])
-    )
-
-    place = F.array_position(F.lit(in_order).cast("array<int>"), F.col("prediction"))
-    cluster_id = (place - 1).cast("int")
-    centres = F.from_json(
-        F.lit(json.dumps([means[label] for label in in_order])), "array<array<double>>"
-    )
-    gaps = F.zip_with("shares", F.get(centres, cluster_id), lambda own, mean: (own - mean) ** 2)
-    peak = F.array_max("shares")
-    return assigned.select(
+    sharpness = F.log2(F.col("peak_share") * 24).cast("int")
+    seeds = _group_means(profiles, F.struct("peak_hour", sharpness))
+    centres = sorted(_merge_down(list(seeds.values()), clusters), key=np.argmax)
+    for _ in range(max_passes):
+        cluster_id = let(_distances(centres), _index_of_least)
+        groups = _group_means(profiles, cluster_id)
+        means = [groups[n].mean if n in groups else centre for n, centre in enumerate(centres)]
+        if np.array_equal(means, centres):
+            break
+        centres = means
+    return profiles.withColumn("cluster_id", cluster_id).select(
         SERVICE,
-        (F.array_position("shares", peak) - 1).cast("int").alias("peak_hour"),
-        peak.alias("peak_share"),
-        cluster_id.alias("cluster_id"),
-        F.aggregate(gaps, F.lit(0.0), lambda sofar, gap: sofar + gap).alias("squared_distance"),
+        "peak_hour",
+        "peak_share",
+        "cluster_id",
+        F.get(_distances(means), "cluster_id").alias("squared_distance"),
     )
 
 
-def _assign_clusters(profiles: DataFrame, clusters: int) -> DataFrame:
-    """Add each profile's cluster as `prediction`."""
-    count, distinct = profiles.agg(F.count("*"), F.approx_count_distinct("shares")).first()
-    clusters = min(clusters, distinct)
-    if clusters < 2:
-        return profiles.withColumn("prediction", F.lit(0))
-    points = profiles.withColumn("features", array_to_vector("shares"))
-    # The seeding samples partition by partition. A layout that depends only on the profiles makes
-    # the grouping independent of how the table happens to be split into files.
-    tasks = math.ceil(count / _PROFILES_PER_TASK)
-    arranged = points.repartition(tasks, SERVICE).sortWithinPartitions(SERVICE)
-    # Training fails if the seeding finds too few centres, which one step per cluster prevents.
-    k_means = KMeans(k=clusters, initSteps=clusters, seed=_SEED, maxIter=20, tol=1e-3)
-    with cached(arranged.select("features")) as training:
-        return k_means.fit(training).transform(points)
+def _group_means(profiles: DataFrame, key: Column) -> dict[object, _Group]:
+    shares = F.expr(f"array({', '.join(f'avg(shares[{hour}])' for hour in _HOURS)})")
+    groups = profiles.groupBy(key).agg(F.count("*"), shares)
+    return {name: _Group(size, np.array(mean)) for name, size, mean in sorted(groups.collect())}
+
+
+def _merge_down(groups: list[_Group], count: int) -> list[np.ndarray]:
+    """Ward's method: keep merging the two groups whose union adds the least squared distance."""
+
+    def cost(pair: tuple[int, int]) -> float:
+        one, other = groups[pair[0]], groups[pair[1]]
+        gap = one.mean - other.mean
+        return one.size * other.size / (one.size + other.size) * (gap @ gap)
+
+    while len(groups) > count:
+        first, second = min(combinations(range(len(groups)), 2), key=cost)
+        one, other = groups[first], groups.pop(second)
+        size = one.size + other.size
+        groups[first] = _Group(size, (one.size * one.mean + other.size * other.mean) / size)
+    return [group.mean for group in groups]
+
+
+def _distances(centres: list[np.ndarray]) -> Column:
+    """A profile's squared distance to each centre."""
+
+    def squared_distance(centre: Column) -> Column:
+        gaps = F.zip_with("shares", centre, lambda own, mean: own - mean)
+        return F.aggregate(gaps, F.lit(0.0), lambda sofar, gap: sofar + gap * gap)
+
+    listed = F.lit(json.dumps([centre.tolist() for centre in centres]))
+    return F.transform(F.from_json(listed, "array<array<double>>"), squared_distance)
+
+
+def _index_of_least(distances: Column) -> Column:
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

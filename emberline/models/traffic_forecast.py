@@ -4,11 +4,11 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberline.functions.measures import or_zero
-from emberline.functions.times import EPOCH, hour_number, hour_start, is_dated
+from emberline.functions.measures import or_zero, without_noise
+from emberline.functions.times import EPOCH, hour_number, hour_start, instant, is_dated
 from emberline.operators.grouping import SERIES, by_series
 from emberline.operators.selection import only_service, window_end
 
@@ -16,13 +16,13 @@ log = logging.getLogger(__name__)
 
 MIN_HISTORY_HOURS = 48
 
-# An hour's weight shrinks by this factor with each day of age, down to the floor.
-DAILY_DECAY = 0.9
+# An hour's weight in the level shrinks by this factor with each day of age, down to the floor.
+DAILY_DECAY = 0.75
 MIN_DECAY = 1e-6
 # The weight of weekend hours when forecasting a working day, and vice versa.
-OTHER_DAY_TYPE_WEIGHT = 0.2
-# The weight with which the series' overall level enters the estimate for each hour of the day.
-LEVEL_WEIGHT = 0.05
+OTHER_DAY_TYPE_WEIGHT = 0.05
+# Each hour of the day counts as if it had also been seen this often at the series' mean.
+SHAPE_SHRINKAGE = 0.25
 
 
 @dataclass(frozen=True)
@@ -39,48 +39,32 @@ def forecast_traffic(
 ) -> DataFrame:
     """Each hour of the latest date with its `actual_requests` and `predicted_requests`.
 
-    The forecast is a weighted mean of ln(1 + requests) at the same hour of earlier days, pulled
-    toward the series' level where that hour was rarely seen. `baseline_requests` is the plain mean
-    on that scale. Series with under `MIN_HISTORY_HOURS` earlier hours of traffic are left out.
+    On the scale ln(1 + requests) the forecast is a shape plus a level. The shape is how far that
+    hour of the day usually lies from the series' mean; the level follows recent days of the same
+    type. `baseline_requests` is the plain mean on that scale. Series with traffic in fewer than
+    `MIN_HISTORY_HOURS` earlier hours are left out.
     """
-    held_out = window_end(metrics, as_of)
-    busy = only_service(metrics, service_name).where("total_count > 0").where(is_dated())
-    hours = by_series(busy, hour_number().alias("hour")).agg(F.max("total_count").alias("requests"))
+    rhythm = _by_hour_of_day(only_service(metrics, service_name), window_end(metrics, as_of))
 
-    day = F.floor(F.col("hour") / 24).cast("int")
-    age = (held_out - EPOCH).days - day
-    same_day_type = (F.weekday(F.date_from_unix_date(day)) >= 5) == (held_out.weekday() >= 5)
-    weight = F.greatest(F.pow(DAILY_DECAY, age), F.lit(MIN_DECAY))
-    weight = F.when(age > 0, weight * F.when(same_day_type, 1.0).otherwise(OTHER_DAY_TYPE_WEIGHT))
-    past = F.when(age > 0, F.log1p("requests"))
-    # With one row per hour a series is small, and one shuffle serves the aggregate and the window.
-    by_hour_of_day = hours.repartition(*SERIES).groupBy(*SERIES, F.pmod("hour", F.lit(24)))
-    rhythm = by_hour_of_day.agg(
-        F.count(past).alias("past_hours"),
-        F.sum(past).alias("past_sum"),
-        or_zero(F.sum(weight)).alias("weight"),
-        or_zero(F.sum(weight * past)).alias("weighted_sum"),
-        F.max(F.when(age == 0, F.col("hour"))).alias("hour"),
-        F.max(F.when(age == 0, F.col("requests"))).alias("requests"),
-    )
+    def of_series(value: Column | str) -> Column:
+        return F.sum(value).over(Window.partitionBy(*SERIES))
 
-    of_series = Window.partitionBy(*SERIES)
-    past_hours, past_sum, weight, weighted_sum = (
-        F.sum(name).over(of_series) for name in ("past_hours", "past_sum", "weight", "weighted_sum")
-    )
-    level = F.try_divide(weighted_sum, weight)
-    estimate = (F.col("weighted_sum") + LEVEL_WEIGHT * level) / (F.col("weight") + LEVEL_WEIGHT)
+    seen, mean = F.col("past_hours"), F.col("mean")
+    shape = (F.col("past_sum") - seen * mean) / (seen + SHAPE_SHRINKAGE)
+    level = of_series(F.col("weighted_sum") - F.col("weight") * shape) / of_series("weight")
+    requests = F.expm1(F.greatest(level + shape, F.lit(0.0)))
     return (
-        rhythm.select(
+        rhythm.withColumns({"history": of_series(seen), "sum": of_series("past_sum")})
+        .where(F.col("history") >= MIN_HISTORY_HOURS)
+        .withColumn("mean", F.col("sum") / F.col("history"))
+        .select(
             *SERIES,
             hour_start(F.col("hour")).alias("hour_start"),
             F.col("requests").cast("long").alias("actual_requests"),
-            F.expm1(estimate).alias("predicted_requests"),
-            F.expm1(F.try_divide(past_sum, past_hours)).alias("baseline_requests"),
-            (past_hours >= MIN_HISTORY_HOURS).alias("has_history"),
+            without_noise(requests).alias("predicted_requests"),
+            F.expm1(mean).alias("baseline_requests"),
         )
-        .where("has_history AND hour_start IS NOT NULL")
-        .drop("has_history")
+        .where("hour_start IS NOT NULL")
     )
 
 
@@ -93,3 +77,30 @@ def forecast_quality(forecast: DataFrame) -> ForecastQuality:
     quality = ForecastQuality(*forecast.agg(F.count("*"), *errors).first())
     log.info("%s", quality)
     return quality
+
+
+def _by_hour_of_day(metrics: DataFrame, held_out: datetime) -> DataFrame:
+    """Per series and hour of the day: sums over earlier days, and that `hour` of the last one."""
+    known = metrics.where(is_dated() & (F.col("timestamp") <= instant(held_out)))
+    busy = known.where("total_count > 0")
+    hours = by_series(busy, hour_number().alias("hour")).agg(F.max("total_count").alias("requests"))
+
+    day = F.floor(F.col("hour") / 24).cast("int")
+    age = (held_out - EPOCH).days - day
+    same_day_type = (F.weekday(F.date_from_unix_date(day)) >= 5) == (held_out.weekday() >= 5)
+    decay = F.greatest(F.pow(DAILY_DECAY, age), F.lit(MIN_DECAY))
+    weight = F.when(age > 0, decay * F.when(same_day_type, 1.0).otherwise(OTHER_DAY_TYPE_WEIGHT))
+    past = F.when(age > 0, F.log1p("requests"))
+    # With one row per hour a series is small, and one shuffle serves the rest of the forecast.
+    return (
+        hours.repartition(*SERIES)
+        .groupBy(*SERIES, F.pmod("hour", F.lit(24)))
+        .agg(
+            F.count(past).alias("past_hours"),
+            or_zero(F.sum(past)).alias("past_sum"),
+            or_zero(F.sum(weight)).alias("weight"),
+            or_zero(F.sum(weight * past)).alias("weighted_sum"),
+            F.max(F.when(age == 0, F.col("hour"))).alias("hour"),
+            F.max(F.when(age == 0, F.col("requests"))).alias("requests"),
+        )
+    )

@@ -48,8 +48,9 @@ def slowest_services(metrics: DataFrame, limit: int | None = 10) -> DataFrame:
         F.coalesce(target, F.lit(DEFAULT_LATENCY_TARGET)).alias("response_slo_target"),
         total("total_count").alias("total_requests"),
         F.coalesce(latency <= target, F.lit(True)).alias("slo_met"),
+        latency.alias("latency"),
     )
-    return highest_first(latencies, F.coalesce("avg_response_time_p99", "avg_response_time"), limit)
+    return highest_first(latencies, "latency", limit).drop("latency")
 
 
 def error_prone_services(

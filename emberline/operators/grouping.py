@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from emberline.functions.measures import or_zero, total
+from emberline.functions.measures import or_zero, total, without_noise
 from emberline.functions.times import hour_number
 
 SERVICE = "service_name"
@@ -83,7 +83,14 @@ def service_profile(
     )
 
 
-def highest_first(report: DataFrame, figure: Column | str, limit: int | None = None) -> DataFrame:
-    """Order services by a figure, ties by name, and optionally keep only the top ones."""
-    ordered = report.orderBy(F.desc_nulls_last(figure), SERVICE)
+def highest_first(report: DataFrame, figure: str, limit: int | None = None) -> DataFrame:
+    """Order services by a figure, ties by name, and optionally keep only the top ones.
+
+    The last digits of a mean depend on the order in which it was summed. They are ignored, so that
+    equal services always tie and a recomputed task sorts its rows to the same places.
+    """
+    key = F.col(figure)
+    if (figure, "double") in report.dtypes:
+        key = without_noise(key)
+    ordered = report.orderBy(key.desc_nulls_last(), SERVICE)
     return ordered if limit is None else ordered.limit(limit)

@@ -2,6 +2,7 @@
 
 The statements in `sql/` are written for clarity, not speed, and share no code with the queries.
 The tests compare the two. `{{name}}` in a statement stands for `sql/shared/name.sql`.
+Rankings go by eleven digits of their figure, so that rounding noise does not break a tie.
 """
 
 import re

@@ -11,4 +11,4 @@ SELECT transaction_name AS service_name,
     END AS issue_type
 FROM transaction_metrics
 GROUP BY transaction_name
-ORDER BY avg_breach_rate DESC, service_name
+ORDER BY printf('%.10e', avg_breach_rate)::DOUBLE DESC, service_name

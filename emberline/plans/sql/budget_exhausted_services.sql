@@ -9,4 +9,4 @@ SELECT transaction_name AS service_name,
 FROM transaction_metrics AS m
 WHERE m.eb_actual_consumed_percent >= 100 OR m.eb_left_count < 0
 GROUP BY transaction_name
-ORDER BY burn_rate DESC, service_name
+ORDER BY printf('%.10e', burn_rate)::DOUBLE DESC, service_name

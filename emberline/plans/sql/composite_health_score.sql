@@ -10,4 +10,4 @@ FROM (
     FROM transaction_metrics
     GROUP BY transaction_name
 )
-ORDER BY avg_burn_rate DESC, service_name
+ORDER BY printf('%.10e', avg_burn_rate)::DOUBLE DESC, service_name

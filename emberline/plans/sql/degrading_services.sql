@@ -9,4 +9,4 @@ SELECT service_name,
     changes[4] AS response_time_p99_change_percent,
     requests AS total_requests_recent, errors AS total_errors_recent, severity
 FROM ({{degraded_this_week}})
-ORDER BY max_change_percent DESC, service_name
+ORDER BY printf('%.10e', max_change_percent)::DOUBLE DESC, service_name

@@ -6,4 +6,4 @@ SELECT transaction_name AS service_name, count(*) AS hourly_rows, {{burn_figures
 FROM ({{message_rows}})
 GROUP BY transaction_name
 HAVING avg_burn_rate > 0
-ORDER BY avg_burn_rate DESC, service_name
+ORDER BY printf('%.10e', avg_burn_rate)::DOUBLE DESC, service_name

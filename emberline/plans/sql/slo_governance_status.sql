@@ -4,4 +4,4 @@ SELECT transaction_name AS service_name,
     max(response_health) AS response_health
 FROM transaction_metrics
 GROUP BY transaction_name
-ORDER BY avg_burn_rate DESC, service_name
+ORDER BY printf('%.10e', avg_burn_rate)::DOUBLE DESC, service_name

@@ -10,6 +10,8 @@ STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # While cached rows spill to disk, Java serialization holds on to half a gigabyte per task.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
 }
 
 # These apply unless the cluster, spark-submit or the caller chose a value.

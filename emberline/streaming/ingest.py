@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from emberline.jobs.load import IngestCounts, load_batch
 from emberline.sources import layouts
+from emberline.sources.documents import spread_over_cores
 from emberline.sources.folder import DataFolder
 from emberline.streaming import runner
 
@@ -24,7 +25,7 @@ def start_ingest(
     folder.ensure(layouts.METRICS)
 
     def write_batch(batch: DataFrame, label: str) -> None:
-        counts = load_batch(batch, folder, label)
+        counts = load_batch(spread_over_cores(batch), folder, label)
         if on_load:
             on_load(counts)
 

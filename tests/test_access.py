@@ -1,9 +1,11 @@
+import pyarrow.parquet as pq
 import pytest
 
 from emberline import schema
 from emberline.operators import access, fleet, quality
 from emberline.operators.selection import under_metric_names
 from emberline.plans import run_query
+from emberline.sources import layouts
 from emberline.sources.scratch import cached
 from tests.builders import ago, frame, hour, only_row, values, write_rows
 from tests.comparing import assert_same_rows
@@ -26,6 +28,18 @@ PER_SERVICE_REPORTS = (
     "volume_summary",
 )
 
+WINDOWED_REPORTS = (
+    "budget_exhaustion_forecast",
+    "burn_rate",
+    "degrading_error_codes",
+    "degrading_services",
+    "learned_issue_prediction",
+    "service_health_report",
+    "traffic_forecast",
+    "volume_summary",
+    "week_over_week_change",
+)
+
 
 @pytest.fixture
 def metrics(spark):
@@ -111,6 +125,40 @@ def test_an_absent_column_is_reported_instead_of_stopping(spark, tmp_path):
     assert fields["percentile_99"] == (True, 1, "pass")
 
 
+def test_a_stored_table_has_every_required_field(spark, folder):
+    folder.table(layouts.METRICS).append(frame(spark, [hour()]))
+    assert set(values(run_query(spark, folder.path, "required_fields"), "status")) == {"pass"}
+
+
+@pytest.mark.parametrize(
+    ("name", "options"),
+    [
+        ("clipped_baselines", {"threshold_std": 0.5}),
+        ("co_failing_groups", {"min_share": 0}),
+        ("frequent_error_sources", {"tolerance": 0.01}),
+        ("traffic_profile_clusters", {"clusters": 0}),
+    ],
+)
+def test_options_that_could_not_give_a_right_result_are_refused(spark, data_root, name, options):
+    with pytest.raises(ValueError, match=next(iter(options))):
+        run_query(spark, str(data_root / "sf0.001"), name, **options)
+
+
+@pytest.mark.parametrize("name", WINDOWED_REPORTS)
+def test_as_of_gives_the_report_of_the_table_as_it_was_then(spark, data_root, tmp_path, name):
+    for table, time in (("transaction_metrics", "timestamp"), ("error_logs", "record_time")):
+        file = f"{table}.parquet"
+        pq.write_table(
+            pq.read_table(data_root / "sf0.01" / file, filters=[(time, "<=", ago(30))]),
+            tmp_path / file,
+        )
+    back_then = run_query(spark, str(tmp_path), name).collect()
+    assert back_then
+    assert_same_rows(
+        run_query(spark, str(data_root / "sf0.01"), name, as_of=ago(30)).collect(), back_then
+    )
+
+
 def test_a_name_of_spaces_is_not_empty_and_a_null_is_not_zero(spark):
     tables = {
         "t": frame(

@@ -55,6 +55,7 @@ def test_from_saved_responses_to_an_exported_report_step_by_step(run, saved_resp
 
 def test_the_whole_flow_and_a_live_table(run, saved_response):
     assert f"|{CART}   |3          |50.0 " in run("run --source @saved --topic @topic --data @data")
+    assert run("report compare_services --data @data --service-names", CART, CART).count(CART) == 2
     run("stream alerts --topic @topic --data @data --topic-option maxFilesPerTrigger 1")
     assert run("live alerts --data @data").count("critical") == 2
 

@@ -41,8 +41,7 @@ def assert_matches_sql(spark, name: str, data_dir: Path) -> None:
     assert_same_rows(as_tuples(actual, json_columns), as_tuples(expected, json_columns))
 
     if order := re.search(r"^ORDER BY (.*)(\nLIMIT \d+)?\Z", statement, re.MULTILINE):
-        terms = [term.split()[0] for term in order[1].split(",")]
-        columns = [column for column in terms if column in actual.column_names]
+        columns = [word for word in re.findall(r"\w+", order[1]) if word in actual.column_names]
         assert_same_rows(
             as_tuples(actual.select(columns)), as_tuples(expected.select(columns)), ordered=True
         )

@@ -27,6 +27,17 @@ def test_ties_go_by_code_point_and_lookalike_names_stay_apart(spark):
     assert values(fleet.top_services_by_volume(frame(spark, rows), 7), "service_name") == names[:7]
 
 
+def test_means_that_differ_only_by_the_order_of_summing_are_tied(spark):
+    rows = [
+        *series("a", error_rate=[0.3, 0.2, 0.1]),
+        *series("b", error_rate=[0.1, 0.2, 0.3]),
+        *series("c", error_rate=[0.2000000001]),
+        *series("d", error_rate=[1e308]),
+        *series("e", error_rate=[1.1e308]),
+    ]
+    assert values(fleet.error_prone_services(frame(spark, rows)), "service_name") == list("edcab")
+
+
 def test_status_is_that_of_the_newest_row(spark):
     rows = series(error_rate=[1, 2, 6], eb_health=[UNHEALTHY, UNHEALTHY, "DEGRADED"])
     burn = only_row(fleet.services_by_burn_rate(frame(spark, rows)))

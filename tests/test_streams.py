@@ -103,6 +103,11 @@ def test_a_running_stream_picks_up_messages_as_they_arrive(spark, folder):
         running.stop()
 
 
+def test_a_missing_table_is_an_error_and_not_an_empty_stream(folder):
+    with pytest.raises(ValueError, match="holds no series_messages"):
+        folder.read_stream(STREAMS["sli"].source)
+
+
 def test_an_alert_is_written_when_first_seen_and_again_only_when_it_worsens(folder):
     feeder = Feeder("alerts", folder)
 

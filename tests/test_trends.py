@@ -143,7 +143,9 @@ def clip_directly(latencies: np.ndarray, max_passes: int) -> tuple:
     return len(latencies), len(kept), passes, float(kept.mean()), spread
 
 
-@pytest.mark.parametrize(("max_group_rows", "max_passes"), [(0, 3), (80, 10), (10_000, 10)])
+@pytest.mark.parametrize(
+    ("max_group_rows", "max_passes"), [(0, 3), (80, 10), (80, 50), (10_000, 10)]
+)
 def test_clipping_matches_a_direct_loop(spark, lopsided, max_group_rows, max_passes):
     idle = [hour(0, "hot", total_count=0, avg_response_time=500), hour(0, "idle", total_count=0)]
     baselines = outliers.clipped_baselines(
