@@ -48,7 +48,8 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     whole message. Missing, null and unknown keys are fine. Only rejects keep their `payload`.
     """
     reason = F.when(~F.expr(_well_formed_sql()), _reject_reason(F.col("payload")))
-    return _parsed(messages).withColumn("reason", reason).selectExpr(
+    checked = _parsed(messages).withColumn("reason", reason)
+    return checked.selectExpr(
         "message_id",
         "published_at",
         "reason",

@@ -60,7 +60,11 @@ def publish_counts(responses: DataFrame) -> DataFrame:
 
 
 def unwrap_envelopes(opened: DataFrame) -> DataFrame:
-    """One row per record of opened responses: as the variant `record` and as JSON `payload`."""
+    """One row per record of opened responses: as the variant `record` and as JSON `payload`.
+
+    The payload equals the record in value, with one exception: Spark writes a number beyond the
+    range of a double as the text "Infinity", which the loader then rejects in a number field.
+    """
     # Writing a large variant back to JSON takes several times as long as cutting its text out of
     # the body. That text drops the quotes of a bare string, so it is used for objects only.
     texts = _by_envelope(

@@ -5,12 +5,14 @@ target is used as the allowed error percent; see `read_targets_as` for `target_m
 """
 
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from emberline.functions import labels, measures
 from emberline.functions.measures import or_zero, percent, ratio, total
+from emberline.functions.times import instant
 from emberline.operators.grouping import SERVICE, by_service, highest_first
 from emberline.operators.selection import only_service, read_targets_as, trailing, window_end
 
@@ -24,6 +26,36 @@ _VIOLATION_SENTENCES = (
 )
 
 
+class _Traffic(NamedTuple):
+    """Aggregates over a service's rows in a window: its totals and its newest row's target."""
+
+    requests: Column
+    errors: Column
+    target: Column
+
+    @classmethod
+    def where(cls, inside: Column) -> "_Traffic":
+        """The traffic of the rows for which a condition holds."""
+        newest = F.max(F.when(inside, F.struct("timestamp", "short_target_slo")))
+        requests, errors = (total(F.when(inside, F.col(c))) for c in ("total_count", "error_count"))
+        return cls(requests, errors, newest["short_target_slo"])
+
+    @property
+    def budget(self) -> Column:
+        """The errors that the target allows."""
+        return self.target / 100 * self.requests
+
+    @property
+    def budget_status(self) -> Column:
+        """Whether any of the budget is left."""
+        return F.when(self.budget > self.errors, "healthy").otherwise("budget_exceeded")
+
+    @property
+    def burn_multiple(self) -> Column:
+        """The error rate as a multiple of the allowed one."""
+        return ratio(percent(self.errors, self.requests), self.target)
+
+
 def current_sli(
     metrics: DataFrame, service_name: str | None = None, target_mode: str = "ceiling"
 ) -> DataFrame:
@@ -51,19 +83,17 @@ def error_budget(
 ) -> DataFrame:
     """How many errors each service was allowed in a trailing window, and how many are left."""
     window = trailing(metrics, timedelta(hours=time_window_hours), as_of)
-    errors = F.col("total_errors")
-    budget = F.col("target") / 100 * F.col("total_requests")
-    return _traffic(window, service_name, target_mode).select(
-        SERVICE,
+    traffic = _Traffic.where(F.lit(True))
+    return _services(window, service_name, target_mode).agg(
         F.lit(time_window_hours).alias("time_window_hours"),
-        "total_requests",
-        "total_errors",
-        F.col("target").alias("error_slo_target_percent"),
-        budget.alias("error_budget"),
-        errors.alias("errors_consumed"),
-        (budget - errors).alias("budget_remaining"),
-        percent(errors, budget).alias("budget_consumed_percent"),
-        F.when(budget > errors, "healthy").otherwise("budget_exceeded").alias("status"),
+        traffic.requests.alias("total_requests"),
+        traffic.errors.alias("total_errors"),
+        traffic.target.alias("error_slo_target_percent"),
+        traffic.budget.alias("error_budget"),
+        traffic.errors.alias("errors_consumed"),
+        (traffic.budget - traffic.errors).alias("budget_remaining"),
+        percent(traffic.errors, traffic.budget).alias("budget_consumed_percent"),
+        traffic.budget_status.alias("status"),
     )
 
 
@@ -76,17 +106,16 @@ def burn_rate(
 ) -> DataFrame:
     """Each service's errors per request in a trailing window, as a multiple of the allowed rate."""
     window = trailing(metrics, timedelta(minutes=time_window_minutes), as_of)
-    error_rate = percent(F.col("total_errors"), F.col("total_requests"))
-    multiple = ratio(error_rate, F.col("target"))
-    return _traffic(window, service_name, target_mode).select(
-        SERVICE,
+    traffic = _Traffic.where(F.lit(True))
+    multiple = traffic.burn_multiple
+    return _services(window, service_name, target_mode).agg(
         F.lit(time_window_minutes).alias("time_window_minutes"),
-        error_rate.alias("actual_error_rate"),
-        F.col("target").alias("error_slo_target"),
+        percent(traffic.errors, traffic.requests).alias("actual_error_rate"),
+        traffic.target.alias("error_slo_target"),
         multiple.alias("burn_rate"),
         labels.burn_severity(multiple).alias("severity"),
-        "total_requests",
-        "total_errors",
+        traffic.requests.alias("total_requests"),
+        traffic.errors.alias("total_errors"),
     )
 
 
@@ -122,19 +151,20 @@ def service_summary(
 ) -> DataFrame:
     """Indicators, compliance, error budget and burn rate side by side for each service.
 
-    The budget or burn columns are null for a service that was silent in their window. All three
-    parts are partitioned by service, so joining them needs no further shuffle.
+    The budget or burn columns are null for a service that was silent in their window. The windows
+    share one scan, and joining them to the history needs no further shuffle.
     """
-    window = {"as_of": window_end(metrics, as_of), "target_mode": target_mode}
-    budget = error_budget(metrics, service_name, **window).select(
-        SERVICE,
-        "error_budget",
-        "budget_remaining",
-        "budget_consumed_percent",
-        F.col("status").alias("budget_status"),
-    )
-    burn = burn_rate(metrics, service_name, **window).select(
-        SERVICE, "burn_rate", F.col("severity").alias("burn_severity")
+    end = window_end(metrics, as_of)
+    window = trailing(metrics, timedelta(hours=BUDGET_WINDOW_HOURS), end)
+    is_latest = F.col("timestamp") >= instant(end - timedelta(minutes=BURN_WINDOW_MINUTES))
+    traffic, multiple = _Traffic.where(F.lit(True)), _Traffic.where(is_latest).burn_multiple
+    windows = _services(window, service_name, target_mode).agg(
+        traffic.budget.alias("error_budget"),
+        (traffic.budget - traffic.errors).alias("budget_remaining"),
+        percent(traffic.errors, traffic.budget).alias("budget_consumed_percent"),
+        traffic.budget_status.alias("budget_status"),
+        F.when(F.bool_or(is_latest), multiple).alias("burn_rate"),
+        F.when(F.bool_or(is_latest), labels.burn_severity(multiple)).alias("burn_severity"),
     )
     history = _indicators(metrics, service_name, target_mode).selectExpr(
         SERVICE,
@@ -151,7 +181,7 @@ def service_summary(
         "response_slo_met",
         "overall_slo_met",
     )
-    return history.join(budget, SERVICE, "left").join(burn, SERVICE, "left")
+    return history.join(windows, SERVICE, "left")
 
 
 def availability_budget(metrics: DataFrame, service_name: str | None = None) -> DataFrame:
@@ -201,9 +231,8 @@ def budget_bands(metrics: DataFrame) -> DataFrame:
 
 
 def _indicators(metrics: DataFrame, service_name: str | None, target_mode: str) -> DataFrame:
-    rows = read_targets_as(only_service(metrics, service_name), target_mode)
     error_met, latency_met = measures.meets_error_target(), measures.meets_latency_target()
-    return by_service(rows).agg(
+    return _services(metrics, service_name, target_mode).agg(
         F.max("timestamp").alias("last_update"),
         F.avg("success_rate").alias("avg_success_rate"),
         F.avg("error_rate").alias("avg_error_rate"),
@@ -221,11 +250,5 @@ def _indicators(metrics: DataFrame, service_name: str | None, target_mode: str)
     )
 
 
-def _traffic(window: DataFrame, service_name: str | None, target_mode: str) -> DataFrame:
-    """Requests and errors per service, with the `target` of its newest row."""
-    rows = read_targets_as(only_service(window, service_name), target_mode)
-    return by_service(rows).agg(
-        total("total_count").alias("total_requests"),
-        total("error_count").alias("total_errors"),
-        F.max(F.struct("timestamp", "short_target_slo"))["short_target_slo"].alias("target"),
-    )
+def _services(metrics: DataFrame, service_name: str | None, target_mode: str) -> GroupedData:
+    return by_service(read_targets_as(only_service(metrics, service_name), target_mode))

@@ -11,6 +11,7 @@ Nothing is ever deleted. One job may append to a table while one other rewrites
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -130,6 +131,10 @@ class Table:
         write = self._last_write(label)
         return F.col(WRITE) == write.name if write else F.lit(False)
 
+    def appends_in_a_row(self) -> int:
+        """How many appends were begun since the last replacement; one listing tells."""
+        return sum(1 for _ in takewhile(lambda write: write.mode == _APPEND, self._attempts()))
+
     def live_writes(self) -> dict[str, list[Write]]:
         """For each partition value, as text, the writes that make up its rows, newest first."""
         live: dict[str, list[Write]] = {}

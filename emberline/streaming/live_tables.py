@@ -13,6 +13,8 @@ from emberline.streaming import runner
 
 Transform = Callable[[DataFrame], DataFrame]
 
+_FOLDED = "fold"
+
 
 def last_written(*keys: str) -> Transform:
     """Combine the rows of a key by taking the one written last."""
@@ -23,13 +25,13 @@ def last_written(*keys: str) -> Transform:
 class LiveTable:
     """A micro-batch appends one row for each key it touched, so its cost follows its own size.
 
-    Reading applies `combine` to turn the rows of several writes into one per key. A partition that
-    has piled up more than `max_writes` of them is stored in combined form.
+    Reading applies `combine` to turn the rows of several writes into one per key. After every
+    `fold_after` appends, the partitions that they touched are stored in combined form.
     """
 
     layout: Layout
     combine: Transform
-    max_writes: int = 24
+    fold_after: int = 24
 
     def read(self, folder: DataFolder, partitions: Collection | None = None) -> DataFrame:
         """The current row of every key, optionally of some partitions only."""
@@ -43,12 +45,14 @@ class LiveTable:
         """Store rows, at most one per key, at most once per label."""
         table = folder.table(self.layout)
         table.append_once(rows, label)
+        if table.appends_in_a_row() < self.fold_after:
+            return
         live = table.live_writes()
-        piled_up = [partition for partition in live if len(live[partition]) > self.max_writes]
-        if piled_up and len(piled_up) == len(live):
-            table.replace(self.read(folder), "fold")
-        elif piled_up:
-            table.replace_partitions(self.read(folder, piled_up), piled_up, "fold")
+        changed = [partition for partition in live if live[partition][0].label != _FOLDED]
+        if len(changed) == len(live):
+            table.replace(self.read(folder), _FOLDED)
+        else:
+            table.replace_partitions(self.read(folder, changed), changed, _FOLDED)
 
     def follow(
         self,

@@ -58,7 +58,7 @@ def test_window_and_service_reach_the_scan_of_a_stored_table(spark, folder, plan
 
 
 def test_the_summary_joins_its_parts_without_another_shuffle(spark, data_dir, plan_of):
-    assert plan_of(run_query(spark, data_dir, "service_summary")).count("Exchange") == 3
+    assert plan_of(run_query(spark, data_dir, "service_summary")).count("Exchange") == 2
 
 
 def test_top_rows_per_key_are_cut_before_the_shuffle(spark, data_dir, plan_of):

@@ -161,7 +161,7 @@ def test_log_entries_are_the_same_only_if_all_their_columns_are(folder):
 @pytest.mark.parametrize("partitioning", [None, Partitioning("odd", "int", "key % 2")])
 def test_piled_up_writes_are_folded(spark, folder, partitioning):
     columns = {"key": "int", "value": "int"}
-    live = LiveTable(Layout("pairs", columns, partitioning), last_written("key"), max_writes=2)
+    live = LiveTable(Layout("pairs", columns, partitioning), last_written("key"), fold_after=2)
     for value, key in enumerate([0, 1, 3, 1, 1, 3]):
         live.add(folder, frame(spark, [{"key": key, "value": value}], columns), f"batch-{value}")
         assert max(map(len, folder.table(live.layout).live_writes().values())) <= 2
