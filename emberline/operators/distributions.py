@@ -87,18 +87,18 @@ def _measures(metrics: DataFrame, service_name: str | None) -> DataFrame:
     )
 
 
-def _interpolate(fraction: float, count: Column, value_at: Callable[[Callable], Column]) -> Column:
-    """The value at position `fraction * (count - 1)`, from its floor and ceiling neighbours."""
-    position = fraction * (count - 1)
-    below, above = value_at(F.floor), value_at(F.ceil)
+def _interpolate(position: Column, below: Column, above: Column) -> Column:
+    """The value at a fractional position, given those at the whole positions around it."""
     return below + (above - below) * (position - F.floor(position))
 
 
 def _with_percentiles_in_memory(rows: DataFrame, moments: list[Column]) -> DataFrame:
+    """For services that `split_crowded` found small enough to hold in an array."""
+
     def percentile(measure: str, fraction: float) -> Column:
-        count = F.array_size(measure)
-        position = fraction * (count - 1)
-        return _interpolate(fraction, count, lambda to: F.get(measure, to(position).cast("int")))
+        position = fraction * (F.array_size(measure) - 1)
+        around = (F.floor(position), F.ceil(position))
+        return _interpolate(position, *(F.get(measure, index.cast("int")) for index in around))
 
     in_order = (F.sort_array(F.collect_list(measure)).alias(measure) for measure in MEASURES)
     return (
@@ -110,14 +110,15 @@ def _with_percentiles_in_memory(rows: DataFrame, moments: list[Column]) -> DataF
 
 
 def _percentiles_by_rank(rows: DataFrame) -> DataFrame:
+    """For services of any size: the value at an index is the least with more rows up to it."""
+
     def percentile(measure: str, fraction: float) -> Column:
-        own = F.col("measure") == measure
-        position = fraction * (F.col("key_rows") - 1)
-        return _interpolate(
-            fraction,
-            F.max(F.when(own, F.col("key_rows"))),
-            lambda to: F.min(F.when(own & (F.col("rows_up_to") > to(position)), F.col("value"))),
+        position = F.when(F.col("measure") == measure, fraction * (F.col("key_rows") - 1))
+        below, above = (
+            F.min(F.when(F.col("rows_up_to") > index, F.col("value")))
+            for index in (F.floor(position), F.ceil(position))
         )
+        return _interpolate(F.max(position), below, above)
 
     values = rows.unpivot(SERVICE, list(MEASURES), "measure", "value").where("value IS NOT NULL")
     ranked = cumulative_counts(values, [SERVICE, "measure"], "value")

@@ -2,16 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline.functions.binding import let, once
 from emberline.functions.measures import deviation, ratio
 from emberline.functions.times import hour_number, is_dated
 from emberline.operators.grouping import SERVICE, service
 from emberline.operators.selection import only_service
-from emberline.operators.skew import MAX_GROUP_ROWS, join_summary, sorted_evenly, split_crowded
-from emberline.sources.scratch import checkpointed
+from emberline.operators.skew import join_summary, sorted_evenly
 
 THRESHOLD_STD = 2.0
 
@@ -56,37 +54,6 @@ def error_spikes(metrics: DataFrame, threshold_std: float = THRESHOLD_STD) -> Da
     )
 
 
-def clipped_baselines(
-    metrics: DataFrame,
-    service_name: str | None = None,
-    threshold_std: float = THRESHOLD_STD,
-    max_passes: int = 10,
-    max_group_rows: int = MAX_GROUP_ROWS,
-) -> DataFrame:
-    """Each service's normal latency, found by removing outliers until none is left.
-
-    A large incident inflates the deviation and hides smaller ones; each pass drops what lies more
-    than `threshold_std` from the mean of the rest. The column `rounds` counts the passes that
-    dropped something. Hours without requests have no latency and are ignored.
-
-    A service of up to `max_group_rows` rows takes all its passes in memory after one shuffle.
-    Larger ones take one distributed aggregate per pass, with the same result.
-    """
-    if threshold_std < 1 or max_passes < 1:
-        raise ValueError("threshold_std and max_passes must be at least 1")
-    rows = (
-        only_service(metrics, service_name)
-        .where("total_count > 0 AND avg_response_time IS NOT NULL")
-        .select(service(), F.col("avg_response_time").alias("latency"))
-    )
-    ordinary, crowded = split_crowded(rows, SERVICE, max_group_rows)
-    baselines = _clip_in_memory(ordinary, threshold_std, max_passes)
-    if crowded is None:
-        return baselines
-    large = _clip_by_aggregates(crowded, threshold_std, max_passes)
-    return baselines.unionByName(large.select(*baselines.columns))
-
-
 def _with_zscores(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Add each measure's signed z-score within its service; 0 where the service never varies."""
     baselines = rows.groupBy(SERVICE).agg(
@@ -99,85 +66,3 @@ def _with_zscores(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
             for name in measures
         }
     )
-
-
-def _described(values: Column) -> Column:
-    """A struct of an array's `values`, their `mean` and their sample deviation `std`."""
-    count = F.array_size(values)
-
-    def with_spread(mean: Column) -> Column:
-        squares = F.aggregate(values, F.lit(0.0), lambda sofar, x: sofar + (x - mean) * (x - mean))
-        varies = F.array_min(values) < F.array_max(values)
-        variance = F.try_divide(F.when(varies, squares).otherwise(0.0), count - 1)
-        return F.struct(values.alias("values"), mean.alias("mean"), F.sqrt(variance).alias("std"))
-
-    return let(F.aggregate(values, F.lit(0.0), lambda sofar, x: sofar + x) / count, with_spread)
-
-
-def _clip_in_memory(rows: DataFrame, threshold_std: float, max_passes: int) -> DataFrame:
-    def progress(kept: Column, passes: Column) -> Column:
-        return F.struct(_described(kept).alias("kept"), passes.alias("passes"))
-
-    def one_pass(state: Column, number: Column) -> Column:
-        values, mean, std = (state["kept"][name] for name in ("values", "mean", "std"))
-        near = F.filter(values, lambda x: F.abs(x - mean) <= threshold_std * std)
-        clipped = let(
-            near,
-            lambda kept: F.when(
-                F.array_size(kept) < F.array_size(values), progress(kept, number)
-            ).otherwise(state),
-        )
-        return F.when((state["passes"] == number - 1) & (std > 0), clipped).otherwise(state)
-
-    passes = F.sequence(F.lit(1), F.lit(max_passes))
-    outcome = F.aggregate(passes, progress(F.col("latencies"), F.lit(0)), one_pass)
-    return (
-        rows.groupBy(SERVICE)
-        .agg(F.count("*").alias("data_points"), F.collect_list("latency").alias("latencies"))
-        .select(SERVICE, "data_points", once(outcome=outcome))
-        .selectExpr(
-            SERVICE,
-            "data_points",
-            "bigint(array_size(outcome.kept.values)) AS kept_points",
-            "outcome.passes AS rounds",
-            "outcome.kept.mean AS baseline_mean",
-            "outcome.kept.std AS baseline_std",
-        )
-    )
-
-
-def _clip_by_aggregates(rows: DataFrame, threshold_std: float, max_passes: int) -> DataFrame:
-    """What is kept is always one interval, so only its two ends travel from pass to pass."""
-    description = (
-        F.count("*").alias("kept_points"),
-        F.avg("latency").alias("baseline_mean"),
-        deviation("latency").alias("baseline_std"),
-        F.min("latency").alias("low"),
-        F.max("latency").alias("high"),
-    )
-    mean, reach = F.col("baseline_mean"), threshold_std * F.nullif("baseline_std", F.lit(0.0))
-    state = (
-        rows.groupBy(SERVICE)
-        .agg(*description)
-        .withColumns({"data_points": F.col("kept_points"), "rounds": F.lit(0)})
-    )
-    for number in range(1, max_passes + 1):
-        intervals = state.select(
-            SERVICE,
-            "data_points",
-            "rounds",
-            F.col("kept_points").alias("points_before"),
-            F.greatest("low", mean - reach).alias("low"),
-            F.least("high", mean + reach).alias("high"),
-        )
-        dropped_any = F.col("kept_points") < F.col("points_before")
-        state = checkpointed(
-            join_summary(rows, intervals, [SERVICE])
-            .where("latency BETWEEN low AND high")
-            .groupBy(SERVICE, "data_points", "rounds", "points_before")
-            .agg(*description)
-            .withColumn("rounds", F.col("rounds") + dropped_any.cast("int"))
-        )
-        if state.where(F.col("rounds") == number).isEmpty():
-            break
-    return state

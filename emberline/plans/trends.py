@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from emberline.operators import (
+    baselines,
     co_failure,
     degradation,
     distributions,
@@ -104,7 +105,7 @@ def anomalies(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 @query
 def clipped_baselines(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Each service's normal latency, after removing outliers repeatedly."""
-    return outliers.clipped_baselines(read_metrics(spark, data_dir), **options)
+    return baselines.clipped_baselines(read_metrics(spark, data_dir), **options)
 
 
 @query

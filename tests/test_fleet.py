@@ -108,9 +108,8 @@ def test_one_healthy_hour_makes_a_dimension_healthy_and_green(spark):
     metrics = frame(
         spark, [judged(99, HEALTHY, GREEN), *(judged(n, UNHEALTHY, RED) for n in range(99))]
     )
-    assert values(
-        fleet.composite_health_score(metrics), "health_score", "eb_health"
-    ) == [(100, UNHEALTHY)]
+    scores = fleet.composite_health_score(metrics)
+    assert values(scores, "health_score", "eb_health") == [(100, UNHEALTHY)]
     assert values(fleet.severity_heatmap(metrics), "red_count", "green_count") == [(5, 5)]
     assert values(fleet.healthy_hours(metrics), "healthy_hours") == [1]
 

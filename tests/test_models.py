@@ -8,7 +8,7 @@ from pytest import approx
 from emberline.functions.times import EPOCH
 from emberline.models import issues, traffic_clusters, traffic_forecast
 from emberline.sources.folder import read_metrics
-from tests.builders import by_name, frame, hour, only_row, values
+from tests.builders import frame, hour, only_row, values
 from tests.comparing import as_tuples, assert_same_rows, run_sql
 
 DATED = """SELECT *, timestamp::DATE = max(timestamp::DATE) OVER () AS held_out
@@ -142,11 +142,5 @@ def test_fewer_distinct_profiles_than_clusters(spark):
         *active("c", range(12, 24)),
         *active("d", range(11)),
     ]
-    found = by_name(traffic_clusters.traffic_profile_clusters(frame(spark, rows)))
-    assert {
-        name: (row.peak_hour, row.cluster_id, row.squared_distance) for name, row in found.items()
-    } == {
-        "a": (0, 0, 0),
-        "b": (0, 0, 0),
-        "c": (12, 1, 0),
-    }
+    found = traffic_clusters.traffic_profile_clusters(frame(spark, rows)).drop("peak_share")
+    assert sorted(found.collect()) == [("a", 0, 0, 0), ("b", 0, 0, 0), ("c", 12, 1, 0)]

@@ -56,9 +56,8 @@ def test_values_that_do_not_fit_are_null(spark):
         hit(app_id=3.0, sid=2**63 - 1, service_name="", total_count=3),
         hit(app_id=3.5, sid="3", service_name=500, total_count=True),
     )
-    assert values(
-        read_hits(exports(spark, body)), "app_id", "sid", "service_name", "total_count"
-    ) == [
+    hits = read_hits(exports(spark, body))
+    assert values(hits, "app_id", "sid", "service_name", "total_count") == [
         (3, 2**63 - 1, "", 3),
         (None, None, None, None),
     ]

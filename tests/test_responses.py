@@ -58,9 +58,8 @@ def test_payloads_equal_their_records_whatever_their_type(spark):
 
 
 def test_the_last_of_two_equal_keys_counts(spark):
-    assert values(
-        keyed(spark, '{"data": [{"a": 1}, 2], "data": [{"b": 3}]}'), "payload"
-    ) == ['{"b":3}']
+    sent = keyed(spark, '{"data": [{"a": 1}, 2], "data": [{"b": 3}]}')
+    assert values(sent, "payload") == ['{"b":3}']
 
 
 def test_key_is_the_timestamp_or_else_the_time(spark):

@@ -17,9 +17,8 @@ def test_target_is_an_error_ceiling_unless_read_as_availability(spark):
     metrics = frame(spark, [hour(error_rate=97, avg_response_time=1)])
     assert only_row(slo.current_sli(metrics)).overall_slo_met
     strict = only_row(slo.current_sli(metrics, target_mode="availability"))
-    assert (
-        strict.error_slo_target, strict.error_slo_met, strict.response_slo_met
-    ) == (2, False, True)
+    assert strict.error_slo_target == 2
+    assert (strict.error_slo_met, strict.response_slo_met) == (False, True)
 
 
 def test_a_missing_target_allows_no_errors_when_read_as_availability(spark):
@@ -116,9 +115,8 @@ def test_availability_budget_per_tier(spark):
         hour(0, "idle", total_count=0),
     ]
     budgets = slo.availability_budget(frame(spark, rows))
-    assert values(
-        budgets, "tier", "observed_availability", "budget_consumed_percent", "slo_met"
-    ) == [
+    columns = ("tier", "observed_availability", "budget_consumed_percent", "slo_met")
+    assert values(budgets, *columns) == [
         ("standard", 98.5, 75, True),
         ("aspirational", 98.5, 150, False),
     ]

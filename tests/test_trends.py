@@ -5,7 +5,7 @@ import pytest
 from pytest import approx
 
 from emberline.functions.times import EPOCH
-from emberline.operators import distributions, incidents, outliers, trends
+from emberline.operators import baselines, distributions, incidents, outliers, trends
 from tests.builders import ago, by_name, configured, frame, hour, only_row, series, values
 from tests.comparing import assert_same_rows
 
@@ -78,9 +78,8 @@ def test_risk_rules(spark):
         *series("fine", avg_response_time=[0.1, 0.1, 0.1]),
     ]
     risks = by_name(trends.risk_scores(frame(spark, rows)))
-    assert {
-        name: (r.risk_score, r.risk_level, len(r.risk_factors)) for name, r in risks.items()
-    } == {
+    scores = {name: (r.risk_score, r.risk_level, len(r.risk_factors)) for name, r in risks.items()}
+    assert scores == {
         "everything": (195, "critical", 7),
         "slow": (65, "high", 2),
         "rising": (30, "medium", 1),
@@ -148,14 +147,14 @@ def clip_directly(latencies: np.ndarray, max_passes: int) -> tuple:
 )
 def test_clipping_matches_a_direct_loop(spark, lopsided, max_group_rows, max_passes):
     idle = [hour(0, "hot", total_count=0, avg_response_time=500), hour(0, "idle", total_count=0)]
-    baselines = outliers.clipped_baselines(
+    found = baselines.clipped_baselines(
         frame(spark, lopsided + idle), max_passes=max_passes, max_group_rows=max_group_rows
     )
     expected = [
         (name, *clip_directly(history(lopsided, name, "avg_response_time"), max_passes))
         for name in {row["transaction_name"] for row in lopsided}
     ]
-    assert_same_rows(baselines.collect(), expected)
+    assert_same_rows(found.collect(), expected)
 
 
 def test_episodes_end_at_a_healthy_or_missing_hour(spark):
@@ -169,9 +168,8 @@ def test_episodes_end_at_a_healthy_or_missing_hour(spark):
         hour(timestamp=EPOCH, eb_breached=True),
     ]
     episodes = incidents.breach_episodes(frame(spark, rows * 2)).orderBy("start_hour")
-    assert values(
-        episodes, "start_hour", "breached_hours", "breach_kind", "total_errors", "is_ongoing"
-    ) == [
+    columns = ("start_hour", "breached_hours", "breach_kind", "total_errors", "is_ongoing")
+    assert values(episodes, *columns) == [
         (ago(7), 2, "both", 8, False),
         (ago(4), 1, "error", 0, False),
         (ago(0), 1, "latency", 0, True),
