@@ -17,8 +17,9 @@ from emberline.functions.binding import let
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Whole numbers may be written `3.0`, which Spark's integer types refuse. They are read as types
-# that hold each of their values exactly and still show a fraction.
-_READ_AS = {"int": "double", "bigint": "decimal(38,18)"}
+# that hold each of their values exactly and still show a fraction. A decimal would do too, but
+# one value like `1e99999999` would keep a task busy for minutes.
+_READ_AS = {"int": "double", "bigint": "string"}
 
 END_KEY = "endOfDocument"
 
@@ -86,6 +87,13 @@ def unwrapped_sql(variant: str, kind: str) -> str:
 
 def fitted_sql(value: str, kind: str) -> str:
     """Convert a value from its `read_as` type to its column's; null if that would alter it."""
-    if kind in _READ_AS:
-        return f"if({value} = try_cast({value} AS {kind}), try_cast({value} AS {kind}), NULL)"
-    return f"if(abs({value}) < double('inf'), {value}, NULL)" if kind == "double" else value
+    if kind == "double":
+        return f"if(abs({value}) < double('inf'), {value}, NULL)"
+    if kind == "int":
+        return f"if({value} = rint({value}), try_cast({value} AS int), NULL)"
+    if kind == "bigint":
+        real = f"try_cast({value} AS double)"
+        fits = f"{real} = rint({real}) AND abs({real}) < pow(2, 63)"
+        from_real = f"if({fits}, try_cast({real} AS bigint), NULL)"
+        return f"coalesce(try_cast({value} AS bigint), {from_real})"
+    return value

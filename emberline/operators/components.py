@@ -17,16 +17,19 @@ def connected_components(
     """Give every `node` on an edge a `component`, the id of one of the nodes connected to it.
 
     Edges are `(scope, a, b)`, all 64-bit integers, and nodes are connected only within a scope.
-    Tasks collapse chunks of edges, each to one root per local component. A scope that fits one
-    chunk is then finished. Elsewhere, roots that share a node form a much smaller graph, which is
-    solved the same way.
+    Tasks collapse chunks of edges into stars, first where the edges lie and again after bringing
+    the stars of a scope together. A scope whose stars fit one chunk is then finished. Elsewhere,
+    roots that share a node form a much smaller graph, which is solved the same way.
     """
-    stars = checkpointed(
-        edges.select("scope", "a", "b")
-        .hint("rebalance", "scope")
-        .sortWithinPartitions("scope", "a", "b")
-        .mapInArrow(_collapsing_task(max_chunk_edges, level), "scope long, node long, root long")
-    )
+
+    def as_stars(rows: DataFrame) -> DataFrame:
+        # Sorted edges give the same stars when a lost task is run again.
+        in_order = rows.toDF("scope", "a", "b").sortWithinPartitions("scope", "a", "b")
+        task = _collapsing_task(max_chunk_edges, level)
+        return in_order.mapInArrow(task, "scope long, node long, root long")
+
+    scattered = as_stars(edges.select("scope", "a", "b"))
+    stars = checkpointed(as_stars(scattered.hint("rebalance", "scope")))
     # A node has one row for each chunk that it appeared in.
     stars = stars.withColumn("component", F.min("root").over(Window.partitionBy("node")))
     labels = stars.select("node", "component").distinct()

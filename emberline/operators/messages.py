@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from emberline.functions import json_values
 from emberline.functions.binding import let, once
-from emberline.functions.json_values import END_KEY, STRICT, has_kind_sql, read_as
+from emberline.functions.json_values import END_KEY, STRICT, fitted_sql, has_kind_sql, read_as
 from emberline.functions.measures import or_zero, total
 from emberline.functions.times import EPOCH, from_epoch_millis, instant, utc_now
 from emberline.schema import (
@@ -34,8 +34,8 @@ PRECEDENCE = {"published_at": "timestamp_ntz", "message_id": "bigint", "item_ind
 _MISTYPED = "mistyped"
 _DEFAULTS = {"string": "''", "boolean": "false", "double": "0D", "int": "0", "bigint": "0L"}
 
-# Spark reads any JSON value into a string, and text into a decimal. Fields of these types are
-# therefore read a second time as variants, which keep their JSON type.
+# Spark reads any JSON value into a string. The fields that are read as strings are therefore read
+# a second time as variants, which keep their JSON type.
 COERCED_KINDS = ("string", "bigint")
 _COERCED_FIELDS = tuple(field for field in ITEM_FIELDS if field.kind in COERCED_KINDS)
 
@@ -192,7 +192,7 @@ def _well_formed_sql() -> str:
     reals += [f"item.{PERCENTILES_KEY}.`{field.json_key}`" for field in PERCENTILE_FIELDS]
     finite = f"greatest(0D, {', '.join(f'abs({value})' for value in reals)}) < double('inf')"
     whole = (
-        f"{value} <=> try_cast({value} AS {kind})"
+        f"({value} IS NULL OR {fitted_sql(value, kind)} IS NOT NULL)"
         for kind in ("int", "bigint")
         for value in values_of(kind)
     )
@@ -227,7 +227,10 @@ def _reject_reason(payload: Column) -> Column:
 
 def _field_sql(field: Field, holder: str) -> str:
     default = "'0'" if field.column == "timestamp_str" else _DEFAULTS[field.kind]
-    return f"coalesce(try_cast({holder}.`{field.json_key}` AS {field.kind}), {default})"
+    value = f"{holder}.`{field.json_key}`"
+    if read_as(field.kind) != field.kind:
+        value = fitted_sql(value, field.kind)
+    return f"coalesce({value}, {default})"
 
 
 def _event_time(item: Column) -> Column:

@@ -25,7 +25,7 @@ def split_crowded(
     """Split rows into those of keys that fit one task and those of crowded keys, if there are any.
 
     A few crowded keys become a filter that reaches the scan; many are told apart by a join.
-    The key must not be null.
+    Rows with a null key count as not crowded.
     """
     sizes = rows.groupBy(key).agg((F.count("*") > max_group_rows).alias("is_crowded"))
     listed = [row[key] for row in sizes.where("is_crowded").take(max_listed_keys + 1)]
@@ -34,9 +34,9 @@ def split_crowded(
     if len(listed) <= max_listed_keys:
         marked = rows.withColumn("is_crowded", F.col(key).isin(listed))
     else:
-        marked = join_summary(rows, sizes, [key])
+        marked = join_summary(rows, sizes, [key], "left")
     return (
-        marked.where("NOT is_crowded").select(*rows.columns),
+        marked.where("is_crowded IS NOT TRUE").select(*rows.columns),
         marked.where("is_crowded").select(*rows.columns),
     )
 

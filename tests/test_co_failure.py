@@ -61,6 +61,12 @@ def test_thresholds_chains_and_ignored_rows(spark):
     )
 
 
+def test_series_with_the_same_bad_hours_are_all_linked_to_each_other(spark):
+    outage = {(1, name): {0, 1, 2} for name in "bac"}
+    found = co_failing_groups(frame(spark, breaches(outage)))
+    assert_same_rows(found.collect(), [(1, name, "a", 3, 2) for name in "abc"])
+
+
 @pytest.mark.parametrize(
     ("seed", "span", "min_shared", "min_share", "tile_size"),
     [(1, 60, 3, 0.25, 1000), (2, 40, 3, 0.25, 4), (3, 3000, 3, 0.25, 7), (4, 25, 1, 0.5, 5)],

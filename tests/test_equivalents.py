@@ -1,11 +1,13 @@
 """Every query returns what its SQL statement does, on sample, awkward and empty tables."""
 
 import re
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from emberline.operators import skew
 from emberline.plans import QUERIES, run_query
 from emberline.plans.equivalents import equivalent_sql, names_with_sql
 from tests.awkward_tables import write_awkward_tables
@@ -14,6 +16,15 @@ from tests.comparing import SAMPLE_TABLES, as_tuples, assert_same_rows, column_t
 # These write JSON anew, so their payloads are compared by value.
 REWRITING_JSON = {"publish_responses", "keyed_messages", "unwrap_envelope"}
 
+JOINING_A_SUMMARY = (
+    "anomalies",
+    "anomaly_error_context",
+    "co_failing_groups",
+    "compare_services",
+    "degrading_error_codes",
+    "stream_daily_totals",
+)
+
 
 @pytest.fixture(scope="module")
 def empty_dir(data_root, tmp_path_factory) -> Path:
@@ -64,6 +75,13 @@ def test_awkward_tables(spark, awkward_dir, name):
     assert_matches_sql(spark, name, awkward_dir)
 
 
+@pytest.mark.parametrize("name", JOINING_A_SUMMARY)
+def test_summaries_too_large_to_broadcast(spark, data_root, monkeypatch, name):
+    monkeypatch.setattr(skew, "_size_in_bytes", lambda _: skew.MAX_BROADCAST_BYTES + 1)
+    monkeypatch.setattr(skew, "salted_join", partial(skew.salted_join, max_group_rows=5))
+    assert_matches_sql(spark, name, data_root / "sf0.01")
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_empty_tables(spark, empty_dir, name):
     if name in names_with_sql():

@@ -192,3 +192,15 @@ def test_rollup_replaces_exactly_the_days_that_changed(spark, folder):
     assert requests() == {yesterday: 200, today: 100}
     assert rollup.roll_up_days(folder).days_written == [yesterday]
     assert requests() == {today: 100}
+
+
+def test_rollup_notices_restated_hours_on_several_days(spark, folder):
+    store(folder, *map(hour, (0, 1, 24, 48, 49)))
+    rollup.roll_up_days(folder)
+    restated = waiting(spark, message(1, record(item(0, totalCount=1), item(48, totalCount=2))))
+    load.upsert_messages(restated, folder, load_time=ago(-1))
+
+    assert rollup.roll_up_days(folder).days_written == [date(2025, 3, 8), date(2025, 3, 10)]
+    assert rollup.roll_up_days(folder).days_written == []
+    daily = folder.read(layouts.DAILY_METRICS).orderBy("metric_date")
+    assert values(daily, "total_requests") == [102, 100, 101]

@@ -56,6 +56,7 @@ VERDICTS = [
     (record(item(totalCount="")), "bad_value"),
     (record(item(totalCount=True)), "bad_value"),
     ('{"transactionSeries": [{"totalCount": 1e999}]}', "bad_value"),
+    ('{"transactionSeries": [{"applicationId": 1e299999999}]}', "bad_value"),
     (record(item(applicationId="7")), "bad_value"),
     (record(item(applicationId=7.5)), "bad_value"),
     (record(item(applicationId=2**63)), "bad_value"),

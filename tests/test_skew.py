@@ -51,6 +51,7 @@ def test_a_summary_is_broadcast_only_while_it_is_small(rows, capsys):
 
 @pytest.mark.parametrize("max_listed_keys", [0, 5])
 def test_split_puts_every_row_on_one_side(rows, max_listed_keys):
+    rows = rows.withColumn("key", F.nullif("key", F.lit("3")))
     ordinary, crowded = skew.split_crowded(rows, "key", 100, max_listed_keys)
     assert set(values(crowded, "key")) == {"hot"}
     assert (ordinary.count(), crowded.count()) == (2000, 4000)

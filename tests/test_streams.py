@@ -137,6 +137,13 @@ def test_a_late_hour_fills_in_behind_the_newest_and_a_stale_version_changes_noth
     ]
 
 
+def test_the_previous_hour_can_be_restated_too(folder):
+    feeder = Feeder("health", folder)
+    feeder.run(message(1, record(item(0), item(1, ebHealth="as first sent"))))
+    board = feeder.run(message(2, record(item(1, ebHealth="amended"))))
+    assert only_row(board).previous_eb_health == "amended"
+
+
 def test_a_restated_hour_can_lower_a_days_total(folder):
     feeder = Feeder("totals", folder)
     feeder.run(

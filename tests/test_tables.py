@@ -74,6 +74,7 @@ def test_a_table_reads_the_same_without_its_superseded_folders(spark, table, tmp
 def test_the_latest_time_is_found_even_if_a_filter_empties_the_last_month(spark, folder):
     folder.table(layouts.METRICS).append(frame(spark, [hour(0), hour(2000, "retired")]))
     metrics = folder.read(layouts.METRICS)
+    assert metrics.schema["year_month"].metadata == {"last_partition": "202503"}
     assert window_end(metrics, None) == ago(0)
     assert window_end(only_service(metrics, "retired"), None) == ago(2000)
 

@@ -157,6 +157,13 @@ def test_clipping_matches_a_direct_loop(spark, lopsided, max_group_rows, max_pas
     assert_same_rows(found.collect(), expected)
 
 
+@pytest.mark.parametrize("max_group_rows", [0, 100])
+def test_clipping_removes_dips_as_well_as_peaks(spark, max_group_rows):
+    metrics = frame(spark, series(avg_response_time=[0, *[5] * 20, 10]))
+    found = baselines.clipped_baselines(metrics, max_group_rows=max_group_rows)
+    assert only_row(found)[1:] == (22, 20, 1, 5, 0)
+
+
 def test_episodes_end_at_a_healthy_or_missing_hour(spark):
     rows = [
         hour(7, eb_breached=True, error_count=5),
