@@ -197,7 +197,7 @@ def compact_metrics(folder: DataFolder) -> CompactionReport:
     Months that were not appended to since their last compaction or merge are left as they are.
     """
     before = folder.read(layouts.METRICS)
-    table = folder.table(layouts.METRICS).pinned()
+    table = folder.table(layouts.CLUSTERED_METRICS).pinned()
     if not table.exists():
         table.replace(versions.without_repeats(before), _COMPACTED)
     elif months := _months_written_since(table, _COMPACTED, _MERGED):

@@ -1,20 +1,23 @@
 """Choosing among several versions of the same hour."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from emberline.functions.measures import total
-from emberline.functions.times import is_dated
+from emberline.functions.times import is_dated, utc_date
 from emberline.operators.grouping import SERVICE, by_service
 from emberline.operators.messages import PRECEDENCE
 from emberline.operators.selection import undated
+from emberline.operators.skew import MAX_GROUP_ROWS, split_crowded
 from emberline.schema import HOUR_KEY, METRICS
 
 # Among stored rows for the same hour, the one that is greatest in these columns is the current one.
 STORED_PRECEDENCE = ("ingestion_time", "total_count", "error_count", "avg_response_time")
 
+_CLUSTERED_HOUR = ("cluster", *HOUR_KEY)
+
 
 def latest_per_key(rows: DataFrame, keys: Iterable[str], precedence: Iterable[str]) -> DataFrame:
     """For each key the one whole row that is greatest in the precedence columns.
@@ -22,41 +25,44 @@ def latest_per_key(rows: DataFrame, keys: Iterable[str], precedence: Iterable[st
     Spark keeps only one row per key in every task before the shuffle, so a key with a great many
     versions does not pile up anywhere.
     """
-    best_first = Window.partitionBy(*keys).orderBy(*map(F.desc, precedence))
-    ranked = rows.withColumn("place", F.row_number().over(best_first))
+    ranked = rows.withColumn("place", F.row_number().over(_best_first(keys, precedence)))
     return ranked.where("place = 1").drop("place")
 
 
-def without_repeats(metrics: DataFrame) -> DataFrame:
-    """One row per application, service and hour. Rows at epoch 0 have no hour and all stay."""
-    hours = latest_per_key(metrics.where(is_dated()), HOUR_KEY, STORED_PRECEDENCE)
-    return hours.unionByName(undated(metrics))
+def without_repeats(metrics: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+    """One row per application, service and hour. Rows at epoch 0 have no hour and all stay.
+
+    Each series' month ends up in one partition, ready to be written without another shuffle.
+    """
+    dated = _clustered(metrics.where(is_dated()), HOUR_KEY, STORED_PRECEDENCE, max_group_rows)
+    hours = latest_per_key(dated, _CLUSTERED_HOUR, STORED_PRECEDENCE)
+    return hours.drop("cluster").unionByName(undated(metrics))
 
 
-def merge_hours(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+def merge_hours(
+    stored: DataFrame, incoming: DataFrame, max_group_rows: int = MAX_GROUP_ROWS
+) -> DataFrame:
     """One row per dated hour of either side; an incoming item beats every stored row.
 
     Adds the winner's `message_id`, null for a stored row, and a `merge_action` of `inserted`,
-    `updated` or `kept`. It is one aggregate over both sides, so no join can be skewed.
+    `updated` or `kept`. The result is partitioned like that of `without_repeats`.
     """
-    values = [*(name for name in METRICS if name not in HOUR_KEY), "message_id"]
     both = stored.selectExpr(*METRICS, "false AS is_incoming").unionByName(
         incoming.withColumn("is_incoming", F.lit(True)), allowMissingColumns=True
     )
-    precedence = ", ".join(("is_incoming", *PRECEDENCE, *STORED_PRECEDENCE))
+    precedence = ("is_incoming", *PRECEDENCE, *STORED_PRECEDENCE)
+    best_first = _best_first(_CLUSTERED_HOUR, precedence)
+    whole_hour = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     action = (
-        F.when(F.bool_and("is_incoming"), "inserted")
-        .when(F.bool_or("is_incoming"), "updated")
-        .otherwise("kept")
+        F.when(~F.col("is_incoming"), "kept")
+        .when(F.bool_and("is_incoming").over(whole_hour), "inserted")
+        .otherwise("updated")
     )
     return (
-        both.where(is_dated())
-        .groupBy(*HOUR_KEY)
-        .agg(
-            F.expr(f"max_by(struct({', '.join(values)}), struct({precedence}))").alias("winner"),
-            action.alias("merge_action"),
-        )
-        .select(*HOUR_KEY, "winner.*", "merge_action")
+        _clustered(both.where(is_dated()), (*HOUR_KEY, "is_incoming"), precedence, max_group_rows)
+        .withColumns({"place": F.row_number().over(best_first), "merge_action": action})
+        .where("place = 1")
+        .selectExpr(*METRICS, "message_id", "merge_action")
     )
 
 
@@ -89,3 +95,25 @@ def inflation(before: DataFrame, after: DataFrame) -> DataFrame:
         for moment in ("before", "after")
     )
     return was.join(now, SERVICE).select(SERVICE, *pairs, "conflicting_hours")
+
+
+def _best_first(keys: Iterable[str], precedence: Iterable[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*map(F.desc, precedence))
+
+
+def _clustered(
+    rows: DataFrame, keys: Sequence[str], precedence: Sequence[str], max_group_rows: int
+) -> DataFrame:
+    """Shuffle rows by `cluster`, which is one month of one series.
+
+    These rows are wide, so the same shuffle serves both to compare versions and to lay out the
+    files. A month too crowded for one task is first cut to its best row per key, and then spread
+    by time.
+    """
+    month = F.trunc(utc_date(), "month")
+    keyed = rows.withColumn("cluster", F.xxhash64("application_id", "transaction_name", month))
+    ordinary, crowded = split_crowded(keyed, "cluster", max_group_rows)
+    if crowded is not None:
+        best = latest_per_key(crowded, keys, precedence)
+        ordinary = ordinary.unionByName(best.withColumn("cluster", F.xxhash64(*HOUR_KEY)))
+    return ordinary.repartition("cluster")

@@ -34,9 +34,11 @@ METRICS = Layout(
     sort_by=("transaction_name", "timestamp"),
 )
 
-# The same table with the two columns that a merge adds to its files to say where a row came from.
+# The same table for rows that are clustered already, and with the two columns that a merge adds to
+# its files to say where a row came from.
+CLUSTERED_METRICS = replace(METRICS, cluster_by=())
 MERGED_METRICS = replace(
-    METRICS, columns={**schema.METRICS, "message_id": "bigint", "merge_action": "string"}
+    CLUSTERED_METRICS, columns={**schema.METRICS, "message_id": "bigint", "merge_action": "string"}
 )
 
 DAILY_METRICS = Layout(

@@ -1,3 +1,4 @@
+from collections import Counter
 from datetime import date, datetime
 from pathlib import Path
 
@@ -8,6 +9,7 @@ from emberline import schema
 from emberline.functions.times import EPOCH
 from emberline.jobs import load, rollup
 from emberline.operators import versions
+from emberline.operators.messages import decode_messages, flatten_series, with_load_time
 from emberline.sources import layouts
 from emberline.sources.tables import Table
 from tests.builders import NOW, ago, frame, hour, item, message, only_row, record, values
@@ -155,6 +157,21 @@ def test_compaction_keeps_the_latest_version_and_every_undated_row(spark, folder
     assert load.compact_metrics(folder) == load.CompactionReport(5, 5)
 
 
+def test_a_crowded_series_is_merged_and_compacted_like_any_other(spark):
+    rows = [hour(n % 7, total_count=n % 5) for n in range(100)]
+    stored = frame(spark, [*rows, hour(0, "small"), *[hour(timestamp=EPOCH)] * 30]).repartition(3)
+    sent = waiting(spark, *(message(n, record(item(6), item(7, totalCount=n))) for n in range(20)))
+    incoming = with_load_time(flatten_series(decode_messages(sent)))
+
+    merged = versions.merge_hours(stored, incoming, max_group_rows=10)
+    assert Counter(values(merged, "merge_action")) == {"kept": 7, "updated": 1, "inserted": 1}
+    assert_same_rows(merged.collect(), versions.merge_hours(stored, incoming).collect())
+    assert_same_rows(
+        versions.without_repeats(stored, max_group_rows=10).collect(),
+        versions.without_repeats(stored).collect(),
+    )
+
+
 @pytest.mark.parametrize("job", ["compact", "upsert"])
 def test_rows_appended_while_a_rewrite_runs_are_not_lost(spark, folder, monkeypatch, job):
     table = store(folder, hour(), hour())

@@ -3,8 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from emberline.operators import fleet, slo, versions
+from emberline.operators import fleet, messages, slo, versions
 from emberline.plans import QUERIES, loads, run_query, streams
 from emberline.sources import layouts
 from emberline.sources.folder import read_metrics
@@ -64,13 +65,20 @@ def test_the_summary_joins_its_parts_without_another_shuffle(spark, data_dir, pl
 def test_top_rows_per_key_are_cut_before_the_shuffle(spark, data_dir, plan_of):
     for report in (
         run_query(spark, data_dir, "error_details_by_code"),
-        versions.without_repeats(read_metrics(spark, data_dir)),
+        versions.without_repeats(read_metrics(spark, data_dir), max_group_rows=10),
     ):
         assert re.search(
             r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan_of(report)
         )
 
 
+def test_wide_rows_are_shuffled_once_unless_a_series_is_crowded(spark, data_dir, plan_of):
+    stored = read_metrics(spark, data_dir)
+    incoming = stored.withColumns({name: F.lit(0) for name in messages.PRECEDENCE})
+    for rewrite in (versions.without_repeats(stored), versions.merge_hours(stored, incoming)):
+        assert plan_of(rewrite).count("Exchange") == 1
+
+
 def test_filters_do_not_repeat_the_parsing_of_messages(spark, data_dir, plan_of):
     plan = plan_of(run_query(spark, data_dir, "flatten_series").where("total_count > 0"))
     assert plan.count("from_json(StructField(transactionName") == 1
