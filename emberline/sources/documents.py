@@ -2,6 +2,7 @@
 
 A path that ends in `.parquet` is read as a table. In a folder, a document's id is a hash of its
 path and its time is that of its file, so reading the same folder again gives the same rows.
+Spark skips files of zero bytes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
