@@ -5,7 +5,7 @@ Each of them gives exact results. The size limits only decide how the work is sp
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.sources.scratch import checkpointed
@@ -14,6 +14,7 @@ from emberline.sources.scratch import checkpointed
 MAX_GROUP_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 MAX_LISTED_KEYS = 1_000
+SALT_BUCKETS = 2**19
 
 
 def split_crowded(
@@ -68,28 +69,33 @@ def salted_join(
 ) -> DataFrame:
     """Shuffle join that cuts heavy keys into slices and gives each slice its summary row.
 
-    Only the `MAX_LISTED_KEYS` heaviest keys are cut, which bounds the broadcast list. Any other
-    key holds less than a thousandth of the rows and is joined in one piece.
+    Every heavy key is cut, however many there are. The numbers of slices are kept per hash bucket
+    of keys, so that their broadcast never exceeds `SALT_BUCKETS` rows; a light key that shares a
+    bucket with a heavy one is merely cut as well.
     """
     keys = list(keys)
+    # Both sides hash the keys in the rows' types, as equal numbers of two types hash differently.
+    typed = (F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys)
+    bucket = F.pmod(F.xxhash64(*typed), F.lit(SALT_BUCKETS)).alias("salt_bucket")
     heavy = F.broadcast(
         rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / max_group_rows).alias("slices"))
-        .where(F.col("slices") > 1)
-        .orderBy(F.desc("slices"), *keys)
-        .limit(MAX_LISTED_KEYS)
+        .agg(F.ceil(F.count("*") / max_group_rows).alias("salts"))
+        .where("salts > 1")
+        .groupBy(bucket)
+        .agg(F.max("salts").alias("salts"))
     )
-    slices = F.coalesce("slices", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.select("*", bucket).join(heavy, "salt_bucket", "left").select(*side.columns, salt)
+
+    salts = F.coalesce("salts", F.lit(1))
     # Unlike a random salt this one is the same when a lost task is run again, and the partition
     # id still separates rows that are copies of each other.
-    salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), slices)
-    sliced = rows.join(heavy, keys, "left").withColumn("slice", salt).drop("slices")
-    repeated = (
-        summary.join(heavy, keys, "left")
-        .withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-        .drop("slices")
-    )
-    return sliced.join(repeated.hint("merge"), [*keys, "slice"], how).drop("slice")
+    hashable = (name for name, kind in rows.dtypes if "map<" not in kind)
+    own = F.pmod(F.xxhash64(*hashable, F.spark_partition_id()), salts).alias("salt")
+    every = F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt")
+    repeated = salted(summary, every).hint("merge")
+    return salted(rows, own).join(repeated, [*keys, "salt"], how).drop("salt")
 
 
 def sorted_evenly(rows: DataFrame, order: Sequence[str]) -> DataFrame:

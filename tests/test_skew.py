@@ -40,6 +40,16 @@ def test_salted_join_spreads_copies_and_equals_a_plain_join(rows, how):
     assert largest_share(joined) < 0.3
 
 
+def test_salted_join_cuts_every_one_of_many_heavy_keys(spark):
+    rows = spark.range(1500 * 40).selectExpr("id % 1500 AS key", "id", "map(1, 2) AS unhashable")
+    summary = spark.range(1500).selectExpr("int(id) AS key", "-id AS note")
+    joined = skew.salted_join(rows, summary, ["key"], max_group_rows=2)
+    tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("key")
+    spread = values(tasks.agg(F.count("*").alias("n"), F.count_distinct("task").alias("t")), "n", "t")
+    assert len(spread) == 1500
+    assert all(size == 40 and used > 1 for size, used in spread)
+
+
 def test_a_summary_is_broadcast_only_while_it_is_small(rows, capsys):
     summary = rows.groupBy("key").agg(F.repeat(F.lit("x"), 1000).alias("note"))
     for limit, is_shuffled in ((30_000, False), (20_000, True)):
