@@ -42,9 +42,10 @@ def all_except(rows: DataFrame, *names: str) -> Column:
 
 def with_results(rows: DataFrame, *results: str | Column) -> DataFrame:
     """Undo `set_aside` and append results; a caller's column of the same name gives way."""
-    taken = {name.lower() for name in rows.select(*results).columns}
-    kept = [name for name in rows.schema["row"].dataType.names if name.lower() not in taken]
-    return rows.select(*(F.col("row")[name].alias(name) for name in kept), *results)
+    rows = rows.select("row", *results)
+    added = rows.columns[1:]
+    kept = [name for name in rows.schema["row"].dataType.names if name.lower() not in added]
+    return rows.select(*(F.col("row")[name].alias(name) for name in kept), *added)
 
 
 def staged(rows: DataFrame, purpose: str) -> DataFrame:

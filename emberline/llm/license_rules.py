@@ -303,7 +303,7 @@ _WORDINGS = [
     ("bsd", "redistribution binary", "redistribution and use in source and binary forms"),
     ("bsd-3-clause", "endorse", "may be used to endorse or promote products derived from this"),
     ("bsd-4-clause", "advertising", "all advertising materials mentioning features or use of this"),
-    ("bsl-1.0", "hereby organization", "free of charge to any person or organization obtaining"),
+    ("bsl-1.0", "obtaining organization", "free of charge to any person or organization obtaining"),
     ("cc0-1.0", "waived", "has waived all copyright and related or neighbou?ring rights"),
     ("fsfap", "royalty", "are permitted in any medium without royalty provided the copyright"),
     ("fsful", "unlimited permission", "gives unlimited permission to copy (?:and or )?distribute"),
