@@ -1,18 +1,27 @@
-"""Strict reading of JSON text.
+"""Strict reading of JSON text, of any size and in any session.
 
 Spark's JSON functions are lenient: they ignore text after the first value and convert between
 strings, numbers and booleans. The feeds need the opposite, so that bad input is set aside
 instead of being stored as something it never said: `3` and `3.0` fit every number type, `3.5`
 fits only `double` and `"3"` only `string`.
 
+Variants would keep those types, but they hold at most 128 MiB and refuse repeated keys. So values
+are cut out as text, where Spark drops a string's quotes. To tell `"3"` from `3` nonetheless, a
+document is first `marked` with a space after every quote, and only strings then begin with one.
+Below, a *value* is a piece of such a document; an absent or null member is a SQL null.
+
 The helpers that are applied to dozens of fields give SQL text, from which a wide projection is
 much quicker to build than from Columns.
 """
 
+import uuid
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from emberline.functions.binding import let
+from emberline.schema import struct_ddl
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -21,7 +30,15 @@ STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # one value like `1e99999999` would keep a task busy for minutes.
 _READ_AS = {"int": "double", "bigint": "string"}
 
-END_KEY = "endOfDocument"
+# Drawn anew in every process, so that no document can imitate them.
+END_KEY = f"end{uuid.uuid4().hex}"
+_NUMBER_TAG = uuid.uuid4().hex
+
+# Everything up to the next number that a double might alter, and that number.
+_LONG_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|-?[0-9.]{1,15}+(?![0-9.eE]))*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*:)"
+)
 
 
 def with_end_marker(text: Column | str) -> Column:
@@ -32,39 +49,79 @@ def with_end_marker(text: Column | str) -> Column:
     return F.concat(F.lit("["), text, F.lit(f',{{"{END_KEY}":true}}]'))
 
 
+def marked(text: Column | str) -> Column:
+    """JSON text in which every string, keys included, has gained a leading space."""
+    return F.replace(text, F.lit('"'), F.lit('" '))
+
+
+def marked_ddl(fields: Mapping[str, str]) -> str:
+    """The type in which to read these fields from a marked object."""
+    return struct_ddl({f" {key}": kind for key, kind in fields.items()})
+
+
 def parse_document(text: Column | str) -> Column:
-    """Text as a variant; null unless it is exactly one complete JSON value."""
+    """Text as a value; null unless it is exactly one complete JSON value.
+
+    Long numbers travel as tagged strings, because Spark would round them to doubles.
+    """
 
     def first_if_complete(pair: Column) -> Column:
-        complete = (F.array_size(pair) == 2) & member(F.get(pair, 1), END_KEY).isNotNull()
-        return F.when(complete, F.get(pair, 0))
+        complete = (F.array_size(pair) == 2) & (F.get(pair, 1) == f'{{"{END_KEY}":true}}')
+        quote = F.when(F.regexp_like(text, F.lit(r'\A\s*+"')), " ").otherwise("")
+        return F.when(complete, F.concat(quote, marked(F.coalesce(F.get(pair, 0), F.lit("null")))))
 
-    return let(F.from_json(with_end_marker(text), "array<variant>", STRICT), first_if_complete)
+    exact = F.regexp_replace(text, _LONG_NUMBER, f'$1"{_NUMBER_TAG}$2"')
+    return let(F.from_json(with_end_marker(exact), "array<string>", STRICT), first_if_complete)
 
 
-def member(value: Column, path: str) -> Column:
-    """The variant under a dotted path; null if the key is absent, a variant null if it is null."""
-    return F.try_variant_get(value, f"$.{path}", "variant")
+def is_object(value: Column) -> Column:
+    return F.coalesce(value.startswith("{"), F.lit(False))
 
 
-def non_null(value: Column) -> Column:
-    """Turn a JSON null into a SQL null."""
-    return F.when(~F.is_variant_null(value), value)
+def is_array(value: Column) -> Column:
+    return F.coalesce(value.startswith("["), F.lit(False))
 
 
-def elements(value: Column) -> Column:
-    """The elements of a JSON array as variants; null for anything else."""
-    return value.try_cast("array<variant>")
+def keys(value: Column) -> Column:
+    """The keys of an object, also those of null members; null for anything else."""
+    found = F.when(is_object(value), F.json_object_keys(value))
+    return F.transform(found, lambda key: F.substr(key, F.lit(2)))
 
 
-def members(value: Column) -> Column:
-    """The members of a JSON object as a map of variants; null for anything else."""
-    return value.try_cast("map<string,variant>")
+def members(value: Column, names: Iterable[str]) -> Column:
+    """A struct of an object's values under these keys; null for anything else."""
+    fields = dict.fromkeys(names, "string")
+    return F.when(is_object(value), F.from_json(value, marked_ddl(fields))).cast(struct_ddl(fields))
 
 
-def is_object(value: Column) -> Column:
-    """Whether a variant is a JSON object; none of its members is converted to find out."""
-    return value.try_cast(f"struct<{END_KEY}:variant>").isNotNull()
+def member(value: Column, path: str, kind: str = "string") -> Column:
+    """The value under a dotted path. Of two equal keys the last counts."""
+    for key in reversed(path.split(".")):
+        kind = marked_ddl({key: kind})
+    found = F.when(is_object(value), F.from_json(value, kind))
+    for key in path.split("."):
+        found = found[f" {key}"]
+    return found
+
+
+def elements(value: Column, path: str | None = None) -> Column:
+    """The values in an array, or in the array under a dotted path; null for anything else."""
+    if path:
+        return member(value, path, "array<string>")
+    return F.when(is_array(value), F.from_json(value, "array<string>"))
+
+
+def as_json(value: Column) -> Column:
+    """A value as JSON text that equals the original in value, with every digit of its numbers."""
+    quoted = F.btrim(F.to_json(F.array(_unmarked(F.substr(value, F.lit(2))))), F.lit("[]"))
+    text = F.when(value.startswith(" "), quoted).otherwise(_unmarked(value))
+    return F.coalesce(F.regexp_replace(text, f'"{_NUMBER_TAG}([^"]*+)"', "$1"), F.lit("null"))
+
+
+def as_text(value: Column) -> Column:
+    """A string's content, or the JSON text of any other value but null."""
+    content = F.replace(_unmarked(F.substr(value, F.lit(2))), F.lit(_NUMBER_TAG))
+    return F.when(value.startswith(" "), content).when(value.isNotNull(), as_json(value))
 
 
 def read_as(kind: str) -> str:
@@ -72,17 +129,21 @@ def read_as(kind: str) -> str:
     return _READ_AS.get(kind, kind)
 
 
-def has_kind_sql(variant: str, kind: str) -> str:
-    """Whether a variant has the JSON type that a column of this type takes, or is a JSON null."""
-    found = f"schema_of_variant({variant})"
-    if kind in ("string", "boolean"):
-        return f"({found} IN ('{kind.upper()}', 'VOID'))"
-    return f"(substring_index({found}, '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE', 'VOID'))"
+def has_kind_sql(value: str, kind: str) -> str:
+    """Whether a value is a string exactly if a column of this type takes one; null for null."""
+    is_string = f"(startswith({value}, ' ') AND NOT startswith({value}, ' {_NUMBER_TAG}'))"
+    return is_string if kind == "string" else f"(NOT {is_string})"
 
 
-def unwrapped_sql(variant: str, kind: str) -> str:
-    """A variant in the type that `read_as` names; null if it has another JSON type."""
-    return f"if({has_kind_sql(variant, kind)}, try_cast({variant} AS {read_as(kind)}), NULL)"
+def unwrapped_sql(value: str, kind: str) -> str:
+    """A value in the type that `read_as` names; null if it has another JSON type."""
+    if kind == "boolean":
+        return f"CASE {value} WHEN 'true' THEN true WHEN 'false' THEN false END"
+    if kind == "string":
+        content = f"""replace(substr({value}, 2), '" ', '"')"""
+    else:
+        content = f"try_cast(replace({value}, ' {_NUMBER_TAG}') AS {read_as(kind)})"
+    return f"if({has_kind_sql(value, kind)}, {content}, NULL)"
 
 
 def fitted_sql(value: str, kind: str) -> str:
@@ -97,3 +158,7 @@ def fitted_sql(value: str, kind: str) -> str:
         from_real = f"if({fits}, try_cast({real} AS bigint), NULL)"
         return f"coalesce(try_cast({value} AS bigint), {from_real})"
     return value
+
+
+def _unmarked(text: Column) -> Column:
+    return F.replace(text, F.lit('" '), F.lit('"'))

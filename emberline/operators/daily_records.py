@@ -5,16 +5,14 @@ from pyspark.sql import functions as F
 
 from emberline.functions.binding import once
 from emberline.functions.json_values import (
-    STRICT,
     elements,
     fitted_sql,
-    has_kind_sql,
-    is_object,
+    members,
     parse_document,
+    unwrapped_sql,
 )
 from emberline.functions.times import from_epoch_millis, utc_date
 from emberline.operators.grouping import SERIES
-from emberline.operators.messages import COERCED_KINDS, item_schema
 from emberline.schema import DAILY_FIELDS, DAILY_PERCENTILE_FIELDS, PERCENTILES_KEY, Field
 
 APPROVED = "APPROVED"
@@ -30,22 +28,23 @@ def read_daily_records(pages: DataFrame) -> DataFrame:
     is no JSON array gives one row with `record_index` -1 and the reason `unreadable_page`.
     """
     missing = " ".join(f"WHEN {name} IS NULL THEN 'missing_{name}'" for name in REQUIRED_COLUMNS)
-    # Values are read from each record's text, which is ten times as fast as converting them from
-    # its variant. The variant only tells their JSON types.
-    entries = F.arrays_zip("records", F.from_json("body", "array<string>").alias("texts"))
-    text = F.when(is_object(F.col("entry.records")), F.col("entry.texts"))
+    item = members(F.col("record"), [*(field.json_key for field in DAILY_FIELDS), PERCENTILES_KEY])
+    percentiles = members(
+        F.col(f"item.{PERCENTILES_KEY}"), [field.json_key for field in DAILY_PERCENTILE_FIELDS]
+    )
     return (
         pages.select("*", once(records=elements(parse_document("body"))))
         .where("records IS NULL OR array_size(records) > 0")
-        .select("*", F.posexplode_outer(entries).alias("record_index", "entry"))
-        .select("*", once(item=F.from_json(text, item_schema(DAILY_FIELDS), STRICT)))
+        .select("*", F.posexplode_outer("records").alias("record_index", "record"))
+        .select("*", once(item=item))
+        .select("*", once(percentiles=percentiles))
         .selectExpr(
             "page_id",
             "coalesce(record_index, -1) AS record_index",
             "application_id",
             "fetched_at",
             *(_field_sql(field, "item") for field in DAILY_FIELDS),
-            *(_field_sql(field, f"item.{PERCENTILES_KEY}") for field in DAILY_PERCENTILE_FIELDS),
+            *(_field_sql(field, "percentiles") for field in DAILY_PERCENTILE_FIELDS),
         )
         .withColumns(
             {
@@ -86,8 +85,5 @@ def slo_approval_backlog(pages: DataFrame) -> DataFrame:
 
 
 def _field_sql(field: Field, holder: str) -> str:
-    value = fitted_sql(f"{holder}.`{field.json_key}`", field.kind)
-    if field.kind in COERCED_KINDS:
-        variant = f"try_variant_get(entry.records, '$.{field.json_key}')"
-        value = f"if({has_kind_sql(variant, field.kind)}, {value}, NULL)"
-    return f"{value} AS `{field.column}`"
+    value = unwrapped_sql(f"{holder}.`{field.json_key}`", field.kind)
+    return f"{fitted_sql(value, field.kind)} AS `{field.column}`"

@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 
 from emberline.functions import json_values
 from emberline.functions.binding import let, once
-from emberline.functions.json_values import END_KEY, STRICT, fitted_sql, has_kind_sql, read_as
+from emberline.functions.json_values import (
+    END_KEY,
+    STRICT,
+    fitted_sql,
+    has_kind_sql,
+    marked_ddl,
+    read_as,
+)
 from emberline.functions.measures import or_zero, total
 from emberline.functions.times import EPOCH, from_epoch_millis, instant, utc_now
 from emberline.schema import (
@@ -35,9 +42,8 @@ _MISTYPED = "mistyped"
 _DEFAULTS = {"string": "''", "boolean": "false", "double": "0D", "int": "0", "bigint": "0L"}
 
 # Spark reads any JSON value into a string. The fields that are read as strings are therefore read
-# a second time as variants, which keep their JSON type.
-COERCED_KINDS = ("string", "bigint")
-_COERCED_FIELDS = tuple(field for field in ITEM_FIELDS if field.kind in COERCED_KINDS)
+# a second time from the marked payload, which shows their JSON type.
+_COERCED_FIELDS = tuple(field for field in ITEM_FIELDS if read_as(field.kind) == "string")
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -118,8 +124,8 @@ def message_field_audit(messages: DataFrame) -> DataFrame:
     Defaults hide a renamed or dropped upstream field; these counts show it. Nearly all items have
     the same keys, so items are counted by their key lists before the lists are taken apart.
     """
-    series = F.from_json("payload", f"{SERIES_KEY} array<map<string,variant>>")[SERIES_KEY]
-    nulls = F.map_filter("item", lambda _, value: F.is_variant_null(value))
+    series = F.from_json("payload", f"{SERIES_KEY} array<map<string,string>>")[SERIES_KEY]
+    nulls = F.map_filter("item", lambda _, value: value.isNull())
     shapes = checkpointed(
         _parsed(messages)
         .where(_well_formed_sql())
@@ -148,7 +154,7 @@ def message_field_audit(messages: DataFrame) -> DataFrame:
     )
 
 
-def item_schema(fields: Sequence[Field]) -> str:
+def _item_schema(fields: Sequence[Field]) -> str:
     """The type in which to read an object with these fields and the latency percentiles."""
     percentiles = struct_ddl({field.json_key: field.kind for field in PERCENTILE_FIELDS})
     item = {field.json_key: read_as(field.kind) for field in fields}
@@ -158,23 +164,24 @@ def item_schema(fields: Sequence[Field]) -> str:
 def _parsed(messages: DataFrame) -> DataFrame:
     """Add each payload's typed `values`, and the `kinds` of those that Spark would coerce."""
     flag_mistyped = {**STRICT, "columnNameOfCorruptRecord": _MISTYPED}
+    marked = json_values.marked(json_values.with_end_marker("payload"))
     return messages.select(
         "*",
         once(
             values=F.from_json("payload", _values_schema(), flag_mistyped),
-            kinds=F.from_json(json_values.with_end_marker("payload"), _kinds_schema(), STRICT),
+            kinds=F.from_json(marked, _kinds_schema(), STRICT),
         ),
     )
 
 
 def _values_schema() -> str:
-    series = f"array<{item_schema(ITEM_FIELDS)}>"
+    series = f"array<{_item_schema(ITEM_FIELDS)}>"
     return struct_ddl({NAME_KEY: "string", SERIES_KEY: series, _MISTYPED: "string"})
 
 
 def _kinds_schema() -> str:
-    item = struct_ddl({field.json_key: "variant" for field in _COERCED_FIELDS})
-    message = struct_ddl({NAME_KEY: "variant", SERIES_KEY: f"array<{item}>", END_KEY: "boolean"})
+    item = marked_ddl({field.json_key: "string" for field in _COERCED_FIELDS})
+    message = marked_ddl({NAME_KEY: "string", SERIES_KEY: f"array<{item}>", END_KEY: "boolean"})
     return f"array<{message}>"
 
 
@@ -198,12 +205,12 @@ def _well_formed_sql() -> str:
     )
     conditions = (
         f"values.{_MISTYPED} IS NULL",
-        f"array_size(kinds) = 2 AND get(kinds, 1).{END_KEY}",
-        has_kind(f"get(kinds, 0).{NAME_KEY}", "string"),
+        f"array_size(kinds) = 2 AND get(kinds, 1).` {END_KEY}`",
+        has_kind(f"get(kinds, 0).` {NAME_KEY}`", "string"),
         in_every_item(f"values.{SERIES_KEY}", "item IS NOT NULL", finite, *whole),
         in_every_item(
-            f"get(kinds, 0).{SERIES_KEY}",
-            *(has_kind(f"item.`{field.json_key}`", field.kind) for field in _COERCED_FIELDS),
+            f"get(kinds, 0).` {SERIES_KEY}`",
+            *(has_kind(f"item.` {field.json_key}`", field.kind) for field in _COERCED_FIELDS),
         ),
     )
     return f"({' AND '.join(conditions)}) IS TRUE"
@@ -213,7 +220,7 @@ def _reject_reason(payload: Column) -> Column:
     """Why a payload that is known to be malformed is so; rare, so it may parse once more."""
 
     def diagnose(message: Column) -> Column:
-        series = json_values.non_null(json_values.member(message, SERIES_KEY))
+        series = json_values.member(message, SERIES_KEY)
         only_objects = F.forall(json_values.elements(series), json_values.is_object)
         return (
             F.when(message.isNull(), "not_json")

@@ -3,12 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberline.functions.binding import once
+from emberline.functions.binding import let, once
 from emberline.functions.json_values import (
+    as_json,
+    as_text,
     elements,
-    is_object,
+    is_array,
+    keys,
     member,
-    members,
     parse_document,
     unwrapped_sql,
 )
@@ -29,19 +31,22 @@ def open_envelopes(responses: DataFrame) -> DataFrame:
     key does.
     """
     document = F.col("document")
-    envelope = F.when(document.isNull(), UNREADABLE).when(elements(document).isNotNull(), "array")
-    for key in ENVELOPE_KEYS:
-        envelope = envelope.when(member(document, key).isNotNull(), key)
-    envelope = envelope.when(F.size(members(document)) > 0, "single").otherwise("empty")
+
+    def envelope_of(present: Column) -> Column:
+        envelope = F.when(document.isNull(), UNREADABLE).when(is_array(document), "array")
+        for key in ENVELOPE_KEYS:
+            envelope = envelope.when(F.array_contains(present, key), key)
+        return envelope.when(F.array_size(present) > 0, "single").otherwise("empty")
+
     records = _by_envelope(
         array=elements(document),
         single=F.array(document),
-        **{key: elements(member(document, key)) for key in ENVELOPE_KEYS},
+        **{key: elements(document, key) for key in ENVELOPE_KEYS},
     )
     return (
         responses.select("*", once(document=parse_document("body")))
-        .withColumn("envelope", envelope)
-        .withColumn("records", records)
+        .withColumn("envelope", let(keys(document), envelope_of))
+        .select("*", once(records=records))
         .drop("document")
     )
 
@@ -60,27 +65,10 @@ def publish_counts(responses: DataFrame) -> DataFrame:
 
 
 def unwrap_envelopes(opened: DataFrame) -> DataFrame:
-    """One row per record of opened responses: as the variant `record` and as JSON `payload`.
-
-    The payload equals the record in value, with one exception: Spark writes a number beyond the
-    range of a double as the text "Infinity", which the loader then rejects in a number field.
-    """
-    # Writing a large variant back to JSON takes several times as long as cutting its text out of
-    # the body. That text drops the quotes of a bare string, so it is used for objects only.
-    texts = _by_envelope(
-        array=F.from_json("body", "array<string>"),
-        single=F.array("body"),
-        **{key: F.from_json("body", f"`{key}` array<string>")[key] for key in ENVELOPE_KEYS},
-    )
-    record, text = F.col("entry.records"), F.col("entry.texts")
-    entries = F.posexplode(F.arrays_zip("records", texts.alias("texts")))
-    return opened.select("response_id", "envelope", entries.alias("record_index", "entry")).select(
-        "response_id",
-        "envelope",
-        "record_index",
-        record.alias("record"),
-        F.when(is_object(record), text).otherwise(F.to_json(record)).alias("payload"),
-    )
+    """One row per record of opened responses: as a `record` to look into and as JSON `payload`."""
+    records = F.posexplode("records").alias("record_index", "record")
+    unwrapped = opened.select("response_id", "envelope", records)
+    return unwrapped.withColumn("payload", as_json(F.col("record")))
 
 
 def keyed_messages(opened: DataFrame) -> DataFrame:
@@ -89,18 +77,23 @@ def keyed_messages(opened: DataFrame) -> DataFrame:
     The key is the record's `timestamp` or, if it has no such key, its `time`; an empty one is null.
     """
     record = F.col("record")
-    key = F.coalesce(member(record, "timestamp"), member(record, "time")).try_cast("string")
+
+    def chosen(present: Column) -> Column:
+        first = F.when(F.array_contains(present, "timestamp"), member(record, "timestamp"))
+        return first.when(F.array_contains(present, "time"), member(record, "time"))
+
+    key = let(let(keys(record), chosen), lambda value: F.when(value != " ", as_text(value)))
     return unwrap_envelopes(opened).select(
-        "response_id", "record_index", F.nullif(key, F.lit("")).alias("message_key"), "payload"
+        "response_id", "record_index", key.alias("message_key"), "payload"
     )
 
 
 def describe_messages(messages: DataFrame) -> DataFrame:
     """Add the `transaction_name` and number of `series_items` that a payload shows, else null."""
-    name = unwrapped_sql(f"try_variant_get(record, '$.{NAME_KEY}')", "string")
-    return messages.select("*", once(record=F.try_parse_json("payload"))).select(
+    records = messages.select("*", once(record=parse_document("payload")))
+    return records.withColumn("name", member(F.col("record"), NAME_KEY)).select(
         *messages.columns,
-        F.expr(name).alias("transaction_name"),
+        F.expr(unwrapped_sql("name", "string")).alias("transaction_name"),
         _items(F.col("record")).alias("series_items"),
     )
 
@@ -111,4 +104,4 @@ def _by_envelope(**choices: Column) -> Column:
 
 
 def _items(record: Column) -> Column:
-    return F.array_size(elements(member(record, SERIES_KEY)))
+    return F.array_size(elements(record, SERIES_KEY))

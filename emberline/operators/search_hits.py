@@ -3,16 +3,18 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberline.functions.binding import once
+from emberline.functions.binding import let, once
 from emberline.functions.json_values import (
+    as_text,
     elements,
     fitted_sql,
     member,
+    members,
     parse_document,
     unwrapped_sql,
 )
 from emberline.functions.times import from_iso_text
-from emberline.schema import ANY_LOG, Columns, struct_ddl
+from emberline.schema import ANY_LOG, Columns
 
 UNREADABLE_EXPORT = "unreadable_export"
 
@@ -26,16 +28,16 @@ def read_hits(exports: DataFrame, columns: Columns = ANY_LOG) -> DataFrame:
     list of hits gives one row with `hit_index` -1 and the reason `unreadable_export`.
     """
     wanted = {name: kind for name, kind in columns.items() if name != "id"}
-    holder = struct_ddl(dict.fromkeys(wanted, "variant"))
+    hit = F.col("hit")
     hits = (
-        exports.select("*", once(hits=elements(member(parse_document("body"), "hits.hits"))))
+        exports.select("*", once(hits=elements(parse_document("body"), "hits.hits")))
         .where("hits IS NULL OR array_size(hits) > 0")
         .select("export_id", "log_kind", F.posexplode_outer("hits").alias("hit_index", "hit"))
         .withColumns(
             {
-                "id": F.try_variant_get("hit", "$._id", "string"),
-                "scripted": F.try_variant_get("hit", "$._source.scripted_metric", holder),
-                "fields": F.try_variant_get("hit", "$.fields", holder),
+                "id": let(member(hit, "_id"), as_text),
+                "scripted": members(member(hit, "_source.scripted_metric"), wanted),
+                "fields": members(member(hit, "fields"), wanted),
             }
         )
     )
@@ -46,7 +48,7 @@ def read_hits(exports: DataFrame, columns: Columns = ANY_LOG) -> DataFrame:
         .when(F.col("id").isNull(), "null_id")
     )
     return (
-        hits.select("*", once(**{name: _chosen(name, kind) for name, kind in wanted.items()}))
+        hits.select("*", once(**{name: _chosen(name) for name in wanted}))
         .withColumns({name: _fitted(name, kind) for name, kind in wanted.items()})
         .select(
             "export_id",
@@ -58,11 +60,11 @@ def read_hits(exports: DataFrame, columns: Columns = ANY_LOG) -> DataFrame:
     )
 
 
-def _chosen(name: str, kind: str) -> Column:
-    scripted, listed = f"scripted.{name}", f"try_variant_get(fields.{name}, '$[0]')"
-    value = f"if({scripted} IS NULL OR is_variant_null({scripted}), {listed}, {scripted})"
-    return F.expr(unwrapped_sql(value, "string" if kind == "timestamp_ntz" else kind))
+def _chosen(name: str) -> Column:
+    return F.coalesce(f"scripted.{name}", F.get(elements(F.col(f"fields.{name}")), 0))
 
 
 def _fitted(name: str, kind: str) -> Column:
-    return from_iso_text(F.col(name)) if kind == "timestamp_ntz" else F.expr(fitted_sql(name, kind))
+    if kind == "timestamp_ntz":
+        return from_iso_text(F.expr(unwrapped_sql(name, "string")))
+    return F.expr(fitted_sql(unwrapped_sql(name, kind), kind))

@@ -17,14 +17,11 @@ STARTUP_SETTINGS = {
 # These apply unless the cluster, spark-submit or the caller chose a value.
 DEFAULT_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
-    # Otherwise one key given twice would make a whole response, page or export unreadable.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # The usual 4,096 rows per batch take gigabytes when every row is a JSON document.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Fusing operators over all 81 columns gives methods too large for the JVM to compile.
     "spark.sql.codegen.maxFields": "60",
-    # One message may restate days of history, so no stream can use a watermark to forget old
-    # hours. Their state therefore belongs on disk.
+    # The state of the indicator stream grows with the number of services, so it belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

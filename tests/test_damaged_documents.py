@@ -92,11 +92,6 @@ def records_of(body) -> list:
     return body if isinstance(body, list) else []
 
 
-def as_published(records: list) -> list:
-    """The records with the one documented change: a number too large for a double becomes text."""
-    return json.loads(json.dumps(records), parse_constant=str)
-
-
 def test_messages(spark):
     texts = damaged(MESSAGE, 4000, seed=1)
     expected = [reject_reason(parsed(text)) for text in texts]
@@ -117,5 +112,5 @@ def test_responses(spark):
     for number, _, payload in sorted(values(sent, "response_id", "record_index", "payload")):
         found[number].append(parsed(payload))
 
-    expected = [as_published(records_of(parsed(text))) for text in texts]
+    expected = [records_of(parsed(text)) for text in texts]
     assert [(text, found[n]) for n, text in enumerate(texts) if found[n] != expected[n]] == []
