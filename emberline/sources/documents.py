@@ -2,20 +2,18 @@
 
 A path that ends in `.parquet` is read as a table. In a folder, a document's id is a hash of its
 path and its time is that of its file, so reading the same folder again gives the same rows.
-Spark skips files of zero bytes.
+An empty file, as a failed fetch leaves behind, is a document with an empty body and no time.
 """
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from emberline.schema import ddl
 from emberline.sources import layouts
 from emberline.sources.tables import Layout
 
-_FILE_ID = "xxhash64(_metadata.file_path)"
-_FILE_TIME = (
-    "timestampadd(MICROSECOND, unix_micros(_metadata.file_modification_time),"
-    " TIMESTAMP_NTZ '1970-01-01')"
-)
+_FILE_ID = "xxhash64(path)"
+_FILE_TIME = "timestampadd(MICROSECOND, unix_micros(modified), TIMESTAMP_NTZ '1970-01-01')"
 
 
 def read_responses(spark: SparkSession, path: str) -> DataFrame:
@@ -66,9 +64,24 @@ def _read(spark: SparkSession, path: str, layout: Layout, **from_file: str) -> D
     if path.endswith(".parquet"):
         return spread_over_cores(spark.read.schema(ddl(layout.columns)).parquet(path))
     sources = {"body": "value", **from_file}
-    return spark.read.text(path, wholetext=True, recursiveFileLookup=True).selectExpr(
+    return _files(spark, path).selectExpr(
         *(
             f"try_cast({sources.get(name, 'NULL')} AS {kind}) AS {name}"
             for name, kind in layout.columns.items()
         )
     )
+
+
+def _files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `path`, `modified` time and `value` of every file in a folder and those below it."""
+    texts = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    # Spark lists files of zero bytes but gives no row for them. This scan opens no file.
+    filled = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    listed = spark.createDataFrame(pa.table({"path": pa.array(texts.inputFiles(), pa.string())}))
+    one_spelling = "regexp_replace({}, '^([a-z]+):///', '$1:/') AS path"
+    empty = listed.selectExpr(one_spelling.format("path"), "'' AS value").join(
+        filled.selectExpr(one_spelling.format("_metadata.file_path")), "path", "anti"
+    )
+    return texts.selectExpr(
+        "_metadata.file_path AS path", "_metadata.file_modification_time AS modified", "value"
+    ).unionByName(empty, allowMissingColumns=True)

@@ -88,7 +88,8 @@ class DataFolder:
 
 def stream_files(spark: SparkSession, path: str, layout: Layout, **options) -> DataFrame:
     """Parquet files as a stream, in micro-batches of bounded size unless options set another."""
-    options = options or {"maxBytesPerTrigger": MAX_BYTES_PER_TRIGGER}
+    if not {"maxbytespertrigger", "maxfilespertrigger"} & set(map(str.lower, options)):
+        options["maxBytesPerTrigger"] = MAX_BYTES_PER_TRIGGER
     return spark.readStream.schema(ddl(layout.columns)).options(**options).parquet(path)
 
 
