@@ -1,9 +1,11 @@
 """Direct access to the hourly table."""
 
+import re
+import uuid
 from datetime import datetime, timedelta
 
 from pyspark.errors import ParseException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.operators.grouping import SERVICE, service
@@ -24,23 +26,29 @@ _LOG_VIEW_COLUMNS = (
     "response_slo",
 )
 
+_BLANK = r"(?:\s|--[^\n\r\\]*+[\n\r]|/\*(?:(?!/\*).)*?\*/)*+"
+_EXPLAIN = re.compile(rf"(?is)\A{_BLANK}EXPLAIN\b(?:{_BLANK}(?:EXTENDED|FORMATTED|CODEGEN|COST)\b)?")
+_INSPECTION = re.compile(rf"(?is){_BLANK}(?:DESC|DESCRIBE|SHOW)\b")
+
 
 def sql_query(metrics: DataFrame, statement: str) -> DataFrame:
-    """Run a Spark SQL query in which the rows are known as `transaction_metrics`.
+    """Run one read-only Spark SQL statement in which the rows are known as `transaction_metrics`.
 
-    The statement is put in parentheses, where Spark's grammar allows nothing but a query, so one
-    that would change a table or a setting is refused before anything runs. This is a guard
-    against mistakes and not a sandbox: a query can call every function the session has.
+    That is a query, a `DESCRIBE` or a `SHOW`, or an `EXPLAIN` of one. Anything that would change a
+    table or a setting is refused before it runs. This is a guard against mistakes and not a
+    sandbox: a query can call every built-in function.
 
     A result with `transaction_name` but no `service_name` gets the latter as a copy.
     """
-    query = statement.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
-    text = f"WITH transaction_metrics AS (SELECT * FROM {{metrics}}) (\n{query}\n)"
+    session = _session_with_view(metrics, "transaction_metrics")
+    subject = _EXPLAIN.sub("", statement)
     try:
-        # Spark uncaches the very DataFrame that it is handed here, so it gets a derived one.
-        result = metrics.sparkSession.sql(text, metrics=metrics.where("true"))
+        if not _INSPECTION.match(subject):
+            # In parentheses, Spark's grammar allows nothing but a query.
+            session.sql(f"DESCRIBE QUERY (\n{subject.replace(';', ' ')}\n)")
+        result = session.sql(statement)
     except ParseException as error:
-        raise ValueError(f"Not a single read-only query: {error}") from error
+        raise ValueError(f"Not a single read-only statement: {error}") from error
     if "transaction_name" in result.columns and SERVICE not in result.columns:
         return result.select("*", service())
     return result
@@ -72,3 +80,20 @@ def service_log_view(
     return only_service(rows, service_name).selectExpr(
         *(f"{name} AS {LOG_NAMES.get(name, name)}" for name in _LOG_VIEW_COLUMNS)
     )
+
+
+def _session_with_view(rows: DataFrame, name: str) -> SparkSession:
+    """A session with the caller's settings but views of its own, so that no name can clash."""
+    spark, passage = rows.sparkSession, f"rows_{uuid.uuid4().hex}"
+    session = spark.newSession()
+    for setting, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        if session.conf.isModifiable(setting):
+            session.conf.set(setting, value)
+    # Dropping a view uncaches the very DataFrame behind it, so the view gets a derived one.
+    rows.where("true").createGlobalTempView(passage)
+    try:
+        database = spark.conf.get("spark.sql.globalTempDatabase")
+        session.table(f"{database}.{passage}").createTempView(name)
+    finally:
+        spark.catalog.dropGlobalTempView(passage)
+    return session

@@ -1,7 +1,7 @@
 """Checks to run on the stored tables after a load."""
 
 from collections.abc import Callable, Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,8 +33,11 @@ REQUIRED_FIELDS = (
     "timeliness_health",
 )
 
+# Tables by name. One that is absent is `None`, and is reported with null counts.
+Tables = Mapping[str, DataFrame | None]
 
-def null_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
+
+def null_audit(tables: Tables) -> DataFrame:
     """Per named table: its rows, the nulls in the critical fields and the rows without requests."""
     return _for_each_table(
         tables,
@@ -48,7 +51,7 @@ def null_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def record_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+def record_counts(tables: Tables) -> DataFrame:
     """Per named table: its rows, and those whose service name is null or empty."""
     return _for_each_table(
         tables,
@@ -59,7 +62,7 @@ def record_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def required_fields(tables: Mapping[str, DataFrame]) -> DataFrame:
+def required_fields(tables: Tables) -> DataFrame:
     """Per table and required field: `fail` if absent, `warning` if it has nulls, or `pass`."""
 
     def count_nulls(rows: DataFrame) -> DataFrame:
@@ -77,7 +80,7 @@ def required_fields(tables: Mapping[str, DataFrame]) -> DataFrame:
         .when((null_rows > 0) & ~F.col("field_name").startswith("percentile_"), "warning")
         .otherwise("pass")
     )
-    return _for_each_table(tables, count_nulls).select(
+    return _for_each_table(_or_columnless(tables), count_nulls).select(
         "table_name",
         "field_name",
         null_rows.isNotNull().alias("is_present"),
@@ -139,11 +142,15 @@ def health_counts(burn_rate: Column) -> list[Column]:
     ]
 
 
-def _for_each_table(
-    tables: Mapping[str, DataFrame], check: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    results = (
-        check(under_metric_names(rows)).select(F.lit(name).alias("table_name"), "*")
-        for name, rows in tables.items()
-    )
-    return reduce(DataFrame.unionByName, results)
+def _or_columnless(tables: Tables) -> dict[str, DataFrame]:
+    """With one row of no columns in place of each absent table."""
+    spark = next(rows.sparkSession for rows in tables.values() if rows is not None)
+    return {name: spark.range(1).drop("id") if rows is None else rows for name, rows in tables.items()}
+
+
+def _for_each_table(tables: Tables, check: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    results = []
+    for name, rows in _or_columnless(tables).items():
+        figures = rows if tables[name] is None else check(under_metric_names(rows))
+        results.append(figures.select(F.lit(name).alias("table_name"), "*"))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), results)

@@ -68,6 +68,10 @@ def test_sql_adds_service_name_only_where_it_is_missing(metrics, columns):
         "WITH t AS (SELECT 1) INSERT INTO transaction_metrics SELECT * FROM t",
         "SET spark.sql.shuffle.partitions = 1",
         "SELECT 1; SELECT 2",
+        "FROM transaction_metrics -- ;\nINSERT INTO IDENTIFIER('copied') SELECT *",
+        "/* /* */ SHOW */ DROP VIEW transaction_metrics",
+        "EXPLAIN EXECUTE IMMEDIATE 'SET a = 1'",
+        "BEGIN SELECT 1; END",
         "SELECT 1) INSERT INTO transaction_metrics (SELECT 1",
     ],
 )
@@ -77,6 +81,30 @@ def test_sql_refuses_anything_but_one_query(spark, metrics, statement):
     assert spark.catalog.listTables() == []
 
 
+@pytest.mark.parametrize(
+    ("statement", "rows"),
+    [
+        ("DESCRIBE transaction_metrics", 81),
+        ("-- which?\n show columns in transaction_metrics;", 81),
+        ("/* plan */ EXPLAIN FORMATTED SELECT * FROM transaction_metrics", 1),
+        ("SELECT count(*) FROM transaction_metrics; -- rows", 1),
+        ("FROM transaction_metrics SELECT 1 WHERE transaction_name LIKE '%; -- odd';", 1),
+    ],
+)
+def test_sql_takes_every_kind_of_read_only_statement(metrics, statement, rows):
+    assert access.sql_query(metrics, statement).count() == rows
+
+
+def test_sql_uses_the_callers_settings_and_leaves_a_view_of_the_same_name_alone(spark, metrics):
+    spark.range(7).createTempView("transaction_metrics")
+    try:
+        statement = "SELECT count(*), current_timezone() FROM transaction_metrics"
+        assert only_row(access.sql_query(metrics, statement)) == (3, "America/New_York")
+        assert spark.table("transaction_metrics").count() == 7
+    finally:
+        spark.catalog.dropTempView("transaction_metrics")
+
+
 def test_sql_leaves_a_cached_table_cached(metrics):
     with cached(metrics):
         access.sql_query(metrics, "SELECT * FROM transaction_metrics")
@@ -118,6 +146,7 @@ def test_an_absent_column_is_reported_instead_of_stopping(spark, tmp_path):
     fields = {
         row.field_name: row[2:]
         for row in run_query(spark, str(tmp_path), "required_fields").collect()
+        if row.table_name == "transaction_metrics"
     }
     assert len(fields) == 17
     assert fields["eb_health"] == (False, None, "fail")
@@ -127,7 +156,20 @@ def test_an_absent_column_is_reported_instead_of_stopping(spark, tmp_path):
 
 def test_a_stored_table_has_every_required_field(spark, folder):
     folder.table(layouts.METRICS).append(frame(spark, [hour()]))
-    assert set(values(run_query(spark, folder.path, "required_fields"), "status")) == {"pass"}
+    fields = run_query(spark, folder.path, "required_fields")
+    assert set(values(fields.where("table_name = 'transaction_metrics'"), "status")) == {"pass"}
+
+
+def test_an_absent_table_is_reported_and_not_left_out(spark, folder):
+    folder.table(layouts.METRICS).append(frame(spark, [hour()]))
+
+    def of_logs(name: str) -> list[tuple]:
+        rows = run_query(spark, folder.path, name).where("table_name = 'service_logs'").collect()
+        return [row[1:] for row in rows]
+
+    assert of_logs("record_counts") == [(None, None)]
+    assert of_logs("null_audit") == [(None,) * 5]
+    assert [row[1:] for row in of_logs("required_fields")] == [(False, None, "fail")] * 17
 
 
 @pytest.mark.parametrize(
