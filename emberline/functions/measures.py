@@ -16,8 +16,8 @@ def or_zero(value: Column | str) -> Column:
 
 
 def total(counts: Column | str) -> Column:
-    """Aggregate: the sum truncated to a whole number, 0 without values."""
-    return or_zero(F.sum(counts).cast("long"))
+    """Aggregate: the sum truncated to a whole number, 0 without values, null beyond 64 bits."""
+    return or_zero(F.sum(counts)).try_cast("long")
 
 
 def deviation(values: str) -> Column:

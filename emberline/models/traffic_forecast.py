@@ -60,7 +60,7 @@ def forecast_traffic(
         .select(
             *SERIES,
             hour_start(F.col("hour")).alias("hour_start"),
-            F.col("requests").cast("long").alias("actual_requests"),
+            F.col("requests").try_cast("long").alias("actual_requests"),
             without_noise(requests).alias("predicted_requests"),
             F.expm1(mean).alias("baseline_requests"),
         )

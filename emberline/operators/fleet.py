@@ -196,8 +196,8 @@ def breach_vs_error(metrics: DataFrame, service_name: str | None = None) -> Data
     issues = by_service(only_service(metrics, service_name)).agg(
         or_zero(slow).alias("avg_breach_rate"),
         or_zero(failing).alias("avg_error_rate"),
-        or_zero(F.avg("response_breach_count")).cast("long").alias("avg_breach_count"),
-        or_zero(F.avg("error_count")).cast("long").alias("avg_error_count"),
+        or_zero(F.avg("response_breach_count")).try_cast("long").alias("avg_breach_count"),
+        or_zero(F.avg("error_count")).try_cast("long").alias("avg_error_count"),
         or_zero(F.avg("percentile_95")).alias("avg_p95"),
         issue_type.alias("issue_type"),
     )
@@ -218,7 +218,7 @@ def budget_exhausted_services(metrics: DataFrame) -> DataFrame:
     ).select(
         SERVICE,
         "eb_actual_consumed_percent",
-        F.col("eb_left_count").cast("long"),
+        F.col("eb_left_count").try_cast("long"),
         "aspirational_eb_actual_consumed_percent",
         F.col("avg_burn_rate").alias("burn_rate"),
         _or_unknown("eb_health"),
