@@ -9,12 +9,12 @@ Similarity Joins with Bitwise Operations" (2020). None of them can lose a link.
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.measures import or_zero
 from emberline.functions.times import is_dated
-from emberline.operators.components import connected_components
+from emberline.operators.components import connected_components, spanning_forest
 from emberline.operators.grouping import SERIES, SERVICE, hour_masks
 from emberline.operators.skew import join_summary
 from emberline.sources.scratch import checkpointed
@@ -67,14 +67,10 @@ def co_failing_groups(
         .agg(F.count("*").alias("members"), F.min(SERVICE).alias("first_name"))
         .withColumn("pattern", F.monotonically_increasing_id())
     )
-    links = checkpointed(_links(patterns, rule, tile_size))
-
-    neighbours = (
-        links.selectExpr("stack(2, a, members_b, b, members_a) AS (pattern, members)")
-        .groupBy("pattern")
-        .agg(F.sum("members").alias("neighbours"))
-    )
-    components = connected_components(links).withColumnRenamed("node", "pattern")
+    # The links are reduced in the tasks that find them, and are never stored or shuffled.
+    forest = checkpointed(spanning_forest(_links(patterns, rule, tile_size)))
+    neighbours = forest.groupBy("a").agg(F.sum("weight")).toDF("pattern", "neighbours")
+    components = connected_components(forest).withColumnRenamed("node", "pattern")
     linked = checkpointed(
         patterns.join(components.join(neighbours, "pattern"), "pattern", "left")
         .withColumn("component", F.coalesce("component", "pattern"))
@@ -105,24 +101,7 @@ def _bad_hours(metrics: DataFrame) -> DataFrame:
 
 
 def _links(patterns: DataFrame, rule: _LinkRule, tile_size: int) -> DataFrame:
-    """The linked pairs of patterns `a` and `b`, with their application and member counts."""
-    pairs = checkpointed(_candidates(patterns, rule, tile_size))
-    for side in "ab":
-        details = (f"{name} AS {name}_{side}" for name in ("stretches", "masks", "size", "members"))
-        pairs = join_summary(pairs, patterns.selectExpr(f"pattern AS {side}", *details), [side])
-    in_both = F.map_zip_with(
-        F.map_from_arrays("stretches_a", "masks_a"),
-        F.map_from_arrays("stretches_b", "masks_b"),
-        lambda _, one, other: or_zero(F.bit_count(one.bitwiseAND(other))),
-    )
-    shared = F.aggregate(F.map_values(in_both), F.lit(0).cast("long"), lambda sofar, n: sofar + n)
-    return pairs.where(rule.accepts(shared, F.col("size_a"), F.col("size_b"))).select(
-        "scope", "a", "b", "members_a", "members_b"
-    )
-
-
-def _candidates(patterns: DataFrame, rule: _LinkRule, tile_size: int) -> DataFrame:
-    """A small superset of the linked pairs, in which `a` has at least as many hours as `b`.
+    """Each linked pair of patterns once, `a` having at least as many hours as `b`.
 
     Two linked patterns must meet on their rarest common hour, and from there on both must still
     have enough hours `left`. So the commonest hours of a pattern, where nearly everything fails,
@@ -143,18 +122,27 @@ def _candidates(patterns: DataFrame, rule: _LinkRule, tile_size: int) -> DataFra
     # Every bit in which two bitmaps differ stands for an hour that only one of the two has.
     differing = " + ".join(f"bit_count(a.word_{n} ^ b.word_{n})" for n in range(_BITMAP_WORDS))
     most_shared = F.expr(f"least(a.left, b.left, (a.size + b.size - ({differing})) div 2)")
+    in_both = "a.masks[stretch] & coalesce(b.masks[stretch], 0)"
+    met_before = f"""exists(map_keys(a.masks), stretch -> stretch <= a.rank >> 6 AND
+        ({in_both} & if(stretch < a.rank >> 6, -1L, ~shiftleft(-1L, int(a.rank & 63)))) != 0)"""
+    shared = F.expr(f"aggregate(map_keys(a.masks), 0L, (n, stretch) -> n + bit_count({in_both}))")
     return (
         larger.alias("a")
         .join(smaller.alias("b").hint("merge"), [*_BUCKET, "tile_a", "tile_b"])
         .where("a.size > b.size OR (a.size = b.size AND a.pattern > b.pattern)")
         .where(rule.accepts(most_shared, F.col("a.size"), F.col("b.size")))
-        .selectExpr("application_id AS scope", "a.pattern AS a", "b.pattern AS b")
-        .distinct()
+        .where(~F.expr(met_before) & rule.accepts(shared, F.col("a.size"), F.col("b.size")))
+        .select("application_id", "a.pattern", "b.pattern", "a.members", "b.members")
+        .toDF("scope", "a", "b", "weight_a", "weight_b")
     )
 
 
 def _ranked_hours(patterns: DataFrame) -> DataFrame:
-    """One row per pattern and hour, with how many hours are `left` counting from the rarest."""
+    """One row per pattern and hour, with how many hours are `left` counting from the rarest.
+
+    Hours are ranked by the magnitude of their frequency, then by time. Every row carries all ranks
+    of its pattern as `masks`, so that a pair can be verified where it meets.
+    """
     words = (
         f"aggregate(filter(masks, (_, i) -> pmod(stretches[i], {_BITMAP_WORDS}) = {n}), 0L, "
         f"(bits, mask) -> bits | mask) AS word_{n}"
@@ -162,15 +150,30 @@ def _ranked_hours(patterns: DataFrame) -> DataFrame:
     )
     hours = """flatten(zip_with(stretches, masks, (stretch, mask) ->
         transform(filter(sequence(0, 63), n -> getbit(mask, n) = 1), n -> 64 * stretch + n)))"""
+    own = ["application_id", "pattern", "size", "members"]
     tokens = (
-        patterns.selectExpr("application_id", "pattern", "size", f"{hours} AS hours", *words)
+        patterns.selectExpr(*own, f"{hours} AS hours", *words)
         .withColumn("hour", F.explode("hours"))
         .drop("hours")
     )
     frequencies = tokens.groupBy(*_BUCKET).agg(F.count("*").alias("frequency"))
-    rank = F.row_number().over(Window.partitionBy("pattern").orderBy("frequency", "hour"))
+    own += [f"word_{n}" for n in range(_BITMAP_WORDS)]
     return (
         join_summary(tokens, frequencies, _BUCKET)
-        .withColumn("left", F.col("size") - rank + 1)
         .where("frequency > 1")
+        .withColumn("rank", F.expr("shiftleft(ceil(log2(frequency)), 32) + hour"))
+        .repartition("pattern")
+        .groupBy(*own, F.expr("rank >> 6").alias("stretch"))
+        .agg(
+            F.expr("bit_or(shiftleft(1L, int(rank & 63)))").alias("mask"),
+            F.collect_list(F.struct("rank", "hour", "frequency")).alias("hours"),
+        )
+        .groupBy(*own)
+        .agg(
+            F.map_from_entries(F.sort_array(F.collect_list(F.struct("stretch", "mask")))),
+            F.sort_array(F.flatten(F.collect_list("hours")), asc=False),
+        )
+        .toDF(*own, "masks", "commonest_first")
+        .select(*own, "masks", F.posexplode("commonest_first"))
+        .selectExpr(*own, "masks", "col.*", "pos + 1 AS left")
     )

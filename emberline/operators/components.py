@@ -42,6 +42,16 @@ def connected_components(
     ).select("node", F.coalesce("merged", "component").alias("component"))
 
 
+def spanning_forest(edges: DataFrame, max_chunk_edges: int = MAX_CHUNK_EDGES) -> DataFrame:
+    """Thin out `(scope, a, b, weight_a, weight_b)` where the edges lie, keeping what they connect.
+
+    Each chunk of edges gives one row per node `a`, with the summed `weight` of its neighbours there.
+    """
+    task = _collapsing_task(max_chunk_edges, level=0)
+    stars = edges.mapInArrow(task, "scope long, node long, root long, weight long")
+    return stars.toDF("scope", "a", "b", "weight")
+
+
 def _collapsing_task(max_chunk_edges: int, level: int):
     """The task function; a closure, so that executors need not have this package installed."""
     # An odd factor permutes the ids. Picking roots in a new order at each level shortens long
@@ -60,7 +70,11 @@ def _collapsing_task(max_chunk_edges: int, level: int):
             while not np.array_equal(above := root[root], root):
                 root = above
         scopes, nodes = chunk["scope"].to_numpy()[first_seen % len(chunk)], ends[first_seen]
-        return pa.record_batch({"scope": scopes, "node": nodes, "root": nodes[root]})
+        stars = {"scope": scopes, "node": nodes, "root": nodes[root]}
+        if "weight_a" in chunk.column_names:
+            opposite = np.concatenate([chunk["weight_b"].to_numpy(), chunk["weight_a"].to_numpy()])
+            stars["weight"] = np.bincount(numbered, opposite).astype(np.int64)
+        return pa.record_batch(stars)
 
     def collapse_in_chunks(batches):
         waiting = None
