@@ -25,6 +25,12 @@ _VIOLATION_SENTENCES = (
     ("Response time %.3fs exceeds target %.3fs", "avg_response_time", "response_slo_target"),
 )
 
+# Orders rows by time, then by target. Unlike a struct, one number keeps the aggregate from sorting
+# its input; the arc tangent fits any target, to about eleven digits, between two microseconds.
+_RECENCY = """
+    CAST(timestamp - TIMESTAMP_NTZ '1970-01-01' AS decimal(18, 6))
+    + CAST(atan(short_target_slo) / 4e6 AS decimal(25, 25))"""
+
 
 class _Traffic(NamedTuple):
     """Aggregates over a service's rows in a window: its totals and its newest row's target."""
@@ -36,9 +42,8 @@ class _Traffic(NamedTuple):
     @classmethod
     def where(cls, inside: Column) -> "_Traffic":
         """The traffic of the rows for which a condition holds."""
-        newest = F.max(F.when(inside, F.struct("timestamp", "short_target_slo")))
         requests, errors = (total(F.when(inside, F.col(c))) for c in ("total_count", "error_count"))
-        return cls(requests, errors, newest["short_target_slo"])
+        return cls(requests, errors, F.max_by("short_target_slo", F.when(inside, F.expr(_RECENCY))))
 
     @property
     def budget(self) -> Column:
@@ -151,22 +156,26 @@ def service_summary(
 ) -> DataFrame:
     """Indicators, compliance, error budget and burn rate side by side for each service.
 
-    The budget or burn columns are null for a service that was silent in their window. The windows
-    share one scan, and joining them to the history needs no further shuffle.
+    The budget or burn columns are null for a service that was silent in their window. The history
+    and both windows are one aggregate over one scan.
     """
     end = window_end(metrics, as_of)
-    window = trailing(metrics, timedelta(hours=BUDGET_WINDOW_HOURS), end)
-    is_latest = F.col("timestamp") >= instant(end - timedelta(minutes=BURN_WINDOW_MINUTES))
-    traffic, multiple = _Traffic.where(F.lit(True)), _Traffic.where(is_latest).burn_multiple
-    windows = _services(window, service_name, target_mode).agg(
-        traffic.budget.alias("error_budget"),
-        (traffic.budget - traffic.errors).alias("budget_remaining"),
-        percent(traffic.errors, traffic.budget).alias("budget_consumed_percent"),
-        traffic.budget_status.alias("budget_status"),
-        F.when(F.bool_or(is_latest), multiple).alias("burn_rate"),
-        F.when(F.bool_or(is_latest), labels.burn_severity(multiple)).alias("burn_severity"),
+    is_recent = F.col("timestamp").between(
+        instant(end - timedelta(hours=BUDGET_WINDOW_HOURS)), instant(end)
+    )
+    is_latest = F.col("timestamp").between(
+        instant(end - timedelta(minutes=BURN_WINDOW_MINUTES)), instant(end)
     )
-    history = _indicators(metrics, service_name, target_mode).selectExpr(
+    traffic, multiple = _Traffic.where(is_recent), _Traffic.where(is_latest).burn_multiple
+    any_recent, any_latest = F.bool_or(is_recent), F.bool_or(is_latest)
+    windows = {
+        "error_budget": traffic.budget,
+        "budget_remaining": traffic.budget - traffic.errors,
+        "budget_consumed_percent": F.when(any_recent, percent(traffic.errors, traffic.budget)),
+        "budget_status": F.when(any_recent, traffic.budget_status),
+        "burn_rate": F.when(any_latest, multiple),
+    }
+    summary = _indicators(metrics, service_name, target_mode, **windows).selectExpr(
         SERVICE,
         "avg_success_rate AS success_rate",
         "avg_error_rate AS error_rate",
@@ -180,8 +189,10 @@ def service_summary(
         "error_slo_met",
         "response_slo_met",
         "overall_slo_met",
+        *windows,
     )
-    return history.join(windows, SERVICE, "left")
+    burn = F.col("burn_rate")
+    return summary.withColumn("burn_severity", F.when(burn.isNotNull(), labels.burn_severity(burn)))
 
 
 def availability_budget(metrics: DataFrame, service_name: str | None = None) -> DataFrame:
@@ -230,7 +241,9 @@ def budget_bands(metrics: DataFrame) -> DataFrame:
     return left.withColumn("band", labels.budget_band(F.col("avg_eb_left")))
 
 
-def _indicators(metrics: DataFrame, service_name: str | None, target_mode: str) -> DataFrame:
+def _indicators(
+    metrics: DataFrame, service_name: str | None, target_mode: str, **more: Column
+) -> DataFrame:
     error_met, latency_met = measures.meets_error_target(), measures.meets_latency_target()
     return _services(metrics, service_name, target_mode).agg(
         F.max("timestamp").alias("last_update"),
@@ -247,6 +260,7 @@ def _indicators(metrics: DataFrame, service_name: str | None, target_mode: str)
         error_met.alias("error_slo_met"),
         latency_met.alias("response_slo_met"),
         (error_met & latency_met).alias("overall_slo_met"),
+        *(figure.alias(name) for name, figure in more.items()),
     )
 
 

@@ -58,8 +58,10 @@ def test_window_and_service_reach_the_scan_of_a_stored_table(spark, folder, plan
     assert f"EqualTo(transaction_name,{CART})" in plan
 
 
-def test_the_summary_joins_its_parts_without_another_shuffle(spark, data_dir, plan_of):
-    assert plan_of(run_query(spark, data_dir, "service_summary")).count("Exchange") == 2
+@pytest.mark.parametrize("name", ["service_summary", "error_budget", "burn_rate"])
+def test_budgets_take_one_scan_and_one_shuffle_and_sort_nothing(spark, data_dir, plan_of, name):
+    plan = plan_of(run_query(spark, data_dir, name))
+    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Sort")) == (1, 1, 0)
 
 
 def test_top_rows_per_key_are_cut_before_the_shuffle(spark, data_dir, plan_of):
