@@ -1,7 +1,7 @@
 """A service's normal latency, with its incidents taken out."""
 
-import numpy as np
-import pyarrow as pa
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,18 +9,11 @@ from emberline.functions.measures import deviation
 from emberline.operators.grouping import SERVICE, service
 from emberline.operators.outliers import THRESHOLD_STD
 from emberline.operators.selection import only_service
-from emberline.operators.skew import MAX_GROUP_ROWS, join_summary, split_crowded
-from emberline.schema import ddl
+from emberline.operators.skew import join_summary
 from emberline.sources.scratch import cached, checkpointed
 
-_BASELINE = {
-    SERVICE: "string",
-    "data_points": "bigint",
-    "kept_points": "bigint",
-    "rounds": "int",
-    "baseline_mean": "double",
-    "baseline_std": "double",
-}
+# A value on the threshold stays, in whatever order the sums behind the threshold were rounded.
+_TOLERANCE = 1 + 1e-9
 
 
 def clipped_baselines(
@@ -28,7 +21,6 @@ def clipped_baselines(
     service_name: str | None = None,
     threshold_std: float = THRESHOLD_STD,
     max_passes: int = 10,
-    max_group_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
     """Each service's normal latency, found by removing outliers until none is left.
 
@@ -36,8 +28,8 @@ def clipped_baselines(
     than `threshold_std` from the mean of the rest. The column `rounds` counts the passes that
     dropped something. Hours without requests have no latency and are ignored.
 
-    A service of up to `max_group_rows` rows takes all its passes in memory after one shuffle.
-    Larger ones take one distributed aggregate per pass, with the same result.
+    What is kept is always one interval, so only its ends travel from pass to pass. A pass is one
+    aggregate over the services that still have an outlier, whatever their size.
     """
     if threshold_std < 1 or max_passes < 1:
         raise ValueError("threshold_std and max_passes must be at least 1")
@@ -46,75 +38,28 @@ def clipped_baselines(
         .where("total_count > 0 AND avg_response_time IS NOT NULL")
         .select(service(), F.col("avg_response_time").alias("latency"))
     )
-    ordinary, crowded = split_crowded(rows, SERVICE, max_group_rows)
-    baselines = _clip_in_memory(ordinary, threshold_std, max_passes)
-    if crowded is None:
-        return baselines
-    with cached(crowded):
-        large = _clip_by_aggregates(crowded, threshold_std, max_passes)
-    return baselines.unionByName(large.select(*_BASELINE))
-
-
-def _clip_in_memory(rows: DataFrame, threshold_std: float, max_passes: int) -> DataFrame:
-    """All services of an Arrow batch take each pass together, as one flat array of values."""
-
-    def clip(batch: pa.RecordBatch) -> pa.RecordBatch:
-        values = batch["latencies"].flatten().to_numpy()
-        points = kept = batch["data_points"].to_numpy()
-        passes = np.zeros(len(batch), np.int32)
-        for passes_left in range(max_passes, -1, -1):
-            starts = np.cumsum(kept) - kept
-            varies = np.minimum.reduceat(values, starts) < np.maximum.reduceat(values, starts)
-            mean = np.where(varies, np.add.reduceat(values, starts) / kept, values[starts])
-            gaps = np.abs(values - np.repeat(mean, kept))
-            std = np.sqrt(np.add.reduceat(gaps * gaps, starts) / np.maximum(kept - 1, 1))
-            far = gaps > np.repeat(np.where(std > 0, threshold_std * std, np.inf), kept)
-            if not passes_left or not far.any():
-                break
-            dropped = np.add.reduceat(far, starts)
-            values, kept, passes = values[~far], kept - dropped, passes + (dropped > 0)
-        columns = [batch[0], points, kept, passes, mean, pa.array(std, mask=kept == 1)]
-        return pa.record_batch(columns, names=list(_BASELINE))
-
-    return (
-        rows.groupBy(SERVICE)
-        .agg(F.count("*").alias("data_points"), F.collect_list("latency").alias("latencies"))
-        .mapInArrow(lambda batches: map(clip, batches), ddl(_BASELINE))
-    )
-
-
-def _clip_by_aggregates(rows: DataFrame, threshold_std: float, max_passes: int) -> DataFrame:
-    """What is kept is always one interval, so only its two ends travel from pass to pass."""
     description = (
         F.count("*").alias("kept_points"),
         F.avg("latency").alias("baseline_mean"),
         deviation("latency").alias("baseline_std"),
-        F.min("latency").alias("low"),
-        F.max("latency").alias("high"),
+        F.min("latency").alias("least"),
+        F.max("latency").alias("greatest"),
     )
-    mean, reach = F.col("baseline_mean"), threshold_std * F.nullif("baseline_std", F.lit(0.0))
-    state = (
-        rows.groupBy(SERVICE)
-        .agg(*description)
-        .withColumns({"data_points": F.col("kept_points"), "rounds": F.lit(0)})
+    reach = threshold_std * _TOLERANCE * F.nullif("baseline_std", F.lit(0.0))
+    low = F.greatest("least", F.col("baseline_mean") - reach)
+    high = F.least("greatest", F.col("baseline_mean") + reach)
+    has_outlier = (F.col("least") < low) | (high < F.col("greatest"))
+    with cached(rows):
+        state = rows.groupBy(SERVICE).agg(F.count("*").alias("data_points"), *description)
+        state, settled = checkpointed(state.withColumn("rounds", F.lit(0))), []
+        while len(settled) < max_passes and not state.where(has_outlier).isEmpty():
+            settled.append(state.where(~has_outlier))
+            intervals = state.where(has_outlier).select(
+                SERVICE, "data_points", low.alias("low"), high.alias("high")
+            )
+            kept = join_summary(rows, intervals, [SERVICE]).where("latency BETWEEN low AND high")
+            state = kept.groupBy(SERVICE, "data_points").agg(*description)
+            state = checkpointed(state.withColumn("rounds", F.lit(len(settled))))
+    return reduce(DataFrame.union, settled, state).select(
+        SERVICE, "data_points", "kept_points", "rounds", "baseline_mean", "baseline_std"
     )
-    for number in range(1, max_passes + 1):
-        intervals = state.select(
-            SERVICE,
-            "data_points",
-            "rounds",
-            F.col("kept_points").alias("points_before"),
-            F.greatest("low", mean - reach).alias("low"),
-            F.least("high", mean + reach).alias("high"),
-        )
-        dropped_any = F.col("kept_points") < F.col("points_before")
-        state = checkpointed(
-            join_summary(rows, intervals, [SERVICE])
-            .where("latency BETWEEN low AND high")
-            .groupBy(SERVICE, "data_points", "rounds", "points_before")
-            .agg(*description)
-            .withColumn("rounds", F.col("rounds") + dropped_any.cast("int"))
-        )
-        if state.where(F.col("rounds") == number).isEmpty():
-            break
-    return state
