@@ -12,7 +12,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from emberline.jobs import export, flow, load, publish, refresh, rollup
+from emberline.jobs import backfill, export, flow, load, publish, refresh, rollup
 from emberline.operators import fleet
 from emberline.operators.selection import TARGET_MODES
 from emberline.plans import QUERIES, run_query
@@ -82,7 +82,7 @@ def _sql(args):
 def _publish(args):
     """Publish saved API responses to a topic, one message per record."""
     responses = documents.read_responses(build_session(), args.source)
-    return publish.publish_responses(responses, _topic(args))
+    return publish.publish_responses(responses, _topic(args), args.data and _folder(args))
 
 
 def _create_table(args):
@@ -91,13 +91,13 @@ def _create_table(args):
 
 
 def _load(args):
-    """Append all messages of a topic to the hourly table."""
-    return load.append_messages(_backlog(args), _folder(args), args.label)
+    """Append the new messages of a topic to the hourly table."""
+    return flow.load_new_messages(_topic(args), _folder(args))
 
 
 def _upsert(args):
-    """Merge all messages of a topic into the hourly table, replacing restated hours."""
-    return load.upsert_messages(_backlog(args), _folder(args))
+    """Merge the new messages of a topic into the hourly table, replacing restated hours."""
+    return flow.upsert_new_messages(_topic(args), _folder(args))
 
 
 def _compact(args):
@@ -105,6 +105,17 @@ def _compact(args):
     return load.compact_metrics(_folder(args))
 
 
+def _fold(args):
+    """Merge the small files that a stream left in the hourly table, keeping every row."""
+    print(json.dumps({"days_folded": load.fold_metrics(_folder(args))}))
+
+
+def _backfill(args):
+    """Join saved pages of the daily API and the hourly table into daily_history."""
+    pages = documents.read_daily_pages(build_session(), args.source)
+    return backfill.backfill_daily_history(pages, _folder(args), args.time_window_days)
+
+
 def _rollup(args):
     """Bring the daily table up to date with the hourly one."""
     return rollup.roll_up_days(_folder(args), args.days)
@@ -169,10 +180,6 @@ def _topic(args) -> Topic:
     return open_topic(build_session(), args.topic, dict(args.topic_option))
 
 
-def _backlog(args) -> DataFrame:
-    return documents.spread_over_cores(_topic(args).read())
-
-
 def _parser() -> argparse.ArgumentParser:
     data, source, topic, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     data.add_argument("--data", required=True, help="the data folder")
@@ -205,13 +212,17 @@ def _parser() -> argparse.ArgumentParser:
     for name, settings in REPORT_OPTIONS.items():
         report.add_argument(f"--{name.replace('_', '-')}", **settings)
     command("sql", _sql, data, output).add_argument("statement")
-    command("publish", _publish, source, topic)
-    command("create-table", _create_table, data)
-    command("load", _load, topic, data).add_argument(
-        "--label", help="a name for this load, which makes running it again harmless"
+    command("publish", _publish, source, topic).add_argument(
+        "--data", help="the data folder for records too large to send (default: scratch space)"
     )
+    command("create-table", _create_table, data)
+    command("load", _load, topic, data)
     command("upsert", _upsert, topic, data)
     command("compact", _compact, data)
+    command("fold", _fold, data)
+    command("backfill", _backfill, source, data).add_argument(
+        "--time-window-days", type=int, default=30, help="the length of the trailing window"
+    )
     command("rollup", _rollup, data).add_argument(
         "--days", nargs="+", type=date.fromisoformat, help="default: the dates that changed"
     )

@@ -1,49 +1,68 @@
-"""The whole way from saved API responses to the hourly table in one call."""
+"""Working off a topic from where the last run stopped, and the whole way from saved responses."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from emberline.jobs.load import create_metrics_table
+from emberline.jobs.load import UpsertReport, create_metrics_table
 from emberline.jobs.publish import PublishReport, publish_responses
 from emberline.sources import layouts
 from emberline.sources.folder import DataFolder
 from emberline.sources.topics import Topic
-from emberline.streaming.ingest import start_ingest
+from emberline.streaming.ingest import start_ingest, start_upserts
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class FlowReport:
-    """What was published and loaded, and what the hourly table holds afterwards."""
+class LoadReport:
+    """What a load found in the topic, and what the hourly table holds afterwards."""
 
-    published: PublishReport
+    messages_read: int
     malformed_messages: int
     rows_loaded: int
-    table_rows: int
+    rows_after: int
     services: int
     min_time: datetime | None
     max_time: datetime | None
 
 
-def publish_and_load(responses: DataFrame, topic: Topic, folder: DataFolder) -> FlowReport:
-    """Publish responses, load whatever the topic holds that is new, and verify the table."""
-    published = publish_responses(responses, topic)
+@dataclass(frozen=True)
+class FlowReport:
+    """What was published and what was loaded."""
+
+    published: PublishReport
+    loaded: LoadReport
+
+
+def load_new_messages(topic: Topic, folder: DataFolder) -> LoadReport:
+    """Append what neither an earlier load nor the ingest stream has read, and verify the table."""
     rows_before, loads = create_metrics_table(folder), []
     start_ingest(topic.read_stream(), folder, on_load=loads.append).awaitTermination()
     contents = folder.read(layouts.METRICS).selectExpr(
         "count(*)", "count(DISTINCT transaction_name)", "min(timestamp)", "max(timestamp)"
     )
-    report = FlowReport(
-        published,
+    report = LoadReport(
+        sum(counts.messages_read for counts in loads),
         sum(counts.malformed_messages for counts in loads),
         sum(counts.series_items for counts in loads),
         *contents.first(),
     )
-    if report.table_rows != rows_before + report.rows_loaded:
+    if report.rows_after != rows_before + report.rows_loaded:
         raise RuntimeError(f"The table held {rows_before} rows, which does not match {report}")
     log.info("%s", report)
     return report
+
+
+def upsert_new_messages(topic: Topic, folder: DataFolder) -> UpsertReport:
+    """Merge the messages that no earlier upsert has read. Without any, nothing is written."""
+    merges = [UpsertReport(0, 0, 0, 0)]
+    start_upserts(topic.read_stream(), folder, on_merge=merges.append).awaitTermination()
+    return UpsertReport(*map(sum, zip(*map(astuple, merges), strict=True)))
+
+
+def publish_and_load(responses: DataFrame, topic: Topic, folder: DataFolder) -> FlowReport:
+    """Publish responses, then load whatever the topic holds that is new."""
+    return FlowReport(publish_responses(responses, topic, folder), load_new_messages(topic, folder))

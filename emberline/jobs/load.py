@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from emberline.functions.measures import total
@@ -30,7 +30,8 @@ from emberline.sources.tables import WRITE, Table
 
 log = logging.getLogger(__name__)
 
-_MERGED, _COMPACTED = "merge", "compact"
+_MERGED, _COMPACTED, _FOLDED = "merge", "compact", "fold"
+_ACTIONS = ("inserted", "updated", "kept")
 _MESSAGE_IDENTITY = ("message_id", "published_at")
 
 
@@ -59,7 +60,7 @@ class AppendReport:
 
 @dataclass(frozen=True)
 class UpsertReport:
-    """How the rows of the merged table came about, and how many messages were malformed."""
+    """How the rows of the rewritten days came about, and how many messages were malformed."""
 
     inserted: int
     updated: int
@@ -148,7 +149,7 @@ def upsert_messages(
 ) -> UpsertReport:
     """Insert new hours and let restated ones replace the stored ones, leaving no repeats.
 
-    Only months that get an item, or were appended to since their last merge, are rewritten. Rows
+    Only days that get an item, or were appended to since their last merge, are rewritten. Rows
     without a readable time move to quarantine. The table changes in one step at the very end, so a
     run that stops early can simply be repeated.
     """
@@ -161,16 +162,17 @@ def upsert_messages(
             _set_aside(rejects, folder.table(layouts.REJECTED_MESSAGES), _MESSAGE_IDENTITY)
         incoming = with_load_time(flatten_series(decoded), load_time)
         if table.exists():
-            months = _months_to_merge(table, incoming)
-            stored = table.read(months, with_write=True)
+            days = table.layout.partitions_of(incoming.where(is_dated()))
+            days |= _days_written_since(table, _MERGED)
+            stored = table.read(days, with_write=True)
         else:
-            months, stored = (), folder.read(layouts.METRICS).withColumn(WRITE, F.lit("import"))
+            days, stored = (), folder.read(layouts.METRICS).withColumn(WRITE, F.lit("import"))
         _set_aside(_undated(stored, incoming), folder.table(layouts.UNDATED_METRICS), ["origin"])
-        table.replace_partitions(versions.merge_hours(stored, incoming), months, _MERGED)
-    actions = dict(last_merge(folder).groupBy("merge_action").count().collect())
-    report = UpsertReport(
-        *(actions.get(action, 0) for action in ("inserted", "updated", "kept")), malformed
-    )
+        actions = Observation()
+        counts = (F.count_if(F.col("merge_action") == name).alias(name) for name in _ACTIONS)
+        merged = versions.merge_hours(stored, incoming).observe(actions, *counts)
+        table.replace_partitions(merged, days, _MERGED)
+    report = UpsertReport(**actions.get, malformed_messages=malformed)
     log.info("%s", report)
     return report
 
@@ -194,19 +196,31 @@ def last_merge(folder: DataFolder) -> DataFrame:
 def compact_metrics(folder: DataFolder) -> CompactionReport:
     """Rewrite the hourly table with one row per application, service and hour.
 
-    Months that were not appended to since their last compaction or merge are left as they are.
+    Days that were not appended to since their last compaction or merge are left as they are.
     """
     before = folder.read(layouts.METRICS)
     table = folder.table(layouts.CLUSTERED_METRICS).pinned()
     if not table.exists():
         table.replace(versions.without_repeats(before), _COMPACTED)
-    elif months := _months_written_since(table, _COMPACTED, _MERGED):
-        table.replace_partitions(versions.without_repeats(table.read(months)), months, _COMPACTED)
+    elif days := _days_written_since(table, _COMPACTED, _MERGED):
+        table.replace_partitions(versions.without_repeats(table.read(days)), days, _COMPACTED)
     report = CompactionReport(before.count(), folder.read(layouts.METRICS).count())
     log.info("%s", report)
     return report
 
 
+def fold_metrics(folder: DataFolder) -> int:
+    """Rewrite the days that lie in several writes, keeping every row; returns how many there were.
+
+    A stream leaves small files for each micro-batch, which slow down the reports until folded.
+    """
+    table = folder.table(layouts.METRICS).pinned()
+    days = [day for day, writes in table.live_writes().items() if len(writes) > 1]
+    if days:
+        table.replace_partitions(table.read(days), days, _FOLDED)
+    return len(days)
+
+
 def _set_aside(rows: DataFrame, quarantine: Table, identity: Sequence[str]) -> None:
     """Append the rows whose identity the quarantine doesn't know from an earlier run."""
     if quarantine.exists():
@@ -225,13 +239,6 @@ def _undated(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def _months_to_merge(table: Table, incoming: DataFrame) -> set[str]:
-    month = layouts.METRICS.partitioning.expression
-    arriving = incoming.where(is_dated()).selectExpr(f"string({month})").distinct().collect()
-    return {row[0] for row in arriving} | _months_written_since(table, _MERGED)
-
-
-def _months_written_since(table: Table, *labels: str) -> set[str]:
-    """The months whose newest write has none of these labels."""
-    live = table.live_writes()
-    return {month for month in live if live[month][0].label not in labels}
+def _days_written_since(table: Table, *labels: str) -> set[str]:
+    """The partitions whose newest write has none of these labels."""
+    return {day for day, writes in table.live_writes().items() if writes[0].label not in labels}

@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 from emberline.functions.measures import total
 from emberline.operators.responses import UNREADABLE, keyed_messages, open_envelopes
 from emberline.session import default_settings
+from emberline.sources import layouts, scratch
+from emberline.sources.folder import DataFolder
 from emberline.sources.topics import Topic
 
 log = logging.getLogger(__name__)
 
+TOO_LARGE = "too_large"
+
 
 @dataclass(frozen=True)
 class PublishReport:
@@ -22,22 +26,38 @@ class PublishReport:
     unreadable_responses: int
     records_found: int
     messages_sent: int
+    records_set_aside: int = 0
 
 
-def publish_responses(responses: DataFrame, topic: Topic) -> PublishReport:
+def publish_responses(
+    responses: DataFrame, topic: Topic, folder: DataFolder | None = None
+) -> PublishReport:
     """Send one message per record; unreadable responses are skipped and counted.
 
-    The counts are observed during the write, so the responses are read only once.
+    A record too large for the topic holds back no other. It is appended whole to `unsent_records`
+    in `folder`, or without one in scratch space. The counts are observed during the write, so the
+    responses are read a second time only if there is such a record.
     """
-    found, sent = Observation(), Observation()
-    opened = open_envelopes(responses).observe(
+    spark, found, sendable = responses.sparkSession, Observation(), Observation()
+    opened = open_envelopes(responses)
+    counted = opened.observe(
         found,
         F.count("*").alias("responses_read"),
         F.count_if(F.col("envelope") == UNREADABLE).alias("unreadable_responses"),
         total(F.array_size("records")).alias("records_found"),
     )
-    with default_settings(responses.sparkSession):
-        topic.publish(keyed_messages(opened).observe(sent, F.count("*").alias("messages_sent")))
-    report = PublishReport(**found.get, **sent.get)
+    messages = keyed_messages(counted).observe(
+        sendable,
+        F.count_if(topic.accepts()).alias("messages_sent"),
+        F.count_if(~topic.accepts()).alias("records_set_aside"),
+    )
+    with default_settings(spark):
+        topic.publish(messages.where(topic.accepts()))
+    report = PublishReport(**found.get, **sendable.get)
+    if report.records_set_aside:
+        folder = folder or DataFolder(spark, scratch.new_folder(spark, "publish"))
+        unsent = keyed_messages(opened).where(~topic.accepts())
+        folder.table(layouts.UNSENT_RECORDS).append(unsent.withColumn("reason", F.lit(TOO_LARGE)))
+        log.warning("%d records were set aside in %s", report.records_set_aside, folder.path)
     log.info("%s", report)
     return report

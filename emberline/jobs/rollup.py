@@ -4,15 +4,18 @@ import logging
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, datetime, time
+from hashlib import sha256
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from emberline.functions.times import is_dated, utc_date
+from emberline.functions.times import utc_date
 from emberline.operators.selection import between
 from emberline.operators.traffic import daily_metrics
+from emberline.schema import ddl
 from emberline.sources import layouts
 from emberline.sources.folder import DataFolder
+from emberline.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -27,31 +30,41 @@ class RollupReport:
 def roll_up_days(folder: DataFolder, days: Collection[date] | None = None) -> RollupReport:
     """Write the given dates of the daily table anew and keep the others.
 
-    By default those are the dates whose hourly rows changed since they were last rolled up, which
-    on the first run is all of them.
+    By default those are the dates of the hourly table that were written to since they were last
+    rolled up, which its folders tell without reading a row. A plain hourly table has no such
+    record, so it is rolled up whole.
     """
-    metrics, table = folder.read(layouts.METRICS), folder.table(layouts.DAILY_METRICS)
-    if days is None and not table.exists():
-        table.replace(daily_metrics(metrics))
-        days = [date.fromisoformat(day) for day in table.live_writes()]
+    hourly, daily = folder.table(layouts.METRICS).pinned(), folder.table(layouts.DAILY_METRICS)
+    metrics = hourly.read() if hourly.exists() else folder.read(layouts.METRICS)
+    record = folder.table(layouts.ROLLUP_SOURCES)
+    current, consumed = _writes_by_date(hourly), dict(record.read().collect())
+    if days is None and not (consumed and daily.exists()):
+        daily.replace(daily_metrics(metrics))
+        days, consumed = [date.fromisoformat(day) for day in daily.live_writes()], current
     else:
-        days = _stale_days(metrics, table.read()) if days is None else days
+        if days is None:
+            emptied = set(map(date.fromisoformat, daily.live_writes())) - set(current)
+            days = emptied | {day for day in current if current[day] != consumed.get(day)}
+        if hourly.exists():
+            metrics = hourly.read([f"{day:%Y%m}/{day.day}" for day in days])
         if days:
-            table.replace_partitions(daily_metrics(_on_days(metrics, days)), days)
-    report = RollupReport(sorted(days))
+            daily.replace_partitions(daily_metrics(_on_days(metrics, days)), days)
+        consumed |= {day: current.get(day) for day in days}
+    # Written last: after a stop in between, the same dates are simply rolled up again.
+    if days and hourly.exists():
+        rows = pa.table({"metric_date": list(consumed), "writes": list(consumed.values())})
+        record.replace(folder.spark.createDataFrame(rows, ddl(record.layout.columns)).dropna())
     log.info("Rolled up %d days", len(days))
-    return report
-
-
-def _stale_days(metrics: DataFrame, daily: DataFrame) -> list[date]:
-    """The dates on which the two tables disagree about the row count or the latest load."""
-    hourly = metrics.where(is_dated()).groupBy(utc_date().alias("metric_date"))
-    signatures = hourly.agg(F.count("*"), F.max("ingestion_time")).union(
-        daily.groupBy("metric_date").agg(F.sum("hourly_rows"), F.max("last_ingestion_time"))
-    )
-    signatures = signatures.toDF("metric_date", "hourly_rows", "last_load")
-    unmatched = signatures.groupBy(*signatures.columns).count().where("count = 1")
-    return [row.metric_date for row in unmatched.select("metric_date").distinct().collect()]
+    return RollupReport(sorted(days))
+
+
+def _writes_by_date(hourly: Table) -> dict[date, str]:
+    return {
+        datetime.strptime(day, "%Y%m/%d").date(): sha256(
+            " ".join(write.name for write in writes).encode()
+        ).hexdigest()
+        for day, writes in hourly.live_writes().items()
+    }
 
 
 def _on_days(metrics: DataFrame, days: Collection[date]) -> DataFrame:

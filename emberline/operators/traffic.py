@@ -26,8 +26,8 @@ def volume_series(
         .select(
             service(),
             "timestamp",
-            F.col("total_count").cast("long").alias("total_requests"),
-            F.col("error_count").cast("long").alias("errors"),
+            F.col("total_count").try_cast("long").alias("total_requests"),
+            F.col("error_count").try_cast("long").alias("errors"),
             "error_rate",
             F.col("avg_response_time").alias("response_time"),
         )
@@ -74,7 +74,6 @@ def daily_metrics(metrics: DataFrame) -> DataFrame:
         F.avg("percentile_95").alias("avg_p95"),
         F.avg("percentile_99").alias("avg_p99"),
         or_zero(mean_burn()).alias("burn_rate"),
-        F.max("ingestion_time").alias("last_ingestion_time"),
     )
 
 

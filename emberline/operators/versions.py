@@ -16,6 +16,7 @@ from emberline.schema import HOUR_KEY, METRICS
 # Among stored rows for the same hour, the one that is greatest in these columns is the current one.
 STORED_PRECEDENCE = ("ingestion_time", "total_count", "error_count", "avg_response_time")
 
+_ROWS_PER_FILE = 500_000
 _CLUSTERED_HOUR = ("cluster", *HOUR_KEY)
 
 
@@ -32,7 +33,7 @@ def latest_per_key(rows: DataFrame, keys: Iterable[str], precedence: Iterable[st
 def without_repeats(metrics: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """One row per application, service and hour. Rows at epoch 0 have no hour and all stay.
 
-    Each series' month ends up in one partition, ready to be written without another shuffle.
+    The result is clustered by day, ready to be written without another shuffle.
     """
     dated = _clustered(metrics.where(is_dated()), HOUR_KEY, STORED_PRECEDENCE, max_group_rows)
     hours = latest_per_key(dated, _CLUSTERED_HOUR, STORED_PRECEDENCE)
@@ -104,16 +105,17 @@ def _best_first(keys: Iterable[str], precedence: Iterable[str]) -> WindowSpec:
 def _clustered(
     rows: DataFrame, keys: Sequence[str], precedence: Sequence[str], max_group_rows: int
 ) -> DataFrame:
-    """Shuffle rows by `cluster`, which is one month of one series.
+    """Shuffle rows by `cluster`, which is some series' rows of one day and makes one file.
 
     These rows are wide, so the same shuffle serves both to compare versions and to lay out the
-    files. A month too crowded for one task is first cut to its best row per key, and then spread
-    by time.
+    files. A series with a day too crowded for one task is first cut to its best row per key, and
+    then spread by time.
     """
-    month = F.trunc(utc_date(), "month")
-    keyed = rows.withColumn("cluster", F.xxhash64("application_id", "transaction_name", month))
+    fullest_day = rows.groupBy(utc_date()).count().agg(F.max("count")).first()[0] or 0
+    keyed = rows.withColumn("cluster", F.xxhash64("application_id", "transaction_name", utc_date()))
     ordinary, crowded = split_crowded(keyed, "cluster", max_group_rows)
     if crowded is not None:
         best = latest_per_key(crowded, keys, precedence)
         ordinary = ordinary.unionByName(best.withColumn("cluster", F.xxhash64(*HOUR_KEY)))
-    return ordinary.repartition("cluster")
+    file = F.pmod("cluster", F.lit(fullest_day // _ROWS_PER_FILE + 1))
+    return ordinary.withColumn("cluster", F.xxhash64(utc_date(), file)).repartition("cluster")

@@ -7,7 +7,7 @@ returns what it reads back from there. The data folder itself stays as it is.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.jobs import export, flow, load, publish, refresh, rollup
+from emberline.jobs import backfill, export, flow, load, publish, refresh, rollup
 from emberline.operators import fleet, responses, versions
 from emberline.plans.catalog import query, run_query
 from emberline.schema import HOUR_KEY
@@ -50,6 +50,26 @@ def publish_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
+def publish_outcomes(
+    spark: SparkSession, data_dir: str, max_payload_bytes: int = 16_384
+) -> DataFrame:
+    """Trial run: publish to a topic with a size limit; which records were sent or set aside."""
+    work = DataFolder(spark, data_dir).working_copy("publish")
+    topic = FolderTopic(spark, f"{work.path}/topic", max_payload_bytes=max_payload_bytes)
+    publish.publish_responses(work.read_feed(layouts.RESPONSES), topic, work)
+    unsent = work.table(layouts.UNSENT_RECORDS).read()
+    records = topic.read().unionByName(unsent, allowMissingColumns=True)
+    return responses.describe_messages(records).selectExpr(
+        "response_id",
+        "record_index",
+        "transaction_name",
+        "coalesce(reason, 'sent') AS status",
+        "bigint(octet_length(payload)) AS payload_bytes",
+        "payload",
+    )
+
+
 @query
 def create_metrics_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trial run: create the partitioned hourly table from the folder's rows; its size by month."""
@@ -135,7 +155,15 @@ def daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trial run: roll the hourly table up into one row per service and date."""
     work = DataFolder(spark, data_dir).working_copy("rollup")
     rollup.roll_up_days(work)
-    return work.read(layouts.DAILY_METRICS).drop("last_ingestion_time")
+    return work.read(layouts.DAILY_METRICS)
+
+
+@query
+def backfill_daily_history(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Trial run: one daily history from the daily feed and the hourly table, with availability."""
+    work = DataFolder(spark, data_dir).working_copy("backfill")
+    backfill.backfill_daily_history(work.read_feed(layouts.DAILY_PAGES), work, **options)
+    return work.read(layouts.DAILY_HISTORY)
 
 
 @query

@@ -1,6 +1,7 @@
 """The few folder operations the jobs need, on whatever file system a path names."""
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -11,9 +12,15 @@ def escape_glob(path: str) -> str:
 
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The names in a folder that match a glob pattern; none if the folder is missing."""
+    """The paths below a folder that match a glob pattern; none if the folder is missing."""
     system, path = _locate(spark, f"{escape_glob(folder)}/{pattern}")
-    return [status.getPath().getName() for status in system.globStatus(path) or ()]
+    if not (found := system.globStatus(path)):
+        return []
+    # One string crosses from the JVM far faster than an object for each match.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    depth = pattern.count("/") + 1
+    return ["/".join(match.split("/")[-depth:]) for match in joined.split("\0")]
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -22,6 +29,21 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(path)
 
 
+def read_text(spark: SparkSession, file: str) -> str:
+    """The contents of a small file."""
+    system, path = _locate(spark, file)
+    with closing(system.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, file: str, text: str) -> None:
+    """Create a small file, which appears under its name only once it is complete."""
+    system, draft = _locate(spark, f"{file}.draft")
+    with closing(system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    system.rename(draft, _locate(spark, file)[1])
+
+
 def _locate(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -24,14 +24,15 @@ SEARCH_EXPORTS = Layout("search_exports", schema.SEARCH_EXPORTS)
 
 COMPARISON_REQUESTS = Layout("comparison_requests", schema.COMPARISON_REQUESTS)
 
-# Keeping a series' month in one file lets the reports aggregate it before they shuffle, and lets
-# a one-service report skip the other row groups.
+# Sorting by service lets the reports aggregate a series before they shuffle, and lets a one-service
+# report skip the other row groups. A restated hour costs the rewrite of its day, not of its month.
 METRICS = Layout(
     "transaction_metrics",
     schema.METRICS,
     by_month("timestamp"),
-    cluster_by=(schema.MONTH, "application_id", "transaction_name"),
+    cluster_by=(schema.MONTH, "day"),
     sort_by=("transaction_name", "timestamp"),
+    subpartitioning=Partitioning("day", "int", "day(timestamp)"),
 )
 
 # The same table for rows that are clustered already, and with the two columns that a merge adds to
@@ -54,13 +55,32 @@ DAILY_METRICS = Layout(
         "avg_p95": "double",
         "avg_p99": "double",
         "burn_rate": "double",
-        "last_ingestion_time": "timestamp_ntz",
     },
     by_date("metric_date"),
     cluster_by=("metric_date",),
     sort_by=("service_name",),
 )
 
+# For each date of the daily table, a digest of the hourly table's writes that it was made from.
+ROLLUP_SOURCES = Layout("rollup_sources", {"metric_date": "date", "writes": "string"})
+
+DAILY_HISTORY = Layout(
+    "daily_history",
+    {
+        "application_id": "bigint",
+        "service_name": "string",
+        "metric_date": "date",
+        "source": "string",
+        "total_requests": "bigint",
+        "total_errors": "bigint",
+        "days_30d": "bigint",
+        "requests_30d": "bigint",
+        "errors_30d": "bigint",
+        "availability_30d": "double",
+    },
+    sort_by=("service_name", "metric_date"),
+)
+
 _BY_SERVICE_AND_TIME = ("service_name", "record_time")
 
 SERVICE_LOGS = Layout("service_logs", schema.SERVICE_LOGS, sort_by=_BY_SERVICE_AND_TIME)
@@ -91,6 +111,16 @@ REJECTED_MESSAGES = Layout(
 REJECTED_DAILY_RECORDS = Layout(
     "rejected_daily_records", {"page_id": "bigint", "record_index": "int", "reason": "string"}
 )
+UNSENT_RECORDS = Layout(
+    "unsent_records",
+    {
+        "response_id": "bigint",
+        "record_index": "int",
+        "reason": "string",
+        "message_key": "string",
+        "payload": "string",
+    },
+)
 UNDATED_METRICS = Layout(
     "undated_metrics", {**schema.METRICS, "message_id": "bigint", "origin": "string"}
 )
@@ -100,7 +130,10 @@ WRITTEN = (
     METRICS,
     REJECTED_MESSAGES,
     UNDATED_METRICS,
+    UNSENT_RECORDS,
     DAILY_METRICS,
+    ROLLUP_SOURCES,
+    DAILY_HISTORY,
     DAILY_RECORDS,
     REJECTED_DAILY_RECORDS,
     VALID_HITS,

@@ -4,11 +4,14 @@ Overwriting Parquet in place deletes the old files before the new ones are compl
 twice after a crash doubles the rows. So every change is one ordinary Spark write into a new
 folder, which counts once Spark has put `_SUCCESS` in it:
 
-    transaction_metrics/write=00000007.append.load/year_month=202503/part-....parquet
+    transaction_metrics/write=00000007.append.load/year_month=202503/day=10/part-....parquet
 
 Nothing is ever deleted. One job may append to a table while one other rewrites it (see `pinned`).
+Every tenth write notes in `_SEEN` what the earlier ones still hold, so that opening a table takes a
+few listings however long its history is.
 """
 
+import json
 from collections.abc import Collection
 from dataclasses import dataclass
 from itertools import takewhile
@@ -23,7 +26,8 @@ from emberline.sources import filesystem
 
 WRITE = "write"
 
-_SUCCESS = "_SUCCESS"
+_SUCCESS, _SEEN = "_SUCCESS", "_SEEN"
+_NOTE_EVERY = 10
 _APPEND, _REPLACE, _REPLACE_PARTITIONS = "append", "replace", "patch"
 _UNPARTITIONED = ""
 
@@ -41,7 +45,8 @@ class Layout:
     """A table's name and columns, and how its rows are arranged in files.
 
     Rows that agree on `cluster_by` are written together; adaptive execution splits a cluster
-    that is too large for one task. Each file is ordered by `sort_by`.
+    that is too large for one task. Each file is ordered by `sort_by`. A `subpartitioning` cuts each
+    partition into parts, named like `202503/10`, that are replaced on their own.
     """
 
     name: str
@@ -49,6 +54,17 @@ class Layout:
     partitioning: Partitioning | None = None
     cluster_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    subpartitioning: Partitioning | None = None
+
+    @property
+    def levels(self) -> list[Partitioning]:
+        """The levels of folders within a write."""
+        return [level for level in (self.partitioning, self.subpartitioning) if level]
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The names of the partitions that rows fall in."""
+        name = F.concat_ws("/", *(F.expr(level.expression).cast("string") for level in self.levels))
+        return {row[0] for row in rows.select(name).distinct().collect()}
 
     @property
     def stored_columns(self) -> Columns:
@@ -74,16 +90,17 @@ class Write(NamedTuple):
 class Table:
     """A stored table at a path on any file system that Spark can write to."""
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout, up_to: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, layout: Layout):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.layout = layout
-        self.up_to = up_to
+        self._pin: dict[Write, list[str]] | None = None
 
     def pinned(self) -> "Table":
         """The table as it is now. A replacement made through it spares rows appended meanwhile."""
-        newest = next(filter(self._is_complete, self._attempts()), None)
-        return Table(self.spark, self.path, self.layout, newest.sequence if newest else f"{0:08d}")
+        table = Table(self.spark, self.path, self.layout)
+        table._pin = self._completed()
+        return table
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -137,16 +154,7 @@ class Table:
 
     def live_writes(self) -> dict[str, list[Write]]:
         """For each partition value, as text, the writes that make up its rows, newest first."""
-        live: dict[str, list[Write]] = {}
-        seen = (w for w in self._attempts() if self.up_to is None or w.sequence <= self.up_to)
-        for write in filter(self._is_complete, seen):
-            for partition in self._partitions(write):
-                newer = live.setdefault(partition, [])
-                if not newer or newer[-1].mode == _APPEND:
-                    newer.append(write)
-            if write.mode == _REPLACE:
-                break
-        return live
+        return _live(self._completed() if self._pin is None else self._pin)
 
     def superseded_folders(self) -> list[str]:
         """Folders that no new reader opens, oldest first, for a retention policy to dispose of.
@@ -172,13 +180,11 @@ class Table:
         for partition in emptied:
             filesystem.make_folder(self.spark, self._folder(write, str(partition)))
 
-        layout, partition_by = self.layout, []
-        if layout.partitioning:
-            partition_by = [layout.partitioning.column]
-            rows = rows.withColumn(*partition_by, F.expr(layout.partitioning.expression))
-        rows = rows.selectExpr(
-            *(f"CAST(`{name}` AS {kind})" for name, kind in layout.stored_columns.items())
-        )
+        layout = self.layout
+        partition_by = [level.column for level in layout.levels]
+        values = {name: f"CAST(`{name}` AS {kind})" for name, kind in layout.columns.items()}
+        values |= {name: f"CAST({value} AS {kind})" for name, kind, value in layout.levels}
+        rows = rows.selectExpr(*(f"{value} AS `{name}`" for name, value in values.items()))
         if layout.cluster_by:
             rows = rows.hint("rebalance", *layout.cluster_by)
         if layout.sort_by:
@@ -186,13 +192,39 @@ class Table:
         with default_settings(rows.sparkSession):
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             writer.parquet(self._folder(write), mode="append", partitionBy=partition_by)
+        if int(write.sequence.split("-")[-1]) % _NOTE_EVERY == 0:
+            self._note_completed(f"{self._folder(write)}/{_SEEN}")
         return write
 
+    def _completed(self) -> dict[Write, list[str]]:
+        """The completed writes, newest first, with at least their partitions that still count."""
+        completed, seen = {}, {}
+        for write in self._attempts():
+            if write.name in seen:
+                completed[write] = seen[write.name]
+            elif _SUCCESS in (marks := filesystem.find(self.spark, self._folder(write), "_S*")):
+                completed[write] = self._partitions(write)
+                if _SEEN in marks and not seen:
+                    note = filesystem.read_text(self.spark, f"{self._folder(write)}/{_SEEN}")
+                    seen = json.loads(note)
+        return completed
+
+    def _note_completed(self, file: str) -> None:
+        """The note never goes stale: writes don't change, and what was replaced stays so."""
+        completed = self._completed()
+        seen = {write.name: [] for write in completed}
+        for partition, writes in _live(completed).items():
+            for write in writes:
+                seen[write.name].append(partition)
+        filesystem.write_text(self.spark, file, json.dumps(seen))
+
     def _next_sequence(self) -> str:
         """An unused number. Pinned at 7 it reads `7-9`, which sorts before an append numbered 8."""
         used = (int(write.sequence.split("-")[-1]) for write in self._attempts())
         number = f"{max(used, default=0) + 1:08d}"
-        return number if self.up_to is None else f"{self.up_to.split('-')[0]}-{number}"
+        if self._pin is None:
+            return number
+        return f"{next((write.sequence[:8] for write in self._pin), '0' * 8)}-{number}"
 
     def _attempts(self) -> list[Write]:
         """Every write that was begun, newest first."""
@@ -209,13 +241,16 @@ class Table:
     def _partitions(self, write: Write) -> list[str]:
         if self.layout.partitioning is None:
             return [_UNPARTITIONED]
-        pattern = f"{self.layout.partitioning.column}=*"
-        names = filesystem.find(self.spark, self._folder(write), pattern)
-        return [name.partition("=")[2] for name in names]
+        pattern = "/".join(f"{level.column}=*" for level in self.layout.levels)
+        found = filesystem.find(self.spark, self._folder(write), pattern)
+        if not found and filesystem.find(self.spark, self._folder(write), "*=*"):
+            raise RuntimeError(f"{self._folder(write)} is not partitioned as {pattern}")
+        return ["/".join(part.partition("=")[2] for part in path.split("/")) for path in found]
 
     def _folder(self, write: Write, partition: str = _UNPARTITIONED) -> str:
-        folder = f"{self.path}/{WRITE}={write.name}"
-        return f"{folder}/{self.layout.partitioning.column}={partition}" if partition else folder
+        levels = zip(self.layout.levels, filter(None, partition.split("/")), strict=False)
+        below = (f"/{level.column}={value}" for level, value in levels)
+        return f"{self.path}/{WRITE}={write.name}{''.join(below)}"
 
     def _scan(self, live: dict[str, list[Write]], columns: Columns) -> DataFrame:
         folders = (self._folder(write, value) for value in live for write in live[value])
@@ -223,8 +258,21 @@ class Table:
         rows = reader.parquet(*map(filesystem.escape_glob, folders)).selectExpr(*columns)
         if self.layout.partitioning is None:
             return rows
-        return rows.withMetadata(self.layout.partitioning.column, {LAST_PARTITION: max(live)})
+        last = max(live).split("/")[0]
+        return rows.withMetadata(self.layout.partitioning.column, {LAST_PARTITION: last})
 
     def _no_rows(self, columns: Columns) -> DataFrame:
         nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
         return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+
+
+def _live(completed: dict[Write, list[str]]) -> dict[str, list[Write]]:
+    live: dict[str, list[Write]] = {}
+    for write, partitions in completed.items():
+        for partition in partitions:
+            newer = live.setdefault(partition, [])
+            if not newer or newer[-1].mode == _APPEND:
+                newer.append(write)
+        if write.mode == _REPLACE:
+            break
+    return live

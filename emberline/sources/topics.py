@@ -7,7 +7,7 @@ with a `message_id` and `published_at`.
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.times import EPOCH, instant, utc_now
@@ -23,6 +23,9 @@ _TOPIC = replace(layouts.MESSAGES, columns={**MESSAGES, **_ORIGIN})
 
 # A Kafka message's id is its offset followed by this many bits for its partition.
 _PARTITION_BITS = 16
+# Kafka's own limit on a request, and room for the headers and framing that count against it.
+_KAFKA_REQUEST_BYTES = 1024**2
+_KAFKA_FRAMING_BYTES = 256
 
 
 @dataclass(frozen=True)
@@ -32,6 +35,11 @@ class FolderTopic:
     spark: SparkSession
     path: str
     options: Mapping[str, str] = field(default_factory=dict)
+    max_payload_bytes: int = 2**31 - 1
+
+    def accepts(self) -> Column:
+        """Whether a message is small enough for this topic."""
+        return F.octet_length("payload") <= self.max_payload_bytes
 
     def publish(self, messages: DataFrame) -> None:
         """Add messages. Their ids are unique among those published at the same time."""
@@ -71,6 +79,12 @@ class KafkaTopic:
             **self.options,
         }
 
+    def accepts(self) -> Column:
+        """Whether a message fits `kafka.max.request.size`, which Kafka checks uncompressed."""
+        limit = int(self.options.get("kafka.max.request.size", _KAFKA_REQUEST_BYTES))
+        size = F.octet_length("payload") + F.coalesce(F.octet_length("message_key"), F.lit(0))
+        return size <= limit - _KAFKA_FRAMING_BYTES
+
     def consumer_options(self) -> dict[str, str]:
         """Start at the earliest offset and take a bounded number of messages per micro-batch."""
         return {

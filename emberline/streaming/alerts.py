@@ -6,28 +6,42 @@ from pyspark.sql.streaming import StreamingQuery
 
 from emberline.functions import labels, measures
 from emberline.functions.times import is_dated
-from emberline.operators.grouping import SERIES, by_series
+from emberline.operators.grouping import SERIES, service
 from emberline.operators.messages import decode_messages, flatten_series
 from emberline.sources.folder import DataFolder
-from emberline.sources.layouts import by_month
+from emberline.sources.layouts import by_date
+from emberline.sources.scratch import cached
 from emberline.sources.tables import Layout
+from emberline.streaming import runner
 from emberline.streaming.live_tables import LiveTable, last_written
-from emberline.streaming.runner import batch_time
+
+_HOUR = (*SERIES, "timestamp")
+_WORST = {
+    "application_id": "bigint",
+    "service_name": "string",
+    "timestamp": "timestamp_ntz",
+    "peak_burn_rate": "double",
+    "budget_exhausted": "boolean",
+}
+
+
+def _worst(hours: DataFrame) -> DataFrame:
+    figures = ("peak_burn_rate", "budget_exhausted")
+    return hours.groupBy(*_HOUR).agg(*(F.max(name).alias(name) for name in figures))
+
+
+HOUR_PEAKS = LiveTable(
+    Layout("hour_peaks", _WORST, by_date("timestamp"), cluster_by=("metric_date",)), combine=_worst
+)
 
 BURN_ALERTS = LiveTable(
     Layout(
         "burn_alerts",
-        {
-            "application_id": "bigint",
-            "service_name": "string",
-            "timestamp": "timestamp_ntz",
-            "peak_burn_rate": "double",
-            "budget_exhausted": "boolean",
-            "alert_level": "string",
-        },
-        by_month("timestamp"),
+        {**_WORST, "alert_level": "string"},
+        by_date("timestamp"),
+        cluster_by=("metric_date",),
     ),
-    combine=last_written(*SERIES, "timestamp"),
+    combine=last_written(*_HOUR),
 )
 
 
@@ -37,21 +51,27 @@ def start_burn_alerts(
     """Maintain `BURN_ALERTS`: one alert per service hour with a high burn or an exhausted budget.
 
     An alert is written when it is first seen and again only when it worsens. An hour that is sent
-    again unchanged or milder writes nothing and withdraws nothing. To tell these apart, the state
-    remembers in which micro-batch each peak and each exhaustion first arrived.
+    again unchanged or milder writes nothing and withdraws nothing. To tell these apart, the worst
+    figures of every hour are kept in `HOUR_PEAKS`, of which a micro-batch opens only its own dates.
     """
-    items = flatten_series(decode_messages(messages)).where(is_dated())
-    batch, burn = F.col("batch"), measures.or_zero(measures.burn())
-    hours = by_series(items.withColumn("batch", batch_time()), "timestamp").agg(
-        F.max(burn).alias("peak_burn_rate"),
-        F.min(F.struct(-burn, batch))["batch"].alias("peak_since"),
-        F.min(F.when(measures.is_exhausted(), batch)).alias("exhausted_since"),
-        F.max(batch).alias("last_seen"),
-    )
-    peak, exhausted = F.col("peak_burn_rate"), F.col("exhausted_since").isNotNull()
-    alerts = (
-        hours.where((peak > labels.HIGH_BURN) | exhausted)
-        .where("last_seen IN (peak_since, exhausted_since)")
-        .withColumns({"budget_exhausted": exhausted, "alert_level": labels.alert_level(peak)})
-    )
-    return BURN_ALERTS.follow(alerts, folder, trigger_interval)
+
+    def write_batch(batch: DataFrame, label: str) -> None:
+        items = flatten_series(decode_messages(batch)).select(
+            "application_id",
+            service(),
+            "timestamp",
+            measures.or_zero(measures.burn()).alias("peak_burn_rate"),
+            measures.is_exhausted().alias("budget_exhausted"),
+        )
+        with cached(_worst(items.where(is_dated()))) as hours:
+            HOUR_PEAKS.add(folder, hours, label)
+            dates = HOUR_PEAKS.layout.partitions_of(hours)
+        peak = F.col("peak_burn_rate")
+        alerts = (
+            HOUR_PEAKS.read(folder, dates)
+            .where((peak > labels.HIGH_BURN) | F.col("budget_exhausted"))
+            .join(BURN_ALERTS.read(folder, dates), list(_WORST), "anti")
+        )
+        BURN_ALERTS.add(folder, alerts.withColumn("alert_level", labels.alert_level(peak)), label)
+
+    return runner.start(messages, folder, BURN_ALERTS.layout, write_batch, trigger_interval)

@@ -7,18 +7,21 @@ from pyspark.sql.streaming import StreamingQuery
 from emberline.functions.measures import total
 from emberline.functions.times import window_start
 from emberline.operators.errors import CODE, coded
+from emberline.operators.skew import join_summary
 from emberline.sources.folder import DataFolder
-from emberline.sources.layouts import by_month
+from emberline.sources.layouts import by_date, by_month
+from emberline.sources.scratch import cached
 from emberline.sources.tables import Layout
-from emberline.streaming.live_tables import LiveTable
-from emberline.streaming.runner import batch_time
+from emberline.streaming import runner
+from emberline.streaming.live_tables import LiveTable, last_written
 
+_WINDOW = ("window_start", CODE)
+_ENTRY = {"window_start": "timestamp_ntz", CODE: "string", "errors": "bigint", "digest": "binary"}
 
-def _add_up(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("window_start", CODE).agg(
-        total("log_rows").alias("log_rows"), total("total_errors").alias("total_errors")
-    )
-
+SEEN_ENTRIES = LiveTable(
+    Layout("seen_error_entries", _ENTRY, by_date("window_start"), cluster_by=("metric_date",)),
+    combine=lambda entries: entries.select(*_ENTRY).distinct(),
+)
 
 ERROR_WINDOWS = LiveTable(
     Layout(
@@ -31,7 +34,7 @@ ERROR_WINDOWS = LiveTable(
         },
         by_month("window_start"),
     ),
-    combine=_add_up,
+    combine=last_written(*_WINDOW),
 )
 
 
@@ -43,22 +46,27 @@ def start_error_code_windows(
 ) -> StreamingQuery:
     """Maintain `ERROR_WINDOWS`. An entry counts once, however late and often it is delivered.
 
-    Entries are the same only if all their columns are. The state remembers a digest of each
-    instead of its details, which can run to tens of kilobytes. Repeats are removed by an aggregate
-    and not by `dropDuplicates`, which would shuffle every copy of an entry to the same task.
+    Entries are the same only if all their columns are. `SEEN_ENTRIES` holds a digest of each
+    instead of its details, which can run to tens of kilobytes. A micro-batch opens only its own
+    dates there, and counts again the windows that it touched.
     """
-    entries = coded(error_logs)
-    whole_entry = F.to_json(F.array(*(F.col(name).cast("string") for name in entries.columns)))
-    new_entries = (
-        entries.withColumn("batch", batch_time())
-        .groupBy(
-            F.unhex(F.sha2(whole_entry, 256)),
+
+    def write_batch(batch: DataFrame, label: str) -> None:
+        logged = coded(batch)
+        whole_entry = F.to_json(F.array(*(F.col(name).cast("string") for name in logged.columns)))
+        entries = logged.select(
             window_start("record_time", window_minutes).alias("window_start"),
             CODE,
-            F.col("error_count").alias("total_errors"),
+            F.col("error_count").alias("errors"),
+            F.unhex(F.sha2(whole_entry, 256)).alias("digest"),
         )
-        .agg(F.min("batch").alias("first_seen"), F.max("batch").alias("last_seen"))
-        .where("first_seen = last_seen")
-        .withColumn("log_rows", F.lit(1))
-    )
-    return ERROR_WINDOWS.follow(new_entries, folder, trigger_interval, summarise=_add_up)
+        with cached(entries.distinct()) as entries:
+            SEEN_ENTRIES.add(folder, entries, label)
+            dates = SEEN_ENTRIES.layout.partitions_of(entries)
+            stored = folder.table(SEEN_ENTRIES.layout).read(dates)
+            touched = join_summary(stored, entries.select(*_WINDOW).distinct(), _WINDOW)
+        windows = SEEN_ENTRIES.combine(touched).groupBy(*_WINDOW)
+        counts = windows.agg(F.count("*").alias("log_rows"), total("errors").alias("total_errors"))
+        ERROR_WINDOWS.add(folder, counts, label)
+
+    return runner.start(error_logs, folder, ERROR_WINDOWS.layout, write_batch, trigger_interval)

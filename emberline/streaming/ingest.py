@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from emberline.jobs.load import IngestCounts, load_batch
+from emberline.jobs.load import IngestCounts, UpsertReport, load_batch, upsert_messages
 from emberline.sources import layouts
 from emberline.sources.documents import spread_over_cores
 from emberline.sources.folder import DataFolder
@@ -30,3 +30,19 @@ def start_ingest(
             on_load(counts)
 
     return runner.start(messages, folder, layouts.METRICS, write_batch, trigger_interval)
+
+
+def start_upserts(
+    messages: DataFrame,
+    folder: DataFolder,
+    trigger_interval: str | None = None,
+    on_merge: Callable[[UpsertReport], object] | None = None,
+) -> StreamingQuery:
+    """Merge each micro-batch into the hourly table; one that is replayed changes no metric."""
+
+    def write_batch(batch: DataFrame, _: str) -> None:
+        report = upsert_messages(spread_over_cores(batch), folder)
+        if on_merge:
+            on_merge(report)
+
+    return runner.start(messages, folder, layouts.METRICS, write_batch, trigger_interval, "upserts")

@@ -35,7 +35,7 @@ class LiveTable:
 
     def read(self, folder: DataFolder, partitions: Collection | None = None) -> DataFrame:
         """The current row of every key, optionally of some partitions only."""
-        table = folder.table(self.layout)
+        table = folder.table(self.layout).pinned()
         rows = table.read(partitions, with_write=True)
         if any(len(writes) > 1 for writes in table.live_writes().values()):
             rows = self.combine(rows)

@@ -2,8 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from emberline.session import default_settings
@@ -13,23 +12,20 @@ from emberline.sources.tables import Layout
 _QUERY_ID = "sql.streaming.queryId"
 
 
-def batch_time() -> Column:
-    """When the current micro-batch was planned; Spark logs it, so a replay gets the same value."""
-    return F.unix_micros(F.current_timestamp())
-
-
 def start(
     changes: DataFrame,
     folder: DataFolder,
     output: Layout,
     write_batch: Callable[[DataFrame, str], object],
     trigger_interval: str | None,
+    name: str | None = None,
 ) -> StreamingQuery:
     """Call `write_batch(rows, label)` for every micro-batch that has not reached `output` yet.
 
     `write_batch` must write to `output` last, under the label it is given. Progress is recorded in
-    the data folder, so starting again resumes where the stream stopped. Without a
-    `trigger_interval` such as "1 minute" the stream works off what is there and ends.
+    the data folder under the stream's `name`, by default that of its output, so starting again
+    resumes where it stopped. Without a `trigger_interval` such as "1 minute" the stream works off
+    what is there and ends.
     """
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
@@ -46,7 +42,7 @@ def start(
         return (
             changes.writeStream.outputMode("update")
             .foreachBatch(on_batch)
-            .option("checkpointLocation", folder.checkpoint_path(output.name))
+            .option("checkpointLocation", folder.checkpoint_path(name or output.name))
             .trigger(**trigger)
             .start()
         )

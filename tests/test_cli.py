@@ -31,14 +31,18 @@ def saved_response(tmp_path):
 def test_from_saved_responses_to_an_exported_report_step_by_step(run, saved_response, tmp_path):
     assert json.loads(run("publish --source @saved --topic @topic"))["messages_sent"] == 2
     assert json.loads(run("create-table --data @data")) == {"rows": 0}
-    assert json.loads(run("load --topic @topic --data @data --label first"))["rows_after"] == 3
+    assert json.loads(run("load --topic @topic --data @data"))["rows_after"] == 3
+    assert json.loads(run("load --topic @topic --data @data"))["messages_read"] == 0
+    assert json.loads(run("fold --data @data")) == {"days_folded": 0}
     assert "|not_object|17 " in run("table rejected_messages --data @data")
     assert json.loads(run("compact --data @data")) == {"rows_before": 3, "rows_after": 2}
     assert json.loads(run("upsert --topic @topic --data @data"))["updated"] == 2
     assert json.loads(run("rollup --data @data")) == {"days_written": ["2025-03-09", "2025-03-10"]}
-    assert re.findall("write=(.*)", run("superseded transaction_metrics --data @data")) == [
+    superseded = re.sub("[0-9a-f-]{36}", "stream", run("superseded transaction_metrics --data @data"))
+    assert re.findall("write=(.*)", superseded) == [
         "00000001.append.create",
-        "00000002.append.load-first/year_month=202503",
+        "00000002.append.stream-0/year_month=202503/day=9",
+        "00000002.append.stream-0/year_month=202503/day=10",
         "00000002-00000003.patch.compact",
     ]
     assert CART in run(

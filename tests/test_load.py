@@ -7,11 +7,12 @@ import pytest
 
 from emberline import schema
 from emberline.functions.times import EPOCH
-from emberline.jobs import load, rollup
+from emberline.jobs import flow, load, rollup
 from emberline.operators import versions
 from emberline.operators.messages import decode_messages, flatten_series, with_load_time
 from emberline.sources import layouts
 from emberline.sources.tables import Table
+from emberline.sources.topics import FolderTopic
 from tests.builders import NOW, ago, frame, hour, item, message, only_row, record, values
 from tests.comparing import assert_same_rows
 
@@ -50,13 +51,15 @@ def test_append_stamps_new_rows_and_leaves_stored_ones_alone(spark, folder):
     ]
 
 
-def test_files_hold_one_month_ordered_by_service_and_time(spark, folder):
+def test_files_hold_one_day_ordered_by_service_and_time(spark, folder):
     ages = [5, 1, FEBRUARY, 3, FEBRUARY + 2]
     sent = [message(n, record(*map(item, ages), name=name)) for n, name in enumerate("cabdb")]
     load.append_messages(waiting(spark, *sent), folder)
 
-    files = list(Path(folder.path).rglob("year_month=*/*.parquet"))
-    assert {file.parent.name for file in files} == {"year_month=202502", "year_month=202503"}
+    files = list(Path(folder.path).rglob("year_month=*/*/*.parquet"))
+    assert {file.parts[-3:-1] for file in files} == {
+        ("year_month=202502", "day=18"), ("year_month=202503", "day=10")
+    }
     for file in files:
         rows = pq.ParquetFile(file).read().to_pylist()
         keys = [(row["transaction_name"], row["timestamp"]) for row in rows]
@@ -113,16 +116,43 @@ def test_upsert_precedence(spark, folder):
     assert_same_rows(folder.read(layouts.METRICS).drop("ingestion_time").collect(), first)
 
 
-def test_upsert_rewrites_only_months_that_changed(spark, folder):
-    table = store(folder, hour(), hour(FEBRUARY), hour(JANUARY))
+def test_upsert_rewrites_only_days_that_changed(spark, folder):
+    table = store(folder, hour(), hour(24), hour(FEBRUARY), hour(JANUARY))
     load.upsert_messages(waiting(spark, message(1, record(item(JANUARY)))), folder)
     store(folder, hour(FEBRUARY))
-    january = table.live_writes()["202501"]
+    before = table.live_writes()
 
     report = load.upsert_messages(waiting(spark, message(2, record(item(1)))), folder)
 
-    assert report == load.UpsertReport(inserted=1, updated=0, kept=3, malformed_messages=0)
-    assert table.live_writes()["202501"] == january
+    assert report == load.UpsertReport(inserted=1, updated=0, kept=2, malformed_messages=0)
+    untouched = {day for day, writes in table.live_writes().items() if writes == before[day]}
+    assert untouched == {"202501/19", "202503/9"}
+    assert table.read().count() == 5
+
+
+@pytest.mark.parametrize("job", [flow.load_new_messages, flow.upsert_new_messages])
+def test_a_job_resumes_behind_the_messages_that_it_has_read(spark, folder, tmp_path, job):
+    topic, table = FolderTopic(spark, str(tmp_path / "topic")), folder.table(layouts.METRICS)
+    waiting(spark, message(1, record(item(0)))).write.parquet(topic.path)
+    job(topic, folder)
+    after_first = table.live_writes()
+
+    job(topic, folder)
+    assert table.live_writes() == after_first
+
+    waiting(spark, message(2, record(item(24)))).write.mode("append").parquet(topic.path)
+    job(topic, folder)
+    assert table.live_writes()["202503/10"] == after_first["202503/10"]
+    assert sorted(values(table.read(), "timestamp")) == [ago(24), NOW]
+
+
+def test_folding_keeps_every_row_repeats_included(folder):
+    store(folder, hour(), hour(24))
+    table = store(folder, hour(), hour(1))
+    before = table.read().collect()
+    assert (load.fold_metrics(folder), load.fold_metrics(folder)) == (1, 0)
+    assert [*map(len, table.live_writes().values())] == [1, 1]
+    assert_same_rows(table.read().collect(), before)
 
 
 def test_an_upsert_that_stops_early_can_be_repeated(spark, folder, monkeypatch):
@@ -211,11 +241,12 @@ def test_rollup_replaces_exactly_the_days_that_changed(spark, folder):
     assert requests() == {today: 100}
 
 
-def test_rollup_notices_restated_hours_on_several_days(spark, folder):
+def test_rollup_notices_hours_restated_within_the_same_second(spark, folder):
     store(folder, *map(hour, (0, 1, 24, 48, 49)))
+    load.upsert_messages(waiting(spark), folder)
     rollup.roll_up_days(folder)
     restated = waiting(spark, message(1, record(item(0, totalCount=1), item(48, totalCount=2))))
-    load.upsert_messages(restated, folder, load_time=ago(-1))
+    load.upsert_messages(restated, folder, load_time=NOW)
 
     assert rollup.roll_up_days(folder).days_written == [date(2025, 3, 8), date(2025, 3, 10)]
     assert rollup.roll_up_days(folder).days_written == []

@@ -4,11 +4,11 @@ import json
 from datetime import datetime
 
 from emberline import schema
-from emberline.jobs import refresh
+from emberline.jobs import backfill, refresh
 from emberline.operators.daily_records import read_daily_records, slo_approval_backlog
 from emberline.operators.search_hits import read_hits
 from emberline.sources import documents, layouts
-from tests.builders import NOW, ago, as_body, frame, item, only_row, values, write_rows
+from tests.builders import NOW, ago, as_body, frame, hour, item, only_row, values, write_rows
 
 TIME = "2025-03-09T02:30:00"
 
@@ -170,3 +170,15 @@ def test_backlog_goes_by_each_services_newest_record(spark):
     ]
     backlog = slo_approval_backlog(pages(spark, first, later))
     assert only_row(backlog) == (1, "a", "UNDER_REVIEW", ago(0), None, 2)
+
+
+def test_backfill_prefers_hourly_rows_counts_what_it_skips_and_can_be_repeated(spark, folder):
+    folder.table(layouts.METRICS).append(frame(spark, [hour(0, "a", error_count=11)] * 2))
+    saved = pages(spark, [day(0), day(1), day(1, totalCount=10), day(2), day(timestampStr="x")], "[")
+    for _ in range(2):
+        report = backfill.backfill_daily_history(saved, folder, time_window_days=2)
+        assert report == backfill.BackfillReport(3, unreadable_pages=1, unusable_records=1)
+    history = folder.read(layouts.DAILY_HISTORY).orderBy("metric_date")
+    assert values(history, "source", "total_requests", "requests_30d", "availability_30d") == [
+        ("daily", 9, 9, 100), ("daily", 10, 19, 100), ("hourly", 100, 110, 90)
+    ]

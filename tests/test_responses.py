@@ -2,6 +2,7 @@
 
 import json
 from datetime import datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from emberline import schema
 from emberline.jobs.publish import PublishReport, publish_responses
 from emberline.operators import responses
-from emberline.sources import documents, topics
+from emberline.plans import run_query
+from emberline.sources import documents, layouts, topics
 from tests.builders import as_body, frame, item, only_row, record, values
 
 ONE, TWO = record(item()), record(item(1), item(2), name="other")
@@ -57,6 +59,22 @@ def test_payloads_equal_their_records_whatever_their_type(spark):
         assert list(map(json.loads, payloads)) == records
 
 
+def test_numbers_keep_every_digit(spark):
+    numbers = "9007199254740993.0, 0.12345678901234567890123, -1e999, 1e-999, 12345678901234567890"
+    body = f'[{numbers}, {{"n": [{numbers}], "text": "{numbers}\\" 1e5", "time": 1e999}}]'
+    sent = keyed(spark, body).orderBy("record_index").collect()
+    payloads = [json.loads(row.payload, parse_float=Decimal) for row in sent]
+    assert payloads == json.loads(body, parse_float=Decimal)
+    assert sent[-1].message_key == "1e999"
+
+
+def test_quotes_and_spaces_survive_at_every_depth(spark):
+    texts = ["", " ", '" ', ' "" x "', "\\", '\\" ', "[1]", "null"]
+    records = [*texts, {text: texts for text in texts}]
+    body = json.dumps(records).replace('x \\"', "x \\" + "u0022")
+    assert [*map(json.loads, values(keyed(spark, body).orderBy("record_index"), "payload"))] == records
+
+
 def test_the_last_of_two_equal_keys_counts(spark):
     sent = keyed(spark, '{"data": [{"a": 1}, 2], "data": [{"b": 3}]}')
     assert values(sent, "payload") == ['{"b":3}']
@@ -79,17 +97,43 @@ def test_key_is_the_timestamp_or_else_the_time(spark):
 def test_publishing_a_folder_of_documents(spark, tmp_path):
     (tmp_path / "saved" / "march").mkdir(parents=True)
     (tmp_path / "saved" / "a.json").write_text(json.dumps({"data": [ONE, TWO]}, indent=2))
-    (tmp_path / "saved" / "march" / "b.json").write_text(json.dumps(ONE))
+    (tmp_path / "saved" / "march" / "b 100%.json").write_text(json.dumps(ONE))
     (tmp_path / "saved" / "c.json").write_text("<html>Bad gateway</html>")
+    (tmp_path / "saved" / "failed fetch é.json").touch()
     topic = topics.open_topic(spark, str(tmp_path / "topic"))
 
     report = publish_responses(documents.read_responses(spark, tmp_path / "saved"), topic)
 
-    assert report == PublishReport(3, unreadable_responses=1, records_found=3, messages_sent=3)
+    assert report == PublishReport(4, unreadable_responses=2, records_found=3, messages_sent=3)
     assert len(set(values(topic.read(), "message_id"))) == 3
     assert sorted(values(responses.describe_messages(topic.read()), "series_items")) == [1, 1, 2]
 
 
+def test_a_record_too_large_for_kafka_is_set_aside(spark, folder, monkeypatch):
+    sent = []
+    monkeypatch.setattr(topics.KafkaTopic, "publish", lambda _, rows: sent.extend(rows.collect()))
+    large = record(*map(item, range(15_000)))
+    topic = topics.open_topic(spark, "kafka://a.example:9092/hours")
+
+    report = publish_responses(saved(spark, [ONE, large, TWO]), topic, folder)
+
+    assert report == PublishReport(1, 0, records_found=3, messages_sent=2, records_set_aside=1)
+    assert [row.record_index for row in sent] == [0, 2]
+    unsent = only_row(folder.read(layouts.UNSENT_RECORDS))
+    assert (unsent.reason, json.loads(unsent.payload)) == ("too_large", large)
+
+
+def test_every_record_is_either_sent_or_set_aside(spark, data_root):
+    data_dir = str(data_root / "sf0.001")
+    records = values(run_query(spark, data_dir, "keyed_messages"), "response_id", "payload")
+    limit = sorted(len(payload.encode()) for _, payload in records)[len(records) // 2]
+    outcomes = run_query(spark, data_dir, "publish_outcomes", max_payload_bytes=limit).collect()
+    assert sorted((row.response_id, row.payload) for row in outcomes) == sorted(records)
+    assert {(row.status, len(row.payload.encode()) > limit) for row in outcomes} == {
+        ("sent", False), ("too_large", True)
+    }
+
+
 def test_kafka_address_and_options(spark):
     topic = topics.open_topic(
         spark, "kafka://a.example:9092,b.example:9092/hours", {"kafka.acks": "1"}

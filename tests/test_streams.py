@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from emberline.plans.equivalents import equivalent_sql
+from emberline.sources import folder as folder_module
 from emberline.sources.folder import stream_files
 from emberline.sources.tables import Layout, Partitioning, Table
 from emberline.streaming.alerts import BURN_ALERTS
@@ -103,6 +104,43 @@ def test_a_running_stream_picks_up_messages_as_they_arrive(spark, folder):
         running.stop()
 
 
+@pytest.mark.parametrize("name", ["alerts", "error-windows"])
+def test_a_batch_opens_only_its_own_dates_and_keeps_no_other_state(folder, monkeypatch, name):
+    def at(hours_ago: int) -> dict:
+        logged = {"id": "1", "record_time": ago(hours_ago), "error_codes": "500"}
+        return logged | message(1, record(item(hours_ago, errorRate=50)))
+
+    feeder, scan, opened = Feeder(name, folder), Table._scan, set()
+    feeder.run(at(0), at(24), at(48))
+
+    def watched(table, live, columns):
+        opened.update(live if table.layout == feeder.stream.tables[0] else ())
+        return scan(table, live, columns)
+
+    monkeypatch.setattr(Table, "_scan", watched)
+    assert feeder.run(at(24), at(25)).count() == 4
+    assert opened == {"2025-03-09"}
+    assert not list(Path(folder.path).glob("checkpoints/*/state"))
+
+
+def test_an_unrelated_option_keeps_the_bound_on_a_batch(spark, folder, monkeypatch):
+    monkeypatch.setattr(folder_module, "MAX_BYTES_PER_TRIGGER", 1)
+    feeder, sizes = Feeder("ingest", folder), []
+    for number in (1, 2):
+        feeder.deliver(arrow_table([message(number, "{}")], feeder.stream.source.columns))
+    files = stream_files(spark, str(feeder.inbox), feeder.stream.source, latestFirst=True)
+    writer = files.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    running = writer.trigger(availableNow=True).start(checkpointLocation=folder.checkpoint_path("x"))
+    running.awaitTermination()
+    assert sizes == [1, 1]
+
+
+def test_a_count_beyond_64_bits_does_not_stop_the_indicators(folder):
+    huge, usual = record(item(totalCount=1e19), name="huge"), record(item(totalCount=5), name="usual")
+    live = Feeder("sli", folder).run(message(1, huge), message(2, usual))
+    assert dict(values(live, "service_name", "total_requests")) == {"huge": None, "usual": 5}
+
+
 def test_a_missing_table_is_an_error_and_not_an_empty_stream(folder):
     with pytest.raises(ValueError, match="holds no series_messages"):
         folder.read_stream(STREAMS["sli"].source)

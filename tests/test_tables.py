@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from emberline.operators.selection import only_service, window_end
-from emberline.sources import layouts, scratch
+from emberline.sources import filesystem, layouts, scratch
 from emberline.sources.tables import Layout, Partitioning, Table
 from tests.builders import ago, configured, frame, hour, values, write_rows
 
@@ -79,6 +79,38 @@ def test_the_latest_time_is_found_even_if_a_filter_empties_the_last_month(spark,
     assert window_end(only_service(metrics, "retired"), None) == ago(2000)
 
 
+def test_opening_a_table_takes_no_more_calls_after_a_long_history(spark, table, monkeypatch):
+    first = Path(table.path) / f"write={table.append(numbers(spark, 1, 11)).name}"
+    locate, calls = filesystem._locate, []
+    monkeypatch.setattr(filesystem, "_locate", lambda *args: calls.append(args) or locate(*args))
+
+    def calls_to_open_after(appends: int) -> int:
+        for number in range(len(list(first.parent.iterdir())) + 1, appends):
+            shutil.copytree(first, first.with_name(f"write={number:08d}.append.copy"))
+        table.append(numbers(spark, 1, 11))
+        calls.clear()
+        assert [*map(len, table.live_writes().values())] == [appends, appends]
+        return len(calls)
+
+    assert calls_to_open_after(10) == calls_to_open_after(1_000) < 10
+
+
+def test_a_rewrite_counts_even_if_it_ends_after_a_later_write_took_notes(spark, table):
+    for n in range(9):
+        table.append(numbers(spark, n))
+    pinned = table.pinned()
+    table.append(numbers(spark, 9))
+    pinned.replace_partitions(pinned.read().where("n = 0"), [0])
+    assert list(Path(table.path).glob("*/_SEEN"))
+    assert contents(table.read()) == [0, 9]
+
+
+def test_a_table_with_other_partitions_is_not_taken_for_empty(spark, table):
+    table.append(numbers(spark, 1))
+    with pytest.raises(RuntimeError, match="not partitioned as"):
+        Table(spark, table.path, layouts.METRICS).read()
+
+
 def test_a_failed_write_changes_nothing(spark, table):
     table.append(numbers(spark, 1, 11))
     failing = spark.range(20).select(
