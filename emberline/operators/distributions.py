@@ -1,11 +1,12 @@
-"""How a service's error rate and latency are distributed over its whole history."""
+"""How error rates, latencies and load delays are distributed over the whole history."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.measures import deviation, total
+from emberline.functions.times import hour_number, hour_start, is_dated
 from emberline.operators.grouping import SERVICE, service
 from emberline.operators.selection import only_service
 from emberline.operators.skew import MAX_GROUP_ROWS, cumulative_counts, split_crowded
@@ -13,6 +14,7 @@ from emberline.operators.skew import MAX_GROUP_ROWS, cumulative_counts, split_cr
 MEASURES = ("error_rate", "response_time")
 PERCENTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
+_LOAD_MEASURES = ("delay", "first_load")
 _MOMENTS = {"mean": F.avg, "std": deviation, "min": F.min, "max": F.max}
 
 
@@ -37,13 +39,15 @@ def historical_stats(
         ),
         total("total_count").alias("total_requests"),
         F.avg("total_count").alias("avg_requests_per_period"),
-        F.max("total_count").cast("long").alias("peak_requests"),
-        F.min("total_count").cast("long").alias("min_requests"),
+        F.max("total_count").try_cast("long").alias("peak_requests"),
+        F.min("total_count").try_cast("long").alias("min_requests"),
     ]
     stats = _with_percentiles_in_memory(ordinary, moments)
     if crowded is not None:
         large = crowded.groupBy(SERVICE).agg(*moments)
-        stats = stats.unionByName(large.join(_percentiles_by_rank(crowded), SERVICE, "left"))
+        values = crowded.unpivot(SERVICE, list(MEASURES), "measure", "value")
+        ranked = _percentiles_by_rank(values, SERVICE, MEASURES)
+        stats = stats.unionByName(large.join(ranked, SERVICE, "left"))
     return stats.selectExpr(
         SERVICE,
         "data_points",
@@ -77,6 +81,36 @@ def approx_historical_percentiles(
     )
 
 
+def load_delays(metrics: DataFrame) -> DataFrame:
+    """Per application, the seconds from the end of an hour until its rows were loaded.
+
+    The `delay` figures cover every row. The `first_load` ones take each service and hour once, when
+    it first arrived, and so tell how long reports and rollups should wait. Percentiles are exact.
+    """
+    key = "application_id"
+    seconds = (F.col("ingestion_time") - hour_start(hour_number() + 1)).cast("decimal(18, 6)")
+    rows = metrics.where(is_dated()).withColumn("value", seconds.cast("double"))
+    first_loads = rows.groupBy(key, "transaction_name", hour_number()).agg(F.min("value").alias("v"))
+    values = rows.selectExpr(key, "'delay' AS measure", "value").union(
+        first_loads.selectExpr(key, "'first_load'", "v")
+    )
+    delay, first = (F.expr(f"if(measure = '{name}', value, NULL)") for name in _LOAD_MEASURES)
+    moments = values.groupBy(key).agg(
+        F.count(delay).alias("hourly_rows"),
+        *(_MOMENTS[name](delay).alias(f"delay_{name}") for name in ("min", "mean", "max")),
+        F.count(first).alias("service_hours"),
+        F.max(first).alias("first_load_max"),
+    )
+    return moments.join(_percentiles_by_rank(values, key, _LOAD_MEASURES), key).select(
+        key,
+        "hourly_rows",
+        *(f"delay_{name}" for name in ("min", "mean", *PERCENTILES, "max")),
+        "service_hours",
+        "first_load_p95",
+        "first_load_max",
+    )
+
+
 def _measures(metrics: DataFrame, service_name: str | None) -> DataFrame:
     return only_service(metrics, service_name).select(
         service(),
@@ -109,8 +143,11 @@ def _with_percentiles_in_memory(rows: DataFrame, moments: list[Column]) -> DataF
     )
 
 
-def _percentiles_by_rank(rows: DataFrame) -> DataFrame:
-    """For services of any size: the value at an index is the least with more rows up to it."""
+def _percentiles_by_rank(values: DataFrame, key: str, measures: Sequence[str]) -> DataFrame:
+    """Percentiles of `(key, measure, value)` for groups of any size.
+
+    The value at an index is the least one with more rows up to it.
+    """
 
     def percentile(measure: str, fraction: float) -> Column:
         position = F.when(F.col("measure") == measure, fraction * (F.col("key_rows") - 1))
@@ -120,14 +157,15 @@ def _percentiles_by_rank(rows: DataFrame) -> DataFrame:
         )
         return _interpolate(F.max(position), below, above)
 
-    values = rows.unpivot(SERVICE, list(MEASURES), "measure", "value").where("value IS NOT NULL")
-    ranked = cumulative_counts(values, [SERVICE, "measure"], "value")
-    return ranked.groupBy(SERVICE).agg(*_all_percentiles(percentile))
+    ranked = cumulative_counts(values.where("value IS NOT NULL"), [key, "measure"], "value")
+    return ranked.groupBy(key).agg(*_all_percentiles(percentile, measures))
 
 
-def _all_percentiles(percentile: Callable[[str, float], Column]) -> list[Column]:
+def _all_percentiles(
+    percentile: Callable[[str, float], Column], measures: Sequence[str] = MEASURES
+) -> list[Column]:
     return [
         percentile(measure, fraction).alias(f"{measure}_{name}")
-        for measure in MEASURES
+        for measure in measures
         for name, fraction in PERCENTILES.items()
     ]

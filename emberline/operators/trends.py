@@ -1,7 +1,5 @@
 """Linear trends, and the risk score built on them."""
 
-from functools import reduce
-from operator import add
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,24 +20,79 @@ _RISK_INPUTS = ("short_target_slo", "response_slo", "total_count")
 
 
 class RiskRule(NamedTuple):
-    """Points that a service gets when a SQL condition holds, and how to tell the reader why."""
+    """Points that a service gets when a figure is above a limit, or above that share of a target."""
 
+    name: str
     points: int
-    condition: str
-    message: str
+    observed: str
+    limit: float
+    target: str | None
+    wording: str
+
+    @property
+    def threshold(self) -> str:
+        """The SQL for what the figure is compared with."""
+        return f"{self.limit}D * {self.target or 1}"
+
+    @property
+    def fires(self) -> str:
+        return f"{self.observed} > {self.threshold}"
+
+    @property
+    def message(self) -> str:
+        """The SQL for a sentence with the figures; rounding noise does not reach their digits."""
+        figures = (f"round({name}, 9)" for name in (self.observed, self.target) if name)
+        return f"format_string('{self.wording}', {', '.join(figures)})"
 
 
 # Rates, latencies and targets are those of the newest row.
 RISK_RULES = (
-    RiskRule(30, "error_rate_slope > 0.1", "Error rate is trending up"),
-    RiskRule(20, "response_time_slope > 0.001", "Latency is trending up"),
-    RiskRule(25, "error_rate > 0.7 * error_rate_target", "Error rate is above 70% of its target"),
     RiskRule(
-        25, "response_time > 0.7 * response_time_target", "Latency is above 70% of its target"
+        "error_trend", 30, "error_rate_slope", 0.1, None, "Error rate is trending up (slope %.3f)"
+    ),
+    RiskRule(
+        "latency_trend",
+        20,
+        "response_time_slope",
+        0.001,
+        None,
+        "Latency is trending up (slope %.3f)",
+    ),
+    RiskRule(
+        "error_near_target",
+        25,
+        "error_rate",
+        0.7,
+        "error_rate_target",
+        "Error rate %.2f%% is above 70%% of its target %.2f%%",
+    ),
+    RiskRule(
+        "latency_near_target",
+        25,
+        "response_time",
+        0.7,
+        "response_time_target",
+        "Latency %.3fs is above 70%% of its target %.3fs",
+    ),
+    RiskRule(
+        "error_volatility", 15, "error_rate_std", 5, None, "Error rate is volatile (deviation %.2f)"
+    ),
+    RiskRule(
+        "error_violation",
+        40,
+        "error_rate",
+        1,
+        "error_rate_target",
+        "Error rate %.2f%% exceeds its target %.2f%%",
+    ),
+    RiskRule(
+        "latency_violation",
+        40,
+        "response_time",
+        1,
+        "response_time_target",
+        "Latency %.3fs exceeds its target %.3fs",
     ),
-    RiskRule(15, "error_rate_std > 5", "Error rate is volatile"),
-    RiskRule(40, "error_rate > error_rate_target", "Error objective is violated now"),
-    RiskRule(40, "response_time > response_time_target", "Latency objective is violated now"),
 )
 
 
@@ -52,36 +105,53 @@ def trend_slopes(metrics: DataFrame, service_name: str | None = None) -> DataFra
 
 def risk_scores(metrics: DataFrame, service_name: str | None = None) -> DataFrame:
     """Score services by `RISK_RULES`; those with too few rows or no points are left out."""
-    trends = _trends(only_service(metrics, service_name), _RISK_INPUTS).withColumnsRenamed(
-        {
-            "avg_response_time": "response_time",
-            "short_target_slo": "error_rate_target",
-            "response_slo": "response_time_target",
-        }
-    )
-    fired = [(F.expr(rule.condition), rule) for rule in RISK_RULES]
-    score = reduce(add, (F.when(holds, rule.points).otherwise(0) for holds, rule in fired))
-    factors = (F.when(holds, rule.message) for holds, rule in fired)
-    return trends.where((F.col("data_points") >= MIN_POINTS_FOR_RISK) & (score > 0)).select(
+    points = " + ".join(f"if({rule.fires}, {rule.points}, 0)" for rule in RISK_RULES)
+    factors = ", ".join(f"if({rule.fires}, {rule.message}, NULL)" for rule in RISK_RULES)
+    scored = _risk_inputs(metrics, service_name).withColumn("risk_score", F.expr(points))
+    return scored.where("risk_score > 0").select(
         SERVICE,
-        labels.risk_level(score).alias("risk_level"),
-        score.alias("risk_score"),
-        F.array_compact(F.array(*factors)).alias("risk_factors"),
+        labels.risk_level(F.col("risk_score")).alias("risk_level"),
+        "risk_score",
+        F.expr(f"array_compact(array({factors})) AS risk_factors"),
         "error_rate",
         "response_time",
-        F.col("total_count").cast("long").alias("total_requests"),
+        F.col("total_count").try_cast("long").alias("total_requests"),
         "error_rate_target",
         "response_time_target",
         *_TRENDED.values(),
     )
 
 
+def risk_factor_figures(metrics: DataFrame, service_name: str | None = None) -> DataFrame:
+    """One row per service and rule that fired, with the figures that made it fire."""
+    fired = ", ".join(
+        f"""if({rule.fires}, struct(
+            '{rule.name}' AS risk_factor, {rule.points} AS points, {rule.observed} AS observed,
+            {rule.threshold} AS threshold, double({rule.target or "NULL"}) AS target,
+            {rule.message} AS message), NULL)"""
+        for rule in RISK_RULES
+    )
+    figures = f"inline(array_compact(array({fired})))"
+    return _risk_inputs(metrics, service_name).selectExpr(SERVICE, figures)
+
+
 def predicted_issues(metrics: DataFrame) -> DataFrame:
     """The services expected to have issues today: those at high or critical risk, worst first."""
     at_risk = risk_scores(metrics).where(F.col("risk_level").isin("high", "critical"))
     return highest_first(at_risk, "risk_score")
 
 
+def _risk_inputs(metrics: DataFrame, service_name: str | None) -> DataFrame:
+    trends = _trends(only_service(metrics, service_name), _RISK_INPUTS)
+    return trends.where(F.col("data_points") >= MIN_POINTS_FOR_RISK).withColumnsRenamed(
+        {
+            "avg_response_time": "response_time",
+            "short_target_slo": "error_rate_target",
+            "response_slo": "response_time_target",
+        }
+    )
+
+
 def _trends(metrics: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
     """Per service: both slopes, the error rate's deviation and the values of its last row.
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberline.operators import incidents, quality, sketches
+from emberline.operators import distributions, incidents, quality, sketches
 from emberline.plans.catalog import query
 from emberline.sources import layouts
 from emberline.sources.folder import DataFolder, read_metrics
@@ -70,10 +70,18 @@ def load_health_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.load_health_counts(read_metrics(spark, data_dir))
 
 
+@query
+def load_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after its hour each application's rows were loaded."""
+    return distributions.load_delays(read_metrics(spark, data_dir))
+
+
 def _tables(
     spark: SparkSession, data_dir: str, *logs: Layout, read=DataFolder.read
-) -> dict[str, DataFrame]:
-    """The hourly table and those of the log tables that the folder has."""
+) -> quality.Tables:
+    """The hourly table and the log tables, which a folder need not have."""
     folder = DataFolder(spark, data_dir)
-    present = (layouts.METRICS, *filter(folder.holds, logs))
-    return {layout.name: read(folder, layout) for layout in present}
+    return {
+        layout.name: read(folder, layout) if layout not in logs or folder.holds(layout) else None
+        for layout in (layouts.METRICS, *logs)
+    }

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberline.operators import slo, traffic
+from emberline.operators import history, slo, traffic
 from emberline.plans.catalog import query
 from emberline.sources.folder import read_metrics
 
@@ -65,3 +65,9 @@ def budget_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 def budget_exhaustion_forecast(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """In how many days each service will use up this month's error budget."""
     return traffic.budget_exhaustion_forecast(read_metrics(spark, data_dir), **options)
+
+
+@query
+def target_changes(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """When each series' targets changed, which reports that take the greatest target hide."""
+    return history.target_changes(read_metrics(spark, data_dir), **options)

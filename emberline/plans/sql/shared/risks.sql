@@ -1,37 +1,3 @@
-WITH numbered AS (
-    SELECT *, row_number() OVER (
-        PARTITION BY transaction_name
-        ORDER BY timestamp, ingestion_time, error_rate, avg_response_time,
-            short_target_slo, response_slo, total_count
-    ) AS place
-    FROM transaction_metrics
-),
-trends AS (
-    SELECT transaction_name AS service_name,
-        arg_max(n.error_rate, place) AS error_rate,
-        arg_max(avg_response_time, place) AS response_time,
-        trunc(arg_max(total_count, place))::BIGINT AS total_requests,
-        arg_max(short_target_slo, place) AS error_rate_target,
-        arg_max(response_slo, place) AS response_time_target,
-        regr_slope(n.error_rate, place) AS error_rate_slope,
-        regr_slope(avg_response_time, place) AS response_time_slope,
-        stddev_samp(n.error_rate) AS deviation
-    FROM numbered AS n
-    GROUP BY transaction_name
-    HAVING count(*) >= 3
-),
-judged AS (
-    SELECT * EXCLUDE (deviation), list_filter([
-        (error_rate_slope > 0.1, 30, 'Error rate is trending up'),
-        (response_time_slope > 0.001, 20, 'Latency is trending up'),
-        (error_rate > 0.7 * error_rate_target, 25, 'Error rate is above 70% of its target'),
-        (response_time > 0.7 * response_time_target, 25, 'Latency is above 70% of its target'),
-        (deviation > 5, 15, 'Error rate is volatile'),
-        (error_rate > error_rate_target, 40, 'Error objective is violated now'),
-        (response_time > response_time_target, 40, 'Latency objective is violated now')
-    ], lambda rule: rule[1]) AS fired
-    FROM trends
-)
 SELECT service_name,
     CASE
         WHEN risk_score >= 70 THEN 'critical'
@@ -40,7 +6,10 @@ SELECT service_name,
         ELSE 'low'
     END AS risk_level,
     risk_score,
-    [rule[3] FOR rule IN fired] AS risk_factors,
+    [rule[6] FOR rule IN fired] AS risk_factors,
     * EXCLUDE (service_name, risk_score, fired)
-FROM (SELECT *, list_sum([rule[2] FOR rule IN fired])::INTEGER AS risk_score FROM judged)
+FROM (
+    SELECT *, list_sum([rule[2] FOR rule IN fired])::INTEGER AS risk_score
+    FROM ({{fired_risk_rules}})
+)
 WHERE risk_score > 0

@@ -78,6 +78,12 @@ def risk_scores(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     return trends.risk_scores(read_metrics(spark, data_dir), **options)
 
 
+@query
+def risk_factor_figures(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """The figures behind every risk rule that fired for a service."""
+    return trends.risk_factor_figures(read_metrics(spark, data_dir), **options)
+
+
 @query
 def predicted_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """The services at high or critical risk today, worst first."""

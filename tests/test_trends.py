@@ -6,6 +6,7 @@ from pytest import approx
 
 from emberline.functions.times import EPOCH
 from emberline.operators import baselines, distributions, incidents, outliers, trends
+from emberline.operators.history import target_changes
 from tests.builders import ago, by_name, configured, frame, hour, only_row, series, values
 from tests.comparing import assert_same_rows
 
@@ -64,7 +65,7 @@ def test_risk_does_not_depend_on_the_blocks(spark, lopsided):
     in_one_block = trends.risk_scores(frame(spark, lopsided)).collect()
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         in_many = trends.risk_scores(frame(spark, lopsided).repartition(5)).collect()
-    assert any("Error rate is volatile" in row.risk_factors for row in in_one_block)
+    assert any("Error rate is volatile" in " ".join(row.risk_factors) for row in in_one_block)
     assert_same_rows(in_many, in_one_block)
 
 
@@ -90,6 +91,17 @@ def test_risk_rules(spark):
     ]
 
 
+def test_risk_factors_show_their_figures(spark):
+    metrics = frame(spark, series(error_rate=[0, 6, 12], avg_response_time=[0.8] * 3))
+    expected = [
+        ("error_trend", 30, 6.0, 0.1, None, "Error rate is trending up (slope 6.000)"),
+        ("latency_near_target", 25, 0.8, 0.7, 1.0, "Latency 0.800s is above 70% of its target 1.000s"),
+        ("error_volatility", 15, 6.0, 5.0, None, "Error rate is volatile (deviation 6.00)"),
+    ]
+    assert_same_rows(trends.risk_factor_figures(metrics).drop("service_name").collect(), expected)
+    assert only_row(trends.risk_scores(metrics)).risk_factors == [row[-1] for row in expected]
+
+
 def test_percentiles_are_interpolated(spark):
     stats = only_row(distributions.historical_stats(frame(spark, DOUBLING)))
     figures = (
@@ -142,14 +154,10 @@ def clip_directly(latencies: np.ndarray, max_passes: int) -> tuple:
     return len(latencies), len(kept), passes, float(kept.mean()), spread
 
 
-@pytest.mark.parametrize(
-    ("max_group_rows", "max_passes"), [(0, 3), (80, 10), (80, 50), (10_000, 10)]
-)
-def test_clipping_matches_a_direct_loop(spark, lopsided, max_group_rows, max_passes):
+@pytest.mark.parametrize("max_passes", [3, 10, 50])
+def test_clipping_matches_a_direct_loop(spark, lopsided, max_passes):
     idle = [hour(0, "hot", total_count=0, avg_response_time=500), hour(0, "idle", total_count=0)]
-    found = baselines.clipped_baselines(
-        frame(spark, lopsided + idle), max_passes=max_passes, max_group_rows=max_group_rows
-    )
+    found = baselines.clipped_baselines(frame(spark, lopsided + idle), max_passes=max_passes)
     expected = [
         (name, *clip_directly(history(lopsided, name, "avg_response_time"), max_passes))
         for name in {row["transaction_name"] for row in lopsided}
@@ -157,11 +165,35 @@ def test_clipping_matches_a_direct_loop(spark, lopsided, max_group_rows, max_pas
     assert_same_rows(found.collect(), expected)
 
 
-@pytest.mark.parametrize("max_group_rows", [0, 100])
-def test_clipping_removes_dips_as_well_as_peaks(spark, max_group_rows):
+def test_clipping_removes_dips_as_well_as_peaks(spark):
     metrics = frame(spark, series(avg_response_time=[0, *[5] * 20, 10]))
-    found = baselines.clipped_baselines(metrics, max_group_rows=max_group_rows)
-    assert only_row(found)[1:] == (22, 20, 1, 5, 0)
+    assert only_row(baselines.clipped_baselines(metrics))[1:] == (22, 20, 1, 5, 0)
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_values_exactly_on_the_threshold_stay_however_the_sums_are_rounded(spark, partitions):
+    rows = [
+        row
+        for n in range(1, 30)
+        for row in series(f"s{n}", avg_response_time=[n / 10, *[(n + 1) / 10] * 7, (n + 2) / 10])
+    ]
+    found = baselines.clipped_baselines(frame(spark, rows).repartition(partitions))
+    assert values(found, "kept_points") == [9] * 29
+
+
+def test_a_missing_target_is_no_change_and_a_return_is_one(spark):
+    rows = series(short_target_slo=[98, 0, 98, 95, 98]) * 2
+    rows += [hour(1, short_target_slo=99, ingestion_time=ago(1)), hour(timestamp=EPOCH)]
+    changes = target_changes(frame(spark, rows)).orderBy("changed_at")
+    assert values(changes, "previous_time", "changed_at", "old_value", "new_value") == [
+        (ago(2), ago(1), 98, 95), (ago(1), ago(0), 95, 98)
+    ]
+
+
+def test_a_reload_counts_as_a_delay_but_not_as_a_first_load(spark):
+    rows = [hour(2.5, ingestion_time=ago(2)), hour(3, ingestion_time=ago(0)), hour(0)]
+    found = only_row(distributions.load_delays(frame(spark, rows)))
+    assert found[1:] == approx((3, -3600, 1200, 0, 6480, 7056, 7200, 2, -180, 0))
 
 
 def test_episodes_end_at_a_healthy_or_missing_hour(spark):
