@@ -21,9 +21,8 @@ from emberline.llm.frames import all_except, spread_by, whole_text, with_results
 from emberline.llm.tokenizer import SharedTokenizer
 
 BLOCK_BYTES = 40 * 1024**2
-# Only ASCII white space splits here. All finer splitting is left to the tokenizer, whose Unicode
-# tables need not be those of the JVM.
-WHITE_SPACE = r"[\x20\x09-\x0D]+"
+_WHITE_SPACE = r"[\x20\x09-\x0D]+"
+_LATIN_LETTER = r"[A-Za-z\xC0-\xD6\xD8-\xF6\xF8-\xFF]"
 _ROWS_AT_ONCE = 200_000
 _BLOCK_COLUMNS = "block long, doc_ids array<long>, lengths binary, slots binary, words binary"
 
@@ -46,10 +45,11 @@ def encode(
         .select(
             "doc_id",
             (F.octet_length("text") + 16).alias("size"),
-            F.split("text", WHITE_SPACE).alias("words"),
+            F.split("text", _word_boundary(tokenizer)).alias("words"),
         )
     )
-    blocks = spread_by(split.mapInArrow(_packing_task(block_bytes), _BLOCK_COLUMNS), "block")
+    pack = _packing_task(block_bytes, tokenizer.ignores_case)
+    blocks = spread_by(split.mapInArrow(pack, _BLOCK_COLUMNS), "block")
     uses = spread_by(blocks.mapInArrow(_list_words, "word string, slot int, block long"), "word")
     answers = (
         uses.join(word_table(uses, tokenizer).hint("merge"), "word")
@@ -105,20 +105,31 @@ def decode(
     return with_results(tokens.mapInArrow(_join_pieces, columns), "decoded")
 
 
-def _packing_task(block_bytes: int):
+def _word_boundary(tokenizer: SharedTokenizer) -> str:
+    """Where to split texts. The rest is left to the tokenizer, which has its own Unicode tables."""
+    marks = tokenizer.separate_marks
+    return f"{_WHITE_SPACE}|(?=[{marks}])(?<={_LATIN_LETTER})" if marks else _WHITE_SPACE
+
+
+def _packing_task(block_bytes: int, fold_case: bool):
     def pack(batches):
         blocks = arrays.regrouped(batches, lambda batch: batch["size"].to_numpy(), block_bytes)
         for number, block in enumerate(blocks):
-            yield _packed(block, seed=TaskContext.get().partitionId() << 32 | number)
+            yield _packed(block, fold_case, seed=TaskContext.get().partitionId() << 32 | number)
             arrays.release_memory()
 
     return pack
 
 
-def _packed(block: pa.Table, seed: int) -> pa.RecordBatch:
+def _packed(block: pa.Table, fold_case: bool, seed: int) -> pa.RecordBatch:
     """One row: the block's distinct words, and the slot of the word at each position."""
     numbered = pc.list_flatten(block["words"]).dictionary_encode().combine_chunks()
-    distinct = numbered.dictionary.cast(pa.string())
+    spellings = numbered.dictionary.cast(pa.string())
+    if fold_case:
+        is_plain = pc.match_substring_regex(spellings, f"^{_LATIN_LETTER}+$")
+        spellings = pc.if_else(is_plain, pc.utf8_lower(spellings), spellings)
+    folded = spellings.dictionary_encode()
+    distinct, slots = folded.dictionary, folded.indices.take(numbered.indices).to_numpy()
     listed = pc.binary_join(arrays.as_lists(distinct, np.array([0, len(distinct)])), " ")
     words = zstandard.compress(listed[0].as_buffer())
     return pa.record_batch(
@@ -126,7 +137,7 @@ def _packed(block: pa.Table, seed: int) -> pa.RecordBatch:
             "block": [xxhash.xxh3_64_intdigest(words, seed) >> 1],
             "doc_ids": arrays.as_lists(block["doc_id"].combine_chunks(), np.array([0, len(block)])),
             "lengths": [arrays.compress_integers(arrays.list_lengths(block["words"]))],
-            "slots": [arrays.compress_integers(numbered.indices.to_numpy().view(np.uint32))],
+            "slots": [arrays.compress_integers(slots.view(np.uint32))],
             "words": [words],
         }
     )

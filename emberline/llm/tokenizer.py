@@ -1,7 +1,6 @@
 """A word-level BPE tokenizer of the `tokenizers` library, shared with the executors."""
 
 import os
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -15,6 +14,7 @@ from emberline.llm.arrays import as_lists, bounded_slices, byte_lengths, offsets
 DEFAULT_FILE = "word_bpe_49k.json"
 MAX_CACHE_BYTES = 48 * 1024**2
 _CALL_BYTES = 2048
+_MARKS = ".,;:!?#$%&*"
 _PROBE = "Words, once\tsplit\n  apart, don't interact."
 
 
@@ -23,6 +23,8 @@ class SharedTokenizer:
 
     `path` defaults to `word_bpe_49k.json` in the folder `$TOKENIZER_DIR`. The tokenizer must drop
     white space, so that a text's ids are those of its words in order; others are refused.
+    `ignores_case` and `separate_marks`, the punctuation that never joins the letters before it,
+    tell which spellings it treats alike.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None):
@@ -30,12 +32,25 @@ class SharedTokenizer:
         tokenizer = Tokenizer.from_file(str(path))
         tokenizer.no_padding()
         tokenizer.no_truncation()
-        whole, *words = (
-            tokenizer.encode(text, add_special_tokens=False).ids
-            for text in [_PROBE, *_PROBE.split()]
-        )
-        if whole != list(chain(*words)):
+
+        def encodes_alike(text: str, parts: list[str]) -> bool:
+            whole, *each = (tokenizer.encode(t, add_special_tokens=False) for t in [text, *parts])
+            return whole.ids == [one for part in each for one in part.ids]
+
+        if not encodes_alike(_PROBE, _PROBE.split()):
             raise ValueError(f"{path} does not encode a text word by word")
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self.ignores_case = encodes_alike(_PROBE, [_PROBE.upper()]) and not any(
+            map(str.isalpha, added)
+        )
+        # With word ends marked, equal ids prove that the tokenizer itself splits there.
+        self.separate_marks = "".join(
+            mark
+            for mark in _MARKS
+            if getattr(tokenizer.model, "end_of_word_suffix", None)
+            and mark not in "".join(added)
+            and encodes_alike(f"word{mark}s", ["word", f"{mark}s"])
+        )
         self.size = max(tokenizer.get_vocab().values()) + 1
         self._shared = spark.sparkContext.broadcast({"definition": tokenizer.to_str()})
 
