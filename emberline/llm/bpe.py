@@ -24,6 +24,7 @@ BLOCK_BYTES = 40 * 1024**2
 _WHITE_SPACE = r"[\x20\x09-\x0D]+"
 _LATIN_LETTER = r"[A-Za-z\xC0-\xD6\xD8-\xF6\xF8-\xFF]"
 _ROWS_AT_ONCE = 200_000
+_IDS_PER_ROW = 8
 _BLOCK_COLUMNS = "block long, doc_ids array<long>, lengths binary, slots binary, words binary"
 
 
@@ -96,10 +97,18 @@ def decode(
         pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
     )
     row = F.struct("*") if keep_ids else all_except(encoded, "ids")
-    tokens = (
-        encoded.select(row.alias("row"), F.posexplode_outer("ids").alias("position", "id"))
-        .join(F.broadcast(pieces), "id", "left")
-        .select(F.when(F.coalesce("position", F.lit(0)) == 0, F.col("row")).alias("row"), "piece")
+    # Passing a row on costs far more than joining it, so each row takes several ids.
+    last = F.greatest(F.array_size("ids"), F.lit(1))
+    runs = F.transform(
+        F.sequence(F.lit(1), last, F.lit(_IDS_PER_ROW)), lambda at: F.slice("ids", at, _IDS_PER_ROW)
+    )
+    joined = encoded.select(row.alias("row"), F.posexplode(runs).alias("position", "run"))
+    for place in range(_IDS_PER_ROW):
+        joined = joined.withColumn("id", F.get("run", place))
+        joined = joined.join(F.broadcast(pieces.toDF("id", f"piece_{place}")), "id", "left")
+    tokens = joined.select(
+        F.when(F.col("position") == 0, F.col("row")).alias("row"),
+        F.concat_ws(" ", *(f"piece_{place}" for place in range(_IDS_PER_ROW))).alias("pieces"),
     )
     columns = StructType([tokens.schema["row"]]).add("decoded", StringType())
     return with_results(tokens.mapInArrow(_join_pieces, columns), "decoded")
@@ -202,20 +211,20 @@ def _place_ids(block: pa.Table, answers: pa.Table) -> pa.Table:
 
 
 def _join_pieces(batches):
-    """Turn runs of `(row, piece)`, where only a document's first has a `row`, into documents."""
+    """Turn runs of `(row, pieces)`, where only a document's first has a `row`, into documents."""
 
     def documents(tokens: pa.Table) -> pa.RecordBatch:
         rows = tokens["row"].drop_null().combine_chunks()
         bounds = np.append(np.flatnonzero(tokens["row"].is_valid()), len(tokens))
-        pieces = tokens["piece"].combine_chunks().cast(pa.string())
-        if pieces.null_count:
-            bounds = arrays.offsets_of(pieces.is_valid().to_numpy(zero_copy_only=False))[bounds]
-        texts = pc.binary_join(arrays.as_lists(pieces.drop_null(), bounds), " ")
+        pieces = tokens["pieces"].combine_chunks().cast(pa.string())
+        is_filled = arrays.byte_lengths(pieces) > 0
+        filled = arrays.as_lists(pieces.filter(is_filled), arrays.offsets_of(is_filled)[bounds])
+        texts = pc.binary_join(filled, " ")
         return pa.record_batch({"row": rows, "decoded": texts})
 
     waiting, size = [], 0
     for batch in batches:
-        size += len(batch)
+        size += len(batch) * _IDS_PER_ROW
         if size >= _ROWS_AT_ONCE and batch["row"].null_count < len(batch):
             last = np.flatnonzero(batch["row"].is_valid())[-1]
             yield documents(pa.Table.from_batches([*waiting, batch[:last]]))
