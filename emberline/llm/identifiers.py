@@ -52,6 +52,14 @@ def _is_card(value: Column) -> Column:
     return let(_digits(value), passes)
 
 
+def _hides_a_number(value: Column) -> Column:
+    """Whether a phone or card number stands so close to other digits that it was not recognised."""
+    card = r"(?<![0-9])[0-9]{4}([\x20-]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9])"
+    holds_card = F.exists(F.regexp_extract_all(value, F.lit(card), 0), _is_card)
+    digits = F.length(_digits(value))
+    return (value.startswith("+") & (digits > 15)) | ((digits > 16) & holds_card)
+
+
 # Possessive quantifiers and look-behinds change no match here. They keep the matcher from using
 # quadratic time or unbounded stack on a long run of letters or digits.
 DETECTORS = (
@@ -69,6 +77,7 @@ DETECTORS = (
         valid=lambda value: F.length(_digits(value)).between(8, 15),
         spelling=_digits,
     ),
+    Detector("numbers", r"\+?[0-9][\x20().0-9-]*[0-9]", _has_digit, _hides_a_number, _digits),
 )
 
 

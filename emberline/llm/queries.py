@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from emberline.llm import bpe
 from emberline.llm.decontamination import decontaminate
 from emberline.llm.frames import read_table
-from emberline.llm.identifiers import DETECTORS
 from emberline.llm.jaccard_join import jaccard_groups
 from emberline.llm.licenses import scan_licenses
 from emberline.llm.quality import score_quality
@@ -25,6 +24,7 @@ URL_RULES = (
     UrlRule(ALLOW, "org", "/fr/"),
 )
 END_OF_DOCUMENT_ID = 1
+COUNTED_IDENTIFIERS = ("email", "ip", "card", "phone")
 COUNTED_SECRETS = ("assign", "access", "hex")
 
 
@@ -62,11 +62,10 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its direct identifiers by kind, their digest, and all spans to be hidden."""
-    kinds = [detector.kind for detector in DETECTORS]
-    direct = F.filter("spans", lambda span: span["kind"].isin(kinds))
+    """Per document, its `COUNTED_IDENTIFIERS` by kind, their digest, and all spans to be hidden."""
+    direct = F.filter("spans", lambda span: span["kind"].isin(*COUNTED_IDENTIFIERS))
     return sanitise(_texts(spark, data_dir)).select(
-        "doc_id", *_tally(direct, kinds), listed(F.col("spans")).alias("spans")
+        "doc_id", *_tally(direct, COUNTED_IDENTIFIERS), listed(F.col("spans")).alias("spans")
     )
 
 
@@ -136,7 +135,7 @@ def _as_sorted_set(labels: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
 
 
-def _tally(spans: Column, kinds) -> list[Column]:
+def _tally(spans: Column, kinds: tuple[str, ...]) -> list[Column]:
     """How many spans there are of each kind, and a digest of them all."""
 
     def count(kind: str) -> Column:

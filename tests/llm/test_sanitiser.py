@@ -18,6 +18,9 @@ CASES = [
     ("Quillon is also a part of a sword", "Quillon is also a part of a sword"),
     *[("Zebedee once wrote from 10.1.2.3", "Zebedee once wrote from [IP]")] * 4,
     ("Pay 4111-1111-1111-1111, call +44 20 7946 0000.", "Pay [CARD], call [PHONE]."),
+    ("+1 (555) 010-0000 4111111111111111.", "[NUMBERS]."),
+    ("from 10.9.8.7 4111 1111 1111 1111.", "from [NUMBERS]."),
+    ("In 1990 1991 1992 1993 1994 1995", "In 1990 1991 1992 1993 1994 1995"),
     ("10.0.0.1@host.example", "[EMAIL]"),
     ("", ""),
     (None, None),
