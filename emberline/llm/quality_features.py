@@ -6,15 +6,18 @@ import pyarrow.compute as pc
 
 from emberline.llm import arrays
 
+# Shares are taken as if a text had this many plain words more, so that a phone number in a text of
+# five words is weak evidence.
+PRIOR_WORDS = 20
+PLAIN_WORD = r"""^["'(¿¡«“]?\pL[\pL\pM'’-]*["')»”]?[.,;:!?]?$"""
 # Each counts as its share of a text's words.
 WORD_SHAPES = {
-    "plain": r"""^["'(¿¡«“]?\pL[\pL\pM'’-]*["')»”]?[.,;:!?]?$""",
     "shouted": r"^\P{L}*\p{Lu}{2}\P{Ll}*$",
     "with_symbols": r"[\pS#%&*@\\_/]|[!?]{2}",
     "without_letters": r"^\P{L}+$",
     "ends_sentence": r"\pL[.!?。]$",
 }
-FEATURES = (*WORD_SHAPES, "stuttered", "repeated", "repeated_pairs", "word_length", "words")
+FEATURES = ("odd", *WORD_SHAPES, "stuttered", "repeated", "repeated_pairs", "word_length", "words")
 
 
 def text_features(texts: pa.Array) -> pa.ListArray:
@@ -27,7 +30,7 @@ def text_features(texts: pa.Array) -> pa.ListArray:
     counts = np.bincount(owners, minlength=len(texts))
 
     def per_word(owners: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(owners, weights, len(texts)) / np.maximum(counts, 1)
+        return np.bincount(owners, weights, len(texts)) / (counts + PRIOR_WORDS)
 
     def mean_of(of_distinct: pa.Array) -> np.ndarray:
         return per_word(owners, of_distinct.to_numpy(zero_copy_only=False)[words])
@@ -38,6 +41,7 @@ def text_features(texts: pa.Array) -> pa.ListArray:
     in_text = owners * len(distinct) + words
     following = np.where(np.roll(arrays.run_starts(owners), -1), len(distinct), np.roll(words, -1))
     columns = [
+        mean_of(pc.invert(pc.match_substring_regex(distinct, PLAIN_WORD))),
         *(mean_of(pc.match_substring_regex(distinct, shape)) for shape in WORD_SHAPES.values()),
         seen_before(in_text),
         seen_before(np.sort(in_text)),

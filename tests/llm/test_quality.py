@@ -4,14 +4,15 @@ import pytest
 
 from emberline.llm.frames import read_table
 from emberline.llm.quality import Classifier, score_quality, with_site_quality
-from emberline.llm.quality_features import FEATURES, text_features
+from emberline.llm.quality_features import FEATURES, PRIOR_WORDS, text_features
 from emberline.llm.queries import quality_scores
 from tests.builders import values
 from tests.llm.corpus import by_id, documents, frame, junk, prose, with_clashing_columns
 
 
 def test_held_out_accuracy(spark, data_root):
-    docs, labels = (read_table(spark, data_root / "sf0.01", name) for name in ("documents", "labels"))
+    folder = data_root / "sf0.01"
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     scores = score_quality(docs, labels.where("doc_id % 2 = 0"), max_training_rows=150)
     held_out = values(scores.join(labels.where("doc_id % 2 = 1"), "doc_id"), "quality", "keep")
     assert np.mean([keep for quality, keep in held_out if quality]) > 0.98
@@ -20,9 +21,10 @@ def test_held_out_accuracy(spark, data_root):
 
 def test_features():
     found = text_features(pa.array(["Aa aa aa aa BB!! | end.", " ", "end."])).to_pylist()
-    assert dict(zip(FEATURES[:-2], np.array(found[0]) * 7, strict=False)) == pytest.approx(
+    counts = np.array(found[0]) * (7 + PRIOR_WORDS)
+    assert dict(zip(FEATURES[:-2], counts, strict=False)) == pytest.approx(
         {
-            "plain": 5,
+            "odd": 2,
             "shouted": 1,
             "with_symbols": 2,
             "without_letters": 1,
@@ -80,7 +82,8 @@ def test_the_site_decides_where_the_text_does_not(spark):
     rows += [(n, junk(n), "en", "bad") for n in range(40, 80)]
     rows += [(n, doubtful, None, None) for n in range(80, 100)]
     labels = [(n, int(n < 40 or n >= 90)) for n in range(100)]
-    rows += [(100, doubtful, "en", "good"), (101, doubtful, "en", "bad"), (102, junk(1), "en", "good")]
+    rows += [(100, doubtful, "en", "good"), (101, doubtful, "en", "bad")]
+    rows += [(102, junk(1), "en", "good")]
     docs = with_clashing_columns(frame(spark, "documents", rows))
     *_, on_good, on_bad, plain_junk = by_id(score_quality(docs, frame(spark, "labels", labels)))
     assert on_good.text_score == on_bad.text_score
