@@ -64,11 +64,18 @@ def filter_urls(
 
     linked = links.select(F.explode(F.array("url", "target")).alias("url"))
     known = pages.select(url, "node").union(linked.select(url, urls.normalised(url)))
-    action = F.coalesce(longest_rule(url, rules), longest_rule(F.col("node"), rules))["action"]
-    # "allow" sorts before "block", so the minimum gives it precedence.
-    inherited = in_components(known).groupBy("component").agg(F.min(action).alias("inherited"))
-    judged = join_summary(in_components(pages), inherited.dropna(), ["component"], "left")
-    return judged.withColumn("own", longest_rule(url, rules)).select(
+    own = longest_rule(url, rules)
+    action = F.coalesce("own", longest_rule(F.col("node"), rules))["action"]
+    decisions = (
+        in_components(known)
+        .withColumn("own", own)
+        .groupBy("component")
+        # "allow" sorts before "block", so the minimum gives it precedence.
+        .agg(F.min(action).alias("inherited"), F.bool_or(F.isnull("own")).alias("has_heirs"))
+        .where("has_heirs AND inherited IS NOT NULL")
+    )
+    judged = join_summary(in_components(pages), decisions, ["component"], "left")
+    return judged.withColumn("own", own).select(
         "page_id",
         "url",
         urls.host_of(url).alias("host"),

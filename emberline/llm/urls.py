@@ -38,17 +38,17 @@ def normalised(url: Column) -> Column:
     return F.when(host != "", F.concat(address, query))
 
 
-def resolved(base: Column, reference: Column) -> Column:
+def resolved(base: Column, link: Column) -> Column:
     """The absolute form of a link on the page at `base`."""
     origin = F.concat(F.lit("http://"), _part(base, 1))
     folder = F.regexp_extract(path_of(base), "(?s)^(.*)/", 1)
     return (
-        F.when(reference.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), reference)
-        .when(reference.startswith("//"), F.concat(F.lit("http:"), reference))
-        .when(reference.startswith("/"), F.concat(origin, reference))
-        .when(reference.startswith("?"), F.concat(origin, path_of(base), reference))
-        .when(reference.startswith("#"), base)
-        .otherwise(F.concat(origin, folder, F.lit("/"), reference))
+        F.when(link.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), link)
+        .when(link.startswith("//"), F.concat(F.lit("http:"), link))
+        .when(link.startswith("/"), F.concat(origin, link))
+        .when(link.startswith("?"), F.concat(origin, path_of(base), link))
+        .when(link.startswith("#"), base)
+        .otherwise(F.concat(origin, folder, F.lit("/"), link))
     )
 
 
