@@ -82,8 +82,8 @@ def decontaminate(
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lowered. A window is
     any `window_words` consecutive words of an item, or all words of a shorter one. Adds `n_words`,
-    the merged `removals` that windows cover (`first_word`, `end_word`, and `start` and `end` in code
-    points), `n_hit` (their words), `items` (the distinct ids concerned, as sorted strings) and
+    the merged `removals` that windows cover (`first_word`, `end_word`, and `start` and `end` in
+    code points), `n_hit` (their words), `items` (the distinct ids concerned, as sorted strings) and
     `cleaned`, the text with `OMISSION` in place of each removal.
 
     The benchmark is measured and broadcast in parts of about `max_benchmark_bytes`, with one pass

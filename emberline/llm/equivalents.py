@@ -12,7 +12,8 @@ WITH RECURSIVE words AS (
     ) AS shingle
     FROM words WHERE len(words) > 0
 ), sizes AS (
-    SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1
+    SELECT doc_id, count(shingle) AS size
+    FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1
 ), in_common AS (
     SELECT one.doc_id AS a, other.doc_id AS b, count(*) AS common
     FROM shingles one JOIN shingles other USING (shingle)

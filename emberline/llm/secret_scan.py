@@ -109,7 +109,7 @@ def find_secrets(
     Spans refer to the text itself, and `layers` names the fewest decodings that showed the secret.
 
     Decoding may yield 16 times the text plus `max_decoded_chars`. What would exceed that, such as a
-    decompression bomb, is reported as a finding of the kind `undecoded` rather than passed as clean.
+    decompression bomb, is reported as a finding of the kind `undecoded`, never passed as clean.
     """
     allowance = max_decoded_chars + _ALLOWED_GROWTH * len(text)
     seen = {(0, len(text), _digest(text))}

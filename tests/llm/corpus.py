@@ -83,8 +83,8 @@ def edited(text: str, seed: int, edits: int) -> str:
 
 def table(name: str, rows) -> pa.Table:
     """A table from tuples, which may leave out their last columns."""
-    names = SCHEMAS[name].names
-    return pa.Table.from_pylist([dict(zip(names, row, strict=False)) for row in rows], SCHEMAS[name])
+    records = [dict(zip(SCHEMAS[name].names, row, strict=False)) for row in rows]
+    return pa.Table.from_pylist(records, SCHEMAS[name])
 
 
 def frame(spark, name: str, rows) -> DataFrame:
@@ -114,8 +114,9 @@ def write_awkward_tables(folder: Path) -> str:
     long = prose(1, 40_000)
     texts = [*ODD_TEXTS, long, edited(long, 1, 50), prose(2), prose(2), edited(prose(2), 3, 1)]
     texts += [*map(prose, range(10, 20)), *map(junk, range(20, 28))]
-    rows = [(3 * n - 9, text, "en", f"site{n % 3}", len(text or "")) for n, text in enumerate(texts)]
+    rows = [(3 * n - 9, text, "en", f"s{n % 3}", len(text or "")) for n, text in enumerate(texts)]
     rows += [rows[-9], (rows[-10][0], prose(30)), (None, prose(31)), (None, prose(2)), (None, None)]
+    labels = [(row[0], int(n < 10)) for n, row in enumerate(rows[-23:-5])]
     infinity = float("inf")
     vectors = [(n * 25, [(n * k % 5 - 2) / 3 for k in (1, 2, 3)]) for n in range(-8, 30)]
     vectors += [(1000, None), (1100, [1, None, 1]), (1200, [infinity] * 3), (1301, [infinity * 0])]
@@ -126,7 +127,7 @@ def write_awkward_tables(folder: Path) -> str:
     return write_tables(
         folder,
         documents=rows,
-        labels=[(row[0], int(n < 10)) for n, row in enumerate(rows[-23:-5])] + [(None, 1), (0, None)],
+        labels=[*labels, (None, 1), (0, None)],
         benchmark=[
             (10, prose(2)[20:200]),
             (9, prose(2)[100:300].upper()),

@@ -108,7 +108,9 @@ def personal_data(tables):
 
 def secret_findings(tables):
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
-    kinds = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    kinds = [
+        ("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)
+    ]
     for doc_id, text, *_ in tables["documents"]:
         found = [
             [(kind, *m.span()) for m in re.finditer(pattern, text or "") if len(m[group]) >= least]

@@ -10,7 +10,7 @@ TEXTS = [*ODD_TEXTS[:-2], *map(prose, range(30)), *[prose(1)] * 30, prose(40, 2_
 
 def test_small_blocks_and_batches_give_the_tokenizers_ids(spark):
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        found = by_id(bpe.encode(with_clashing_columns(documents(spark, TEXTS)), block_bytes=1_500))
+        found = by_id(bpe.encode(with_clashing_columns(documents(spark, TEXTS)), block_words=300))
     assert [row.ids for row in found] == [*map(plain.token_ids, TEXTS)]
     assert all(row.packed_ids == plain.packed(row.ids) for row in found)
 

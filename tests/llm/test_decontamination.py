@@ -28,7 +28,8 @@ def test_the_index_locates_every_occurrence(size, alphabet):
     index = FMIndex(np.array(text), sample_rate=7)
     bounds = index.search(np.array(phrases), starts, lengths)
     for start, length, low, high in zip(starts, lengths, *bounds, strict=True):
-        expected = [n for n in range(size) if text[n : n + length] == phrases[start : start + length]]
+        phrase = phrases[start : start + length]
+        expected = [n for n in range(size) if text[n : n + length] == phrase]
         assert sorted(index.locate(np.arange(low, high))) == expected
 
 

@@ -26,7 +26,8 @@ def test_the_tree_finds_what_trying_every_pair_does(monkeypatch, tokens, thresho
         (one, other)
         for one in range(60)
         for other in range(60)
-        if len(sets[one] & sets[other]) * (1 + threshold) >= threshold * int(sizes[[one, other]].sum())
+        if (common := len(sets[one] & sets[other]))
+        and Fraction(common, int(sizes[one] + sizes[other]) - common) >= threshold
     ]
 
 

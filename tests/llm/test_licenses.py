@@ -24,7 +24,7 @@ STATEMENTS = {
     "Permission is hereby granted, free of charge, to any person obtaining a copy of the Font"
     " Software": ["ofl-1.1"],
     "This is free and unencumbered software released into the public domain.": ["unlicense"],
-    "Either the 3-clause BSD license or the Mozilla Public License 2.0": ["bsd-3-clause", "mpl-2.0"],
+    "The 3-clause BSD license or the Mozilla Public License 2.0": ["bsd-3-clause", "mpl-2.0"],
     "© 2020. Tous droits réservés.": ["all-rights-reserved"],
     "Wir fahren mit dem Zug; a driving license is for the general public.": [],
 }

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from emberline.llm import equivalents, queries
+from emberline.llm.__main__ import main
 from tests.comparing import as_tuples, assert_same_rows, column_types
 from tests.llm import plain
 from tests.llm.corpus import SCHEMAS
@@ -53,3 +54,9 @@ def test_scans_read_each_text_once_and_shuffle_nothing(spark, folders, capsys, n
     plan = capsys.readouterr().out
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 0)
     assert len(re.findall("EvalPython|InArrow", plan)) == python_steps
+
+
+def test_the_command_line_writes_a_result(folders, tmp_path):
+    main(["secret_findings", "--data", folders["sample"], "--output", str(tmp_path / "found")])
+    documents = pq.read_table(f"{folders['sample']}/documents.parquet")
+    assert len(pq.read_table(tmp_path / "found")) == len(documents)

@@ -46,7 +46,7 @@ def test_a_secret_is_found_under_any_two_layers(spark):
     missed = [
         nesting
         for nesting, text, row in zip(nestings, hidden, found, strict=True)
-        if not any(s.kind == "assign" and 4 <= s.start < s.end <= 4 + len(text) for s in row.secrets)
+        if "assign" not in {s.kind for s in row.secrets if 4 <= s.start < s.end <= 4 + len(text)}
     ]
     assert missed == []
     assert [row.redacted for row in found if find_secrets(row.redacted)] == []

@@ -14,7 +14,7 @@ from tests.builders import values
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, documents, frame, prose, with_clashing_columns
 
-ROWS = [(None, "no id"), (-5, None), *((n, prose(n, n * 7)) for n in range(60)), (59, prose(59, 413))]
+ROWS = [(None, "no id"), (-5, None), *((n, prose(n, n * 7)) for n in [*range(60), 59])]
 
 
 def skewed_ids(size: int) -> tuple[np.ndarray, rans.FrequencyTable]:
@@ -67,7 +67,7 @@ def test_the_word_cache_changes_no_id(max_cache_bytes):
     encoder = WordEncoder(plain.tokenizer(), max_cache_bytes)
     for texts in ([prose(1)], [prose(2), "", prose(1)], ODD_TEXTS[1:-2], [prose(3)]):
         ids, offsets = encoder.encode_texts(pa.array(texts))
-        assert [one.tolist() for one in np.split(ids, offsets[1:-1])] == [*map(plain.token_ids, texts)]
+        assert [*map(list, np.split(ids, offsets[1:-1]))] == [*map(plain.token_ids, texts)]
 
 
 def test_a_tokenizer_that_keeps_white_space_is_refused(spark):
@@ -94,7 +94,7 @@ def expected_rows() -> list[tuple]:
 
 def test_a_store_of_many_blocks_reads_back_in_id_order(spark, store):
     assert len(set(values(spark.read.parquet(f"{store}/blocks.parquet"), "shard"))) == 3
-    assert sorted(read_token_store(spark, store).collect(), key=lambda r: r.start) == expected_rows()
+    assert read_token_store(spark, store).orderBy("start").collect() == expected_rows()
 
 
 def test_reading_a_range_of_positions(spark, store):
