@@ -27,7 +27,7 @@ _LOG_VIEW_COLUMNS = (
 )
 
 _BLANK = r"(?:\s|--[^\n\r\\]*+[\n\r]|/\*(?:(?!/\*).)*?\*/)*+"
-_EXPLAIN = re.compile(rf"(?is)\A{_BLANK}EXPLAIN\b(?:{_BLANK}(?:EXTENDED|FORMATTED|CODEGEN|COST)\b)?")
+_EXPLAIN = re.compile(rf"(?is)\A{_BLANK}EXPLAIN\b({_BLANK}(EXTENDED|FORMATTED|CODEGEN|COST)\b)?")
 _INSPECTION = re.compile(rf"(?is){_BLANK}(?:DESC|DESCRIBE|SHOW)\b")
 
 

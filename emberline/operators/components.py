@@ -45,7 +45,7 @@ def connected_components(
 def spanning_forest(edges: DataFrame, max_chunk_edges: int = MAX_CHUNK_EDGES) -> DataFrame:
     """Thin out `(scope, a, b, weight_a, weight_b)` where the edges lie, keeping what they connect.
 
-    Each chunk of edges gives one row per node `a`, with the summed `weight` of its neighbours there.
+    Each chunk gives one row per node `a`, with the summed `weight` of its neighbours there.
     """
     task = _collapsing_task(max_chunk_edges, level=0)
     stars = edges.mapInArrow(task, "scope long, node long, root long, weight long")

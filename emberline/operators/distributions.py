@@ -90,9 +90,10 @@ def load_delays(metrics: DataFrame) -> DataFrame:
     key = "application_id"
     seconds = (F.col("ingestion_time") - hour_start(hour_number() + 1)).cast("decimal(18, 6)")
     rows = metrics.where(is_dated()).withColumn("value", seconds.cast("double"))
-    first_loads = rows.groupBy(key, "transaction_name", hour_number()).agg(F.min("value").alias("v"))
+    service_hours = rows.groupBy(key, "transaction_name", hour_number())
+    first_loads = service_hours.agg(F.min("value").alias("value"))
     values = rows.selectExpr(key, "'delay' AS measure", "value").union(
-        first_loads.selectExpr(key, "'first_load'", "v")
+        first_loads.selectExpr(key, "'first_load'", "value")
     )
     delay, first = (F.expr(f"if(measure = '{name}', value, NULL)") for name in _LOAD_MEASURES)
     moments = values.groupBy(key).agg(

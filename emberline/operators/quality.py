@@ -145,7 +145,8 @@ def health_counts(burn_rate: Column) -> list[Column]:
 def _or_columnless(tables: Tables) -> dict[str, DataFrame]:
     """With one row of no columns in place of each absent table."""
     spark = next(rows.sparkSession for rows in tables.values() if rows is not None)
-    return {name: spark.range(1).drop("id") if rows is None else rows for name, rows in tables.items()}
+    blank = spark.range(1).drop("id")
+    return {name: blank if rows is None else rows for name, rows in tables.items()}
 
 
 def _for_each_table(tables: Tables, check: Callable[[DataFrame], DataFrame]) -> DataFrame:

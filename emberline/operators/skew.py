@@ -86,7 +86,8 @@ def salted_join(
     )
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.select("*", bucket).join(heavy, "salt_bucket", "left").select(*side.columns, salt)
+        with_salts = side.select("*", bucket).join(heavy, "salt_bucket", "left")
+        return with_salts.select(*side.columns, salt)
 
     salts = F.coalesce("salts", F.lit(1))
     # Unlike a random salt this one is the same when a lost task is run again, and the partition

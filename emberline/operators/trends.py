@@ -20,7 +20,7 @@ _RISK_INPUTS = ("short_target_slo", "response_slo", "total_count")
 
 
 class RiskRule(NamedTuple):
-    """Points that a service gets when a figure is above a limit, or above that share of a target."""
+    """Points for a figure that is above a limit, or above that share of a target."""
 
     name: str
     points: int

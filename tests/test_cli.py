@@ -38,8 +38,8 @@ def test_from_saved_responses_to_an_exported_report_step_by_step(run, saved_resp
     assert json.loads(run("compact --data @data")) == {"rows_before": 3, "rows_after": 2}
     assert json.loads(run("upsert --topic @topic --data @data"))["updated"] == 2
     assert json.loads(run("rollup --data @data")) == {"days_written": ["2025-03-09", "2025-03-10"]}
-    superseded = re.sub("[0-9a-f-]{36}", "stream", run("superseded transaction_metrics --data @data"))
-    assert re.findall("write=(.*)", superseded) == [
+    superseded = run("superseded transaction_metrics --data @data")
+    assert re.findall("write=(.*)", re.sub("[0-9a-f-]{36}", "stream", superseded)) == [
         "00000001.append.create",
         "00000002.append.stream-0/year_month=202503/day=9",
         "00000002.append.stream-0/year_month=202503/day=10",

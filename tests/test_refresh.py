@@ -174,7 +174,8 @@ def test_backlog_goes_by_each_services_newest_record(spark):
 
 def test_backfill_prefers_hourly_rows_counts_what_it_skips_and_can_be_repeated(spark, folder):
     folder.table(layouts.METRICS).append(frame(spark, [hour(0, "a", error_count=11)] * 2))
-    saved = pages(spark, [day(0), day(1), day(1, totalCount=10), day(2), day(timestampStr="x")], "[")
+    records = [day(0), day(1), day(1, totalCount=10), day(2), day(timestampStr="x")]
+    saved = pages(spark, records, "[")
     for _ in range(2):
         report = backfill.backfill_daily_history(saved, folder, time_window_days=2)
         assert report == backfill.BackfillReport(3, unreadable_pages=1, unusable_records=1)

@@ -45,7 +45,7 @@ def test_salted_join_cuts_every_one_of_many_heavy_keys(spark):
     summary = spark.range(1500).selectExpr("int(id) AS key", "-id AS note")
     joined = skew.salted_join(rows, summary, ["key"], max_group_rows=2)
     tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("key")
-    spread = values(tasks.agg(F.count("*").alias("n"), F.count_distinct("task").alias("t")), "n", "t")
+    spread = tasks.agg(F.count("*"), F.count_distinct("task")).collect()
     assert len(spread) == 1500
     assert all(size == 40 and used > 1 for size, used in spread)
 

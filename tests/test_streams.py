@@ -130,13 +130,14 @@ def test_an_unrelated_option_keeps_the_bound_on_a_batch(spark, folder, monkeypat
         feeder.deliver(arrow_table([message(number, "{}")], feeder.stream.source.columns))
     files = stream_files(spark, str(feeder.inbox), feeder.stream.source, latestFirst=True)
     writer = files.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
-    running = writer.trigger(availableNow=True).start(checkpointLocation=folder.checkpoint_path("x"))
-    running.awaitTermination()
+    writer = writer.option("checkpointLocation", folder.checkpoint_path("sizes"))
+    writer.trigger(availableNow=True).start().awaitTermination()
     assert sizes == [1, 1]
 
 
 def test_a_count_beyond_64_bits_does_not_stop_the_indicators(folder):
-    huge, usual = record(item(totalCount=1e19), name="huge"), record(item(totalCount=5), name="usual")
+    huge = record(item(totalCount=1e19), name="huge")
+    usual = record(item(totalCount=5), name="usual")
     live = Feeder("sli", folder).run(message(1, huge), message(2, usual))
     assert dict(values(live, "service_name", "total_requests")) == {"huge": None, "usual": 5}
 

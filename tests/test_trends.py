@@ -93,9 +93,10 @@ def test_risk_rules(spark):
 
 def test_risk_factors_show_their_figures(spark):
     metrics = frame(spark, series(error_rate=[0, 6, 12], avg_response_time=[0.8] * 3))
+    near = "Latency 0.800s is above 70% of its target 1.000s"
     expected = [
         ("error_trend", 30, 6.0, 0.1, None, "Error rate is trending up (slope 6.000)"),
-        ("latency_near_target", 25, 0.8, 0.7, 1.0, "Latency 0.800s is above 70% of its target 1.000s"),
+        ("latency_near_target", 25, 0.8, 0.7, 1.0, near),
         ("error_volatility", 15, 6.0, 5.0, None, "Error rate is volatile (deviation 6.00)"),
     ]
     assert_same_rows(trends.risk_factor_figures(metrics).drop("service_name").collect(), expected)
