@@ -6,50 +6,52 @@ those take part in the join with the word table, which makes even the most frequ
 per block. Their ids return to the block and are put in place by position.
 """
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from emberline.functions.binding import let
 from emberline.llm import arrays
 from emberline.llm.frames import all_except, spread_by, whole_text, with_results
 from emberline.llm.tokenizer import SharedTokenizer
 
-BLOCK_BYTES = 40 * 1024**2
+BLOCK_WORDS = 7_000_000
 _WHITE_SPACE = r"[\x20\x09-\x0D]+"
 _LATIN_LETTER = r"[A-Za-z\xC0-\xD6\xD8-\xF6\xF8-\xFF]"
 _ROWS_AT_ONCE = 200_000
+_WORDS_PER_ROW = 48
 _IDS_PER_ROW = 8
 _BLOCK_COLUMNS = "block long, doc_ids array<long>, lengths binary, slots binary, words binary"
 
 
 def encode(
-    documents: DataFrame, tokenizer_path: str | None = None, block_bytes: int = BLOCK_BYTES
+    documents: DataFrame, tokenizer_path: str | None = None, block_words: int = BLOCK_WORDS
 ) -> DataFrame:
     """Encode `(doc_id, text)` exactly as the tokenizer would, without adding special tokens.
 
     Returns `doc_id`, `ids`, and `packed_ids`, the same as little-endian unsigned 32-bit integers.
     Every row gives one row, also with a null or repeated id. A null, empty or blank text has no
-    ids, and a text longer than `block_bytes` is a block of its own. Other columns are ignored, and
-    an empty table gives an empty result.
+    ids, and a block ends with the text that takes it past `block_words`, however long that is.
+    Other columns are ignored, and an empty table gives an empty result.
     """
     tokenizer = SharedTokenizer(documents.sparkSession, tokenizer_path)
+    words = _in_runs(F.split("text", _word_boundary(tokenizer)), _WORDS_PER_ROW)
     split = (
         documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
         # A task that is run again must form the same blocks, in whatever order its rows arrive.
         .sortWithinPartitions("doc_id", "text")
-        .select(
-            "doc_id",
-            (F.octet_length("text") + 16).alias("size"),
-            F.split("text", _word_boundary(tokenizer)).alias("words"),
-        )
+        .select(F.struct("doc_id").alias("row"), words)
+        .select(_row_if_first(), "run")
     )
-    pack = _packing_task(block_bytes, tokenizer.ignores_case)
+    pack = _packing_task(block_words, tokenizer.ignores_case)
     blocks = spread_by(split.mapInArrow(pack, _BLOCK_COLUMNS), "block")
     uses = spread_by(blocks.mapInArrow(_list_words, "word string, slot int, block long"), "word")
     answers = (
@@ -98,16 +100,12 @@ def decode(
     )
     row = F.struct("*") if keep_ids else all_except(encoded, "ids")
     # Passing a row on costs far more than joining it, so each row takes several ids.
-    last = F.greatest(F.array_size("ids"), F.lit(1))
-    runs = F.transform(
-        F.sequence(F.lit(1), last, F.lit(_IDS_PER_ROW)), lambda at: F.slice("ids", at, _IDS_PER_ROW)
-    )
-    joined = encoded.select(row.alias("row"), F.posexplode(runs).alias("position", "run"))
+    joined = encoded.select(row.alias("row"), _in_runs(F.col("ids"), _IDS_PER_ROW))
     for place in range(_IDS_PER_ROW):
         joined = joined.withColumn("id", F.get("run", place))
         joined = joined.join(F.broadcast(pieces.toDF("id", f"piece_{place}")), "id", "left")
     tokens = joined.select(
-        F.when(F.col("position") == 0, F.col("row")).alias("row"),
+        _row_if_first(),
         F.concat_ws(" ", *(f"piece_{place}" for place in range(_IDS_PER_ROW))).alias("pieces"),
     )
     columns = StructType([tokens.schema["row"]]).add("decoded", StringType())
@@ -120,41 +118,84 @@ def _word_boundary(tokenizer: SharedTokenizer) -> str:
     return f"{_WHITE_SPACE}|(?=[{marks}])(?<={_LATIN_LETTER})" if marks else _WHITE_SPACE
 
 
-def _packing_task(block_bytes: int, fold_case: bool):
+def _in_runs(items: Column, length: int) -> Column:
+    """Generates `position` and `run`: a list in rows of bounded size, at least one."""
+
+    def runs(items: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.array_size(items), F.lit(1)), F.lit(length))
+        return F.transform(firsts, lambda first: F.slice(items, first, length))
+
+    return F.posexplode_outer(let(items, runs)).alias("position", "run")
+
+
+def _row_if_first() -> Column:
+    return F.when(F.col("position") == 0, F.col("row")).alias("row")
+
+
+def _whole_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.ListArray]]:
+    """Regroup `(row, run)`, where only a document's first has a `row`, as rows and their runs."""
+
+    def regrouped(waiting: list[pa.RecordBatch]) -> tuple[pa.Array, pa.ListArray]:
+        rows, runs = pa.concat_batches(waiting).columns
+        bounds = np.append(np.flatnonzero(rows.is_valid()), len(rows))
+        return rows.drop_null(), arrays.as_lists(runs, bounds)
+
+    waiting = []
+    for batch in batches:
+        starts = np.flatnonzero(batch["row"].is_valid())
+        if len(starts) and (waiting or starts[-1]):
+            yield regrouped([*waiting, batch[: starts[-1]]])
+            waiting, batch = [], batch[starts[-1] :]
+        waiting.append(batch)
+    if waiting:
+        yield regrouped(waiting)
+
+
+def _packing_task(block_words: int, fold_case: bool):
     def pack(batches):
-        blocks = arrays.regrouped(batches, lambda batch: batch["size"].to_numpy(), block_bytes)
-        for number, block in enumerate(blocks):
-            yield _packed(block, fold_case, seed=TaskContext.get().partitionId() << 32 | number)
-            arrays.release_memory()
+        parts, seed = [], TaskContext.get().partitionId() << 32
+        for rows, runs in _whole_documents(batches):
+            lengths = np.diff(runs.values.offsets.take(runs.offsets))
+            parts.append((rows.field("doc_id"), lengths, runs.values.flatten().dictionary_encode()))
+            if sum(len(words) for *_, words in parts) >= block_words:
+                yield from _packed(parts, fold_case, seed)
+                parts, seed = [], seed + 1
+        if parts:
+            yield from _packed(parts, fold_case, seed)
+            parts.clear()
+        arrays.release_memory()
 
     return pack
 
 
-def _packed(block: pa.Table, fold_case: bool, seed: int) -> pa.RecordBatch:
-    """One row: the block's distinct words, and the slot of the word at each position."""
-    numbered = pc.list_flatten(block["words"]).dictionary_encode().combine_chunks()
-    spellings = numbered.dictionary.cast(pa.string())
+def _packed(parts: list[tuple], fold_case: bool, seed: int) -> Iterator[pa.RecordBatch]:
+    """A row for each part of a block, with the slot of each word; the first lists the words."""
+    spellings = pa.concat_arrays([words.dictionary for *_, words in parts]).cast(pa.string())
     if fold_case:
         is_plain = pc.match_substring_regex(spellings, f"^{_LATIN_LETTER}+$")
         spellings = pc.if_else(is_plain, pc.utf8_lower(spellings), spellings)
     folded = spellings.dictionary_encode()
-    distinct, slots = folded.dictionary, folded.indices.take(numbered.indices).to_numpy()
-    listed = pc.binary_join(arrays.as_lists(distinct, np.array([0, len(distinct)])), " ")
-    words = zstandard.compress(listed[0].as_buffer())
-    return pa.record_batch(
-        {
-            "block": [xxhash.xxh3_64_intdigest(words, seed) >> 1],
-            "doc_ids": arrays.as_lists(block["doc_id"].combine_chunks(), np.array([0, len(block)])),
-            "lengths": [arrays.compress_integers(arrays.list_lengths(block["words"]))],
-            "slots": [arrays.compress_integers(slots.view(np.uint32))],
-            "words": [words],
-        }
-    )
+    distinct = arrays.as_lists(folded.dictionary, np.array([0, len(folded.dictionary)]))
+    listed = zstandard.compress(pc.binary_join(distinct, " ")[0].as_buffer())
+    block, first = xxhash.xxh3_64_intdigest(listed, seed) >> 1, 0
+    for doc_ids, lengths, words in parts:
+        slots = folded.indices[first:].take(words.indices).to_numpy()
+        yield pa.record_batch(
+            {
+                "block": [block],
+                "doc_ids": arrays.as_lists(doc_ids, np.array([0, len(doc_ids)])),
+                "lengths": [arrays.compress_integers(lengths)],
+                "slots": [arrays.compress_integers(slots)],
+                "words": pa.array([None if first else listed], pa.binary()),
+            }
+        )
+        first += len(words.dictionary)
 
 
 def _list_words(batches):
     for batch in batches:
-        for block, packed in zip(batch["block"], batch["words"], strict=True):
+        heads = batch.select(["block", "words"]).drop_null()
+        for block, packed in zip(*heads.columns, strict=True):
             listed = pa.array([zstandard.decompress(packed.as_py())]).cast(pa.string())
             words = pc.split_pattern(listed, " ").flatten()
             slots = np.arange(len(words), dtype=np.int32)
@@ -185,50 +226,34 @@ def _bundle_by_block(batches):
 
 
 def _place_ids(block: pa.Table, answers: pa.Table) -> pa.Table:
-    def unpacked(table: pa.Table, name: str) -> list[np.ndarray]:
-        return [arrays.decompress_integers(data) for data in table[name].to_pylist()]
+    def unpacked(table: pa.Table, name: str) -> Iterator[np.ndarray]:
+        return (arrays.decompress_integers(data.as_py()) for data in table[name])
 
-    [slots], [lengths] = unpacked(block, "slots"), unpacked(block, "lengths")
-    answered = np.concatenate([np.cumsum(steps) for steps in unpacked(answers, "slots")])
-    if len(answered) != slots.max() + 1:
+    if not len(answers):
         raise RuntimeError("The documents changed while they were being encoded")
+    answered = np.concatenate([*map(np.cumsum, unpacked(answers, "slots"))])
     ids_of_slot = arrays.as_lists(
-        np.concatenate(unpacked(answers, "ids")).view(np.int32),
-        arrays.offsets_of(np.concatenate(unpacked(answers, "lengths"))),
+        np.concatenate([*unpacked(answers, "ids")]).view(np.int32),
+        arrays.offsets_of(np.concatenate([*unpacked(answers, "lengths")])),
     ).take(np.argsort(answered))
-    positions, batches = arrays.offsets_of(lengths), []
-    for part in arrays.bounded_slices(lengths, _ROWS_AT_ONCE):
-        bounds = positions[part.start : part.stop + 1]
-        placed = ids_of_slot.take(slots[bounds[0] : bounds[-1]])
-        ids, offsets = placed.flatten().to_numpy(), placed.offsets.to_numpy()[bounds - bounds[0]]
-        columns = {
-            "doc_id": block["doc_ids"][0].values[part],
-            "ids": arrays.as_lists(ids, offsets),
-            "packed_ids": arrays.as_binaries(ids, offsets),
-        }
-        batches.append(pa.record_batch(columns))
-    return pa.Table.from_batches(batches)
+
+    def placed(doc_ids: pa.ListScalar, lengths: np.ndarray, slots: np.ndarray) -> pa.RecordBatch:
+        of_words = ids_of_slot.take(slots)
+        ids = of_words.flatten().to_numpy().copy()
+        offsets = of_words.offsets.to_numpy()[arrays.offsets_of(lengths)]
+        columns = [doc_ids.values, arrays.as_lists(ids, offsets), arrays.as_binaries(ids, offsets)]
+        return pa.record_batch(columns, ["doc_id", "ids", "packed_ids"])
+
+    parts = map(placed, block["doc_ids"], unpacked(block, "lengths"), unpacked(block, "slots"))
+    documents = pa.Table.from_batches(parts)
+    arrays.release_memory()
+    return documents
 
 
 def _join_pieces(batches):
-    """Turn runs of `(row, pieces)`, where only a document's first has a `row`, into documents."""
-
-    def documents(tokens: pa.Table) -> pa.RecordBatch:
-        rows = tokens["row"].drop_null().combine_chunks()
-        bounds = np.append(np.flatnonzero(tokens["row"].is_valid()), len(tokens))
-        pieces = tokens["pieces"].combine_chunks().cast(pa.string())
-        is_filled = arrays.byte_lengths(pieces) > 0
-        filled = arrays.as_lists(pieces.filter(is_filled), arrays.offsets_of(is_filled)[bounds])
-        texts = pc.binary_join(filled, " ")
-        return pa.record_batch({"row": rows, "decoded": texts})
-
-    waiting, size = [], 0
-    for batch in batches:
-        size += len(batch) * _IDS_PER_ROW
-        if size >= _ROWS_AT_ONCE and batch["row"].null_count < len(batch):
-            last = np.flatnonzero(batch["row"].is_valid())[-1]
-            yield documents(pa.Table.from_batches([*waiting, batch[:last]]))
-            waiting, size, batch = [], 0, batch[last:]
-        waiting.append(batch)
-    if waiting:
-        yield documents(pa.Table.from_batches(waiting))
+    for rows, runs in _whole_documents(batches):
+        is_filled = arrays.byte_lengths(runs.values) > 0
+        bounds = arrays.offsets_of(is_filled)[runs.offsets.to_numpy()]
+        filled = arrays.as_lists(runs.values.filter(is_filled).cast(pa.string()), bounds)
+        yield pa.record_batch({"row": rows, "decoded": pc.binary_join(filled, " ")})
+    arrays.release_memory()
