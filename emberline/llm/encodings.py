@@ -10,6 +10,7 @@ import lzma
 import re
 import unicodedata
 import zlib
+from array import array
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from functools import partial
@@ -41,7 +42,7 @@ _UNICODE = re.compile(
     r"""\\u[0-9A-Fa-f]{4}|\\U000[0-9A-Fa-f]{5}|\\x[0-9A-Fa-f]{2}|\\["'/\\nr]"""
     r"|&#[0-9]{1,7};|&#[xX][0-9A-Fa-f]{1,6};|&(?:amp|quot|apos|equals|colon|plus|sol);"
     r"|[\xc2-\xdf][\x80-\xbf]|[\xe0-\xef][\x80-\xbf]{2}|[\xf0-\xf4][\x80-\xbf]{3}"
-    f"|[{_INVISIBLE}{_STYLED}]"
+    f"|[{_INVISIBLE}]+|[{_STYLED}]"
 )
 _DIGIT64 = "[A-Za-z0-9+/_-]"
 _BASE64 = re.compile(rf"{_DIGIT64}{{16,}}+(?:(?<={_DIGIT64}{{16}})\r?\n{_DIGIT64}++)*+")
@@ -87,19 +88,20 @@ def decodings(text: str, max_chars: int) -> Iterator[Decoded]:
 def _substituted(
     encoding: str, text: str, pattern: re.Pattern, replace: Callable[[str], str]
 ) -> Decoded:
-    new_starts, changes, growth = [], [], 0
+    # Per change, `changes` holds its new end, old start and old end; the first stands for none.
+    new_starts, changes, growth = array("q"), array("q", [0, 0, 0]), 0
 
     def record(match: re.Match) -> str:
         nonlocal growth
         replacement = replace(match[0])
         new_starts.append(match.start() + growth)
         growth += len(replacement) - len(match[0])
-        changes.append((match.end() + growth, *match.span()))
+        changes.extend((match.end() + growth, *match.span()))
         return replacement
 
     def source_of(position: int) -> Span:
-        number = bisect_right(new_starts, position) - 1
-        new_end, old_start, old_end = changes[number] if number >= 0 else (0, 0, 0)
+        latest = 3 * bisect_right(new_starts, position)
+        new_end, old_start, old_end = changes[latest : latest + 3]
         if position < new_end:
             return old_start, old_end
         return old_end + position - new_end, old_end + position - new_end + 1
@@ -117,9 +119,11 @@ def _unescaped(escape: str) -> str:
         return {"n": "\n", "r": "\r"}.get(escape[1], escape[1])
     if escape[0] == "&":
         return html.unescape(escape)
+    if escape[0] in _INVISIBLE:
+        return ""
     if len(escape) > 1:
         return escape.encode("latin-1").decode("utf-8", "replace")
-    return "" if escape in _INVISIBLE else unicodedata.normalize("NFKC", escape)
+    return unicodedata.normalize("NFKC", escape)
 
 
 def _from_base64(text: str) -> Iterator[Decoded]:
