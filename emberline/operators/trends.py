@@ -2,13 +2,13 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions import labels
 from emberline.operators.grouping import SERVICE, highest_first, service
 from emberline.operators.selection import only_service
-from emberline.operators.skew import in_sorted_blocks, with_block_offsets
+from emberline.operators.skew import in_sorted_blocks
 
 MIN_POINTS_FOR_RISK = 3
 
@@ -18,6 +18,31 @@ _TIME_ORDER = ("timestamp", "ingestion_time")
 _TRENDED = {"error_rate": "error_rate_slope", "avg_response_time": "response_time_slope"}
 _RISK_INPUTS = ("short_target_slo", "response_slo", "total_count")
 
+# The moments of one block of rows, and those of a block `a` followed by a block `b`. Their middles
+# lie half of all their rows apart, which gives the factor in the products with the position.
+_MOMENTS = {
+    "size": ("double(count(*))", "a.size + b.size"),
+    "squares": (
+        "var_pop(error_rate) * count(*)",
+        "a.squares + b.squares"
+        " + pow(b.error_rate_mean - a.error_rate_mean, 2) * a.size * b.size / (a.size + b.size)",
+    ),
+    **{
+        f"{x}_mean": (
+            f"avg({x})",
+            f"(a.size * a.{x}_mean + b.size * b.{x}_mean) / (a.size + b.size)",
+        )
+        for x in _TRENDED
+    },
+    **{
+        f"{x}_products": (
+            f"covar_pop(position, {x}) * count(*)",
+            f"a.{x}_products + b.{x}_products + (b.{x}_mean - a.{x}_mean) * a.size * b.size / 2",
+        )
+        for x in _TRENDED
+    },
+}
+
 
 class RiskRule(NamedTuple):
     """Points for a figure that is above a limit, or above that share of a target."""
@@ -161,46 +186,36 @@ def _trends(metrics: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
     """
     values = (*_TRENDED, *carried)
     rows = metrics.select(service(), *_TIME_ORDER, *values)
-    blocks = (
+    moments = ", ".join(f"{of_block} AS {name}" for name, (of_block, _) in _MOMENTS.items())
+    merged = ", ".join(f"{of_both} AS {name}" for name, (_, of_both) in _MOMENTS.items())
+    nothing = ", ".join(f"0D AS {name}" for name in _MOMENTS)
+    per_block = [
+        f"struct({moments}) AS moments",
+        *(f"{end}({name}) AS {name}_{end}" for name in _TRENDED for end in ("min", "max")),
+        *(f"max_by({name}, position) AS {name}" for name in values),
+    ]
+    # A service has at most one block per task, which bounds the list.
+    in_order = "sort_array(collect_list(struct(block, moments))).moments"
+    per_service = [
+        f"aggregate({in_order}, struct({nothing}), (a, b) -> struct({merged})) AS whole",
+        *(f"min({name}_min) < max({name}_max) AS {name}_varies" for name in _TRENDED),
+        *(f"max_by({name}, block) AS {name}" for name in values),
+    ]
+    position_squares = "(pow(whole.size, 3) - whole.size) / 12"
+    return (
         in_sorted_blocks(rows, rows.columns)
         .groupBy(SERVICE, "block")
-        .agg(
-            F.count("*").alias("block_rows"),
-            F.var_pop("error_rate").alias("error_rate_variance"),
-            *(moment for name in _TRENDED for moment in _block_moments(name)),
-            *(F.max_by(name, "position").alias(name) for name in values),
-        )
-    )
-    size, points = F.col("block_rows"), F.sum("block_rows")
-    of_service = Window.partitionBy(SERVICE)
-    service_mean = F.sum(size * F.col("error_rate_mean")).over(of_service) / F.col("key_rows")
-    spread = F.col("error_rate_variance") + (F.col("error_rate_mean") - service_mean) ** 2
-    return (
-        with_block_offsets(blocks, [SERVICE])
-        .withColumn("squares", size * spread)
+        .agg(*map(F.expr, per_block))
         .groupBy(SERVICE)
-        .agg(
-            points.alias("data_points"),
-            *(_slope(name).alias(slope) for name, slope in _TRENDED.items()),
-            F.sqrt(F.try_divide(F.sum("squares"), points - 1)).alias("error_rate_std"),
-            *(F.max_by(name, "block").alias(name) for name in values),
+        .agg(*map(F.expr, per_service))
+        .selectExpr(
+            SERVICE,
+            "bigint(whole.size) AS data_points",
+            *(
+                f"if({name}_varies, whole.{name}_products / ({position_squares}), 0) AS {slope}"
+                for name, slope in _TRENDED.items()
+            ),
+            "sqrt(try_divide(whole.squares, whole.size - 1)) AS error_rate_std",
+            *values,
         )
     )
-
-
-def _block_moments(name: str) -> list[Column]:
-    return [
-        F.avg(name).alias(f"{name}_mean"),
-        F.min(name).alias(f"{name}_min"),
-        F.max(name).alias(f"{name}_max"),
-        F.covar_pop("position", name).alias(f"{name}_covariance"),
-    ]
-
-
-def _slope(name: str) -> Column:
-    """Aggregate over blocks: covariance within and between them, over the variance of 0..n-1."""
-    size, points = F.col("block_rows"), F.sum("block_rows").cast("double")
-    from_middle = F.col("rows_before") + (size - F.col("key_rows")) / 2
-    products = F.sum(size * (F.col(f"{name}_covariance") + from_middle * F.col(f"{name}_mean")))
-    varies = F.min(f"{name}_min") < F.max(f"{name}_max")
-    return F.when(varies, 12 * products / (points * (points * points - 1))).otherwise(0.0)

@@ -64,6 +64,11 @@ def test_budgets_take_one_scan_and_one_shuffle_and_sort_nothing(spark, data_dir,
     assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Sort")) == (1, 1, 0)
 
 
+def test_trends_merge_their_blocks_without_a_window(spark, data_dir, plan_of):
+    plan = plan_of(run_query(spark, data_dir, "risk_scores"))
+    assert (plan.count("Exchange"), plan.count("Window")) == (3, 0)
+
+
 def test_top_rows_per_key_are_cut_before_the_shuffle(spark, data_dir, plan_of):
     for report in (
         run_query(spark, data_dir, "error_details_by_code"),
