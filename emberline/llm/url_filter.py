@@ -91,7 +91,10 @@ def filter_urls(
 
 
 def longest_rule(url: Column, rules: Sequence[UrlRule]) -> Column:
-    """The `(action, host, path)` with the longest host and path that fits a URL, or null."""
+    """The `(action, host, path)` with the longest host and path that fits a URL, or null.
+
+    The rules are a constant of the plan and each is tried, which suits a policy of hundreds.
+    """
     in_order = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule))
     table = F.from_json(
         F.lit(json.dumps([rule._replace(host=rule.host.lower())._asdict() for rule in in_order])),
