@@ -43,13 +43,12 @@ def encode(
     Other columns are ignored, and an empty table gives an empty result.
     """
     tokenizer = SharedTokenizer(documents.sparkSession, tokenizer_path)
-    words = _in_runs(F.split("text", _word_boundary(tokenizer)), _WORDS_PER_ROW)
+    words = F.split("text", _word_boundary(tokenizer))
     split = (
         documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
         # A task that is run again must form the same blocks, in whatever order its rows arrive.
         .sortWithinPartitions("doc_id", "text")
-        .select(F.struct("doc_id").alias("row"), words)
-        .select(_row_if_first(), "run")
+        .select(_in_runs(F.struct("doc_id"), words, _WORDS_PER_ROW))
     )
     pack = _packing_task(block_words, tokenizer.ignores_case)
     blocks = spread_by(split.mapInArrow(pack, _BLOCK_COLUMNS), "block")
@@ -100,14 +99,13 @@ def decode(
     )
     row = F.struct("*") if keep_ids else all_except(encoded, "ids")
     # Passing a row on costs far more than joining it, so each row takes several ids.
-    joined = encoded.select(row.alias("row"), _in_runs(F.col("ids"), _IDS_PER_ROW))
+    runs = _in_runs(F.col("whole"), F.col("ids"), _IDS_PER_ROW)
+    joined = encoded.select(row.alias("whole"), "ids").select(runs)
     for place in range(_IDS_PER_ROW):
         joined = joined.withColumn("id", F.get("run", place))
         joined = joined.join(F.broadcast(pieces.toDF("id", f"piece_{place}")), "id", "left")
-    tokens = joined.select(
-        _row_if_first(),
-        F.concat_ws(" ", *(f"piece_{place}" for place in range(_IDS_PER_ROW))).alias("pieces"),
-    )
+    spaced = F.concat_ws(" ", *(f"piece_{place}" for place in range(_IDS_PER_ROW)))
+    tokens = joined.select("row", spaced.alias("pieces"))
     columns = StructType([tokens.schema["row"]]).add("decoded", StringType())
     return with_results(tokens.mapInArrow(_join_pieces, columns), "decoded")
 
@@ -118,18 +116,21 @@ def _word_boundary(tokenizer: SharedTokenizer) -> str:
     return f"{_WHITE_SPACE}|(?=[{marks}])(?<={_LATIN_LETTER})" if marks else _WHITE_SPACE
 
 
-def _in_runs(items: Column, length: int) -> Column:
-    """Generates `position` and `run`: a list in rows of bounded size, at least one."""
+def _in_runs(row: Column, items: Column, length: int) -> Column:
+    """Generates `(row, run)`: a list in runs of bounded size, at least one.
 
-    def runs(items: Column) -> Column:
-        firsts = F.sequence(F.lit(1), F.greatest(F.array_size(items), F.lit(1)), F.lit(length))
-        return F.transform(firsts, lambda first: F.slice(items, first, length))
+    Only the first has the `row`, which would otherwise be copied for each.
+    """
 
-    return F.posexplode_outer(let(items, runs)).alias("position", "run")
+    def runs(items: Column) -> Column:
+        def run(first: Column) -> Column:
+            own = F.when(first == 1, row)
+            return F.struct(own.alias("row"), F.slice(items, first, length).alias("run"))
 
+        last = F.greatest(F.array_size(items), F.lit(1))
+        return F.transform(F.sequence(F.lit(1), last, F.lit(length)), run)
 
-def _row_if_first() -> Column:
-    return F.when(F.col("position") == 0, F.col("row")).alias("row")
+    return F.inline_outer(let(items, runs))
 
 
 def _whole_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.ListArray]]:
