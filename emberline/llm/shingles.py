@@ -1,8 +1,8 @@
 """Each document's word n-grams as a set in one global order: the rarest in the corpus first.
 
 Neighbouring documents form blocks. A block sends each of its distinct shingles once to be counted,
-so even a shingle that every document has is one entry per block, and hears back only about those
-that occur in more than one document. Shingles are compared by 64-bit hashes.
+so even a shingle that every document has is one entry per block, and hears back one byte for each:
+about how many documents have it. Shingles are compared by 64-bit hashes.
 """
 
 import math
@@ -65,20 +65,21 @@ def ordered_sets(
             for block in batch.to_struct_array():
                 yield _counts_by_bucket(block, shingle_words, buckets)
 
-    def order(block: pa.Table, shared: pa.Table) -> pa.Table:
+    def order(block: pa.Table, answers: pa.Table) -> pa.Table:
         [row] = block.to_struct_array()
-        return _ordered(row, shared, shingle_words, threshold)
+        return _ordered(row, answers, shingle_words, threshold)
 
     # A task that is run again must form the same blocks, in whatever order its rows arrive.
     blocks = spread_by(
         texts.sortWithinPartitions("document").mapInArrow(pack, _BLOCK_COLUMNS), "block"
     )
-    shared = (
+    answers = (
         blocks.mapInArrow(ask, "bucket long, block long, hashes binary, counts binary")
         .groupBy("bucket")
-        .applyInArrow(_shared_by_block, "block long, hashes binary, levels binary")
+        .applyInArrow(_frequency_levels, "block long, bucket long, levels binary")
     )
-    return blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(order, _SET_COLUMNS)
+    answered = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    return answered.applyInArrow(order, _SET_COLUMNS)
 
 
 def _packed(block: pa.Table, seed: int) -> pa.RecordBatch:
@@ -139,30 +140,25 @@ def _counts_by_bucket(block: pa.StructScalar, shingle_words: int, buckets: int)
     )
 
 
-def _shared_by_block(bucket: pa.Table) -> pa.Table:
-    """Tell each block which of its shingles are in several documents, and about how many."""
+def _frequency_levels(bucket: pa.Table) -> pa.Table:
+    """For each shingle that a block sent, the bit length of the number of other documents."""
     hashes, offsets = arrays.from_binaries(bucket["hashes"], np.uint64)
     counts, _ = arrays.from_binaries(bucket["counts"], np.uint32)
     _, which = np.unique(hashes, return_inverse=True)
-    totals = np.bincount(which, counts)[which]
-    is_shared = totals > 1
-    offsets = arrays.offsets_of(is_shared)[offsets]
-    _, levels = np.frexp(totals[is_shared] - 1)
-    answers = {
-        "block": bucket["block"],
-        "hashes": arrays.as_binaries(hashes[is_shared], offsets),
-        "levels": arrays.as_binaries(levels.astype(np.uint8), offsets),
-    }
-    return pa.table(answers).filter(np.diff(offsets) > 0)
+    _, levels = np.frexp(np.bincount(which, counts) - 1)
+    levels = arrays.as_binaries(levels.astype(np.uint8)[which], offsets)
+    return bucket.select(["block", "bucket"]).append_column("levels", levels)
 
 
 def _ordered(
-    block: pa.StructScalar, shared: pa.Table, shingle_words: int, threshold: Fraction
+    block: pa.StructScalar, answers: pa.Table, shingle_words: int, threshold: Fraction
 ) -> pa.Table:
     hashes, offsets = _shingle_sets(block, shingle_words)
-    known, _ = arrays.from_binaries(shared["hashes"], np.uint64)
-    levels, _ = arrays.from_binaries(shared["levels"], np.uint8)
-    levels = pc.take(levels, pc.index_in(hashes, pa.array(known))).fill_null(0).to_numpy()
+    distinct, which = np.unique(hashes, return_inverse=True)
+    levels, _ = arrays.from_binaries(answers.sort_by("bucket")["levels"], np.uint8)
+    if len(levels) != len(distinct):
+        raise RuntimeError("The documents changed while their shingles were being counted")
+    levels = levels[which]
     sizes = np.diff(offsets)
     least_overlap = -(-sizes * threshold.numerator // threshold.denominator)
     prefix_lengths = np.diff(arrays.offsets_of(levels > 0)[offsets]) - least_overlap + 1
