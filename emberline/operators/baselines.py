@@ -9,7 +9,7 @@ from emberline.functions.measures import deviation
 from emberline.operators.grouping import SERVICE, service
 from emberline.operators.outliers import THRESHOLD_STD
 from emberline.operators.selection import only_service
-from emberline.operators.skew import join_summary
+from emberline.operators.skew import join_for
 from emberline.sources.scratch import cached, checkpointed
 
 # A value on the threshold stays, in whatever order the sums behind the threshold were rounded.
@@ -52,12 +52,13 @@ def clipped_baselines(
     with cached(rows):
         state = rows.groupBy(SERVICE).agg(F.count("*").alias("data_points"), *description)
         state, settled = checkpointed(state.withColumn("rounds", F.lit(0))), []
+        join = join_for(state)
         while len(settled) < max_passes and not state.where(has_outlier).isEmpty():
             settled.append(state.where(~has_outlier))
             intervals = state.where(has_outlier).select(
                 SERVICE, "data_points", low.alias("low"), high.alias("high")
             )
-            kept = join_summary(rows, intervals, [SERVICE]).where("latency BETWEEN low AND high")
+            kept = join(rows, intervals, [SERVICE]).where("latency BETWEEN low AND high")
             state = kept.groupBy(SERVICE, "data_points").agg(*description)
             state = checkpointed(state.withColumn("rounds", F.lit(len(settled))))
     return reduce(DataFrame.union, settled, state).select(

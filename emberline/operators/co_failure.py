@@ -16,7 +16,7 @@ from emberline.functions.measures import or_zero
 from emberline.functions.times import is_dated
 from emberline.operators.components import connected_components, spanning_forest
 from emberline.operators.grouping import SERIES, SERVICE, hour_masks
-from emberline.operators.skew import join_summary
+from emberline.operators.skew import join_for, join_summary
 from emberline.sources.scratch import checkpointed
 
 # The most patterns on either side of one join key.
@@ -81,7 +81,7 @@ def co_failing_groups(
         F.min("first_name").alias("group_name"), F.sum("members").alias("group_size")
     )
     figures = ("group_name", "group_size", "direct_links")
-    grouped = join_summary(linked, groups, ["component"]).select(*_PATTERN, *figures)
+    grouped = join_for(linked)(linked, groups, ["component"]).select(*_PATTERN, *figures)
     return join_summary(series, grouped, _PATTERN).select(*SERIES, *figures)
 
 

@@ -3,7 +3,7 @@
 Each of them gives exact results. The size limits only decide how the work is spread.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,9 +55,18 @@ def join_summary(
     shuffled at all; a larger one goes through `salted_join`.
     """
     summary = checkpointed(summary)
-    if _size_in_bytes(summary) <= max_broadcast_bytes:
-        return rows.join(F.broadcast(summary), list(keys), how)
-    return salted_join(rows, summary, keys, how)
+    return join_for(summary, max_broadcast_bytes)(rows, summary, keys, how)
+
+
+def join_for(
+    summary: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> Callable[..., DataFrame]:
+    """Measure a stored summary once, and give the join that suits it or any smaller one."""
+
+    def broadcast_join(rows: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner"):
+        return rows.join(F.broadcast(small), list(keys), how)
+
+    return broadcast_join if _size_in_bytes(summary) <= max_broadcast_bytes else salted_join
 
 
 def salted_join(
