@@ -13,7 +13,8 @@ from emberline.llm.arrays import as_lists, bounded_slices, byte_lengths, offsets
 
 DEFAULT_FILE = "word_bpe_49k.json"
 MAX_CACHE_BYTES = 48 * 1024**2
-_CALL_BYTES = 2048
+_CALL_BYTES = 128 * 1024
+_WORDS_PER_LINE = 100
 _MARKS = ".,;:!?#$%&*"
 _PROBE = "Words, once\tsplit\n  apart, don't interact."
 
@@ -79,8 +80,8 @@ class WordEncoder:
     def encode_words(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word."""
         parts = bounded_slices(byte_lengths(words) + 1, _CALL_BYTES)
-        encoded = [self._encode_together(words[part].to_pylist()) for part in parts]
-        return pa.concat_arrays(encoded or [self._known_ids[:0]])
+        lists = (words[part].to_numpy(zero_copy_only=False).tolist() for part in parts)
+        return pa.concat_arrays([self._known_ids[:0], *map(self._encode_together, lists)])
 
     def encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets at which each text's ids start."""
@@ -90,9 +91,10 @@ class WordEncoder:
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[words.offsets.to_numpy()]
 
     def _encode_together(self, words: list[str]) -> pa.ListArray:
-        # One call for many words is far cheaper than a call for each. A special token after each
+        # One line of many words is far cheaper than a line for each. A special token after each
         # word shows where it ends, unless some word holds that token itself.
-        [ids] = self._encode([self._divider.join([*words, ""])])
+        lines = (words[at : at + _WORDS_PER_LINE] for at in range(0, len(words), _WORDS_PER_LINE))
+        ids = np.concatenate(self._encode([self._divider.join([*line, ""]) for line in lines]))
         ends = np.flatnonzero(ids == self._divider_id)
         if len(ends) == len(words):
             return as_lists(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
