@@ -1,6 +1,8 @@
 """Moving between Arrow and NumPy inside tasks, without a Python object per element."""
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
+from inspect import signature
 
 import numpy as np
 import pyarrow as pa
@@ -99,5 +101,20 @@ def regrouped(
 
 
 def release_memory() -> None:
-    """Return Arrow's freed buffers to the system; an idle worker would keep them otherwise."""
+    """Return freed buffers to the system; an idle worker would keep them otherwise."""
     pa.default_memory_pool().release_unused()
+    # This one trims the C heap, which NumPy and the tokenizer use as well.
+    pa.system_memory_pool().release_unused()
+
+
+def releasing(function: Callable) -> Callable:
+    """Have a task function `release_memory` after each call."""
+
+    @wraps(function)
+    def call(*columns):
+        result = function(*columns)
+        release_memory()
+        return result
+
+    call.__signature__ = signature(function)
+    return call

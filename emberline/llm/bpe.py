@@ -224,8 +224,10 @@ def _bundle_by_block(batches):
         }
         bundles = {name: [*map(arrays.compress_integers, parts)] for name, parts in columns.items()}
         yield pa.record_batch({"block": blocks[firsts], **bundles})
+    arrays.release_memory()
 
 
+@arrays.releasing
 def _place_ids(block: pa.Table, answers: pa.Table) -> pa.Table:
     def unpacked(table: pa.Table, name: str) -> Iterator[np.ndarray]:
         return (arrays.decompress_integers(data.as_py()) for data in table[name])
@@ -246,9 +248,7 @@ def _place_ids(block: pa.Table, answers: pa.Table) -> pa.Table:
         return pa.record_batch(columns, ["doc_id", "ids", "packed_ids"])
 
     parts = map(placed, block["doc_ids"], unpacked(block, "lengths"), unpacked(block, "slots"))
-    documents = pa.Table.from_batches(parts)
-    arrays.release_memory()
-    return documents
+    return pa.Table.from_batches(parts)
 
 
 def _join_pieces(batches):

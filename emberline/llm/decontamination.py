@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from emberline.functions.binding import once
 from emberline.llm import arrays
 from emberline.llm.fm_index import FMIndex
-from emberline.llm.frames import set_aside, whole_text, with_results
+from emberline.llm.frames import limit_arrow_batches, set_aside, whole_text, with_results
 from emberline.llm.spans import replace_spans
 from emberline.sources.scratch import checkpointed
 
@@ -92,6 +92,7 @@ def decontaminate(
     an id is removed but not listed. Other columns are kept unless a result has their name. An empty
     benchmark removes nothing, and an empty table gives an empty result.
     """
+    limit_arrow_batches(documents.sparkSession)
     items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 0
     parts = max(math.ceil(size / max_benchmark_bytes), 1)
@@ -142,6 +143,7 @@ def _search_function(items: DataFrame, window_words: int, shard_words: int):
     )
 
     @F.arrow_udf(f"struct<n_words: long, removals: {_SPANS_TYPE}, items: array<string>>")
+    @arrays.releasing
     def search(texts: pa.Array, earlier: pa.Array) -> pa.Array:
         sizes = arrays.byte_lengths(texts) + _BYTES_PER_WORD
         shards = arrays.bounded_slices(sizes, shard_words * _BYTES_PER_WORD)

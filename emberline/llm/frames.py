@@ -10,6 +10,7 @@ from emberline.sources.filesystem import escape_glob
 from emberline.sources.scratch import new_folder
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -72,6 +73,16 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Pass texts to Python 8 MB at a time, unless the session has chosen a size.
+
+    Each task holds several copies of a batch outside the heap, so the usual 64 MB add up. Results
+    are lazy, which is why the setting has to stay.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, "8m")
+
+
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle by keys into a fixed number of tasks.
 

@@ -14,8 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberline.llm.arrays import map_slices
-from emberline.llm.frames import row_key, set_aside, staged, whole_text
+from emberline.llm.arrays import map_slices, releasing
+from emberline.llm.frames import limit_arrow_batches, row_key, set_aside, staged, whole_text
 from emberline.llm.quality_features import FEATURES, text_features
 from emberline.operators.skew import join_summary
 from emberline.sources.scratch import checkpointed
@@ -82,9 +82,11 @@ def score_quality(
     """
 
     @F.arrow_udf("array<float>")
+    @releasing
     def features_of(texts: pa.Array) -> pa.Array:
         return map_slices(text_features, texts, _TEXT_BYTES_AT_ONCE)
 
+    limit_arrow_batches(documents.sparkSession)
     measured = documents.select(
         F.col("doc_id").cast("long"),
         _row_key(host, path).alias("row_key"),

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.llm import arrays
-from emberline.llm.frames import row_key, spread_by, whole_text
+from emberline.llm.frames import limit_arrow_batches, row_key, spread_by, whole_text
 
 BLOCK_BYTES = 6 * 1024**2
 _ROW_OVERHEAD = 32
@@ -43,6 +43,7 @@ def ordered_sets(
     - `tokens`: its shared shingles in the global order, as 64-bit integers,
     - `prefix`: the first of those, of which any similar set's prefix must hold one.
     """
+    limit_arrow_batches(documents.sparkSession)
     texts = documents.select(
         F.struct(
             F.col("doc_id").cast("long").alias("doc_id"), row_key(whole_text()).alias("row_key")
@@ -64,7 +65,9 @@ def ordered_sets(
         for batch in batches:
             for block in batch.to_struct_array():
                 yield _counts_by_bucket(block, shingle_words, buckets)
+        arrays.release_memory()
 
+    @arrays.releasing
     def order(block: pa.Table, answers: pa.Table) -> pa.Table:
         [row] = block.to_struct_array()
         return _ordered(row, answers, shingle_words, threshold)
@@ -76,7 +79,7 @@ def ordered_sets(
     answers = (
         blocks.mapInArrow(ask, "bucket long, block long, hashes binary, counts binary")
         .groupBy("bucket")
-        .applyInArrow(_frequency_levels, "block long, bucket long, levels binary")
+        .applyInArrow(arrays.releasing(_frequency_levels), "block long, bucket long, levels binary")
     )
     answered = blocks.groupBy("block").cogroup(answers.groupBy("block"))
     return answered.applyInArrow(order, _SET_COLUMNS)
