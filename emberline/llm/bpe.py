@@ -97,7 +97,10 @@ def decode(
     pieces = spark.createDataFrame(
         pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
     )
-    row = F.struct("*") if keep_ids else all_except(encoded, "ids")
+    # A list in `row` would make Arrow's writer go over all the null rows after it for each new row.
+    # So the ids travel in their runs, and `row` only says whether there were any.
+    has_ids = F.struct("*").withField("ids", F.isnotnull("ids"))
+    row = has_ids if keep_ids else all_except(encoded, "ids")
     # Passing a row on costs far more than joining it, so each row takes several ids.
     runs = _in_runs(F.col("whole"), F.col("ids"), _IDS_PER_ROW)
     joined = encoded.select(row.alias("whole"), "ids").select(runs)
@@ -105,9 +108,13 @@ def decode(
         joined = joined.withColumn("id", F.get("run", place))
         joined = joined.join(F.broadcast(pieces.toDF("id", f"piece_{place}")), "id", "left")
     spaced = F.concat_ws(" ", *(f"piece_{place}" for place in range(_IDS_PER_ROW)))
-    tokens = joined.select("row", spaced.alias("pieces"))
+    tokens = joined.select("row", spaced.alias("pieces"), "run")
     columns = StructType([tokens.schema["row"]]).add("decoded", StringType())
-    return with_results(tokens.mapInArrow(_join_pieces, columns), "decoded")
+    if not keep_ids:
+        return with_results(tokens.drop("run").mapInArrow(_join_pieces, columns), "decoded")
+    decoded = tokens.mapInArrow(_join_pieces, columns.add("ids", tokens.schema["run"].dataType))
+    restored = F.col("row").withField("ids", F.when(F.col("row.ids"), F.col("ids")))
+    return with_results(decoded.withColumn("row", restored), "decoded")
 
 
 def _word_boundary(tokenizer: SharedTokenizer) -> str:
@@ -133,13 +140,13 @@ def _in_runs(row: Column, items: Column, length: int) -> Column:
     return F.inline_outer(let(items, runs))
 
 
-def _whole_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.ListArray]]:
-    """Regroup `(row, run)`, where only a document's first has a `row`, as rows and their runs."""
+def _whole_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, ...]]:
+    """Regroup runs, of which only a document's first has a `row`, as rows and a list per column."""
 
-    def regrouped(waiting: list[pa.RecordBatch]) -> tuple[pa.Array, pa.ListArray]:
-        rows, runs = pa.concat_batches(waiting).columns
+    def regrouped(waiting: list[pa.RecordBatch]) -> tuple[pa.Array, ...]:
+        rows, *others = pa.concat_batches(waiting).columns
         bounds = np.append(np.flatnonzero(rows.is_valid()), len(rows))
-        return rows.drop_null(), arrays.as_lists(runs, bounds)
+        return rows.drop_null(), *(arrays.as_lists(runs, bounds) for runs in others)
 
     waiting = []
     for batch in batches:
@@ -252,9 +259,13 @@ def _place_ids(block: pa.Table, answers: pa.Table) -> pa.Table:
 
 
 def _join_pieces(batches):
-    for rows, runs in _whole_documents(batches):
+    for rows, runs, *kept in _whole_documents(batches):
         is_filled = arrays.byte_lengths(runs.values) > 0
         bounds = arrays.offsets_of(is_filled)[runs.offsets.to_numpy()]
         filled = arrays.as_lists(runs.values.filter(is_filled).cast(pa.string()), bounds)
-        yield pa.record_batch({"row": rows, "decoded": pc.binary_join(filled, " ")})
+        columns = {"row": rows, "decoded": pc.binary_join(filled, " ")}
+        for ids in kept:
+            offsets = ids.values.offsets.take(ids.offsets).to_numpy()
+            columns["ids"] = arrays.as_lists(ids.values.values, offsets)
+        yield pa.record_batch(columns)
     arrays.release_memory()

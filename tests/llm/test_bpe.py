@@ -30,3 +30,12 @@ def test_decoding_skips_unknown_ids_and_keeps_every_row(spark):
     assert values(bpe.decode(rows), "piece", "decoded") == [
         ("mine", plain.tokenizer().decode(ids, skip_special_tokens=False)) for ids in known
     ]
+
+
+def test_decoding_returns_the_ids_as_they_were_given(spark):
+    lists = [None, [], [320, None, 10**6, -1], [*range(100)], None, [5] * 8, [5] * 9, []]
+    rows = spark.createDataFrame([[ids, "mine"] for ids in lists], "ids array<int>, run string")
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        decoded = bpe.decode(rows.coalesce(1))
+        assert values(decoded, "ids", "run") == [(ids, "mine") for ids in lists]
+    assert decoded.dtypes == [*rows.dtypes, ("decoded", "string")]
