@@ -1,7 +1,7 @@
 """Allowing and blocking pages by URL, so that a blocked page cannot return under an alias."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from emberline.functions.binding import let
 from emberline.llm import urls
 from emberline.llm.graph import connected_components
-from emberline.operators.skew import join_summary
+from emberline.operators.skew import join_for, join_summary
 from emberline.sources.scratch import checkpointed
 
 ALLOW, BLOCK = "allow", "block"
 
+# Takes rows, their column of URLs and a new name, under which it adds the longest fitting rule.
+_Matcher = Callable[[DataFrame, str, str], DataFrame]
+
 
 class UrlRule(NamedTuple):
     """Fits its host and all subdomains, where the URL's path starts with its own."""
@@ -26,12 +29,15 @@ class UrlRule(NamedTuple):
 
 def filter_urls(
     pages: DataFrame,
-    rules: Sequence[UrlRule],
+    rules: Sequence[UrlRule] | DataFrame,
     redirects: DataFrame | None = None,
     default: str = ALLOW,
 ) -> DataFrame:
     """Judge every page of `(page_id, url, html)`, in DataFrame operations alone.
 
+    `rules` are a policy of up to some hundred `UrlRule`s, which needs no join, or a table
+    `(action, host, path)` of any size, such as a public block list; both give the same verdicts.
+
     URLs are aliases if they have the same normal form, or if a chain of canonical links, meta
     refreshes and `redirects` (the crawler's `url` and `target`) joins them. Returns `page_id`,
     `url`, `host`, `path`, the longest fitting `rule` (allow wins a tie), the `component` that its
@@ -46,8 +52,8 @@ def filter_urls(
     an empty host and path, no component and the default verdict. A null page declares no aliases.
     Other columns are ignored, and an empty table gives an empty result.
     """
-    if not {default, *(rule.action for rule in rules)} <= {ALLOW, BLOCK}:
-        raise ValueError(f"An action is either {ALLOW!r} or {BLOCK!r}")
+    _check_actions([default])
+    with_rule = _table_matcher(rules) if isinstance(rules, DataFrame) else _policy_matcher(rules)
     url = F.col("url")
     # The markup is read once and goes no further.
     targets = urls.declared_aliases(url, F.col("html")).alias("targets")
@@ -64,18 +70,18 @@ def filter_urls(
 
     linked = links.select(F.explode(F.array("url", "target")).alias("url"))
     known = pages.select(url, "node").union(linked.select(url, urls.normalised(url)))
-    own = longest_rule(url, rules)
-    action = F.coalesce("own", longest_rule(F.col("node"), rules))["action"]
+    action = F.coalesce("own", "of_normal_form")["action"]
     decisions = (
         in_components(known)
-        .withColumn("own", own)
+        .transform(with_rule, "url", "own")
+        .transform(with_rule, "node", "of_normal_form")
         .groupBy("component")
         # "allow" sorts before "block", so the minimum gives it precedence.
         .agg(F.min(action).alias("inherited"), F.bool_or(F.isnull("own")).alias("has_heirs"))
         .where("has_heirs AND inherited IS NOT NULL")
     )
     judged = join_summary(in_components(pages), decisions, ["component"], "left")
-    return judged.withColumn("own", own).select(
+    return with_rule(judged, "url", "own").select(
         "page_id",
         "url",
         urls.host_of(url).alias("host"),
@@ -109,3 +115,50 @@ def longest_rule(url: Column, rules: Sequence[UrlRule]) -> Column:
         return F.get(F.filter(table, fits), 0)
 
     return let(F.array(F.concat(F.lit("."), urls.host_of(url)), urls.path_of(url)), first_fit)
+
+
+def _check_actions(actions: Iterable[str]) -> None:
+    if not set(actions) <= {ALLOW, BLOCK}:
+        raise ValueError(f"An action is either {ALLOW!r} or {BLOCK!r}")
+
+
+def _policy_matcher(rules: Sequence[UrlRule]) -> _Matcher:
+    _check_actions(rule.action for rule in rules)
+    return lambda rows, column, name: rows.withColumn(name, longest_rule(F.col(column), rules))
+
+
+def _table_matcher(rules: DataFrame) -> _Matcher:
+    """Finds rules by equality joins, so that a URL meets only those that fit it.
+
+    Each of a URL's domains looks up the lengths that its rules' paths have, and the URL's path is
+    cut to each of them. A host with millions of rules thus costs a URL no more rows than its path
+    has characters. A rule without a host is ignored, a null path is `/`, and repeats count once.
+    """
+    unknown = rules.where(F.isnull("action") | ~F.col("action").isin(ALLOW, BLOCK))
+    _check_actions(row.action for row in unknown.select("action").take(1))
+    rules = checkpointed(
+        rules.where("host IS NOT NULL")
+        .groupBy(F.lower("host").alias("host"), F.coalesce("path", F.lit("/")).alias("path"))
+        .agg(F.min("action").alias("action"))
+    )
+    lengths = checkpointed(
+        rules.groupBy("host").agg(F.collect_set(F.length("path")).alias("lengths"))
+    )
+    depth = lengths.agg(F.max(F.size(F.split("host", r"\.")))).first()[0] or 1
+    join_rules, join_lengths = join_for(rules), join_for(lengths)
+    prefixes = "transform(filter(lengths, n -> n <= length(path)), n -> left(path, n))"
+    longest = "min(struct(-length(host || path), struct(action, host, path) AS rule)).rule"
+
+    def with_rule(rows: DataFrame, column: str, name: str) -> DataFrame:
+        url = F.col(column)
+        each_domain = F.explode(urls.domains_of(url, depth)).alias("host")
+        domains = rows.select(url, urls.path_of(url).alias("path"), each_domain)
+        candidates = join_lengths(domains, lengths, ["host"]).selectExpr(
+            column, "host", f"explode({prefixes}) AS path"
+        )
+        fitting = join_rules(candidates, rules, ["host", "path"])
+        best = fitting.groupBy(column).agg(F.expr(longest).alias("rule")).select(column, "rule.*")
+        found = F.when(F.isnotnull("action"), F.struct(*UrlRule._fields))
+        return join_summary(rows, best, [column], "left").select(*rows.columns, found.alias(name))
+
+    return with_rule

@@ -23,6 +23,16 @@ def path_of(url: Column) -> Column:
     return _part(url, 2)
 
 
+def domains_of(url: Column, most_labels: int) -> Column:
+    """The host and every domain that it lies under, as far as they have at most so many labels."""
+
+    def suffixes(labels: Column) -> Column:
+        counts = F.sequence(F.lit(1), F.least(F.size(labels), F.lit(most_labels)))
+        return F.transform(counts, lambda n: F.array_join(F.slice(labels, -n, n), "."))
+
+    return let(F.split(host_of(url), r"\."), suffixes)
+
+
 def normalised(url: Column) -> Column:
     """One spelling for URLs that name the same page; null for a URL without a host.
 

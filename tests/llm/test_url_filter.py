@@ -18,6 +18,7 @@ RULES = [
     UrlRule(BLOCK, "tie.example"),
     UrlRule(ALLOW, "tie.example"),
 ]
+RULE_TABLE = "action string, host string, path string"
 
 
 def canonical(target: str) -> str:
@@ -53,9 +54,27 @@ def test_decisions_reach_aliases_and_allow_takes_precedence(spark):
     assert judged[0].component == judged[1].component == judged[2].component != judged[3].component
 
 
+def test_a_table_of_rules_gives_the_verdicts_of_the_same_policy(spark):
+    rules = [*RULES, *RULES, UrlRule(BLOCK, "Upper.Example", ""), UrlRule(ALLOW, "example", "/é/")]
+    rules += [UrlRule(BLOCK, "hub.example", f"/user/{number}") for number in range(0, 600, 3)]
+    hosts = ["bad.example", "a.b.BAD.example", "notbad.example", "tie.example", "upper.example"]
+    paths = ["", "/", "/open", "/open/x?y", "/é/", "/user/30", "/user/31", "/user/41"]
+    addresses = [f"http://{host}{path}" for host in [*hosts, "hub.example"] for path in paths]
+    addresses += [None, "", "no-scheme", "http://", "http://user@bad.example.:80/", addresses[1]]
+    rows = [(n, url, None) for n, url in enumerate(addresses)]
+    rows.append((len(rows), "http://mirror.test/", canonical("http://hub.example/user/597")))
+    pages = frame(spark, "pages", rows)
+    odd = [(BLOCK, None, "/"), (BLOCK, "bad.example", None)]
+    judged = by_id(filter_urls(pages, spark.createDataFrame([*rules, *odd], RULE_TABLE)))
+    assert judged == by_id(filter_urls(pages, rules))
+    assert (judged[-1].verdict, judged[-1].reason) == (BLOCK, "alias")
+
+
 def test_an_unknown_action_is_refused(spark):
-    with pytest.raises(ValueError, match="action"):
-        filter_urls(frame(spark, "pages", []), [UrlRule("deny", "example")])
+    wrong = [UrlRule("deny", "example")]
+    for rules in (wrong, spark.createDataFrame(wrong, RULE_TABLE)):
+        with pytest.raises(ValueError, match="action"):
+            filter_urls(frame(spark, "pages", []), rules)
 
 
 def test_normal_form(spark):
