@@ -1,8 +1,10 @@
-"""The formulas behind the reports. Rates are in percent and latencies in seconds."""
+"""The formulas behind the reports. Rates are in percent and latencies in seconds.
+
+Formulas over named columns are written as SQL. That reaches the JVM in one piece, where a Column
+takes several calls for each operator, which adds up to a third of a report's time on a small table.
+"""
 
 from collections.abc import Iterable
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +12,11 @@ from pyspark.sql import functions as F
 from emberline.schema import HEALTH_COLUMNS, HEALTHY, UNHEALTHY
 
 
+def named(**formulas: str) -> list[Column]:
+    """SQL formulas as columns, each under its keyword."""
+    return [F.expr(f"{formula} AS {name}") for name, formula in formulas.items()]
+
+
 def or_zero(value: Column | str) -> Column:
     """The value, or 0 where it is null."""
     return F.coalesce(value, F.lit(0))
@@ -17,6 +24,8 @@ def or_zero(value: Column | str) -> Column:
 
 def total(counts: Column | str) -> Column:
     """Aggregate: the sum truncated to a whole number, 0 without values, null beyond 64 bits."""
+    if isinstance(counts, str):
+        return F.expr(f"try_cast(coalesce(sum({counts}), 0) AS bigint)")
     return or_zero(F.sum(counts)).try_cast("long")
 
 
@@ -26,8 +35,8 @@ def deviation(values: str) -> Column:
     Merging partial means leaves rounding noise, which would give a constant series huge
     z-scores, so equal values are recognised by their extremes and get exactly 0.
     """
-    constant = (F.count(values) > 1) & (F.min(values) == F.max(values))
-    return F.when(constant, 0.0).otherwise(F.stddev_samp(values))
+    constant = f"count({values}) > 1 AND min({values}) = max({values})"
+    return F.expr(f"if({constant}, 0D, stddev_samp({values}))")
 
 
 def without_noise(value: Column) -> Column:
@@ -70,12 +79,12 @@ def mean_burn() -> Column:
 
 def meets_error_target() -> Column:
     """Aggregate: whether the mean error rate stays within the greatest target."""
-    return F.coalesce(F.avg("error_rate") <= F.max("short_target_slo"), F.lit(False))
+    return F.expr("coalesce(avg(error_rate) <= max(short_target_slo), false)")
 
 
 def meets_latency_target() -> Column:
     """Aggregate: whether the mean latency stays within the greatest latency target."""
-    return F.coalesce(F.avg("avg_response_time") <= F.max("response_slo"), F.lit(False))
+    return F.expr("coalesce(avg(avg_response_time) <= max(response_slo), false)")
 
 
 def meets_both_targets() -> Column:
@@ -85,7 +94,7 @@ def meets_both_targets() -> Column:
 
 def is_exhausted() -> Column:
     """Whether an hour used up its error budget."""
-    return (F.col("eb_actual_consumed_percent") >= 100) | (F.col("eb_left_count") < 0)
+    return F.expr("eb_actual_consumed_percent >= 100 OR eb_left_count < 0")
 
 
 def has_aspirational_gap() -> Column:
@@ -97,9 +106,9 @@ def has_aspirational_gap() -> Column:
     return gap("eb_health") | gap("response_health")
 
 
-def columns_ever(columns: Iterable[str], value: str) -> Column:
-    """Aggregate: how many of the columns hold the value in at least one row."""
-    return reduce(add, (F.bool_or(F.col(name).eqNullSafe(value)).cast("int") for name in columns))
+def columns_ever(columns: Iterable[str], status: str) -> Column:
+    """Aggregate: how many of the columns hold a status, such as `HEALTHY`, in any row."""
+    return F.expr(" + ".join(f"int(bool_or({name} <=> '{status}'))" for name in columns))
 
 
 def healthy_dimensions() -> Column:

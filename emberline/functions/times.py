@@ -29,7 +29,12 @@ def utc_now() -> datetime:
 
 def instant(moment: datetime) -> Column:
     """A moment as a literal that Spark can push into a scan."""
-    return F.expr(f"TIMESTAMP_NTZ '{as_utc(moment).isoformat()}'")
+    return F.expr(instant_sql(moment))
+
+
+def instant_sql(moment: datetime) -> str:
+    """`instant` for use within a SQL formula."""
+    return f"TIMESTAMP_NTZ '{as_utc(moment).isoformat()}'"
 
 
 def is_dated(column: str = "timestamp") -> Column:

@@ -197,11 +197,7 @@ def service_health_report(
 
 
 def _watched_means(periods: Periods) -> list[Column]:
-    return [
-        F.avg(masked(column)).alias(f"{name}_{side}")
-        for name, column in WATCHED.items()
-        for side, masked in (("recent", periods.recent), ("baseline", periods.baseline))
-    ]
+    return [mean for name, column in WATCHED.items() for mean in periods.means(name, column)]
 
 
 def _change(name: str) -> Column:

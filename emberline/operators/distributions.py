@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberline.functions.measures import deviation, total
+from emberline.functions.measures import deviation, named, total
 from emberline.functions.times import hour_number, hour_start, is_dated
 from emberline.operators.grouping import SERVICE, service
 from emberline.operators.selection import only_service
@@ -15,7 +15,7 @@ MEASURES = ("error_rate", "response_time")
 PERCENTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 _LOAD_MEASURES = ("delay", "first_load")
-_MOMENTS = {"mean": F.avg, "std": deviation, "min": F.min, "max": F.max}
+_MOMENTS = ("mean", "std", "min", "max")
 
 
 def historical_stats(
@@ -29,18 +29,15 @@ def historical_stats(
     rows = _measures(metrics, service_name)
     ordinary, crowded = split_crowded(rows, SERVICE, max_group_rows)
     moments = [
-        F.count("*").alias("data_points"),
-        F.min("timestamp").alias("first_time"),
-        F.max("timestamp").alias("last_time"),
-        *(
-            aggregate(measure).alias(f"{measure}_{name}")
-            for measure in MEASURES
-            for name, aggregate in _MOMENTS.items()
-        ),
+        *named(data_points="count(*)", first_time="min(timestamp)", last_time="max(timestamp)"),
+        *(figure for measure in MEASURES for figure in _mean_and_extremes(measure, measure)),
+        *(deviation(measure).alias(f"{measure}_std") for measure in MEASURES),
         total("total_count").alias("total_requests"),
-        F.avg("total_count").alias("avg_requests_per_period"),
-        F.max("total_count").try_cast("long").alias("peak_requests"),
-        F.min("total_count").try_cast("long").alias("min_requests"),
+        *named(
+            avg_requests_per_period="avg(total_count)",
+            peak_requests="try_cast(max(total_count) AS bigint)",
+            min_requests="try_cast(min(total_count) AS bigint)",
+        ),
     ]
     stats = _with_percentiles_in_memory(ordinary, moments)
     if crowded is not None:
@@ -95,12 +92,14 @@ def load_delays(metrics: DataFrame) -> DataFrame:
     values = rows.selectExpr(key, "'delay' AS measure", "value").union(
         first_loads.selectExpr(key, "'first_load'", "value")
     )
-    delay, first = (F.expr(f"if(measure = '{name}', value, NULL)") for name in _LOAD_MEASURES)
+    delay, first = (f"if(measure = '{name}', value, NULL)" for name in _LOAD_MEASURES)
     moments = values.groupBy(key).agg(
-        F.count(delay).alias("hourly_rows"),
-        *(_MOMENTS[name](delay).alias(f"delay_{name}") for name in ("min", "mean", "max")),
-        F.count(first).alias("service_hours"),
-        F.max(first).alias("first_load_max"),
+        *_mean_and_extremes("delay", delay),
+        *named(
+            hourly_rows=f"count({delay})",
+            service_hours=f"count({first})",
+            first_load_max=f"max({first})",
+        ),
     )
     return moments.join(_percentiles_by_rank(values, key, _LOAD_MEASURES), key).select(
         key,
@@ -122,24 +121,28 @@ def _measures(metrics: DataFrame, service_name: str | None) -> DataFrame:
     )
 
 
-def _interpolate(position: Column, below: Column, above: Column) -> Column:
-    """The value at a fractional position, given those at the whole positions around it."""
-    return below + (above - below) * (position - F.floor(position))
+def _mean_and_extremes(name: str, values: str) -> list[Column]:
+    return named(**{f"{name}_{figure}": f"{figure}({values})" for figure in ("min", "mean", "max")})
+
+
+def _interpolate(position: str, below: str, above: str) -> str:
+    """The SQL for the value at a fractional position, given those at the whole ones around it."""
+    return f"{below} + ({above} - {below}) * ({position} - floor({position}))"
 
 
 def _with_percentiles_in_memory(rows: DataFrame, moments: list[Column]) -> DataFrame:
     """For services that `split_crowded` found small enough to hold in an array."""
 
-    def percentile(measure: str, fraction: float) -> Column:
-        position = fraction * (F.array_size(measure) - 1)
-        around = (F.floor(position), F.ceil(position))
-        return _interpolate(position, *(F.get(measure, index.cast("int")) for index in around))
+    def percentile(measure: str, fraction: float) -> str:
+        position = f"{fraction}D * (array_size({measure}) - 1)"
+        around = (f"get({measure}, int({whole}({position})))" for whole in ("floor", "ceil"))
+        return _interpolate(position, *around)
 
-    in_order = (F.sort_array(F.collect_list(measure)).alias(measure) for measure in MEASURES)
+    in_order = named(**{measure: f"sort_array(collect_list({measure}))" for measure in MEASURES})
     return (
         rows.groupBy(SERVICE)
         .agg(*moments, *in_order)
-        .select("*", *_all_percentiles(percentile))
+        .selectExpr("*", *_all_percentiles(percentile))
         .drop(*MEASURES)
     )
 
@@ -150,23 +153,22 @@ def _percentiles_by_rank(values: DataFrame, key: str, measures: Sequence[str]) -
     The value at an index is the least one with more rows up to it.
     """
 
-    def percentile(measure: str, fraction: float) -> Column:
-        position = F.when(F.col("measure") == measure, fraction * (F.col("key_rows") - 1))
-        below, above = (
-            F.min(F.when(F.col("rows_up_to") > index, F.col("value")))
-            for index in (F.floor(position), F.ceil(position))
+    def percentile(measure: str, fraction: float) -> str:
+        position = f"if(measure = '{measure}', {fraction}D * (key_rows - 1), NULL)"
+        around = (
+            f"min(if(rows_up_to > {whole}({position}), value, NULL))" for whole in ("floor", "ceil")
         )
-        return _interpolate(F.max(position), below, above)
+        return _interpolate(f"max({position})", *around)
 
     ranked = cumulative_counts(values.where("value IS NOT NULL"), [key, "measure"], "value")
-    return ranked.groupBy(key).agg(*_all_percentiles(percentile, measures))
+    return ranked.groupBy(key).agg(*map(F.expr, _all_percentiles(percentile, measures)))
 
 
 def _all_percentiles(
-    percentile: Callable[[str, float], Column], measures: Sequence[str] = MEASURES
-) -> list[Column]:
+    percentile: Callable[[str, float], str], measures: Sequence[str] = MEASURES
+) -> list[str]:
     return [
-        percentile(measure, fraction).alias(f"{measure}_{name}")
+        f"{percentile(measure, fraction)} AS {measure}_{name}"
         for measure in measures
         for name, fraction in PERCENTILES.items()
     ]

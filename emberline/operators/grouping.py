@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from emberline.functions.measures import or_zero, total, without_noise
+from emberline.functions.measures import named, total, without_noise
 from emberline.functions.times import hour_number
 
 SERVICE = "service_name"
@@ -63,22 +63,20 @@ def service_profile(
     few values, so they serve as grouping keys of a hash aggregate first and only its output is
     sorted, which is about twice as fast.
     """
+    greatest = named(**{name: f"max({name})" for name in maxima})
     parts = by_service(metrics, *newest).agg(
-        F.count("*").alias("hourly_rows"),
-        F.max("timestamp").alias("timestamp"),
-        *(F.sum(name).alias(name) for name in (*means, *totals)),
-        *(F.count(name).alias(f"{name}_values") for name in means),
-        *(F.max(name).alias(name) for name in maxima),
+        *named(hourly_rows="count(*)", timestamp="max(timestamp)"),
+        *named(**{name: f"sum({name})" for name in (*means, *totals)}),
+        *named(**{f"{name}_values": f"count({name})" for name in means}),
+        *greatest,
     )
-    newest_row = F.max(F.struct("timestamp", *newest))
+    newest_row = f"max(struct(timestamp, {', '.join(newest)}))"
+    mean = "coalesce(try_divide(sum({0}), sum({0}_values)), 0)"
     return parts.groupBy(SERVICE).agg(
-        *(newest_row[name].alias(name) for name in newest),
-        *(
-            or_zero(F.try_divide(F.sum(name), F.sum(f"{name}_values"))).alias(name)
-            for name in means
-        ),
+        *named(**{name: f"{newest_row}.{name}" for name in newest}),
+        *named(**{name: mean.format(name) for name in means}),
         *(total(name).alias(name) for name in totals),
-        *(F.max(name).alias(name) for name in maxima),
+        *greatest,
         *extra,
     )
 

@@ -7,7 +7,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberline.functions.times import instant
+from emberline.functions.measures import named
+from emberline.functions.times import instant_sql
 from emberline.operators.selection import between
 
 
@@ -31,7 +32,11 @@ class Periods:
     @cached_property
     def is_recent(self) -> Column:
         """Whether a row is past the baseline."""
-        return F.col(self.time_column) >= instant(self.end - self.length)
+        return F.expr(self._is_recent)
+
+    @property
+    def _is_recent(self) -> str:
+        return f"{self.time_column} >= {instant_sql(self.end - self.length)}"
 
     def rows(self, table: DataFrame) -> DataFrame:
         """The rows of either period."""
@@ -45,9 +50,12 @@ class Periods:
         """The column in baseline rows, null in the others."""
         return F.when(~self.is_recent, F.col(column))
 
+    def means(self, name: str, column: str) -> list[Column]:
+        """Aggregates `<name>_recent` and `<name>_baseline`: the column's mean in each period."""
+        sides = {f"{name}_recent": self._is_recent, f"{name}_baseline": f"NOT {self._is_recent}"}
+        return named(**{side: f"avg(if({test}, {column}, NULL))" for side, test in sides.items()})
+
     def presence(self) -> list[Column]:
         """Aggregates `in_recent` and `in_baseline`: whether a group has rows in that period."""
-        return [
-            F.bool_or(self.is_recent).alias("in_recent"),
-            F.bool_or(~self.is_recent).alias("in_baseline"),
-        ]
+        recent = self._is_recent
+        return named(in_recent=f"bool_or({recent})", in_baseline=f"bool_or(NOT {recent})")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from emberline.functions import labels, measures
-from emberline.functions.measures import or_zero, percent, ratio, total
+from emberline.functions.measures import named, or_zero, percent, ratio, total
 from emberline.functions.times import instant
 from emberline.operators.grouping import SERVICE, by_service, highest_first
 from emberline.operators.selection import only_service, read_targets_as, trailing, window_end
@@ -246,17 +246,18 @@ def _indicators(
 ) -> DataFrame:
     error_met, latency_met = measures.meets_error_target(), measures.meets_latency_target()
     return _services(metrics, service_name, target_mode).agg(
-        F.max("timestamp").alias("last_update"),
-        F.avg("success_rate").alias("avg_success_rate"),
-        F.avg("error_rate").alias("avg_error_rate"),
-        F.avg("avg_response_time").alias("avg_response_time"),
-        F.avg("percentile_50").alias("avg_response_time_p50"),
-        F.avg("percentile_95").alias("avg_response_time_p95"),
-        F.avg("percentile_99").alias("avg_response_time_p99"),
+        *named(
+            last_update="max(timestamp)",
+            avg_success_rate="avg(success_rate)",
+            avg_error_rate="avg(error_rate)",
+            avg_response_time="avg(avg_response_time)",
+            avg_response_time_p50="avg(percentile_50)",
+            avg_response_time_p95="avg(percentile_95)",
+            avg_response_time_p99="avg(percentile_99)",
+        ),
         total("total_count").alias("total_requests"),
         total("error_count").alias("total_errors"),
-        F.max("short_target_slo").alias("error_slo_target"),
-        F.max("response_slo").alias("response_slo_target"),
+        *named(error_slo_target="max(short_target_slo)", response_slo_target="max(response_slo)"),
         error_met.alias("error_slo_met"),
         latency_met.alias("response_slo_met"),
         (error_met & latency_met).alias("overall_slo_met"),
