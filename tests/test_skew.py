@@ -47,7 +47,7 @@ def test_salted_join_cuts_every_one_of_many_heavy_keys(spark):
     tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("key")
     spread = tasks.agg(F.count("*"), F.count_distinct("task")).collect()
     assert len(spread) == 1500
-    assert all(size == 40 and used > 1 for size, used in spread)
+    assert all(size == 40 and used > 1 for _, size, used in spread)
 
 
 def test_a_summary_is_broadcast_only_while_it_is_small(rows, capsys):
