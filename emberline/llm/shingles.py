@@ -118,14 +118,26 @@ def _shingle_sets(block: pa.StructScalar, shingle_words: int) -> tuple[np.ndarra
         hashes ^= words[place : place + len(hashes)]
         hashes *= np.uint64(0x9E3779B97F4A7C15)
         hashes ^= hashes >> 29
+    del words
     counts = np.maximum(lengths + missing - shingle_words + 1, 0)
-    hashes = hashes[arrays.ranges(arrays.offsets_of(lengths + missing)[:-1], counts)]
+    # A text's own shingles are followed by those that reach into the next text.
+    stretches = np.column_stack([counts, lengths + missing - counts]).ravel()
+    hashes = hashes[np.repeat(np.tile([True, False], len(counts)), stretches)[: len(hashes)]]
     offsets = arrays.offsets_of(counts)
     for of_document in np.split(hashes, offsets[1:-1]):
         of_document.sort()
     is_first = arrays.run_starts(hashes)
     is_first[offsets[:-1][counts > 0]] = True
-    return hashes[is_first], arrays.offsets_of(is_first)[offsets]
+    return hashes[is_first], offsets - np.flatnonzero(~is_first).searchsorted(offsets)
+
+
+def _dense_ranks(hashes: np.ndarray) -> np.ndarray:
+    """Each hash's place among the sorted distinct ones, in far less memory than `np.unique`."""
+    order = np.argsort(hashes)
+    is_first = arrays.run_starts(hashes[order])
+    ranks = np.empty(len(hashes), np.int32)
+    ranks[order] = np.cumsum(is_first, dtype=np.int32) - 1
+    return ranks
 
 
 def _counts_by_bucket(block: pa.StructScalar, shingle_words: int, buckets: int) -> pa.RecordBatch:
@@ -147,7 +159,7 @@ def _frequency_levels(bucket: pa.Table) -> pa.Table:
     """For each shingle that a block sent, the bit length of the number of other documents."""
     hashes, offsets = arrays.from_binaries(bucket["hashes"], np.uint64)
     counts, _ = arrays.from_binaries(bucket["counts"], np.uint32)
-    _, which = np.unique(hashes, return_inverse=True)
+    which = _dense_ranks(hashes)
     _, levels = np.frexp(np.bincount(which, counts) - 1)
     levels = arrays.as_binaries(levels.astype(np.uint8)[which], offsets)
     return bucket.select(["block", "bucket"]).append_column("levels", levels)
@@ -157,9 +169,9 @@ def _ordered(
     block: pa.StructScalar, answers: pa.Table, shingle_words: int, threshold: Fraction
 ) -> pa.Table:
     hashes, offsets = _shingle_sets(block, shingle_words)
-    distinct, which = np.unique(hashes, return_inverse=True)
+    which = _dense_ranks(hashes)
     levels, _ = arrays.from_binaries(answers.sort_by("bucket")["levels"], np.uint8)
-    if len(levels) != len(distinct):
+    if len(levels) != which.max(initial=-1) + 1:
         raise RuntimeError("The documents changed while their shingles were being counted")
     levels = levels[which]
     sizes = np.diff(offsets)
