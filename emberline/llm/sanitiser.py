@@ -9,6 +9,10 @@ model for document redaction and sanitization", 2016):
 
 `n(c)` and `n(t)` count the documents that hold each, among all `N`, and `n(c, t)` those in which
 the term stands near the entity. Only DataFrame functions are used.
+
+By the raw counts, any word that the corpus holds just once would count as proof. So the share
+`n(c, t) / n(t)` is smoothed by leaving out the document at hand: `(n(c, t) - 1) / (n(t) - 1)`. At
+any corpus size a one-off word then discloses nothing, and one that recurs only with the entity all.
 """
 
 from collections.abc import Callable, Sequence
@@ -38,15 +42,13 @@ def by_prefix(term: Column) -> Column:
 class Policy:
     """What is protected, and how strictly.
 
-    A term is revealing if it discloses at least `max_disclosure` of an entity and was seen within
-    `context_chars` of it in `min_contexts` different surroundings. Without that support, any word
-    that the corpus holds just once would count as proof. `generalise` names a term's broader class.
+    A term is revealing if it discloses at least `max_disclosure` of an entity that it stands within
+    `context_chars` of. `generalise` names a term's broader class.
     """
 
     detectors: Sequence[Detector] = DETECTORS
     max_disclosure: float = 0.8
     context_chars: int = 120
-    min_contexts: int = 3
     generalise: Callable[[Column], Column] = by_prefix
 
 
@@ -95,9 +97,15 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 
 def disclosure(together: Column, entity: Column, term: Column, total: Column) -> Column:
-    """`PMI / IC` from document counts; 0 for an entity that is in every document."""
+    """`PMI / IC` from document counts; 0 for an unseen pair or an entity in every document."""
     rarity = total / entity
-    return F.coalesce(F.try_divide(F.log(rarity * together / term), F.log(rarity)), F.lit(0.0))
+    information = F.log(F.try_divide(rarity * together, term))
+    return F.coalesce(F.try_divide(information, F.log(rarity)), F.lit(0.0))
+
+
+def _reveals(together: Column, term: Column, total: Column, policy: Policy) -> Column:
+    """Whether the other documents let a term give away an entity that `with_entity` hold."""
+    return disclosure(together - 1, F.col("with_entity"), term - 1, total) >= policy.max_disclosure
 
 
 def _distinct_terms(text: Column) -> Column:
@@ -112,7 +120,7 @@ def _vocabulary(documents: DataFrame) -> DataFrame:
 
 
 def _co_occurrences(texts: DataFrame, policy: Policy) -> DataFrame:
-    """For each well-supported `entity` and `term`, the documents `with_entity` and `with_both`."""
+    """For each `entity` and `term`, the documents `with_entity` and `with_both`."""
     reach = policy.context_chars + 1
 
     def around(points: Column, mention: Column) -> Column:
@@ -129,18 +137,14 @@ def _co_occurrences(texts: DataFrame, policy: Policy) -> DataFrame:
     entities = (
         texts.select("copies", F.explode(F.array_distinct("mentions.entity")).alias("entity"))
         .groupBy("entity")
-        .agg(F.sum("copies").alias("with_entity"), F.count("*").alias("texts"))
-        .where(F.col("texts") >= policy.min_contexts)
+        .agg(F.sum("copies").alias("with_entity"))
     )
     return (
         join_summary(texts.select("text_key", "copies", F.inline(contexts)), entities, ["entity"])
-        .withColumn("context", F.xxhash64("terms"))
-        .withColumn("term", F.explode("terms"))
-        .groupBy("entity", "with_entity", "term", "text_key", "copies")
-        .agg(F.min("context").alias("context"))
+        .select("entity", "with_entity", "text_key", "copies", F.explode("terms").alias("term"))
+        .distinct()
         .groupBy("entity", "with_entity", "term")
-        .agg(F.sum("copies").alias("with_both"), F.count_distinct("context").alias("contexts"))
-        .where(F.col("contexts") >= policy.min_contexts)
+        .agg(F.sum("copies").alias("with_both"))
     )
 
 
@@ -154,7 +158,7 @@ def _revealing_terms(pairs: DataFrame, vocabulary: DataFrame, policy: Policy) ->
     broader = policy.generalise(F.col("term")).alias("class")
     revealing = (
         salted_join(checkpointed(pairs), vocabulary, ["term"])
-        .where(disclosure(F.col("with_both"), with_entity, F.col("with_term"), total) >= limit)
+        .where(_reveals(F.col("with_both"), F.col("with_term"), total, policy))
         .select("term", "entity", "with_entity", broader)
     )
     # A class is judged by the worst case: that it stands near every mention of the entity, and

@@ -16,7 +16,7 @@ CASES = [
     ("Kazmer, Quillon: q@x.example", "ka*, [REDACTED]: [EMAIL]"),
     (f"q@x.example{FAR}Quillon Kazmer", f"[EMAIL]{FAR}[REDACTED] ka*"),
     ("Quillon is also a part of a sword", "Quillon is also a part of a sword"),
-    *[("Zebedee once wrote from 10.1.2.3", "Zebedee once wrote from [IP]")] * 4,
+    *[("Zebedee once wrote from 10.1.2.3", "[REDACTED] " * 4 + "[IP]")] * 4,
     ("Pay 4111-1111-1111-1111, call +44 20 7946 0000.", "Pay [CARD], call [PHONE]."),
     ("+1 (555) 010-0000 4111111111111111.", "[NUMBERS]."),
     ("from 10.9.8.7 4111 1111 1111 1111.", "from [NUMBERS]."),
@@ -48,6 +48,24 @@ def test_clean_documents_and_other_columns_stay(sanitised):
     assert {(row.row, row.term, row.mentions) for row in sanitised} == {("mine",) * 3}
 
 
+def test_a_name_in_a_contact_passage_that_many_documents_share_is_hidden(spark):
+    # The contact passage is made up for this test.
+    texts = [f"{prose(n)}{FAR}ask Ysolde at y@x.example{FAR}" for n in range(40)]
+    others = [f"{prose(n)} so ask at" for n in range(400)]
+    found = by_id(sanitise(documents(spark, texts + others)))
+    hidden = [text.replace("Ysolde at y@x.example", "[REDACTED] at [EMAIL]") for text in texts]
+    assert [row.sanitised for row in found] == hidden + others
+
+
+def test_one_other_document_is_evidence_but_a_one_off_word_is_not(spark):
+    # The names and addresses are made up for this test.
+    texts = ["Ysolde y@x.example hums", "Ysolde y@x.example sings", "w@x.example whistles"]
+    found = by_id(sanitise(documents(spark, [*texts, *map(prose, range(30))])))
+    assert [row.sanitised for row in found[:3]] == [
+        "[REDACTED] [EMAIL] hums", "[REDACTED] [EMAIL] sings", "[EMAIL] whistles"
+    ]
+
+
 def test_a_policy_can_protect_other_entities(spark):
     texts = [f"{word} has gout, takes allopurinol" for word in ("he", "she", "one")]
     texts += [f"{prose(n)} has takes" for n in range(30)]
