@@ -7,8 +7,8 @@ model for document redaction and sanitization", 2016):
 
     disclosure(c, t) = PMI(c, t) / IC(c) = log(N n(c, t) / (n(c) n(t))) / log(N / n(c))
 
-`n(c)` and `n(t)` count the documents that hold each, among all `N`, and `n(c, t)` those in which
-the term stands near the entity. Only DataFrame functions are used.
+`n(c)` and `n(t)` count the documents that hold each, among all `N`, and `n(c, t)` those that
+hold both, however far apart. Only DataFrame functions are used.
 
 By the raw counts, any word that the corpus holds just once would count as proof. So the share
 `n(c, t) / n(t)` is smoothed by leaving out the document at hand: `(n(c, t) - 1) / (n(t) - 1)`. At
@@ -25,7 +25,7 @@ from emberline.functions.binding import let, once
 from emberline.llm import spans
 from emberline.llm.frames import set_aside, staged, whole_text, with_results
 from emberline.llm.identifiers import DETECTORS, Detector, find_identifiers
-from emberline.operators.skew import join_summary, salted_join
+from emberline.operators.skew import MAX_BROADCAST_BYTES, join_summary, salted_join
 from emberline.sources.scratch import checkpointed
 
 TERM = r"\p{L}[\p{L}\p{M}]*+|[0-9]++"
@@ -42,13 +42,12 @@ def by_prefix(term: Column) -> Column:
 class Policy:
     """What is protected, and how strictly.
 
-    A term is revealing if it discloses at least `max_disclosure` of an entity that it stands within
-    `context_chars` of. `generalise` names a term's broader class.
+    A term is revealing if it discloses at least `max_disclosure` of an entity. `generalise` names a
+    term's broader class.
     """
 
     detectors: Sequence[Detector] = DETECTORS
     max_disclosure: float = 0.8
-    context_chars: int = 120
     generalise: Callable[[Column], Column] = by_prefix
 
 
@@ -81,14 +80,18 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
             F.first("mentions").alias("mentions"),
         )
     )
-    revealing = _revealing_terms(_co_occurrences(texts, policy), _vocabulary(documents), policy)
-    marked = join_summary(holders, _terms_to_hide(texts, revealing), ["text_key"], "left").select(
-        "row", "text", F.concat(_identifier_spans(), _term_spans(policy)).alias("spans")
+    hidden = _terms_to_hide(texts, _vocabulary(documents), policy)
+    # A span takes about ten times the memory of the number that an array item is measured as.
+    marked = join_summary(
+        holders, _term_spans(texts, hidden, policy), ["text_key"], "left", MAX_BROADCAST_BYTES // 10
     )
+    no_spans = F.array().cast(_SPANS_TYPE)
+    all_spans = F.concat(_identifier_spans(), F.coalesce("term_spans", no_spans))
+    marked = marked.select("row", "text", all_spans.alias("spans"))
     rewritten = spans.replace_spans(text, F.col("spans"), lambda span: span["replacement"])
     untouched = found.where(F.size("mentions") == 0).select(
         "row",
-        F.array().cast(_SPANS_TYPE).alias("spans"),
+        no_spans.alias("spans"),
         F.col("row.text").cast("string").alias("sanitised"),
     )
     return with_results(
@@ -119,71 +122,56 @@ def _vocabulary(documents: DataFrame) -> DataFrame:
     return staged(counts.agg(F.count("*").alias("with_term")), "vocabulary")
 
 
-def _co_occurrences(texts: DataFrame, policy: Policy) -> DataFrame:
-    """For each `entity` and `term`, the documents `with_entity` and `with_both`."""
-    reach = policy.context_chars + 1
+def _entities(texts: DataFrame) -> DataFrame:
+    """Per text, each `entity` and the number of documents `with_entity`.
 
-    def around(points: Column, mention: Column) -> Column:
-        # The outermost character on each side only shows whether a term was cut there.
-        before = spans.cut(points, mention["start"], mention["start"] + reach)
-        after = spans.cut(points, mention["end"] + reach, mention["end"] + 2 * reach)
-        context = F.regexp_replace(F.concat_ws(" ", before, after), rf"^({TERM})|({TERM})\z", "")
-        return F.struct(mention["entity"].alias("entity"), _distinct_terms(context).alias("terms"))
-
-    contexts = let(
-        spans.code_points(F.concat(F.lit(" " * reach), "text", F.lit(" " * reach))),
-        lambda points: F.transform("mentions", lambda mention: around(points, mention)),
-    )
-    entities = (
-        texts.select("copies", F.explode(F.array_distinct("mentions.entity")).alias("entity"))
-        .groupBy("entity")
-        .agg(F.sum("copies").alias("with_entity"))
-    )
-    return (
-        join_summary(texts.select("text_key", "copies", F.inline(contexts)), entities, ["entity"])
-        .select("entity", "with_entity", "text_key", "copies", F.explode("terms").alias("term"))
-        .distinct()
-        .groupBy("entity", "with_entity", "term")
-        .agg(F.sum("copies").alias("with_both"))
+    Entities that stand in exactly the same texts are revealed by the same terms, so one stands for
+    all. Otherwise a copied directory would pair each of its addresses with each of its names.
+    """
+    entity = F.explode(F.array_distinct("mentions.entity")).alias("entity")
+    held = texts.select("text_key", "copies", entity)
+    counts = (
+        held.groupBy("entity")
+        .agg(F.sum("copies").alias("with_entity"), F.bit_xor(F.xxhash64("text_key")).alias("texts"))
+        .groupBy("with_entity", "texts")
+        .agg(F.min("entity").alias("entity"))
     )
+    return join_summary(held, counts, ["entity"])
 
 
-def _revealing_terms(pairs: DataFrame, vocabulary: DataFrame, policy: Policy) -> DataFrame:
-    """Each `term` that discloses too much, with the entities that it `reveals`.
-
-    That list is short: a term reveals an entity only if a fixed share of its documents hold it.
-    """
+def _terms_to_hide(texts: DataFrame, vocabulary: DataFrame, policy: Policy) -> DataFrame:
+    """Per text, each `term` that reveals one of its entities, and whether its `class_is_safe`."""
     total = F.lit(vocabulary.where("term = ''").agg(F.sum("with_term")).first()[0] or 0)
-    with_entity, limit = F.col("with_entity"), policy.max_disclosure
+    with_entity, with_term = F.col("with_entity"), F.col("with_term")
+    # A pair is in no more documents than its rarer half. What falls short of the threshold even
+    # then need not be counted, so these two filters change no result.
+    entities = checkpointed(
+        _entities(texts).where(_reveals(with_entity, with_entity, total, policy))
+    )
+    can_reveal = _reveals(F.least(with_entity, with_term), with_term, total, policy)
+    terms = texts.join(entities, "text_key", "semi").select(
+        "text_key", F.explode(_distinct_terms(F.col("text"))).alias("term")
+    )
+    counted = salted_join(checkpointed(terms), vocabulary, ["term"])
+    pairs = staged(counted.join(entities, "text_key").where(can_reveal), "term-pairs")
     broader = policy.generalise(F.col("term")).alias("class")
-    revealing = (
-        salted_join(checkpointed(pairs), vocabulary, ["term"])
-        .where(_reveals(F.col("with_both"), F.col("with_term"), total, policy))
+    revealing = checkpointed(
+        pairs.groupBy("entity", "with_entity", "term", "with_term")
+        .agg(F.sum("copies").alias("with_both"))
+        .where(_reveals(F.col("with_both"), with_term, total, policy))
         .select("term", "entity", "with_entity", broader)
     )
-    # A class is judged by the worst case: that it stands near every mention of the entity, and
+    # A class is judged by the worst case: that it stands in every document with the entity, and
     # occurs in no more documents than its commonest member.
     classes = vocabulary.where("term != ''").groupBy(broader).agg(F.max("with_term").alias("most"))
-    is_safe = disclosure(with_entity, with_entity, F.col("most"), total) < limit
-    return (
-        join_summary(checkpointed(revealing), classes, ["class"])
-        .groupBy("term")
-        .agg(F.collect_list(F.struct("entity", is_safe.alias("class_is_safe"))).alias("reveals"))
+    is_safe = disclosure(with_entity, with_entity, F.col("most"), total) < policy.max_disclosure
+    judged = join_summary(revealing, classes, ["class"]).select(
+        "entity", "term", is_safe.alias("class_is_safe")
     )
-
-
-def _terms_to_hide(texts: DataFrame, revealing: DataFrame) -> DataFrame:
-    """Per text, the terms that reveal one of its entities, and whether their class is safe."""
-    terms = texts.select("text_key", F.explode(_distinct_terms(F.col("text"))).alias("term"))
-    entities = texts.select("text_key", F.explode(F.array_distinct("mentions.entity")))
-    return (
-        join_summary(terms, revealing, ["term"])
-        .select("text_key", "term", F.inline("reveals"))
-        .join(entities.toDF("text_key", "entity"), ["text_key", "entity"], "semi")
+    return checkpointed(
+        join_summary(pairs.select("text_key", "entity", "term"), judged, ["entity", "term"])
         .groupBy("text_key", "term")
         .agg(F.bool_and("class_is_safe").alias("class_is_safe"))
-        .groupBy("text_key")
-        .agg(F.collect_list(F.struct("term", "class_is_safe")).alias("hidden"))
     )
 
 
@@ -195,20 +183,44 @@ def _identifier_spans() -> Column:
     return F.transform("mentions", masked).cast(_SPANS_TYPE)
 
 
-def _term_spans(policy: Policy) -> Column:
-    def of_hidden(hidden: Column) -> Column:
-        def masked(span: Column) -> Column:
-            term = F.lower(span["value"])
-            return F.struct(
-                F.when(hidden[term], "generalised").otherwise("removed"),
-                span["start"],
-                span["end"],
-                F.when(hidden[term], policy.generalise(term)).otherwise(REMOVED),
-            )
+def _term_spans(texts: DataFrame, hidden: DataFrame, policy: Policy) -> DataFrame:
+    """Per text with hidden terms, their `term_spans` by position."""
+    is_safe = F.col("class_is_safe")
+    span = F.struct(
+        "start",
+        "end",
+        F.when(is_safe, "generalised").otherwise("removed").alias("kind"),
+        F.when(is_safe, policy.generalise(F.col("term"))).otherwise(REMOVED).alias("replacement"),
+    )
+    in_order = F.transform(
+        F.sort_array(F.collect_list(span)),
+        lambda one: F.struct(one["kind"], one["start"], one["end"], one["replacement"]),
+    )
+    return (
+        texts.join(hidden.select("text_key").distinct(), "text_key", "semi")
+        .select("text_key", F.inline(_terms_outside_identifiers()))
+        .join(hidden.hint("merge"), ["text_key", "term"])
+        .groupBy("text_key")
+        .agg(in_order.cast(_SPANS_TYPE).alias("term_spans"))
+    )
+
+
+def _terms_outside_identifiers() -> Column:
+    """`(start, term, end)` of a text's terms, but for those that an identifier's mask covers."""
+
+    def placed(span: Column, term: Column) -> Column:
+        return F.struct(span["start"].alias("start"), term.alias("term"), span["end"].alias("end"))
 
-        terms = spans.match_spans(F.col("text"), F.lit(TERM))
-        to_hide = F.filter(terms, lambda span: hidden[F.lower(span["value"])].isNotNull())
-        return F.transform(to_hide, masked).cast(_SPANS_TYPE)
+    def uncovered(ordered: Column) -> Column:
+        return let(
+            spans.running(ordered["end"], F.greatest),
+            lambda covered: F.filter(
+                ordered, lambda span, index: (span["term"] != "") & (span["end"] > covered[index])
+            ),
+        )
 
-    found = let(F.map_from_entries("hidden"), of_hidden)
-    return F.when(F.isnotnull("hidden"), found).otherwise(F.array().cast(_SPANS_TYPE))
+    # As the empty term, an identifier sorts before a term with the same start.
+    identifiers = F.transform("mentions", lambda mention: placed(mention, F.lit("")))
+    matches = spans.match_spans(F.col("text"), F.lit(TERM))
+    terms = F.transform(matches, lambda span: placed(span, F.lower(span["value"])))
+    return let(F.sort_array(F.concat(identifiers, terms)), uncovered)

@@ -66,6 +66,14 @@ def test_one_other_document_is_evidence_but_a_one_off_word_is_not(spark):
     ]
 
 
+def test_a_name_is_hidden_however_far_it_stands_from_the_addresses(spark):
+    # The letters are made up for this test; both addresses stand in the same documents.
+    texts = [f"Ysolde{FAR}{word} ysolde@x.example 10.1.2.3" for word in ("hums", "sings", "reads")]
+    found = by_id(sanitise(documents(spark, texts + [f"{prose(n)} so" for n in range(30)])))
+    assert found[0].sanitised == f"[REDACTED]{FAR}hums [EMAIL] [IP]"
+    assert all([span.kind for span in row.spans] == ["email", "ip", "removed"] for row in found[:3])
+
+
 def test_a_policy_can_protect_other_entities(spark):
     texts = [f"{word} has gout, takes allopurinol" for word in ("he", "she", "one")]
     texts += [f"{prose(n)} has takes" for n in range(30)]
