@@ -48,7 +48,7 @@ _DIGIT64 = "[A-Za-z0-9+/_-]"
 _BASE64 = re.compile(rf"{_DIGIT64}{{16,}}+(?:(?<={_DIGIT64}{{16}})\r?\n{_DIGIT64}++)*+")
 _HEX = re.compile("[0-9A-Fa-f]{24,}")
 _LINE_BREAK = re.compile(r"\r?\n")
-_PLAIN_WORD = re.compile(r"[A-Za-z][a-z]*+(?:\r?\n|$)")
+_PLAIN_WORDS = re.compile(r"(?:[A-Za-z][a-z]*+(?:\r?\n|$))*")
 _PRINTABLE = re.compile(r"(?:[\x20-\x7e]\x00?){12}")
 _COMPRESSED = re.compile(
     r"(?P<gzip>\x1f\x8b\x08)|(?P<zlib>^\x78[\x01\x5e\x9c\xda])|(?P<bzip2>BZh[1-9]1AY&SY)"
@@ -70,6 +70,7 @@ HINT = "|".join(
         _HEX.pattern,
         _COMPRESSED.pattern,
         f"{_DIGIT64}{{8}}[A-Z0-9+/_-]|{_DIGIT64}[A-Z0-9+/_-]{_DIGIT64}{{7}}",
+        rf"[a-z]{{15}}\r?\n{_DIGIT64}",
     ]
 )
 
@@ -131,15 +132,25 @@ def _from_base64(text: str) -> Iterator[Decoded]:
         start, end = in_run(skipped + start * 4 // 3, skipped + (end * 4 + 2) // 3)
         return offset + start, offset + end
 
-    for run in _BASE64.finditer(text):
-        if _PLAIN_WORD.match(run[0]):
-            continue
-        _, digits, in_run = _substituted("", run[0], _LINE_BREAK, lambda _: "")
+    for offset, run in _base64_runs(text):
+        _, digits, in_run = _substituted("", run, _LINE_BREAK, lambda _: "")
         # The run may begin with characters that are no part of the encoding, as in a URL's path.
         for skipped in range(4):
             usable = digits[skipped : len(digits) - ((len(digits) - skipped) % 4 == 1)]
             data = base64.urlsafe_b64decode(usable + "==").decode("latin-1")
-            yield Decoded("base64", data, partial(locate, run.start(), in_run, skipped))
+            yield Decoded("base64", data, partial(locate, offset, in_run, skipped))
+
+
+def _base64_runs(text: str) -> Iterator[tuple[int, str]]:
+    """The start and text of each run of base64 digits, unless all its lines are plain words."""
+    for run in _BASE64.finditer(text):
+        words_end = _PLAIN_WORDS.match(run[0]).end()
+        if words_end == len(run[0]):
+            continue
+        # Leading words are most likely prose, but may be digits that merely look like it.
+        if words_end:
+            yield run.start() + words_end, run[0][words_end:]
+        yield run.start(), run[0]
 
 
 def _from_hex(text: str) -> Iterator[Decoded]:

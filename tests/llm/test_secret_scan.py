@@ -75,6 +75,19 @@ def test_spans_cover_just_the_characters_that_encode_the_secret(before, encoded,
     ]
 
 
+@pytest.mark.parametrize("wrapper", ["base64", "zlib"])
+@pytest.mark.parametrize(
+    "words", ["Zugangsinformationen\n", "Zugangsinformation\r\ndatenbankverbindung\r\n"]
+)
+def test_base64_is_decoded_after_lines_that_end_in_a_long_word(words, wrapper):
+    # The password is made up for this test.
+    encoded = WRAPPERS[wrapper]("password=hunter22")
+    [alone] = find_secrets(encoded)
+    assert find_secrets(words + encoded) == [
+        ("assign", len(words) + alone.start, len(words) + alone.end, alone.layers)
+    ]
+
+
 def test_a_cycle_of_decodings_ends(monkeypatch):
     def mirrored(text, _):
         yield Decoded("mirror", text[::-1], lambda start, end: (len(text) - end, len(text) - start))
