@@ -49,7 +49,9 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's `doc_id`, `n_tokens`, `ids` and their `decoded` text; a null text has no ids."""
-    encoded = bpe.encode(docs)
+    # A task that both encodes and decodes needs two Python workers, and executors keep the spare
+    # ones through all later work. With the ids stored in between, one for each core is enough.
+    encoded = staged(bpe.encode(docs).select("doc_id", "ids"), "token-ids")
     return bpe.decode(encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids"))
 
 

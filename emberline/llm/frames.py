@@ -74,13 +74,14 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 
 def limit_arrow_batches(spark: SparkSession) -> None:
-    """Pass texts to Python 8 MB at a time, unless the session has chosen a size.
+    """Pass texts to Python 3 MB at a time, unless the session has chosen a size.
 
-    Each task holds several copies of a batch outside the heap, so the usual 64 MB add up. Results
-    are lazy, which is why the setting has to stay.
+    Each task holds several copies of a batch outside the heap, so the usual 64 MB add up. A batch
+    ends just past the limit and its buffers grow by doubling, so a power of two would waste half of
+    them. Results are lazy, which is why the setting has to stay.
     """
     if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
-        spark.conf.set(ARROW_BATCH_SETTING, "8m")
+        spark.conf.set(ARROW_BATCH_SETTING, "3m")
 
 
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:

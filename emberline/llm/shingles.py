@@ -7,6 +7,7 @@ about how many documents have it. Shingles are compared by 64-bit hashes.
 
 import math
 from fractions import Fraction
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from emberline.llm import arrays
 from emberline.llm.frames import limit_arrow_batches, row_key, spread_by, whole_text
 
 BLOCK_BYTES = 6 * 1024**2
+_TEXT_BYTES_AT_ONCE = 512 * 1024
 _ROW_OVERHEAD = 32
 _HASH_BITS = 57
 _BLOCK_COLUMNS = (
@@ -85,14 +87,26 @@ def ordered_sets(
     return answered.applyInArrow(order, _SET_COLUMNS)
 
 
-def _packed(block: pa.Table, seed: int) -> pa.RecordBatch:
-    """One row: the hashes of the block's distinct words, and the slot of the word at each place."""
-    split = pc.ascii_split_whitespace(pc.ascii_lower(block["text"].combine_chunks()))
+def _numbered_words(texts: pa.ChunkedArray) -> pa.ListArray:
+    """The lowered words of each text, as slots in a dictionary of the distinct ones."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(texts.combine_chunks()))
     is_word = arrays.byte_lengths(split.flatten()) > 0
     numbered = split.flatten().filter(is_word).dictionary_encode()
-    distinct = numbered.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    words = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64).tobytes()
-    lengths = np.diff(arrays.offsets_of(is_word)[split.offsets.to_numpy()])
+    return arrays.as_lists(numbered, arrays.offsets_of(is_word)[split.offsets.to_numpy()])
+
+
+def _word_hashes(words: pa.Array) -> np.ndarray:
+    parts = arrays.bounded_slices(arrays.byte_lengths(words) + _ROW_OVERHEAD, _TEXT_BYTES_AT_ONCE)
+    spellings = (words[part].cast(pa.binary()).to_numpy(zero_copy_only=False) for part in parts)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(spellings)), np.uint64)
+
+
+def _packed(block: pa.Table, seed: int) -> pa.RecordBatch:
+    """One row: the hashes of the block's distinct words, and the slot of the word at each place."""
+    # Splitting takes many times the memory of the text, so a block is split a little at a time.
+    texts = arrays.map_slices(_numbered_words, block["text"], _TEXT_BYTES_AT_ONCE)
+    numbered, lengths = texts.values, arrays.list_lengths(texts)
+    words = _word_hashes(numbered.dictionary).tobytes()
     documents = arrays.as_lists(block["document"].combine_chunks(), np.array([0, len(block)]))
     return pa.record_batch(
         {

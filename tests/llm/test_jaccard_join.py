@@ -2,9 +2,11 @@ import random
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
-from emberline.llm import prefix_tree
+from emberline.llm import prefix_tree, shingles
 from emberline.llm.jaccard_join import jaccard_groups
 from emberline.llm.prefix_tree import PrefixTree
 from tests.comparing import assert_same_rows
@@ -63,3 +65,26 @@ def test_a_similarity_equal_to_the_threshold_links(spark):
 def test_a_threshold_of_zero_is_refused(spark):
     with pytest.raises(ValueError, match="threshold"):
         jaccard_groups(documents(spark, []), threshold=0)
+
+
+def test_a_block_is_split_into_words_a_little_at_a_time(monkeypatch):
+    texts = ["", *(prose(seed, 1_000) for seed in range(400)), " "]
+    block = pa.table({"document": range(len(texts)), "text": texts})
+    split, sizes = pc.ascii_split_whitespace, []
+
+    def measured_split(texts):
+        sizes.append(texts.nbytes)
+        return split(texts)
+
+    monkeypatch.setattr(pc, "ascii_split_whitespace", measured_split)
+    packed = shingles._packed(block, seed=0)
+    assert max(sizes) < block.nbytes / 3
+
+    monkeypatch.setattr(shingles, "_TEXT_BYTES_AT_ONCE", block.nbytes)
+    assert packed == shingles._packed(block, seed=0)
+
+
+def test_a_block_may_hold_no_word_at_all(spark):
+    blank = spark.createDataFrame([(1, None), (2, ""), (3, " ")], "doc_id long, text string")
+    found = [(row.n_shingles, row.component_id) for row in by_id(jaccard_groups(blank))]
+    assert found == [(0, 1), (0, 2), (0, 3)]

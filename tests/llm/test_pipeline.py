@@ -31,6 +31,17 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert found[0].decoded == plain.tokenizer().decode(found[0].ids)
 
 
+def test_no_task_both_encodes_and_decodes(spark, capsys):
+    texts = [prose(1), "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    tokens = corpus_pipeline.tokenise(spark, docs, "")
+    tokens.explain()
+    assert capsys.readouterr().out.count("InArrow") == 1
+    assert [(row.n_tokens, row.ids, row.decoded) for row in by_id(tokens)] == [
+        (len(ids), ids, plain.tokenizer().decode(ids)) for ids in map(plain.token_ids, texts)
+    ]
+
+
 def test_an_empty_corpus_stays_empty(spark, folders):
     assert corpus_pipeline.run(spark, folders["empty"]).collect() == []
 
