@@ -1,8 +1,9 @@
 """Choosing among several versions of the same hour."""
 
+import math
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from emberline.functions.measures import total
@@ -16,7 +17,8 @@ from emberline.schema import HOUR_KEY, METRICS
 # Among stored rows for the same hour, the one that is greatest in these columns is the current one.
 STORED_PRECEDENCE = ("ingestion_time", "total_count", "error_count", "avg_response_time")
 
-_ROWS_PER_FILE = 500_000
+# A task sorts its file's rows twice, to compare versions and to write them, at about 1 KB a row.
+_ROWS_PER_FILE = 100_000
 _CLUSTERED_HOUR = ("cluster", *HOUR_KEY)
 
 
@@ -108,14 +110,27 @@ def _clustered(
     """Shuffle rows by `cluster`, which is some series' rows of one day and makes one file.
 
     These rows are wide, so the same shuffle serves both to compare versions and to lay out the
-    files. A series with a day too crowded for one task is first cut to its best row per key, and
-    then spread by time.
+    files. Each cluster has a task to itself, so a larger table takes more tasks, not larger ones.
+    A series with a day too crowded for one task is first cut to its best row per key, and then
+    spread by time.
     """
-    fullest_day = rows.groupBy(utc_date()).count().agg(F.max("count")).first()[0] or 0
+    files, of_day = _files_by_day(rows)
     keyed = rows.withColumn("cluster", F.xxhash64("application_id", "transaction_name", utc_date()))
     ordinary, crowded = split_crowded(keyed, "cluster", max_group_rows)
     if crowded is not None:
         best = latest_per_key(crowded, keys, precedence)
         ordinary = ordinary.unionByName(best.withColumn("cluster", F.xxhash64(*HOUR_KEY)))
-    file = F.pmod("cluster", F.lit(fullest_day // _ROWS_PER_FILE + 1))
-    return ordinary.withColumn("cluster", F.xxhash64(utc_date(), file)).repartition("cluster")
+    file = (of_day["first"] + F.pmod("cluster", of_day["files"])).cast("int")
+    return ordinary.withColumn("cluster", file).repartitionById(max(files, 1), "cluster")
+
+
+def _files_by_day(rows: DataFrame) -> tuple[int, Column]:
+    """How many files the rows need, and for a row's day its `first` file and number of `files`."""
+    day = F.unix_date(utc_date())
+    entries, first = [], 0
+    for number, size in sorted(rows.groupBy(day).count().collect()):
+        files = math.ceil(size / _ROWS_PER_FILE)
+        entries.append(f"{number}, struct({first}, {files})")
+        first += files
+    by_day = F.expr(f"map({', '.join(entries)})").cast("map<int, struct<first: int, files: int>>")
+    return first, by_day[day]

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from emberline import schema
 from emberline.functions.times import EPOCH
@@ -202,6 +203,29 @@ def test_a_crowded_series_is_merged_and_compacted_like_any_other(spark):
     )
 
 
+def many_series(spark, series: int, days: int):
+    """One hour a day of each series."""
+    numbered = spark.range(series * days).crossJoin(F.broadcast(frame(spark, [hour()])))
+    varied = {
+        "application_id": F.expr(f"id % {series}"),
+        "timestamp": F.expr(f"timestamp - make_dt_interval(int(id div {series}))"),
+    }
+    return numbered.withColumns(varied).drop("id")
+
+
+def rows_per_task(rows) -> list[int]:
+    return values(rows.groupBy(F.spark_partition_id()).count(), "count")
+
+
+@pytest.mark.parametrize(("series", "days", "most"), [(280_000, 1, 100_000), (50, 20, 50)])
+def test_a_larger_merge_takes_more_tasks_not_larger_ones(spark, series, days, most):
+    sent = waiting(spark, message(1, record(item(JANUARY))))
+    incoming = with_load_time(flatten_series(decode_messages(sent)))
+    sizes = rows_per_task(versions.merge_hours(many_series(spark, series, days), incoming))
+    assert sum(sizes) == series * days + 1
+    assert max(sizes) <= most
+
+
 @pytest.mark.parametrize("job", ["compact", "upsert"])
 def test_rows_appended_while_a_rewrite_runs_are_not_lost(spark, folder, monkeypatch, job):
     table = store(folder, hour(), hour())
