@@ -226,6 +226,14 @@ def test_a_larger_merge_takes_more_tasks_not_larger_ones(spark, series, days, mo
     assert max(sizes) <= most
 
 
+@pytest.mark.parametrize(("series", "days", "most"), [(280_000, 1, 100_000), (50, 20, 50)])
+def test_a_larger_compaction_takes_more_tasks_not_larger_ones(spark, series, days, most):
+    stored = many_series(spark, series, days).unionByName(many_series(spark, 50, days))
+    sizes = rows_per_task(versions.without_repeats(stored))
+    assert sum(sizes) == series * days
+    assert max(sizes) <= most
+
+
 @pytest.mark.parametrize("job", ["compact", "upsert"])
 def test_rows_appended_while_a_rewrite_runs_are_not_lost(spark, folder, monkeypatch, job):
     table = store(folder, hour(), hour())
