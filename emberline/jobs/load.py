@@ -3,6 +3,7 @@
 import logging
 import uuid
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -22,7 +23,7 @@ from emberline.operators.messages import (
 from emberline.operators.selection import undated
 from emberline.operators.skew import join_summary
 from emberline.schema import MONTH
-from emberline.session import default_settings
+from emberline.session import default_settings, scan_tasks
 from emberline.sources import layouts
 from emberline.sources.folder import DataFolder
 from emberline.sources.scratch import cached
@@ -171,7 +172,8 @@ def upsert_messages(
         actions = Observation()
         counts = (F.count_if(F.col("merge_action") == name).alias(name) for name in _ACTIONS)
         merged = versions.merge_hours(stored, incoming).observe(actions, *counts)
-        table.replace_partitions(merged, days, _MERGED)
+        with _read_in_small_tasks(stored):
+            table.replace_partitions(merged, days, _MERGED)
     report = UpsertReport(**actions.get, malformed_messages=malformed)
     log.info("%s", report)
     return report
@@ -201,9 +203,12 @@ def compact_metrics(folder: DataFolder) -> CompactionReport:
     before = folder.read(layouts.METRICS)
     table = folder.table(layouts.CLUSTERED_METRICS).pinned()
     if not table.exists():
-        table.replace(versions.without_repeats(before), _COMPACTED)
+        with _read_in_small_tasks(before):
+            table.replace(versions.without_repeats(before), _COMPACTED)
     elif days := _days_written_since(table, _COMPACTED, _MERGED):
-        table.replace_partitions(versions.without_repeats(table.read(days)), days, _COMPACTED)
+        stored = table.read(days)
+        with _read_in_small_tasks(stored):
+            table.replace_partitions(versions.without_repeats(stored), days, _COMPACTED)
     report = CompactionReport(before.count(), folder.read(layouts.METRICS).count())
     log.info("%s", report)
     return report
@@ -221,6 +226,15 @@ def fold_metrics(folder: DataFolder) -> int:
     return len(days)
 
 
+def _read_in_small_tasks(stored: DataFrame) -> AbstractContextManager[None]:
+    """Within a block, size the tasks that read stored rows by their number, not by their bytes.
+
+    A task that shuffles to many files holds all its rows in memory, where they take over ten times
+    the space they do in Parquet.
+    """
+    return scan_tasks(stored.sparkSession, versions.tasks_for(stored))
+
+
 def _set_aside(rows: DataFrame, quarantine: Table, identity: Sequence[str]) -> None:
     """Append the rows whose identity the quarantine doesn't know from an earlier run."""
     if quarantine.exists():

@@ -19,6 +19,8 @@ STORED_PRECEDENCE = ("ingestion_time", "total_count", "error_count", "avg_respon
 
 # A task sorts its file's rows twice, to compare versions and to write them, at about 1 KB a row.
 _ROWS_PER_FILE = 100_000
+# A task that only shuffles whole rows, or aggregates a few of their columns, can take more.
+_ROWS_PER_TASK = 200_000
 _CLUSTERED_HOUR = ("cluster", *HOUR_KEY)
 
 
@@ -69,19 +71,21 @@ def merge_hours(
     )
 
 
-def inflation(before: DataFrame, after: DataFrame) -> DataFrame:
+def inflation(
+    before: DataFrame, after: DataFrame, max_group_rows: int = MAX_GROUP_ROWS
+) -> DataFrame:
     """Per service: rows, requests and errors before and after repeats were removed.
 
     `conflicting_hours` counts the hours whose repeats disagreed on requests or errors.
     """
     disagree = F.expr("min(total_count) < max(total_count) OR min(error_count) < max(error_count)")
-    hours = before.groupBy(*HOUR_KEY).agg(
+    figures = (
         F.count("*").alias("versions"),
         F.sum("total_count").alias("total_count"),
         F.sum("error_count").alias("error_count"),
         disagree.alias("disagree"),
     )
-    was = by_service(hours).agg(
+    was = by_service(_per_hour(before, figures, max_group_rows)).agg(
         F.sum("versions").alias("rows_before"),
         total("total_count").alias("requests_before"),
         total("error_count").alias("errors_before"),
@@ -100,6 +104,32 @@ def inflation(before: DataFrame, after: DataFrame) -> DataFrame:
     return was.join(now, SERVICE).select(SERVICE, *pairs, "conflicting_hours")
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks it takes for each to hold its share of hourly rows in a few hundred MB."""
+    return max(math.ceil(rows.count() / _ROWS_PER_TASK), 1)
+
+
+def _per_hour(rows: DataFrame, figures: Sequence[Column], max_group_rows: int) -> DataFrame:
+    """Aggregate the versions of each hour, in more tasks the more rows there are.
+
+    Most hours have one version, so aggregating before the shuffle would fill memory and save
+    little. Only the rows of a crowded series are folded where they are read.
+    """
+    ordinary, crowded = _split_by_series_day(rows, max_group_rows)
+    hours = ordinary.repartition(tasks_for(rows), "cluster").groupBy(*_CLUSTERED_HOUR).agg(*figures)
+    if crowded is None:
+        return hours
+    return hours.unionByName(crowded.groupBy(*_CLUSTERED_HOUR).agg(*figures))
+
+
+def _split_by_series_day(
+    rows: DataFrame, max_group_rows: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """`split_crowded` by `cluster`, an added hash of a row's series and day."""
+    keyed = rows.withColumn("cluster", F.xxhash64("application_id", "transaction_name", utc_date()))
+    return split_crowded(keyed, "cluster", max_group_rows)
+
+
 def _best_first(keys: Iterable[str], precedence: Iterable[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*map(F.desc, precedence))
 
@@ -115,8 +145,7 @@ def _clustered(
     spread by time.
     """
     files, of_day = _files_by_day(rows)
-    keyed = rows.withColumn("cluster", F.xxhash64("application_id", "transaction_name", utc_date()))
-    ordinary, crowded = split_crowded(keyed, "cluster", max_group_rows)
+    ordinary, crowded = _split_by_series_day(rows, max_group_rows)
     if crowded is not None:
         best = latest_per_key(crowded, keys, precedence)
         ordinary = ordinary.unionByName(best.withColumn("cluster", F.xxhash64(*HOUR_KEY)))

@@ -51,6 +51,22 @@ def default_settings(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+@contextmanager
+def scan_tasks(spark: SparkSession, at_least: int) -> Iterator[None]:
+    """Within a block, read files in about this many tasks or more, as far as row groups allow."""
+    name = "spark.sql.files.minPartitionNum"
+    chosen = spark.conf.get(name, None)
+    usual = chosen or spark.conf.get("spark.sql.leafNodeDefaultParallelism", None)
+    spark.conf.set(name, max(at_least, int(usual or spark.sparkContext.defaultParallelism)))
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, chosen)
+
+
 def _apply_defaults(spark: SparkSession) -> list[str]:
     unset = [name for name in DEFAULT_SETTINGS if spark.conf.get(name, None) is None]
     for name in unset:

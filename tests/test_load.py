@@ -1,3 +1,4 @@
+import uuid
 from collections import Counter
 from datetime import date, datetime
 from pathlib import Path
@@ -14,7 +15,18 @@ from emberline.operators.messages import decode_messages, flatten_series, with_l
 from emberline.sources import layouts
 from emberline.sources.tables import Table
 from emberline.sources.topics import FolderTopic
-from tests.builders import NOW, ago, frame, hour, item, message, only_row, record, values
+from tests.builders import (
+    NOW,
+    ago,
+    configured,
+    frame,
+    hour,
+    item,
+    message,
+    only_row,
+    record,
+    values,
+)
 from tests.comparing import assert_same_rows
 
 FEBRUARY, JANUARY = 20 * 24, 50 * 24
@@ -234,6 +246,71 @@ def test_a_larger_compaction_takes_more_tasks_not_larger_ones(spark, series, day
     assert max(sizes) <= most
 
 
+def most_tasks_in_a_stage(spark, run) -> int:
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        run()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    return max(stage.numTasks for stage in stages if stage)
+
+
+@pytest.mark.parametrize("job", ["first compact", "compact", "upsert"])
+def test_a_rewrite_reads_more_rows_in_more_tasks(spark, folder, monkeypatch, job):
+    monkeypatch.setattr(versions, "_ROWS_PER_TASK", 10, raising=False)
+    rows = many_series(spark, 200, 1).repartition(1)
+    with configured(spark, {"spark.sql.files.maxRecordsPerFile": "10"}):
+        if job == "first compact":
+            rows.write.parquet(f"{folder.path}/{layouts.METRICS.name}.parquet")
+        else:
+            folder.table(layouts.METRICS).append(rows)
+
+    def rewrite():
+        if job == "upsert":
+            assert load.upsert_messages(waiting(spark).coalesce(1), folder).kept == 200
+        else:
+            assert load.compact_metrics(folder) == load.CompactionReport(200, 200)
+
+    with configured(spark, {"spark.sql.files.minPartitionNum": "2"}):
+        assert most_tasks_in_a_stage(spark, rewrite) >= 20
+        assert spark.conf.get("spark.sql.files.minPartitionNum") == "2"
+
+
+def test_a_rewrite_leaves_no_setting_behind(spark, folder):
+    store(folder, hour(), hour())
+    settings = spark.conf.getAll
+    load.compact_metrics(folder)
+    assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("series", [200, 400])
+def test_inflation_compares_more_hours_in_more_tasks(spark, monkeypatch, series):
+    monkeypatch.setattr(versions, "_ROWS_PER_TASK", 10, raising=False)
+    rows = many_series(spark, series, 1).coalesce(2)
+
+    def report():
+        assert only_row(versions.inflation(rows, rows)).rows_before == series
+
+    assert most_tasks_in_a_stage(spark, report) == series // 10
+
+
+def test_inflation_counts_a_crowded_series_like_any_other(spark):
+    crowded = [hour(n % 4, total_count=1 + (n == 0)) for n in range(100)]
+    small = [hour(0, "small", total_count=n) for n in (3, 4)]
+    undated = [hour(timestamp=EPOCH, total_count=n % 2) for n in range(30)]
+    before = frame(spark, [*crowded, *small, *undated]).repartition(3)
+
+    report = versions.inflation(before, versions.without_repeats(before), max_group_rows=10)
+    assert sorted(row[1:] for row in report.collect()) == [
+        (2, 1, 7, 4, 0, 0, 1),
+        (130, 34, 116, 20, 0, 0, 1),
+    ]
+
+
 @pytest.mark.parametrize("job", ["compact", "upsert"])
 def test_rows_appended_while_a_rewrite_runs_are_not_lost(spark, folder, monkeypatch, job):
     table = store(folder, hour(), hour())
