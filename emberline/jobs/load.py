@@ -7,7 +7,7 @@ from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.measures import total
@@ -171,8 +171,9 @@ def upsert_messages(
         _set_aside(_undated(stored, incoming), folder.table(layouts.UNDATED_METRICS), ["origin"])
         actions = Observation()
         counts = (F.count_if(F.col("merge_action") == name).alias(name) for name in _ACTIONS)
-        merged = versions.merge_hours(stored, incoming).observe(actions, *counts)
-        with _read_in_small_tasks(stored):
+        sizes = versions.rewrite_sizes(stored, incoming)
+        merged = versions.merge_hours(stored, incoming, sizes=sizes).observe(actions, *counts)
+        with _read_in_small_tasks(stored.sparkSession, sizes.stored_rows):
             table.replace_partitions(merged, days, _MERGED)
     report = UpsertReport(**actions.get, malformed_messages=malformed)
     log.info("%s", report)
@@ -203,11 +204,11 @@ def compact_metrics(folder: DataFolder) -> CompactionReport:
     before = folder.read(layouts.METRICS)
     table = folder.table(layouts.CLUSTERED_METRICS).pinned()
     if not table.exists():
-        with _read_in_small_tasks(before):
+        with _read_in_small_tasks(before.sparkSession, before.count()):
             table.replace(versions.without_repeats(before), _COMPACTED)
     elif days := _days_written_since(table, _COMPACTED, _MERGED):
         stored = table.read(days)
-        with _read_in_small_tasks(stored):
+        with _read_in_small_tasks(stored.sparkSession, stored.count()):
             table.replace_partitions(versions.without_repeats(stored), days, _COMPACTED)
     report = CompactionReport(before.count(), folder.read(layouts.METRICS).count())
     log.info("%s", report)
@@ -226,13 +227,13 @@ def fold_metrics(folder: DataFolder) -> int:
     return len(days)
 
 
-def _read_in_small_tasks(stored: DataFrame) -> AbstractContextManager[None]:
+def _read_in_small_tasks(spark: SparkSession, stored_rows: int) -> AbstractContextManager[None]:
     """Within a block, size the tasks that read stored rows by their number, not by their bytes.
 
     A task that shuffles to many files holds all its rows in memory, where they take over ten times
     the space they do in Parquet.
     """
-    return scan_tasks(stored.sparkSession, versions.tasks_for(stored))
+    return scan_tasks(spark, versions.tasks_for(stored_rows))
 
 
 def _set_aside(rows: DataFrame, quarantine: Table, identity: Sequence[str]) -> None:

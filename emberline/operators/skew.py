@@ -22,14 +22,17 @@ def split_crowded(
     key: str,
     max_group_rows: int = MAX_GROUP_ROWS,
     max_listed_keys: int = MAX_LISTED_KEYS,
+    listed: list | None = None,
 ) -> tuple[DataFrame, DataFrame | None]:
     """Split rows into those of keys that fit one task and those of crowded keys, if there are any.
 
     A few crowded keys become a filter that reaches the scan; many are told apart by a join.
-    Rows with a null key count as not crowded.
+    Rows with a null key count as not crowded. A caller that has `listed` the crowded keys already
+    saves the pass that looks for them.
     """
     sizes = rows.groupBy(key).agg((F.count("*") > max_group_rows).alias("is_crowded"))
-    listed = [row[key] for row in sizes.where("is_crowded").take(max_listed_keys + 1)]
+    if listed is None:
+        listed = [row[key] for row in sizes.where("is_crowded").take(max_listed_keys + 1)]
     if not listed:
         return rows, None
     if len(listed) <= max_listed_keys:

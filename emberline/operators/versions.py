@@ -1,7 +1,8 @@
 """Choosing among several versions of the same hour."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -24,6 +25,43 @@ _ROWS_PER_TASK = 200_000
 _CLUSTERED_HOUR = ("cluster", *HOUR_KEY)
 
 
+@dataclass(frozen=True)
+class RewriteSizes:
+    """What it takes to share out a rewrite among tasks.
+
+    `stored_rows` includes undated rows. The others cover the dated rows, stored and incoming.
+    """
+
+    stored_rows: int
+    rows_by_day: dict[int, int]
+    crowded_series_days: list[int]
+
+
+def rewrite_sizes(
+    stored: DataFrame, incoming: DataFrame | None = None, max_group_rows: int = MAX_GROUP_ROWS
+) -> RewriteSizes:
+    """Measure the rows of a merge or compaction, in one pass over their keys.
+
+    It fetches one row per day, and one for each series with over `max_group_rows` rows on a day.
+    """
+    rows = stored.selectExpr(*HOUR_KEY, "true AS is_stored")
+    if incoming is not None:
+        rows = rows.unionByName(incoming.selectExpr(*HOUR_KEY, "false AS is_stored"))
+    groups = (
+        rows.select(F.when(is_dated(), _day_number()).alias("day"), _series_day(), "is_stored")
+        .groupingSets([["day"], ["day", "cluster"]], "day", "cluster")
+        .agg(F.count("*").alias("rows"), F.count_if("is_stored").alias("stored"))
+        .where(F.col("cluster").isNull() | (F.col("rows") > max_group_rows))
+        .collect()
+    )
+    dated = [group for group in groups if group.day is not None]
+    return RewriteSizes(
+        stored_rows=sum(group.stored for group in groups if group.cluster is None),
+        rows_by_day={group.day: group.rows for group in dated if group.cluster is None},
+        crowded_series_days=[group.cluster for group in dated if group.cluster is not None],
+    )
+
+
 def latest_per_key(rows: DataFrame, keys: Iterable[str], precedence: Iterable[str]) -> DataFrame:
     """For each key the one whole row that is greatest in the precedence columns.
 
@@ -39,19 +77,26 @@ def without_repeats(metrics: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) ->
 
     The result is clustered by day, ready to be written without another shuffle.
     """
-    dated = _clustered(metrics.where(is_dated()), HOUR_KEY, STORED_PRECEDENCE, max_group_rows)
-    hours = latest_per_key(dated, _CLUSTERED_HOUR, STORED_PRECEDENCE)
+    dated = metrics.where(is_dated())
+    sizes = rewrite_sizes(dated, max_group_rows=max_group_rows)
+    clustered = _clustered(dated, HOUR_KEY, STORED_PRECEDENCE, max_group_rows, sizes)
+    hours = latest_per_key(clustered, _CLUSTERED_HOUR, STORED_PRECEDENCE)
     return hours.drop("cluster").unionByName(undated(metrics))
 
 
 def merge_hours(
-    stored: DataFrame, incoming: DataFrame, max_group_rows: int = MAX_GROUP_ROWS
+    stored: DataFrame,
+    incoming: DataFrame,
+    max_group_rows: int = MAX_GROUP_ROWS,
+    sizes: RewriteSizes | None = None,
 ) -> DataFrame:
     """One row per dated hour of either side; an incoming item beats every stored row.
 
     Adds the winner's `message_id`, null for a stored row, and a `merge_action` of `inserted`,
-    `updated` or `kept`. The result is partitioned like that of `without_repeats`.
+    `updated` or `kept`. The result is partitioned like that of `without_repeats`. Pass the
+    `rewrite_sizes` of these very rows if they are at hand, so that they are not measured again.
     """
+    sizes = sizes or rewrite_sizes(stored, incoming, max_group_rows)
     both = stored.selectExpr(*METRICS, "false AS is_incoming").unionByName(
         incoming.withColumn("is_incoming", F.lit(True)), allowMissingColumns=True
     )
@@ -63,8 +108,9 @@ def merge_hours(
         .when(F.bool_and("is_incoming").over(whole_hour), "inserted")
         .otherwise("updated")
     )
+    hour_and_side = (*HOUR_KEY, "is_incoming")
     return (
-        _clustered(both.where(is_dated()), (*HOUR_KEY, "is_incoming"), precedence, max_group_rows)
+        _clustered(both.where(is_dated()), hour_and_side, precedence, max_group_rows, sizes)
         .withColumns({"place": F.row_number().over(best_first), "merge_action": action})
         .where("place = 1")
         .selectExpr(*METRICS, "message_id", "merge_action")
@@ -104,9 +150,9 @@ def inflation(
     return was.join(now, SERVICE).select(SERVICE, *pairs, "conflicting_hours")
 
 
-def tasks_for(rows: DataFrame) -> int:
+def tasks_for(row_count: int) -> int:
     """How many tasks it takes for each to hold its share of hourly rows in a few hundred MB."""
-    return max(math.ceil(rows.count() / _ROWS_PER_TASK), 1)
+    return max(math.ceil(row_count / _ROWS_PER_TASK), 1)
 
 
 def _per_hour(rows: DataFrame, figures: Sequence[Column], max_group_rows: int) -> DataFrame:
@@ -116,18 +162,27 @@ def _per_hour(rows: DataFrame, figures: Sequence[Column], max_group_rows: int) -
     little. Only the rows of a crowded series are folded where they are read.
     """
     ordinary, crowded = _split_by_series_day(rows, max_group_rows)
-    hours = ordinary.repartition(tasks_for(rows), "cluster").groupBy(*_CLUSTERED_HOUR).agg(*figures)
+    tasks = tasks_for(rows.count())
+    hours = ordinary.repartition(tasks, "cluster").groupBy(*_CLUSTERED_HOUR).agg(*figures)
     if crowded is None:
         return hours
     return hours.unionByName(crowded.groupBy(*_CLUSTERED_HOUR).agg(*figures))
 
 
+def _day_number() -> Column:
+    return F.unix_date(utc_date())
+
+
+def _series_day() -> Column:
+    return F.xxhash64("application_id", "transaction_name", utc_date()).alias("cluster")
+
+
 def _split_by_series_day(
-    rows: DataFrame, max_group_rows: int
+    rows: DataFrame, max_group_rows: int, listed: list[int] | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
     """`split_crowded` by `cluster`, an added hash of a row's series and day."""
-    keyed = rows.withColumn("cluster", F.xxhash64("application_id", "transaction_name", utc_date()))
-    return split_crowded(keyed, "cluster", max_group_rows)
+    keyed = rows.withColumn("cluster", _series_day())
+    return split_crowded(keyed, "cluster", max_group_rows, listed=listed)
 
 
 def _best_first(keys: Iterable[str], precedence: Iterable[str]) -> WindowSpec:
@@ -135,7 +190,11 @@ def _best_first(keys: Iterable[str], precedence: Iterable[str]) -> WindowSpec:
 
 
 def _clustered(
-    rows: DataFrame, keys: Sequence[str], precedence: Sequence[str], max_group_rows: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    precedence: Sequence[str],
+    max_group_rows: int,
+    sizes: RewriteSizes,
 ) -> DataFrame:
     """Shuffle rows by `cluster`, which is some series' rows of one day and makes one file.
 
@@ -144,8 +203,8 @@ def _clustered(
     A series with a day too crowded for one task is first cut to its best row per key, and then
     spread by time.
     """
-    files, of_day = _files_by_day(rows)
-    ordinary, crowded = _split_by_series_day(rows, max_group_rows)
+    files, of_day = _files_by_day(sizes.rows_by_day)
+    ordinary, crowded = _split_by_series_day(rows, max_group_rows, sizes.crowded_series_days)
     if crowded is not None:
         best = latest_per_key(crowded, keys, precedence)
         ordinary = ordinary.unionByName(best.withColumn("cluster", F.xxhash64(*HOUR_KEY)))
@@ -153,13 +212,12 @@ def _clustered(
     return ordinary.withColumn("cluster", file).repartitionById(max(files, 1), "cluster")
 
 
-def _files_by_day(rows: DataFrame) -> tuple[int, Column]:
+def _files_by_day(rows_by_day: Mapping[int, int]) -> tuple[int, Column]:
     """How many files the rows need, and for a row's day its `first` file and number of `files`."""
-    day = F.unix_date(utc_date())
     entries, first = [], 0
-    for number, size in sorted(rows.groupBy(day).count().collect()):
+    for number, size in sorted(rows_by_day.items()):
         files = math.ceil(size / _ROWS_PER_FILE)
         entries.append(f"{number}, struct({first}, {files})")
         first += files
     by_day = F.expr(f"map({', '.join(entries)})").cast("map<int, struct<first: int, files: int>>")
-    return first, by_day[day]
+    return first, by_day[_day_number()]

@@ -12,10 +12,12 @@ from emberline.functions.times import EPOCH
 from emberline.jobs import flow, load, rollup
 from emberline.operators import versions
 from emberline.operators.messages import decode_messages, flatten_series, with_load_time
+from emberline.operators.skew import MAX_LISTED_KEYS
 from emberline.sources import layouts
 from emberline.sources.tables import Table
 from emberline.sources.topics import FolderTopic
 from tests.builders import (
+    CART,
     NOW,
     ago,
     configured,
@@ -28,6 +30,7 @@ from tests.builders import (
     values,
 )
 from tests.comparing import assert_same_rows
+from tests.measuring import tally_scanned_rows
 
 FEBRUARY, JANUARY = 20 * 24, 50 * 24
 
@@ -280,6 +283,57 @@ def test_a_rewrite_reads_more_rows_in_more_tasks(spark, folder, monkeypatch, job
         assert spark.conf.get("spark.sql.files.minPartitionNum") == "2"
 
 
+def test_an_upsert_scans_once_each_to_quarantine_to_measure_and_to_merge(
+    spark, folder, monkeypatch
+):
+    store(folder, *map(hour, range(30)))
+    scanned = tally_scanned_rows(spark, monkeypatch)
+    report = load.upsert_messages(waiting(spark, message(1, record(item()))), folder)
+    assert (report.updated, report.kept) == (1, 29)
+    assert scanned.value <= 3 * 30
+
+
+def test_an_upsert_merges_null_keys_and_copies_and_drops_null_times(spark, folder):
+    odd = [hour(name=None), hour(name=""), hour(application_id=None), hour(timestamp=None)]
+    store(folder, *odd, *odd, hour(timestamp=EPOCH), hour(timestamp=EPOCH.replace(hour=1)))
+    sent = waiting(spark, *[message(1, record(item(), name=""))] * 2, message(2, None))
+
+    assert load.upsert_messages(sent, folder) == load.UpsertReport(0, 1, 3, malformed_messages=1)
+    assert_same_rows(
+        values(load.last_merge(folder), *schema.HOUR_KEY, "merge_action"),
+        [
+            (1, None, NOW, "kept"),
+            (1, "", NOW, "updated"),
+            (None, CART, NOW, "kept"),
+            (1, CART, EPOCH.replace(hour=1), "kept"),
+        ],
+    )
+    assert folder.read(layouts.UNDATED_METRICS).count() == 1
+
+
+def test_both_sides_crowd_a_series_and_undated_rows_take_no_file(spark):
+    undated = [hour(timestamp=EPOCH), hour(timestamp=None)] * 4
+    stored = frame(spark, [hour(), hour(1), hour(0, "small"), *[hour(24)] * 3, *undated])
+    incoming = frame(spark, [hour(), hour(2), *undated])
+    today = (NOW - EPOCH).days
+
+    sizes = versions.rewrite_sizes(stored, incoming, max_group_rows=3)
+    assert (sizes.stored_rows, sizes.rows_by_day) == (14, {today - 1: 3, today: 5})
+    _, crowded = versions._split_by_series_day(stored, 3, sizes.crowded_series_days)
+    assert sorted(values(crowded, "timestamp")) == [ago(1), NOW]
+    assert versions.rewrite_sizes(frame(spark, [])) == versions.RewriteSizes(0, {}, [])
+
+
+def test_more_crowded_series_than_can_be_listed_are_all_split_off(spark):
+    rows = many_series(spark, MAX_LISTED_KEYS + 50, 1)
+    stored = rows.unionByName(rows).unionByName(frame(spark, [hour(0, "small")]))
+
+    listed = versions.rewrite_sizes(stored, max_group_rows=1).crowded_series_days
+    ordinary, _ = versions._split_by_series_day(stored, 1, listed)
+    assert len(listed) == MAX_LISTED_KEYS + 50
+    assert values(ordinary, "transaction_name") == ["small"]
+
+
 def test_a_rewrite_leaves_no_setting_behind(spark, folder):
     store(folder, hour(), hour())
     settings = spark.conf.getAll
