@@ -26,7 +26,7 @@ from emberline.schema import MONTH
 from emberline.session import default_settings, scan_tasks
 from emberline.sources import layouts
 from emberline.sources.folder import DataFolder
-from emberline.sources.scratch import cached
+from emberline.sources.scratch import cached, checkpointed
 from emberline.sources.tables import WRITE, Table
 
 log = logging.getLogger(__name__)
@@ -51,12 +51,16 @@ class IngestCounts:
 
 @dataclass(frozen=True)
 class AppendReport:
-    """The hourly table's size around a load, and the label that the load's rows carry."""
+    """The hourly table's size around a load, and the label that the load's rows carry.
+
+    `months` is the table's `monthly_summary` after the load, if that was asked for.
+    """
 
     label: str
     rows_before: int
     rows_after: int
     counts: IngestCounts
+    months: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -79,7 +83,7 @@ class CompactionReport:
 
 def create_metrics_table(folder: DataFolder) -> int:
     """Create the hourly table unless it exists, and return its number of rows."""
-    rows = folder.ensure(layouts.METRICS).read().count()
+    rows = folder.ensure(layouts.METRICS).count()
     log.info("%s holds %d rows", layouts.METRICS.name, rows)
     return rows
 
@@ -104,17 +108,25 @@ def append_messages(
     folder: DataFolder,
     label: str | None = None,
     load_time: datetime | None = None,
+    *,
+    by_month: bool = False,
 ) -> AppendReport:
     """Load a backlog in one batch, merging and removing nothing, and check the row count after.
 
-    Give the load a `label` to make running it again harmless.
+    Give the load a `label` to make running it again harmless. With `by_month`, the one pass that
+    counts the table afterwards also summarises it.
     """
     label = f"load-{label or uuid.uuid4().hex}"
     rows_before = create_metrics_table(folder)
     table = folder.table(layouts.METRICS)
     is_repeat = table.has_write(label)
     counts = load_batch(messages, folder, label, load_time)
-    report = AppendReport(label, rows_before, table.read().count(), counts)
+    if by_month:
+        months = checkpointed(monthly_summary(table, label))
+        rows_after = sum(month.rows_after for month in months.select("rows_after").collect())
+    else:
+        months, rows_after = None, table.count()
+    report = AppendReport(label, rows_before, rows_after, counts, months)
     if report.rows_after != rows_before + (0 if is_repeat else counts.series_items):
         raise RuntimeError(f"The table's size does not match the load: {report}")
     return report

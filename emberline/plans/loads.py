@@ -82,8 +82,7 @@ def create_metrics_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trial run: append the waiting messages to the hourly table and verify it month by month."""
     work = DataFolder(spark, data_dir).working_copy("append")
-    report = load.append_messages(work.read_feed(layouts.MESSAGES), work)
-    return load.monthly_summary(work.table(layouts.METRICS), report.label)
+    return load.append_messages(work.read_feed(layouts.MESSAGES), work, by_month=True).months
 
 
 @query

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.schema import LAST_PARTITION, Columns, ddl
@@ -29,6 +29,7 @@ WRITE = "write"
 _SUCCESS, _SEEN = "_SUCCESS", "_SEEN"
 _NOTE_EVERY = 10
 _APPEND, _REPLACE, _REPLACE_PARTITIONS = "append", "replace", "patch"
+_IMPORTED = "import"
 _UNPARTITIONED = ""
 
 
@@ -95,6 +96,7 @@ class Table:
         self.path = str(path).rstrip("/")
         self.layout = layout
         self._pin: dict[Write, list[str]] | None = None
+        self._import_sizes: dict[Write, Observation] = {}
 
     def pinned(self) -> "Table":
         """The table as it is now. A replacement made through it spares rows appended meanwhile."""
@@ -120,6 +122,13 @@ class Table:
         rows = self._scan(live, columns) if live else self._no_rows(columns)
         return rows if with_write else rows.drop(WRITE)
 
+    def count(self) -> int:
+        """The number of rows. A table that was just imported was counted on the way in."""
+        writes = self._attempts()
+        if len(writes) == 1 and writes[0] in self._import_sizes:
+            return self._import_sizes[writes[0]].get["rows"]
+        return self.read().count()
+
     def append(self, rows: DataFrame, label: str = "load") -> Write:
         """Add rows."""
         return self._write(rows, _APPEND, label)
@@ -187,11 +196,17 @@ class Table:
         rows = rows.selectExpr(*(f"{value} AS `{name}`" for name, value in values.items()))
         if layout.cluster_by:
             rows = rows.hint("rebalance", *layout.cluster_by)
+        size = Observation() if label == _IMPORTED else None
+        if size:
+            # Behind the shuffle, where a task that has to run again is still counted only once.
+            rows = rows.observe(size, F.count("*").alias("rows"))
         if layout.sort_by:
             rows = rows.sortWithinPartitions(*partition_by, *layout.sort_by)
         with default_settings(rows.sparkSession):
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             writer.parquet(self._folder(write), mode="append", partitionBy=partition_by)
+        if size:
+            self._import_sizes[write] = size
         if int(write.sequence.split("-")[-1]) % _NOTE_EVERY == 0:
             self._note_completed(f"{self._folder(write)}/{_SEEN}")
         return write

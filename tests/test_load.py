@@ -13,6 +13,7 @@ from emberline.jobs import flow, load, rollup
 from emberline.operators import versions
 from emberline.operators.messages import decode_messages, flatten_series, with_load_time
 from emberline.operators.skew import MAX_LISTED_KEYS
+from emberline.plans import loads
 from emberline.sources import layouts
 from emberline.sources.tables import Table
 from emberline.sources.topics import FolderTopic
@@ -28,6 +29,7 @@ from tests.builders import (
     only_row,
     record,
     values,
+    write_rows,
 )
 from tests.comparing import assert_same_rows
 from tests.measuring import tally_scanned_rows
@@ -91,6 +93,45 @@ def test_loads_add_up_unless_they_are_empty_or_carry_the_same_label(spark, folde
     assert load.append_messages(backlog, folder).rows_after == 2
 
 
+def test_a_trial_append_scans_the_table_that_it_wrote_only_once(spark, folder, monkeypatch):
+    write_rows(f"{folder.path}/transaction_metrics.parquet", [*map(hour, range(30))])
+    sent = [message(1, record(item(), item(FEBRUARY)))]
+    write_rows(f"{folder.path}/series_messages.parquet", sent, schema.MESSAGES)
+    scanned = tally_scanned_rows(spark, monkeypatch)
+
+    months = values(loads.append_metrics(spark, folder.path), "rows_before", "rows_after")
+    assert sorted(months) == [(0, 1), (30, 31)]
+    assert scanned.value == 32
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_an_append_counts_null_keys_copies_and_an_empty_table(spark, folder, copies):
+    odd = [hour(name=None), hour(name=""), hour(timestamp=None), hour(timestamp=EPOCH)]
+    sent = [message(1, record(item())), message(2, None)]
+    write_rows(f"{folder.path}/transaction_metrics.parquet", odd * copies)
+    write_rows(f"{folder.path}/series_messages.parquet", sent * copies, schema.MESSAGES)
+
+    expected = [(None, 2, 0, 2, 1), (197001, 2, 0, 2, 1), (202503, 4, 2, 6, 2)] if copies else []
+    months = loads.append_metrics(spark, folder.path).collect()
+    assert_same_rows([month[:5] for month in months], expected)
+    report = load.append_messages(folder.read(layouts.MESSAGES), folder)
+    assert (report.rows_before, report.rows_after) == (4 * copies, 5 * copies)
+
+
+@pytest.mark.parametrize("by_month", [False, True])
+def test_an_append_notices_a_stored_row_that_went_missing(spark, folder, monkeypatch, by_month):
+    write_rows(f"{folder.path}/transaction_metrics.parquet", [hour(), hour(JANUARY)])
+    append_once = Table.append_once
+
+    def lose_a_day(table, *args):
+        append_once(table, *args)
+        table.replace_partitions(frame(spark, []), ["202501/19"], "loss")
+
+    monkeypatch.setattr(Table, "append_once", lose_a_day)
+    with pytest.raises(RuntimeError, match="does not match the load"):
+        load.append_messages(waiting(spark, message(1, record(item()))), folder, by_month=by_month)
+
+
 @pytest.mark.parametrize("label", ["create", "merge"])
 def test_a_callers_label_is_not_mistaken_for_another_kind_of_write(spark, folder, label):
     backlog = waiting(spark, message(1, record(item(), item())))

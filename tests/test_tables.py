@@ -141,6 +141,23 @@ def test_a_plain_table_is_taken_over_by_the_first_write(spark, folder):
     assert folder.read(layouts.METRICS).count() == 2
 
 
+def test_an_imported_table_is_counted_anew_once_it_has_changed(spark, folder):
+    write_rows(f"{folder.path}/transaction_metrics.parquet", [hour(), hour()])
+    imported = folder.ensure(layouts.METRICS)
+    assert imported.count() == 2
+    folder.table(layouts.METRICS).append(frame(spark, [hour(1)]))
+    assert imported.count() == 3
+
+
+@pytest.mark.parametrize("base", ["stored", "no files"])
+def test_an_import_without_rows_counts_none(folder, base):
+    if base == "stored":
+        folder.table(layouts.METRICS).create()
+    else:
+        Path(f"{folder.path}/transaction_metrics.parquet").mkdir(parents=True)
+    assert folder.working_copy("trial").ensure(layouts.METRICS).count() == 0
+
+
 def test_a_working_copy_lives_in_the_shared_folder_and_leaves_its_base_alone(
     spark, folder, tmp_path
 ):
