target_changes: shuffle only the series whose targets vary, and once

Symptom: The report shuffled more bytes than the whole table holds, to return about one row in 800.
Evidence: Every hour crossed two shuffles, one to fold repeats and one to order its series: 91 MB written and read for 0.06 GB of input.
Fix: An aggregate per series finds those with two values of a target. Only their rows are shuffled, once, into tasks sized by rows; a crowded series is still folded before any shuffle. The list of series is broadcast only if it measures 32 MB or less.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 230 -> 154 s, shuffle 1.24 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.09 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 268 -> 36 MB; at 6 GB of input CPU 805 -> 261 s, shuffle 8.12 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.54 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 268 -> 38 MB; with hot keys, at 1 GB of input CPU 257 -> 200 s, shuffle 1.17 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.10 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 268 -> 38 MB.

@@ -3,6 +3,8 @@
 Rows are first reduced to one per series and time, so no window holds repeats or several series.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,8 +12,10 @@ from emberline.functions.measures import or_zero, total
 from emberline.functions.times import is_dated, utc_date
 from emberline.operators.grouping import SERIES, by_series
 from emberline.operators.selection import only_service
+from emberline.operators.skew import MAX_GROUP_ROWS, join_for
 from emberline.operators.versions import latest_per_key
 from emberline.schema import HOUR_KEY
+from emberline.sources.scratch import checkpointed
 
 TARGETS = (
     "short_target_slo",
@@ -23,6 +27,7 @@ TARGETS = (
 )
 
 _DAY = (*SERIES, "metric_date")
+_SERIES_KEY = ("application_id", "transaction_name")
 
 
 def is_usable_record() -> Column:
@@ -63,17 +68,56 @@ def daily_history(metrics: DataFrame, records: DataFrame, time_window_days: int
     ).withColumn("availability_30d", 100 - 100 * F.try_divide("errors_30d", "requests_30d"))
 
 
-def target_changes(metrics: DataFrame, service_name: str | None = None) -> DataFrame:
+def target_changes(
+    metrics: DataFrame, service_name: str | None = None, max_group_rows: int = MAX_GROUP_ROWS
+) -> DataFrame:
     """Each time that one of a series' `TARGETS` differs from its last known value.
 
     A 0 stands for a missing target and is skipped, so 98, 0, 98, 95 holds one change. Among the
     rows of one time, the one loaded last gives the value.
+
+    Only series with two values of some target are put in order, and one shuffle serves both to fold
+    their repeats and to compare their times. A crowded series is folded where it is read instead.
+    """
+    rows = (
+        only_service(metrics, service_name)
+        .where(is_dated())
+        .select(*HOUR_KEY, "ingestion_time", *TARGETS, F.xxhash64(*_SERIES_KEY).alias("series"))
+    )
+    varying = checkpointed(_varying_series(rows))
+    size, largest = varying.agg(total("rows"), or_zero(F.max("rows"))).first()
+    join, is_crowded = join_for(varying), F.col("rows") > max_group_rows
+
+    # Adaptive execution goes by compressed size, and would give a task too many of these rows.
+    cores = metrics.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(size / max_group_rows), cores)
+    ordinary = join(rows, varying.where(~is_crowded), ["series"])
+    changes = _changes(ordinary.repartition(tasks, *_SERIES_KEY))
+    if largest <= max_group_rows:
+        return changes
+    return changes.unionByName(_changes(join(rows, varying.where(is_crowded), ["series"])))
+
+
+def _varying_series(rows: DataFrame) -> DataFrame:
+    """Each `series` hash under which some target takes several values, with its number of `rows`.
+
+    The hash is short and never null. If two series share one, a steady series is merely kept too.
     """
+    varies = " OR ".join(f"min(nullif({name}, 0)) != max(nullif({name}, 0))" for name in TARGETS)
+    return (
+        rows.groupBy("series")
+        .agg(F.count("*").alias("rows"), F.expr(varies).alias("varies"))
+        .where("varies")
+        .drop("varies")
+    )
+
+
+def _changes(rows: DataFrame) -> DataFrame:
+    """The changes of targets among the dated rows of whole series."""
     latest = (
         F.max(F.when(F.col(name) != 0, F.struct("ingestion_time", name)))[name].alias(name)
         for name in TARGETS
     )
-    rows = only_service(metrics, service_name).where(is_dated())
     in_order = Window.partitionBy(*SERIES).orderBy("timestamp")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
 

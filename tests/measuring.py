@@ -1,6 +1,7 @@
 """How much work Spark does, for tests that hold a job to it."""
 
 from pyspark import Accumulator
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.sources.tables import Table
@@ -12,3 +13,20 @@ def tally_scanned_rows(spark, monkeypatch) -> Accumulator:
     counted = F.udf(lambda: tally.add(1) or True, "boolean").asNondeterministic()
     monkeypatch.setattr(Table, "_scan", lambda *args: scan(*args).where(counted()))
     return tally
+
+
+def rows_per_shuffle(report: DataFrame) -> list[int]:
+    """Run a report, and give the number of rows that each shuffle of its plan wrote."""
+
+    def written(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            yield from written(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            yield from written(node.plan())
+        elif node.nodeName() == "Exchange":
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        for index in range(node.children().size()):
+            yield from written(node.children().apply(index))
+
+    report.collect()
+    return list(written(report._jdf.queryExecution().executedPlan()))

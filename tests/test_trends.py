@@ -2,13 +2,15 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
 from emberline.functions.times import EPOCH
-from emberline.operators import baselines, distributions, incidents, outliers, trends
-from emberline.operators.history import target_changes
+from emberline.operators import baselines, distributions, incidents, outliers, skew, trends
+from emberline.operators.history import TARGETS, target_changes
 from tests.builders import ago, by_name, configured, frame, hour, only_row, series, values
 from tests.comparing import assert_same_rows
+from tests.measuring import rows_per_shuffle
 
 DOUBLING = [hour(age, error_rate=2**n) for n, age in enumerate([100, 99, 50, 2, 0])]
 
@@ -191,6 +193,58 @@ def test_a_missing_target_is_no_change_and_a_return_is_one(spark):
     ]
 
 
+def test_only_series_whose_targets_vary_are_shuffled_and_only_once(spark):
+    steady = series("steady", short_target_slo=[98, 0] * 20)
+    changes = target_changes(frame(spark, steady + series(response_slo=[1, 1, 2])))
+    assert rows_per_shuffle(changes) == [3]
+
+
+def odd_targets() -> tuple[list[dict], list[tuple]]:
+    """Rows with null keys, nulls, copies and restated hours, and the changes that they hold."""
+    rows = [
+        *series(None, response_slo=[1, None, 2]),
+        *series("", response_slo=[2, -0.0, -1]),
+        *series(None, application_id=[None] * 2, aspirational_slo=[99, 98]),
+        *series("restated", response_slo=[1, 1, 1]),
+        hour(1, "restated", response_slo=5, ingestion_time=None),
+        hour(0, "restated", response_slo=3),
+        hour(0, "restated", response_slo=0, ingestion_time=ago(-1)),
+        hour(0, "undated"),
+        hour(0, "undated", response_slo=7, timestamp=EPOCH),
+        hour(0, "undated", response_slo=8, timestamp=None),
+        *(row for name in TARGETS for row in series(name, **{name: [1, 2]})),
+    ]
+    return rows * 2, [
+        (1, None, "response_slo", ago(0), ago(2), 1.0, 2.0),
+        (1, "", "response_slo", ago(0), ago(2), 2.0, -1.0),
+        (None, None, "aspirational_slo", ago(0), ago(1), 99.0, 98.0),
+        (1, "restated", "response_slo", ago(0), ago(1), 1.0, 3.0),
+        *((1, name, name, ago(0), ago(1), 1.0, 2.0) for name in TARGETS),
+    ]
+
+
+@pytest.mark.parametrize("summary_bytes", [0, skew.MAX_BROADCAST_BYTES + 1])
+def test_targets_are_followed_through_nulls_and_repeats(spark, monkeypatch, summary_bytes):
+    monkeypatch.setattr(skew, "_size_in_bytes", lambda _: summary_bytes)
+    rows, expected = odd_targets()
+    assert_same_rows(target_changes(frame(spark, rows)).collect(), expected)
+    assert target_changes(frame(spark, rows), "undated").collect() == []
+    assert target_changes(frame(spark, [])).collect() == []
+
+
+def test_series_that_share_a_hash_keep_their_own_targets(spark, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda *_: F.lit(0))
+    rows, expected = odd_targets()
+    assert_same_rows(target_changes(frame(spark, rows)).collect(), expected)
+
+
+def test_the_targets_of_a_crowded_series_are_folded_before_any_shuffle(spark):
+    rows = series(response_slo=[1, 2]) * 200 + series("small", response_slo=[3, 3, 4])
+    changes = target_changes(frame(spark, rows).coalesce(2), max_group_rows=100)
+    assert max(rows_per_shuffle(changes)) <= 4
+    assert sorted(values(changes, "old_value", "new_value")) == [(1, 2), (3, 4)]
+
+
 def test_a_reload_counts_as_a_delay_but_not_as_a_first_load(spark):
     rows = [hour(2.5, ingestion_time=ago(2)), hour(3, ingestion_time=ago(0)), hour(0)]
     found = only_row(distributions.load_delays(frame(spark, rows)))
